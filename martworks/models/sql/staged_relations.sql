@@ -1,0 +1,184 @@
+-- Relations that the definitions of the jobs share.
+WITH customers AS (
+    SELECT
+        customer_id, name AS customer_name, lower(email) AS email, country,
+        TRY_CAST(regexp_extract(created_at, '^\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?$') AS TIMESTAMP) AS created_at
+    FROM raw_customers
+),
+extracts AS (
+    SELECT DISTINCT
+        customer_id, name AS customer_name, lower(email) AS email, country,
+        TRY_CAST(regexp_extract(created_at, '^\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?$') AS TIMESTAMP) AS created_at,
+        extracted_at
+    FROM raw_customer_extracts
+),
+orders AS (
+    SELECT * REPLACE (
+        TRY_CAST(regexp_extract(order_date, '^\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?$') AS TIMESTAMP) AS order_date,
+        TRY_CAST(round(TRY_CAST(total_amount::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) AS total_amount
+    )
+    FROM raw_orders
+),
+delivered_rows AS (
+    SELECT * REPLACE (
+        TRY_CAST(regexp_extract(order_date, '^\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?$') AS TIMESTAMP) AS order_date,
+        TRY_CAST(round(TRY_CAST(total_amount::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) AS total_amount
+    )
+    FROM raw_order_deliveries
+),
+items AS (
+    SELECT * REPLACE (
+        TRY_CAST(round(TRY_CAST(unit_price::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) AS unit_price,
+        TRY_CAST(round(TRY_CAST(subtotal::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) AS subtotal
+    )
+    FROM raw_order_items
+),
+change_events AS (
+    SELECT DISTINCT
+        *,
+        TRY_CAST(regexp_extract(event_timestamp, '^\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?$') AS TIMESTAMP) AS event_time,
+        TRY_CAST(round(TRY_CAST(total_amount::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) AS amount
+    FROM raw_cdc_events
+),
+latest_events AS (
+    SELECT * FROM change_events
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts_ms DESC, event_id DESC) = 1
+),
+deliveries AS (SELECT DISTINCT * FROM delivered_rows),
+last_deliveries AS (
+    SELECT * FROM deliveries QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY order_id)
+),
+watermarked_deliveries AS (
+    SELECT d.*, w.watermark, coalesce(w.watermark IS NULL OR order_date > w.watermark, false) AS is_loaded
+    FROM deliveries d
+    LEFT JOIN (
+        SELECT run.delivered_at, coalesce(max(order_date), TIMESTAMP '1970-01-01') AS watermark
+        FROM (SELECT DISTINCT delivered_at FROM deliveries) run
+        JOIN deliveries earlier ON earlier.delivered_at < run.delivered_at
+        GROUP BY ALL
+    ) w USING (delivered_at)
+),
+customer_versions AS (
+    SELECT * EXCLUDE (extracted_at), extracted_at AS valid_from,
+        lead(extracted_at) OVER (PARTITION BY customer_id ORDER BY extracted_at) AS valid_to
+    FROM (
+        SELECT * FROM extracts
+        QUALIFY [customer_name, email, country] IS DISTINCT FROM
+            lag([customer_name, email, country]) OVER (PARTITION BY customer_id ORDER BY extracted_at)
+    )
+),
+measured_orders AS (SELECT *, if(status = 'completed', total_amount, 0) AS net_amount FROM orders),
+order_lines AS (SELECT * FROM orders JOIN items USING (order_id)),
+customer_mart AS (
+    SELECT c.* RENAME (created_at AS registered_at), figures.*
+    FROM customers c, LATERAL (
+        SELECT
+            count(*) AS total_orders,
+            coalesce(sum(net_amount), 0) AS lifetime_spend,
+            min(order_date) AS first_order_date,
+            max(order_date) AS most_recent_order_date
+        FROM measured_orders o
+        WHERE o.customer_id = c.customer_id
+    ) figures
+),
+sales_mart AS (
+    SELECT
+        order_date::DATE::TIMESTAMP AS order_day,
+        category,
+        count(DISTINCT order_id) AS total_orders,
+        sum(quantity)::BIGINT AS items_sold,
+        sum(subtotal) AS gross_revenue,
+        sum(if(status = 'completed', subtotal, 0)) AS net_revenue
+    FROM order_lines
+    GROUP BY ALL
+),
+headline_figures AS (
+    SELECT
+        count(*) AS total_customers,
+        coalesce(sum(lifetime_spend), 0) AS total_revenue,
+        coalesce(sum(total_orders), 0)::BIGINT AS total_orders,
+        if(count(*) = 0, 0, (total_revenue * 100)::DOUBLE / (count(*) * 100)) AS avg_customer_ltv,
+        (SELECT count(DISTINCT order_date::DATE) FROM order_lines) AS active_days
+    FROM customer_mart
+),
+category_figures AS (
+    SELECT
+        category,
+        row_number() OVER (ORDER BY net DESC NULLS LAST, category NULLS LAST)::INT AS position,
+        orders, units_sold, net AS net_revenue, gross AS gross_revenue,
+        coalesce(CASE WHEN sum(net) OVER () > 0
+            THEN (net * 10000)::DOUBLE / (sum(net) OVER () * 100)::DOUBLE END, 0) AS revenue_share_pct,
+        coalesce(CASE WHEN max(net) OVER () > 0
+            THEN (net * 2500)::HUGEINT // (max(net) OVER () * 100)::HUGEINT END, 0)::INT AS bar_length
+    FROM (
+        SELECT category, sum(total_orders)::BIGINT AS orders, sum(items_sold)::BIGINT AS units_sold,
+            sum(net_revenue) AS net, sum(gross_revenue) AS gross
+        FROM sales_mart
+        GROUP BY ALL
+    )
+),
+best_customers AS (
+    SELECT
+        row_number() OVER (
+            ORDER BY lifetime_spend DESC, customer_id, customer_name NULLS LAST, country NULLS LAST
+        )::INT AS position,
+        * EXCLUDE (email, registered_at)
+    FROM customer_mart
+    QUALIFY position <= 5
+),
+latest_days AS (
+    SELECT *, coalesce(CASE WHEN max(daily_revenue) OVER () > 0
+        THEN (daily_revenue * 2000)::HUGEINT // (max(daily_revenue) OVER () * 100)::HUGEINT END, 0)::INT AS bar_length
+    FROM (
+        SELECT row_number() OVER (ORDER BY order_day DESC NULLS LAST)::INT AS position, order_day,
+            sum(total_orders)::BIGINT AS daily_orders, sum(net_revenue) AS daily_revenue
+        FROM sales_mart
+        GROUP BY order_day
+        QUALIFY position <= 6
+    )
+),
+check_failures (relation, check_type, column_name, failures) AS (
+    VALUES
+        ('stg_customers', 'unique', 'customer_id', (SELECT count(*) FROM (SELECT 1 FROM customers GROUP BY customer_id HAVING count(customer_id) > 1))),
+        ('stg_customers', 'not_null', 'customer_id', (SELECT count(*) FROM customers WHERE customer_id IS NULL)),
+        ('stg_customers', 'not_null', 'email', (SELECT count(*) FROM customers WHERE email IS NULL)),
+        ('stg_customers', 'not_null', 'created_at', (SELECT count(*) FROM customers WHERE created_at IS NULL)),
+        ('stg_orders', 'unique', 'order_id', (SELECT count(*) FROM (SELECT 1 FROM orders GROUP BY order_id HAVING count(order_id) > 1))),
+        ('stg_orders', 'not_null', 'order_id', (SELECT count(*) FROM orders WHERE order_id IS NULL)),
+        ('stg_orders', 'not_null', 'customer_id', (SELECT count(*) FROM orders WHERE customer_id IS NULL)),
+        ('stg_orders', 'not_null', 'status', (SELECT count(*) FROM orders WHERE status IS NULL)),
+        ('stg_orders', 'not_null', 'order_date', (SELECT count(*) FROM orders WHERE order_date IS NULL)),
+        ('stg_orders', 'relationships', 'customer_id', (SELECT count(customer_id) FROM orders ANTI JOIN customers USING (customer_id))),
+        ('stg_orders', 'accepted_values', 'status', (SELECT count(*) FROM orders WHERE status NOT IN ('completed', 'returned', 'cancelled'))),
+        ('stg_orders', 'no_future', 'order_date', (SELECT count(*) FROM orders WHERE order_date > TIMESTAMP '2026-11-01 01:00:00')),
+        ('stg_order_items', 'unique', 'order_item_id', (SELECT count(*) FROM (SELECT 1 FROM items GROUP BY order_item_id HAVING count(order_item_id) > 1))),
+        ('stg_order_items', 'not_null', 'order_item_id', (SELECT count(*) FROM items WHERE order_item_id IS NULL)),
+        ('stg_order_items', 'not_null', 'order_id', (SELECT count(*) FROM items WHERE order_id IS NULL)),
+        ('stg_order_items', 'not_null', 'unit_price', (SELECT count(*) FROM items WHERE unit_price IS NULL)),
+        ('stg_order_items', 'not_null', 'quantity', (SELECT count(*) FROM items WHERE quantity IS NULL)),
+        ('stg_order_items', 'relationships', 'order_id', (SELECT count(order_id) FROM items ANTI JOIN orders USING (order_id))),
+        ('stg_order_items', 'positive', 'subtotal', (SELECT count(*) FROM items WHERE unit_price <= 0 OR quantity <= 0 OR subtotal <= 0)),
+        ('dim_customers', 'unique', 'customer_id', (SELECT count(*) FROM (SELECT 1 FROM customer_mart GROUP BY customer_id HAVING count(customer_id) > 1))),
+        ('dim_customers', 'not_null', 'customer_id', (SELECT count(*) FROM customer_mart WHERE customer_id IS NULL)),
+        ('dim_customers', 'not_null', 'total_orders', (SELECT count(*) FROM customer_mart WHERE total_orders IS NULL)),
+        ('dim_customers', 'not_null', 'lifetime_spend', (SELECT count(*) FROM customer_mart WHERE lifetime_spend IS NULL)),
+        ('fct_daily_sales', 'not_null', 'order_day', (SELECT count(*) FROM sales_mart WHERE order_day IS NULL)),
+        ('fct_daily_sales', 'not_null', 'category', (SELECT count(*) FROM sales_mart WHERE category IS NULL)),
+        ('fct_daily_sales', 'not_null', 'total_orders', (SELECT count(*) FROM sales_mart WHERE total_orders IS NULL)),
+        ('fct_daily_sales', 'not_null', 'gross_revenue', (SELECT count(*) FROM sales_mart WHERE gross_revenue IS NULL)),
+        ('fct_daily_sales', 'not_null', 'net_revenue', (SELECT count(*) FROM sales_mart WHERE net_revenue IS NULL)),
+        ('fct_daily_sales', 'le_gross', 'net_revenue', (SELECT count(*) FROM sales_mart WHERE net_revenue > gross_revenue))
+),
+relation_sizes (relation, row_count) AS (
+    VALUES
+        ('stg_customers', (SELECT count(*) FROM customers)),
+        ('stg_orders', (SELECT count(*) FROM orders)),
+        ('stg_order_items', (SELECT count(*) FROM items)),
+        ('stg_lake_orders', (SELECT count(order_date) FROM orders)),
+        ('stg_orders_cdc_current', (SELECT count(*) FROM latest_events)),
+        ('fct_orders_incremental', (SELECT count(DISTINCT order_id) FROM orders)),
+        ('time_spine', 365),
+        ('dim_customers', (SELECT count(*) FROM customer_mart)),
+        ('fct_daily_sales', (SELECT count(*) FROM sales_mart)),
+        ('customers_snapshot', (SELECT count(DISTINCT customer_id) FROM customers))
+)

@@ -1,0 +1,17 @@
+"""The small result tables in which jobs account for what they stored."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def summary_row(rows: DataFrame, **figures: Column | str) -> DataFrame:
+    """One row about `rows`: text is taken as it is, and a column as an aggregate over them."""
+    return rows.agg(*(F.lit(figure).alias(name) for name, figure in figures.items()))
+
+
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of frames that have the same columns."""
+    return reduce(DataFrame.unionByName, frames)
