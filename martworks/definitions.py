@@ -5,14 +5,30 @@ The jobs are shaped for scale: they pre-aggregate, split windows and work run by
 The tests hold each job to it.
 """
 
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
+_ISO_TIME = r"^\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?$"
+
+# How raw values are typed. The files call these on a column as if they were SQL functions.
+_SHORTHANDS = {
+    "read_time": f"TRY_CAST(regexp_extract(<column>, '{_ISO_TIME}') AS TIMESTAMP)",
+    "read_money": (
+        "TRY_CAST(round(TRY_CAST(<column>::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2))"
+    ),
+}
+
+
+def _spelled_out(sql: str) -> str:
+    calls = rf"({'|'.join(_SHORTHANDS)})\((\w+)\)"
+    return re.sub(calls, lambda call: _SHORTHANDS[call[1]].replace("<column>", call[2]), sql)
+
 
 def result_sql(job: Callable) -> str | None:
     """One statement for the result of a job with its default arguments; None if it has none."""
     definition = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
     if not definition.is_file():
         return None
-    shared = files("martworks.models") / "sql" / "staged_relations.sql"
-    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{definition.read_text('utf-8')})"
+    shared = (files("martworks.models") / "sql" / "staged_relations.sql").read_text("utf-8")
+    return _spelled_out(f"{shared}SELECT * FROM (\n{definition.read_text('utf-8')})")

@@ -25,5 +25,6 @@ def learned_probability(examples: DataFrame, label: str, features: Sequence[Colu
     )
     # The penalty acts as a fixed prior, so it fades as the examples grow.
     model = LogisticRegression(regParam=10 / count, tol=1e-5).fit(training)
-    terms = [value * float(weight) for value, weight in zip(values, model.coefficients, strict=True)]
+    weights = model.coefficients.toArray().tolist()
+    terms = [value * weight for value, weight in zip(values, weights, strict=True)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

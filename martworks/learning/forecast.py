@@ -41,19 +41,21 @@ def revenue_forecast(
         return number(day) - F.lit(mean_days)[number(day) % WEEK]
 
     time, revenue = F.col("order_date"), F.col("net_revenue")
-    sold = orders.where(is_completed() & (time >= time_literal(first)) & (time < time_literal(start)))
+    in_history = (time >= time_literal(first)) & (time < time_literal(start))
+    sold = orders.where(is_completed() & in_history)
     levels = [
         total(F.when(number("order_day") % WEEK == offset, revenue)).cast("double") / len(numbers)
         for offset, numbers in enumerate(weekdays)
     ]
     slope = F.coalesce(F.sum(revenue * from_mean_day("order_day")), F.lit(0.0)) / spread
-    forecast = F.col("levels")[number("date_day") % WEEK] + F.col("slope") * from_mean_day("date_day")
+    level = F.col("levels")[number("date_day") % WEEK]
+    forecast = (level + F.col("slope") * from_mean_day("date_day")).alias("forecast_revenue")
     return (
         fct_daily_sales(sold, items.where(F.col("category").isNotNull()))
         .groupBy("category")
         .agg(F.array(*levels).alias("levels"), slope.alias("slope"))
         .select("*", each_day(start, start + timedelta(days=days)))
-        .select("category", F.col("date_day").alias("forecast_day"), forecast.alias("forecast_revenue"))
+        .select("category", F.col("date_day").alias("forecast_day"), forecast)
     )
 
 

@@ -21,11 +21,12 @@ PRIOR_ORDERS = 10
 
 
 def _basket_features(items: DataFrame) -> DataFrame:
-    """Size, value and categories of each order. Negative lines are refunds and give returns away."""
+    """Size, value and categories of each order, without the refunds that give returns away."""
     lines = items.where(F.coalesce(F.least("unit_price", "quantity", "subtotal"), F.lit(0)) >= 0)
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    common = lines.groupBy("category").count().withColumn("share", share).dropna()
-    categories = sorted(row[0] for row in common.where(F.col("share") >= MIN_CATEGORY_SHARE).collect())
+    shares = lines.groupBy("category").count().withColumn("share", share).dropna()
+    common = shares.where(F.col("share") >= MIN_CATEGORY_SHARE)
+    categories = sorted(row.category for row in common.collect())
     price = F.col("unit_price").cast("double")
     return lines.groupBy("order_id").agg(
         F.lit(1).alias("has_lines"),
@@ -40,7 +41,7 @@ def _basket_features(items: DataFrame) -> DataFrame:
 
 
 def _customer_tendency(is_example: Column, base_rate: float) -> Column:
-    """The log odds of a return among the customer's other example orders, drawn to the base rate."""
+    """The log odds of a return among the customer's other examples, drawn to the base rate."""
     own = F.when(is_example, F.col("returned").cast("int"))
     returns = F.coalesce("returns", F.lit(0)) - F.coalesce(own, F.lit(0))
     others = F.coalesce("examples", F.lit(0)) - is_example.cast("int")
@@ -80,5 +81,5 @@ def return_risk(orders: DataFrame, items: DataFrame, cut_off: datetime) -> DataF
 def order_return_risk(
     spark: SparkSession, sources: Sources, cut_off: datetime = datetime(2026, 8, 1)
 ) -> DataFrame:
-    """The probability of a return for every order from the cut-off on, learned from earlier ones."""
+    """Each order's probability of a return from the cut-off on, learned from earlier orders."""
     return return_risk(ORDERS.read(spark, sources), ORDER_ITEMS.read(spark, sources), cut_off)

@@ -36,7 +36,8 @@ def _nearest_centre(buyers: DataFrame, segments: int) -> Column:
     """Fit the centres and return, as an expression, the number of a buyer's nearest one from 1."""
     features = _scaled_features(buyers)
     points = buyers.select(array_to_vector(F.array(*features)).alias("features"))
-    fits = [partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit, points) for seed in SEEDS]
+    starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.005) for seed in SEEDS]
+    fits = [partial(start.fit, points) for start in starts]
     best = min(run_together(buyers.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
 
     def distance(centre: list[float]) -> Column:
@@ -57,7 +58,8 @@ def value_segments(orders: DataFrame, run_at: datetime, segments: int = 4) -> Da
     clustered = buyers.withColumn("segment", _nearest_centre(buyers, segments))
     spend = clustered.groupBy("segment").agg(F.avg("lifetime_spend").alias("mean")).collect()
     ranked = F.lit([row.segment for row in sorted(spend, key=lambda row: (row.mean, row.segment))])
-    return clustered.withColumn("segment", (F.array_position(ranked, F.col("segment")) - 1).cast("int"))
+    number = F.array_position(ranked, F.col("segment")) - 1
+    return clustered.withColumn("segment", number.cast("int"))
 
 
 def customer_value_segments(

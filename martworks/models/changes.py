@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.parsing import parse_money, parse_time
-from martworks.functions.times import MINUTE_MS, epoch_ms, floor_div, iso_text, to_epoch_ms
+from martworks.functions.times import epoch_ms, iso_text, to_epoch_ms
 from martworks.models.quality import FINAL_STATUSES
 from martworks.models.staging import ORDER_STATE
 from martworks.operators.joins import lookup_join, rows_with_keys
 from martworks.operators.latest import latest_per_key
-from martworks.operators.windows import ROWS_PER_TASK, SplitWindow
+from martworks.operators.windows import ROWS_PER_TASK, SplitWindow, in_sequence
 
 EVENT_ORDER = ("ts_ms", "event_id")
 ORDER_VALUES = ("customer_id", "status", "total_amount")
@@ -67,21 +67,18 @@ def compacted(events: DataFrame, cut_off: datetime) -> DataFrame:
     return events.where(~is_old).distinct().unionByName(last_old)
 
 
-def _order_timeline(events: DataFrame, rows_per_task: int) -> SplitWindow:
-    """An order's events in sequence, taken minute by minute if some order has very many."""
-    by_minute = SplitWindow(["order_id"], EVENT_ORDER, floor_div(F.col("ts_ms"), MINUTE_MS))
-    return by_minute.fitted_to(events, rows_per_task)
-
-
 def status_history(events: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The numbered periods that each order spent in a status. A delete ends one and opens none."""
-    timeline = _order_timeline(events, rows_per_task)
+
+    def turning_points(timeline: SplitWindow, steps: DataFrame) -> DataFrame:
+        steps = timeline.with_previous(steps, "status", "deleted")
+        turns = steps.where(~F.col("previous").eqNullSafe(F.struct("status", "deleted")))
+        turns = timeline.with_running_totals(turns, version=(~F.col("deleted")).cast("int"))
+        return timeline.with_next(turns, "ts_ms", "deleted")
+
     steps = events.select("order_id", *EVENT_ORDER, "status", is_delete().alias("deleted"))
-    steps = timeline.with_previous(timeline.distinct(steps), "status", "deleted")
-    turns = steps.where(~F.col("previous").eqNullSafe(F.struct("status", "deleted")))
-    turns = timeline.with_running_totals(turns, version=(~F.col("deleted")).cast("int"))
     return (
-        timeline.with_next(turns, "ts_ms", "deleted")
+        in_sequence(steps, "order_id", EVENT_ORDER, turning_points, rows_per_task)
         .where(~F.col("deleted"))
         .select(
             "order_id",
@@ -95,13 +92,16 @@ def status_history(events: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Dat
 
 
 def status_transitions(events: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """How often and how fast orders go from one state to the next; a delete's state is `deleted`."""
-    timeline = _order_timeline(events, rows_per_task)
+    """How often and how fast orders go from one state to the next; a delete's is `deleted`."""
+
+    def with_step_before(timeline: SplitWindow, steps: DataFrame) -> DataFrame:
+        return timeline.with_previous(steps, "state", "ts_ms")
+
     state = F.when(is_delete(), "deleted").otherwise(F.col("status"))
-    steps = timeline.distinct(events.select("order_id", *EVENT_ORDER, state.alias("state")))
+    steps = events.select("order_id", *EVENT_ORDER, state.alias("state"))
     duration = F.col("ts_ms") - F.col("previous.ts_ms")
     return (
-        timeline.with_previous(steps, "state", "ts_ms")
+        in_sequence(steps, "order_id", EVENT_ORDER, with_step_before, rows_per_task)
         .where(F.col("previous").isNotNull())
         .groupBy(F.col("previous.state").alias("from_state"), F.col("state").alias("to_state"))
         .agg(
@@ -126,7 +126,7 @@ def unsettled_orders(events: DataFrame, now_ms: int | None, allowed_ms: int) ->
 
 
 def log_audit(events: DataFrame) -> DataFrame:
-    """The orders whose events are repeated, tie in time, follow a delete or lack a single create."""
+    """The orders whose events repeat, tie in time, follow a delete or lack a single create."""
     deletes = events.where(is_delete()).groupBy("order_id").agg(F.min("ts_ms").alias("deleted_ms"))
     instants = (
         events.groupBy("order_id", *EVENT_ORDER, "op")
@@ -191,17 +191,22 @@ def extract_disagreements(events: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def logged_orders(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per logged order as the order table should have it, and whether it is `deleted`.
+def log_summary(events: DataFrame) -> DataFrame:
+    """Per order: its `latest` event, and the time at which it was `first_logged`."""
+    return events.groupBy("order_id").agg(
+        F.max(F.struct(*EVENT_ORDER, "op", *ORDER_VALUES)).alias("latest"),
+        F.min(parse_time("event_timestamp")).alias("first_logged"),
+    )
+
+
+def logged_orders(logged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each order of a `log_summary` as the order table should have it, or marked as `deleted`.
 
     Events do not carry the order's date. It stays the least stored one or, failing that, becomes
     the time of the order's first event. `origin` tells `updated` orders from `inserted` ones.
     """
-    logged = events.groupBy("order_id").agg(
-        F.max(F.struct(*EVENT_ORDER, "op", *ORDER_VALUES)).alias("latest"),
-        F.min(parse_time("event_timestamp")).alias("first_logged"),
-    )
-    known = stored.groupBy("order_id").agg(
+    replaced = rows_with_keys(stored, logged, "order_id")
+    known = replaced.groupBy("order_id").agg(
         F.min("order_date").alias("stored_date"),
         F.bool_or(F.col("origin") != "inserted").alias("was_extracted"),
     )
@@ -237,17 +242,21 @@ def as_events(changes: DataFrame, entity: str, key: str, time: str) -> DataFrame
     )
 
 
-def delivery_events(delivery: DataFrame, log: DataFrame) -> DataFrame:
-    """The events that one raw order export adds to the log.
+def delivered_values(delivery: DataFrame) -> DataFrame:
+    """Each order of one raw export, once, with its values as an event carries them."""
+    amount = parse_money("total_amount").cast("double").alias("total_amount")
+    return delivery.select("order_id", "customer_id", "status", amount, "delivered_at").distinct()
+
+
+def delivery_events(orders: DataFrame, log: DataFrame) -> DataFrame:
+    """The events that the `delivered_values` of one export add to the log.
 
     An order new to the log is created. One whose values differ from its last event is updated,
     unless that event is as recent as the export, so publishing any export again adds nothing.
     """
-    amount = parse_money("total_amount").cast("double").alias("total_amount")
-    orders = delivery.select("order_id", "customer_id", "status", amount, "delivered_at").distinct()
     values = F.struct(*ORDER_VALUES)
     published = (
-        rows_with_keys(log, delivery, "order_id")
+        rows_with_keys(log, orders, "order_id")
         .groupBy("order_id")
         .agg(F.max(F.struct("event_timestamp", values.alias("values"))).alias("last"))
     )

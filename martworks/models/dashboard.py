@@ -1,12 +1,11 @@
 """The executive reports as display-ready rows, so that every front end shows the same text."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.labels import count_label, date_label, money_label, percent_label
 from martworks.models import reports
+from martworks.operators.summaries import stacked
 
 
 def _panel(
@@ -29,7 +28,9 @@ def dashboard_panels(customers: DataFrame, daily_sales: DataFrame) -> DataFrame:
     kpi = _panel(
         "kpi",
         reports.kpi_summary(customers, daily_sales).withColumn("position", F.lit(1)),
-        label=F.format_string("%s customers, %d days", count_label("total_customers"), "active_days"),
+        label=F.format_string(
+            "%s customers, %d days", count_label("total_customers"), "active_days"
+        ),
         orders=count_label("total_orders"),
         revenue="total_revenue",
         detail=money_label("avg_customer_ltv"),
@@ -63,4 +64,4 @@ def dashboard_panels(customers: DataFrame, daily_sales: DataFrame) -> DataFrame:
         revenue="daily_revenue",
         detail=F.lit(None),
     )
-    return reduce(DataFrame.unionByName, [kpi, category, customer, trend])
+    return stacked([kpi, category, customer, trend])

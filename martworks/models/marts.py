@@ -92,7 +92,7 @@ def daily_order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def daily_sales_of(lines: DataFrame) -> DataFrame:
-    """Sum up `daily_order_lines`. An order has one row per group, so counting rows counts orders."""
+    """Sum up `daily_order_lines`. An order has one row per group, so rows count orders."""
     return lines.groupBy("order_day", "category").agg(
         F.count("*").alias("total_orders"), *sales_totals()
     )

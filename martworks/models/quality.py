@@ -1,4 +1,4 @@
-"""What the shop's data must satisfy: the check suite, and the same rules as a filter on raw rows."""
+"""What the shop's data must satisfy: as a suite of checks, and as a filter on raw rows."""
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
@@ -10,6 +10,7 @@ from martworks.functions.parsing import parse_money, parse_time
 from martworks.functions.times import time_literal
 from martworks.operators.checks import AcceptedValues, Check, NotNull, Relationship, Rule, Unique
 from martworks.operators.joins import lookup_join
+from martworks.storage import materialize
 
 # The statuses that an extracted order may have; each of them closes an order.
 FINAL_STATUSES = ("completed", "returned", "cancelled")
@@ -82,17 +83,37 @@ def _named(faults: Mapping[str, Column]) -> list[Column]:
     return [F.when(fault, name) for name, fault in faults.items()]
 
 
+def _without_copies(raw: DataFrame, key: str) -> DataFrame:
+    """The distinct rows; `_shared_id` is true for those that have the key of another.
+
+    Few keys repeat, and finding them shuffles the key alone. Only their rows are compared whole.
+    """
+
+    def repeated_keys(rows: DataFrame) -> DataFrame:
+        repeated = rows.groupBy(key).count().where(F.col("count") > 1)
+        return repeated.select(key, F.lit(True).alias("_shared_id"))
+
+    suspects = materialize(repeated_keys(raw))
+    versions = lookup_join(raw, suspects, key, "left_semi").distinct()
+    return lookup_join(versions, repeated_keys(versions), key).unionByName(
+        lookup_join(raw, suspects, key, "left_anti"), allowMissingColumns=True
+    )
+
+
 def _screen(
     raw: DataFrame, key: str, faults: Mapping[str, Column], parents: DataFrame | None = None
 ) -> DataFrame:
-    """The distinct raw rows, each with the `reasons` not to keep it; none for a sound row."""
-    rows = raw.distinct()
-    shared_ids = rows.groupBy(key).count().where(F.col("count") > 1)
-    rows = lookup_join(rows, shared_ids, key)
+    """The distinct raw rows, each with the comma-separated `reasons`, if any, not to keep it."""
+    rows = _without_copies(raw, key)
     if parents is not None:
         rows = _with_parent_flag(rows, parents, parents.columns[0])
-    reasons = F.array(*_named({"shared_id": F.col("count").isNotNull(), **faults}))
-    return rows.select(*raw.columns, F.array_compact(reasons).alias("reasons"))
+    faults = {"null_id": F.col(key).isNull(), "shared_id": F.col("_shared_id"), **faults}
+    return rows.select(*raw.columns, F.concat_ws(",", *_named(faults)).alias("reasons"))
+
+
+def is_kept() -> Column:
+    """Whether a screened row has no reason to be quarantined."""
+    return F.col("reasons") == ""
 
 
 def screen_customers(raw: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def active_days(daily_sales: DataFrame) -> DataFrame:
 
 
 def kpi_summary(customers: DataFrame, daily_sales: DataFrame) -> DataFrame:
-    """One row of headline figures. The average lifetime value counts customers who spent nothing."""
+    """One row of headline figures. The average also counts customers who spent nothing."""
     revenue = total("lifetime_spend")
     return customers.agg(
         F.count("*").alias("total_customers"),

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from martworks.functions.money import TOTAL, or_zero, ratio, total
 from martworks.functions.times import month_start
-from martworks.models.marts import order_lines, sales_totals
+from martworks.models.marts import is_completed, order_lines, sales_totals
 from martworks.operators.calendar import each_day
+from martworks.operators.joins import lookup_join
+from martworks.operators.summaries import aggregate_to_rows
 
 # Quantile estimates are off by at most one ten-thousandth of a group's rows in rank.
 QUANTILE_ACCURACY = 10_000
@@ -67,12 +69,13 @@ def revenue_velocity(daily_sales: DataFrame, start: date, end: date) -> DataFram
     lead_in = start - timedelta(days=13)
     day = F.to_date("order_day")
     revenue_of_day = F.when((day >= lead_in) & (day < end), F.struct(day, "net_revenue"))
+    net = or_zero(F.try_element_at("by_day", "date_day"))
     series = (
         daily_sales.where(F.col("category").isNotNull())
         .groupBy("category")
         .agg(F.map_from_entries(F.collect_list(revenue_of_day)).alias("by_day"))
         .select("category", "by_day", each_day(lead_in, end))
-        .select("date_day", "category", or_zero(F.try_element_at("by_day", "date_day")).alias("net"))
+        .select("date_day", "category", net.alias("net"))
     )
     by_day = Window.partitionBy("category").orderBy("date_day")
     in_calendar = F.col("date_day") >= start
@@ -126,6 +129,39 @@ def total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Lead step by step from the customer mart's revenue to the sales mart's.
+
+    The one adds up header amounts per customer row and the other line subtotals per order row, so
+    they agree only on sound data. The first and last `step` are the two totals. Each between them
+    is a fault, with the `amount` that it accounts for and the completed `order_rows` behind that.
+    """
+    accounts = customers.groupBy("customer_id").agg(F.count("*").alias("accounts"))
+    lines = items.groupBy("order_id").agg(total("subtotal").alias("line_total"))
+    completed = lookup_join(orders.where(is_completed()), accounts, "customer_id")
+    copies = F.coalesce("accounts", F.lit(0))
+    header, line_total = F.col("total_amount"), F.col("line_total")
+    steps = {
+        "customer_mart": header * copies,
+        "repeated_customer": F.when(copies > 1, header * (1 - copies)),
+        "unknown_customer": F.when(copies == 0, header),
+        "no_lines": F.when(line_total.isNull(), -header),
+        "no_header_amount": F.when(header.isNull(), line_total),
+        "lines_differ": line_total - header,
+        "sales_mart": line_total,
+    }
+    results = [
+        F.struct(
+            F.lit(position).alias("position"),
+            F.lit(step).alias("step"),
+            F.count_if(amount != 0).alias("order_rows"),
+            total(amount).alias("amount"),
+        )
+        for position, (step, amount) in enumerate(steps.items(), start=1)
+    ]
+    return aggregate_to_rows(lookup_join(completed, lines, "order_id"), results)
+
+
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
     """Estimated median and upper percentiles of order value per month and status.
 

@@ -1,43 +1,35 @@
 -- Relations that the definitions of the jobs share.
-WITH customers AS (
+WITH customers_with_raw AS (
     SELECT
         customer_id, name AS customer_name, lower(email) AS email, country,
-        TRY_CAST(regexp_extract(created_at, '^\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?$') AS TIMESTAMP) AS created_at
-    FROM raw_customers
+        read_time(created_at) AS created_at, raw
+    FROM raw_customers raw
 ),
+orders_with_raw AS (
+    SELECT
+        * REPLACE (read_time(order_date) AS order_date, read_money(total_amount) AS total_amount),
+        raw
+    FROM raw_orders raw
+),
+items_with_raw AS (
+    SELECT * REPLACE (read_money(unit_price) AS unit_price, read_money(subtotal) AS subtotal), raw
+    FROM raw_order_items raw
+),
+customers AS (SELECT * EXCLUDE (raw) FROM customers_with_raw),
+orders AS (SELECT * EXCLUDE (raw) FROM orders_with_raw),
+items AS (SELECT * EXCLUDE (raw) FROM items_with_raw),
 extracts AS (
     SELECT DISTINCT
         customer_id, name AS customer_name, lower(email) AS email, country,
-        TRY_CAST(regexp_extract(created_at, '^\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?$') AS TIMESTAMP) AS created_at,
-        extracted_at
+        read_time(created_at) AS created_at, extracted_at
     FROM raw_customer_extracts
 ),
-orders AS (
-    SELECT * REPLACE (
-        TRY_CAST(regexp_extract(order_date, '^\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?$') AS TIMESTAMP) AS order_date,
-        TRY_CAST(round(TRY_CAST(total_amount::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) AS total_amount
-    )
-    FROM raw_orders
-),
 delivered_rows AS (
-    SELECT * REPLACE (
-        TRY_CAST(regexp_extract(order_date, '^\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?$') AS TIMESTAMP) AS order_date,
-        TRY_CAST(round(TRY_CAST(total_amount::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) AS total_amount
-    )
+    SELECT * REPLACE (read_time(order_date) AS order_date, read_money(total_amount) AS total_amount)
     FROM raw_order_deliveries
 ),
-items AS (
-    SELECT * REPLACE (
-        TRY_CAST(round(TRY_CAST(unit_price::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) AS unit_price,
-        TRY_CAST(round(TRY_CAST(subtotal::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) AS subtotal
-    )
-    FROM raw_order_items
-),
 change_events AS (
-    SELECT DISTINCT
-        *,
-        TRY_CAST(regexp_extract(event_timestamp, '^\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?$') AS TIMESTAMP) AS event_time,
-        TRY_CAST(round(TRY_CAST(total_amount::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) AS amount
+    SELECT DISTINCT *, read_time(event_timestamp) AS event_time, read_money(total_amount) AS amount
     FROM raw_cdc_events
 ),
 latest_events AS (

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.functions.parsing import money_sql, time_sql
+from martworks.operators.summaries import aggregate_to_rows
 from martworks.sources import Sources, read_source
 
 
@@ -47,7 +48,7 @@ class StagingModel:
             )
             for name in self.parsed
         ]
-        return raw.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+        return aggregate_to_rows(raw, counts)
 
     def _select_list(self) -> list[str]:
         return [f"{sql} AS {name}" if sql else name for name, sql in self.columns.items()]

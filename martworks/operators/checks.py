@@ -7,13 +7,14 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from string import Formatter
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.joins import lookup_join
+from martworks.operators.summaries import aggregate_to_rows, stacked
 
 Relations = Mapping[str, DataFrame]
 
@@ -37,6 +38,10 @@ class Check(ABC):
     def violations(self, relations: Relations) -> DataFrame:
         """One row per failure."""
 
+    def failures(self, relations: Relations) -> DataFrame:
+        """One row with the number of `failures`."""
+        return self.violations(relations).agg(F.count("*").alias("failures"))
+
 
 @dataclass(frozen=True)
 class RowCheck(Check):
@@ -106,19 +111,51 @@ class Relationship(Check):
         return {self.relation, self.parent}
 
     def violations(self, relations: Relations) -> DataFrame:
-        known = relations[self.parent].select(F.col(self.parent_column).alias(self.column))
-        children = relations[self.relation].where(F.col(self.column).isNotNull())
-        return lookup_join(children, known.distinct(), self.column, "left_anti")
+        children, known = self._children(relations), self._known(relations)
+        return lookup_join(children, known, self.column, "left_anti")
+
+    def failures(self, relations: Relations) -> DataFrame:
+        """Children are counted per value first, so the join sees each value once."""
+        counted = self._children(relations).groupBy(self.column).count()
+        orphans = counted.join(self._known(relations), self.column, "left_anti")
+        return orphans.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("failures"))
+
+    def _children(self, relations: Relations) -> DataFrame:
+        return relations[self.relation].where(F.col(self.column).isNotNull())
+
+    def _known(self, relations: Relations) -> DataFrame:
+        return relations[self.parent].select(self.parent_column).toDF(self.column).distinct()
+
+
+@dataclass(frozen=True)
+class Assertion(Check):
+    """A SQL `query` whose rows are violations. It names relations in braces: `{stg_orders}`."""
+
+    kind: str
+    query: str
+
+    def needs(self) -> set[str]:
+        return {self.relation, *self._named()}
+
+    def violations(self, relations: Relations) -> DataFrame:
+        spark = relations[self.relation].sparkSession
+        return spark.sql(self.query, **{name: relations[name] for name in self._named()})
+
+    def _named(self) -> set[str]:
+        return {name for _, name, _, _ in Formatter().parse(self.query) if name}
 
 
 def check_from_declaration(declaration: Mapping[str, Any]) -> Check:
-    """Make a check from its fields, as read from a file. Any other `kind` names a `Rule`."""
+    """Make a check from its fields, as read from a file.
+
+    A `kind` that is not built in names an `Assertion` if there is a `query`, and else a `Rule`.
+    """
     fields = dict(declaration)
     for built_in in (NotNull, AcceptedValues, Unique, Relationship):
         if fields["kind"] == built_in.kind:
             del fields["kind"]
             return built_in(**fields)
-    return Rule(**fields)
+    return Assertion(**fields) if "query" in fields else Rule(**fields)
 
 
 def run_checks(relations: Relations, suite: Sequence[Check]) -> DataFrame:
@@ -133,9 +170,10 @@ def run_checks(relations: Relations, suite: Sequence[Check]) -> DataFrame:
         if isinstance(check, RowCheck):
             per_scan[check.relation].append(_result(check, F.count_if(check.broken())))
         else:
-            results.append(_counted(check.violations(relations), [_result(check, F.count("*"))]))
-    results += [_counted(relations[name], counts) for name, counts in per_scan.items()]
-    return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
+            result = _result(check, F.col("failures"))
+            results.append(check.failures(relations).select(F.inline(F.array(result))))
+    results += [aggregate_to_rows(relations[name], counts) for name, counts in per_scan.items()]
+    return stacked(results).withColumn("passed", F.col("failures") == 0)
 
 
 def failed_checks(report: DataFrame) -> list[str]:
@@ -160,7 +198,3 @@ def _result(check: Check, failures: Column) -> Column:
         F.lit(check.column).alias("column_name"),
         failures.alias("failures"),
     )
-
-
-def _counted(rows: DataFrame, results: Sequence[Column]) -> DataFrame:
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))

@@ -31,11 +31,13 @@ def lookup_join(
 
 
 def rows_with_keys(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch.
+    """The rows of a large table whose key occurs in a batch that has few rows per key.
 
-    The batch's least and greatest key are pushed into the scan, so files that are sorted by the
-    key are mostly skipped on their statistics.
+    The batch is measured now, so it should be cheap to read. Its least and greatest key go into
+    the scan, which skips files and row groups outside them. A small batch is broadcast, and the
+    table is then not shuffled at all.
     """
     keys = batch.select(key)
-    in_range = F.col(key).between(keys.agg(F.min(key)).scalar(), keys.agg(F.max(key)).scalar())
-    return rows.where(in_range).join(keys, key, "left_semi").select(*rows.columns)
+    low, high, count = keys.agg(F.min(key), F.max(key), F.count("*")).first()
+    keys = F.broadcast(keys) if count <= FEW_ROWS else keys
+    return lookup_join(rows.where(F.col(key).between(low, high)), keys, key, "left_semi")

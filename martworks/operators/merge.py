@@ -8,21 +8,21 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.operators.joins import rows_with_keys
+from martworks.operators.joins import lookup_join, rows_with_keys
 from martworks.session import cached
-from martworks.storage import Table
+from martworks.storage import Table, materialized
 
 
 @dataclass(frozen=True, eq=False)
 class Changes:
-    """What a merge does to a table: all stored rows of some keys go, and new rows come.
+    """What a merge does: the stored rows of some `keys` are `removed`, and new ones `added`.
 
-    An update is in both. Tables derived from the merged one use this to revise only what it
-    touches. They are written first and the merged table last, so a run that stops in between
-    finds the same changes when it is repeated.
+    `keys` is the key column alone, each value once. Tables derived from the merged one use the
+    rows to revise only what they touch. They are written first and the merged table last, so a run
+    that stops in between finds the same changes when it is repeated.
     """
 
-    key: str
+    keys: DataFrame
     removed: DataFrame
     added: DataFrame
 
@@ -32,8 +32,8 @@ class Changes:
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """What remains of `stored`, and all added rows."""
-        remaining = stored.join(self.removed.select(self.key), self.key, "left_anti")
-        return self.added.unionByName(remaining)
+        (key,) = self.keys.columns
+        return self.added.unionByName(lookup_join(stored, self.keys, key, "left_anti"))
 
     def write_to(self, table: Table, progress: Any = None) -> None:
         """Rewrite the partitions that gain or lose a row."""
@@ -58,7 +58,7 @@ def upsert_changes(
     batches may arrive in any order.
     """
     if stored is None:
-        yield Changes(key, batch.limit(0), batch)
+        yield Changes(batch.select(key), batch.limit(0), batch)
         return
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
@@ -67,9 +67,12 @@ def upsert_changes(
 
     old, new = F.col("old"), F.col("new")
     replaces = F.col("new_rank") > F.col("old_rank") if newer_by else new != old
-    pairs = packed(batch, "new").join(packed(rows_with_keys(stored, batch, key), "old"), key, "left")
-    with cached(pairs.where(old.isNull() | replaces).select(old, new)) as changed:
-        yield Changes(key, changed.where(old.isNotNull()).select("old.*"), changed.select("new.*"))
+    with materialized(batch) as delivered:
+        matched = rows_with_keys(stored, delivered, key)
+        pairs = packed(delivered, "new").join(packed(matched, "old"), key, "left")
+        with cached(pairs.where(old.isNull() | replaces).select(key, old, new)) as changed:
+            removed = changed.where(old.isNotNull()).select("old.*")
+            yield Changes(changed.select(key), removed, changed.select("new.*"))
 
 
 def stored_rows(table: Table) -> DataFrame | None:
@@ -89,6 +92,15 @@ def upsert(
         changes.write_to(table, progress)
 
 
+def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, progress: Any = None) -> None:
+    """Put `rows` in place of all stored rows of `keys`, which deletes a key that has none.
+
+    Nothing is compared, so the search for the old rows reads only their key and partition.
+    """
+    (key,) = keys.columns
+    Changes(keys, rows_with_keys(table.read(), keys, key), rows).write_to(table, progress)
+
+
 def in_groups(rows: DataFrame, groups: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose value occurs in the one column of `groups`. Null is a group like any other."""
     (column,) = groups.columns
@@ -97,4 +109,5 @@ def in_groups(rows: DataFrame, groups: DataFrame, how: str = "left_semi") -> Dat
 
 def restate(table: Table, groups: DataFrame, revised: DataFrame) -> None:
     """In an unpartitioned table of aggregates, put `revised` in place of the rows `in_groups`."""
-    table.write(in_groups(table.read(), groups, "left_anti").unionByName(revised))
+    restated = in_groups(table.read(), groups, "left_anti").unionByName(revised)
+    table.write(restated.hint("rebalance"))

@@ -119,7 +119,8 @@ class SemanticModel:
         """The metrics for every `date_day` of a calendar. On a day without rows measures are 0."""
         daily = self._measured(self._filtered(rows, where), [self._day()])
         days = calendar.join(daily.withColumn("_active", F.lit(True)), "date_day", "left")
-        filled = {name: F.when(F.col("_active"), F.col(name)).otherwise(0) for name in self.measures}
+        active = F.col("_active")
+        filled = {name: F.when(active, F.col(name)).otherwise(0) for name in self.measures}
         return days.withColumns(filled).select("date_day", *self._columns(metrics))
 
     def _day(self) -> Column:

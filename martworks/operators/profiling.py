@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martworks.operators.summaries import aggregate_to_rows
+
 # 2^14 registers: a standard error of about 0.8% in a sketch of at most 16 KB.
 SKETCH_PRECISION = 14
 
@@ -23,4 +25,4 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         )
         for name in rows.columns
     ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return aggregate_to_rows(rows, profiles)

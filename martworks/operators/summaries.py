@@ -1,6 +1,6 @@
-"""The small result tables in which jobs account for what they stored."""
+"""The small result tables in which jobs and checks account for large ones."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,11 @@ def summary_row(rows: DataFrame, **figures: Column | str) -> DataFrame:
     return rows.agg(*(F.lit(figure).alias(name) for name, figure in figures.items()))
 
 
+def aggregate_to_rows(rows: DataFrame, results: Sequence[Column]) -> DataFrame:
+    """One row per struct of aggregates, all from a single scan of `rows`."""
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)

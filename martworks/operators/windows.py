@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from martworks.operators.joins import lookup_join
+from martworks.storage import materialize
+
 # The most rows of one key that are still handed to a single task.
 ROWS_PER_TASK = 100_000
 
@@ -14,25 +17,15 @@ ROWS_PER_TASK = 100_000
 class SplitWindow:
     """`partitionBy(keys).orderBy(order)`, worked out block by block.
 
-    `block` cuts the order into consecutive stretches, such as the minutes of an event time, and is
-    never null. Each block is handled by itself. Then only the first and last row of every block
-    of a key meet, to carry values across the cuts. `order` must have no ties within a key. Without
-    a block this is an ordinary window.
+    `block` cuts the order into consecutive stretches and is never null. Each block is handled by
+    itself. Then only the first and last row of every block of a key meet, to carry values across
+    the cuts. `order` must have no ties within a key. Without a block this is an ordinary window.
     """
 
     keys: Sequence[str]
     order: Sequence[str | Column]
     block: Column | None = None
 
-    def fitted_to(self, rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> "SplitWindow":
-        """Count the rows per key now, and spare the extra shuffles if no key needs splitting."""
-        crowded = rows.groupBy(*self.keys).count().where(F.col("count") > rows_per_task)
-        return SplitWindow(self.keys, self.order) if crowded.isEmpty() else self
-
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop repeated rows, within the window's own shuffle where keys are not split."""
-        return (rows.repartition(*self.keys) if self.block is None else rows).distinct()
-
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the struct `previous` with the row before; it is null for a key's first row."""
         return self._with_neighbour(rows, "previous", F.lag, F.struct(*columns))
@@ -79,3 +72,35 @@ class SplitWindow:
         across = shift(value).over(self._over("_lane"))
         rows = rows.withColumns({name: inside, "_lane": self._lane(F.lag, F.lead)})
         return rows.withColumn(name, F.coalesce(name, across)).drop("_lane")
+
+
+def in_sequence(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    work: Callable[[SplitWindow, DataFrame], DataFrame],
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Apply `work` to the distinct rows and a window over each non-null key in the given order.
+
+    The rows per key are counted now. Ordinary keys cost one shuffle. The rows of crowded ones are
+    range-partitioned into evenly filled blocks, however closely they lie together in the order.
+    """
+
+    def whole_keys(rows: DataFrame) -> DataFrame:
+        return work(SplitWindow([key], order), rows.repartition(key).distinct())
+
+    crowded = rows.groupBy(key).count().where(F.col("count") > rows_per_task)
+    if crowded.isEmpty():
+        return whole_keys(rows)
+
+    crowded = materialize(crowded)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (
+        lookup_join(rows, crowded, key, "left_semi")
+        .distinct()
+        .repartitionByRange(tasks, key, *order)
+        .withColumn("_block", F.spark_partition_id())
+    )
+    split = work(SplitWindow([key], order, F.col("_block")), blocks).drop("_block")
+    return whole_keys(lookup_join(rows, crowded, key, "left_anti")).unionByName(split)

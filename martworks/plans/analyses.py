@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from martworks.defaults import CALENDAR_END, CALENDAR_START, RUN_AT
 from martworks.models import customers, sales
-from martworks.models.staging import ORDER_ITEMS, ORDERS
+from martworks.models.staging import CUSTOMERS, ORDER_ITEMS, ORDERS
 from martworks.operators.profiling import profile_columns
+from martworks.operators.summaries import stacked
 from martworks.plans.landing import EXTRACTS
 from martworks.plans.marts import sales_mart
-from martworks.plans.summary import stacked
 from martworks.sources import Sources, read_source
 from martworks.storage import Warehouse
 
@@ -40,6 +40,12 @@ def order_total_reconciliation(spark: SparkSession, sources: Sources) -> DataFra
     return sales.total_reconciliation(ORDERS.read(spark, sources), ORDER_ITEMS.read(spark, sources))
 
 
+def mart_revenue_bridge(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Explain, fault by fault, why the customer mart and the sales mart differ in net revenue."""
+    staged = (model.read(spark, sources) for model in (CUSTOMERS, ORDERS, ORDER_ITEMS))
+    return sales.revenue_bridge(*staged)
+
+
 def approx_order_value_quantiles(spark: SparkSession, sources: Sources) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order value per month and status."""
     return sales.order_value_quantiles(ORDERS.read(spark, sources))
@@ -50,7 +56,9 @@ def customer_cohort_retention(spark: SparkSession, sources: Sources) -> DataFram
     return customers.cohort_retention(ORDERS.read(spark, sources))
 
 
-def customer_rfm_scores(spark: SparkSession, sources: Sources, run_at: datetime = RUN_AT) -> DataFrame:
+def customer_rfm_scores(
+    spark: SparkSession, sources: Sources, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Every buyer's scores from 1 to 5 for recency, frequency and spend."""
     return customers.rfm_scores(ORDERS.read(spark, sources), run_at)
 
@@ -74,12 +82,13 @@ def approx_active_customers(
 ) -> DataFrame:
     """Store a summary of each day's buyers, and estimate from those the buyers of every period."""
     sketches = customers.daily_buyer_sketches(ORDERS.read(spark, sources))
-    return customers.active_customers(Warehouse(spark, warehouse_dir).rebuild(BUYER_SKETCHES, sketches))
+    stored = Warehouse(spark, warehouse_dir).rebuild(BUYER_SKETCHES, sketches)
+    return customers.active_customers(stored)
 
 
 def approx_source_profile(spark: SparkSession, sources: Sources) -> DataFrame:
     """Rows, nulls and estimated distinct values of every raw column of the three extracts."""
+    profiles = {name: profile_columns(read_source(spark, sources, name)) for name in EXTRACTS}
     return stacked(
-        profile_columns(read_source(spark, sources, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in EXTRACTS
+        profile.select(F.lit(name).alias("table_name"), "*") for name, profile in profiles.items()
     )

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from martworks.models import changes
 from martworks.models.staging import ORDERS
-from martworks.operators.joins import lookup_join
-from martworks.operators.merge import Changes
+from martworks.operators.merge import replace_keys
 from martworks.plans.incremental import order_table
 from martworks.session import cached
 from martworks.sources import SCHEMAS, Sources, read_source
 from martworks.sources.batches import pending_batches
 from martworks.sources.change_log import ChangeLog
-from martworks.storage import Warehouse
+from martworks.storage import Warehouse, materialized
 
-MERGED_ORDERS = "marts.orders"
+PUBLISHED_EVENTS = "events.published_events"
+COMPACTED_LOG = "events.compacted_log"
+MERGED_ORDERS = "marts.merged_orders"
 
 
 def _events(spark: SparkSession, sources: Sources) -> DataFrame:
@@ -28,12 +29,14 @@ def change_log_publish(
 ) -> DataFrame:
     """Turn each new order export into create and update events, and append them to a change log."""
     warehouse = Warehouse(spark, warehouse_dir)
-    log = ChangeLog(spark, warehouse.path("events.published_orders"), SCHEMAS["raw_cdc_events"])
+    log = ChangeLog(spark, warehouse.path(PUBLISHED_EVENTS), SCHEMAS["raw_cdc_events"])
     published = warehouse.table("state.published_deliveries")
     feed = read_source(spark, sources, "raw_order_deliveries")
     for time, delivery in pending_batches(feed, "delivered_at", published.progress()):
-        log.append(changes.delivery_events(delivery, log.read()))
+        with materialized(changes.delivered_values(delivery)) as orders:
+            log.append(changes.delivery_events(orders, log.read()))
         published.record(time.isoformat())
+    warehouse.publish_files(PUBLISHED_EVENTS, log.location(), log.schema)
     return log.read()
 
 
@@ -50,10 +53,12 @@ def cdc_merge_into_orders(
     if not table.exists():
         table.write(ORDERS.read(spark, sources).withColumn("origin", F.lit("extract")))
 
-    events = _events(spark, sources)
-    replaced = lookup_join(table.read(), events.select("order_id").distinct(), "order_id", "left_semi")
-    with cached(replaced), cached(changes.logged_orders(events, replaced)) as logged:
-        Changes("order_id", replaced, logged.where(~F.col("deleted")).drop("deleted")).write_to(table)
+    with (
+        materialized(changes.log_summary(_events(spark, sources))) as logged,
+        cached(changes.logged_orders(logged, table.read())) as orders,
+    ):
+        remaining = orders.where(~F.col("deleted")).drop("deleted")
+        replace_keys(table, logged.select("order_id"), remaining)
     return warehouse.publish_table(MERGED_ORDERS)
 
 
@@ -72,7 +77,7 @@ def cdc_log_compaction(
 ) -> DataFrame:
     """Store a copy of the log in which each order keeps only its last event before the cut-off."""
     compacted = changes.compacted(_events(spark, sources), cut_off)
-    return Warehouse(spark, warehouse_dir).rebuild("events.compacted_log", compacted)
+    return Warehouse(spark, warehouse_dir).rebuild(COMPACTED_LOG, compacted)
 
 
 def cdc_status_history(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -48,7 +48,8 @@ def lake_month_restatement(
     if not lake.exists():
         file_orders(warehouse, read_source(spark, sources, "raw_orders"))
     deliveries = read_source(spark, sources, "raw_order_deliveries").drop("channel")
-    latest, time = latest_per_key(deliveries, "order_id", ["delivered_at"]), parse_time("order_date")
+    latest = latest_per_key(deliveries, "order_id", ["delivered_at"])
+    time = parse_time("order_date")
     lake.write(latest.where((time >= time_literal(start)) & (time < time_literal(end))))
     return publish_lake_orders(warehouse)
 

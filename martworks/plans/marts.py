@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from martworks.functions.money import total
 from martworks.models import marts, reports
 from martworks.models.staging import CUSTOMERS, ORDER_ITEMS, ORDERS
+from martworks.operators.summaries import stacked, summary_row
 from martworks.plans.staging import publish_extracts
-from martworks.plans.summary import stacked, summary_row
 from martworks.session import run_together
 from martworks.sources import Sources
 from martworks.storage import Warehouse
@@ -91,6 +91,6 @@ def direct_elt_run(
         "fct_daily_sales": "net_revenue",
     }
     return stacked(
-        summary_row(published[name], relation=name, row_count=F.count("*"), amount_total=total(amount))
-        for name, amount in amounts.items()
+        summary_row(rows, relation=name, row_count=F.count("*"), amount_total=total(amounts[name]))
+        for name, rows in published.items()
     )

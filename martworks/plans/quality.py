@@ -10,9 +10,9 @@ from martworks.defaults import RUN_AT
 from martworks.models import quality
 from martworks.models.staging import ORDER_ITEMS, ORDERS
 from martworks.operators.checks import Check, NotNull, run_checks
+from martworks.operators.summaries import stacked
 from martworks.plans.marts import marts_of, sales_mart
 from martworks.plans.staging import EXTRACT_MODELS
-from martworks.plans.summary import stacked
 from martworks.sources import Sources
 
 

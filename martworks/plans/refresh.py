@@ -44,7 +44,9 @@ def _ingest_customers(warehouse: Warehouse, sources: Sources, run_at: datetime)
     return table.read()
 
 
-def _log_run(warehouse: Warehouse, run_at: datetime, orders: DataFrame, customers: DataFrame) -> None:
+def _log_run(
+    warehouse: Warehouse, run_at: datetime, orders: DataFrame, customers: DataFrame
+) -> None:
     figures = {
         "source_orders": orders.agg(F.count("*")),
         "customers": customers.agg(F.count("*")),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martworks.models import changes, staging
 from martworks.models.staging import StagingModel
+from martworks.operators.summaries import stacked
 from martworks.plans.landing import file_orders, order_lake
-from martworks.plans.summary import stacked
 from martworks.sources import SCHEMAS, Sources, read_source, source_path
 from martworks.sources.lake import FOLDER_COLUMNS, LAKE_SCHEMA
 from martworks.storage import Warehouse
@@ -55,7 +55,8 @@ def _stage(
 ) -> DataFrame:
     for found in model.unreadable_values(read_source(spark, sources, model.source)).collect():
         level = logging.WARNING if found.unreadable else logging.INFO
-        log.log(level, "%s.%s: %d unreadable values", model.name, found.column_name, found.unreadable)
+        message = "%(relation)s.%(column_name)s: %(unreadable)d unreadable values"
+        log.log(level, message, found.asDict())
     return publish_model(Warehouse(spark, warehouse_dir), sources, model)
 
 
@@ -66,7 +67,9 @@ def stg_customers(
     return _stage(spark, sources, warehouse_dir, staging.CUSTOMERS)
 
 
-def stg_orders(spark: SparkSession, sources: Sources, warehouse_dir: str | None = None) -> DataFrame:
+def stg_orders(
+    spark: SparkSession, sources: Sources, warehouse_dir: str | None = None
+) -> DataFrame:
     """Publish orders with typed time and exact money, and log what could not be read."""
     return _stage(spark, sources, warehouse_dir, staging.ORDERS)
 
@@ -97,7 +100,8 @@ def cdc_current_state(
 def staging_unreadable_values(spark: SparkSession, sources: Sources) -> DataFrame:
     """Count, per typed column, the values that are missing and those that staging cannot read."""
     return stacked(
-        model.unreadable_values(read_source(spark, sources, model.source)) for model in EXTRACT_MODELS
+        model.unreadable_values(read_source(spark, sources, model.source))
+        for model in EXTRACT_MODELS
     )
 
 

@@ -1,6 +1,8 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +25,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, _shared_folder(spark))
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into scratch space and read them back, cutting their lineage."""
+    """Compute `rows` once into scratch space and read them back.
+
+    This cuts their lineage and tells Spark their true size, on which it decides whether they are
+    small enough to broadcast.
+    """
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that an endless stream leaves nothing behind."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+        yield _written(rows, folder)

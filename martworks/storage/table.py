@@ -61,6 +61,10 @@ class Table:
         """The columns of the last finished write."""
         return StructType.fromJson(self._required_version().schema)
 
+    def has_columns_of(self, rows: DataFrame) -> bool:
+        """Whether the stored columns have the names, order and types of those of `rows`."""
+        return self.schema().simpleString() == rows.schema.simpleString()
+
     def progress(self) -> Any:
         """What the last finished write recorded about how far its job had come, or None."""
         version = self._version()
@@ -101,7 +105,7 @@ class Table:
         kept = {}
         if earlier and partitions is not None:
             kept = {name: at for name, at in earlier.folders.items() if name not in partitions}
-        if kept and rows.schema.simpleString() != self.schema().simpleString():
+        if kept and not self.has_columns_of(rows):
             raise ValueError(f"Changing the columns of {self.path} needs a write of all its rows")
 
         written = self._write_files(rows)

@@ -48,7 +48,7 @@ class Warehouse:
     def publish_table(
         self, name: str, table: Table | None = None, partitions: Collection[str] | None = None
     ) -> DataFrame:
-        """Point the name at the present rows of a stored table, by default that of the same name."""
+        """Point the name at the present rows of a stored table, by default its namesake."""
         table = table or self.table(name)
         self.publish_files(name, table.location(partitions), table.schema())
         return table.read(partitions)
@@ -56,7 +56,7 @@ class Warehouse:
     def publish_files(
         self, name: str, location: str, schema: StructType, folder_columns: Sequence[str] = ()
     ) -> None:
-        """Point the name at Parquet files; `folder_columns` are read from `column=value` folders."""
+        """Point the name at Parquet files; `folder_columns` come from `column=value` folders."""
         definition = {
             "location": files.absolute(self.spark, location),
             "columns": [[field.name, field.dataType.simpleString()] for field in schema],
@@ -83,7 +83,7 @@ class Warehouse:
                 name = path.rpartition("/")[2].removesuffix(".json")
                 relations[_bare(name)] = register(name, **files.read_json(self.spark, path))
         if not relations:
-            raise MissingTableError(f"Nothing is published in {self.root}; build the warehouse first")
+            raise MissingTableError(f"Nothing is published in {self.root}; build it first")
         return relations
 
     def superseded_folders(self) -> list[str]:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from martworks.functions.times import MINUTE_MS, day_of_ms, month_start
 from martworks.models.changes import is_create, settles_order, unsettled_orders
 from martworks.operators.joins import rows_with_keys
-from martworks.operators.merge import Changes
+from martworks.operators.merge import replace_keys
 from martworks.session import cached
 from martworks.sources import Sources, no_rows
 from martworks.sources.change_log import ChangeLog
-from martworks.storage import Warehouse
+from martworks.storage import Warehouse, materialized
 from martworks.streaming.runner import CATCH_UP, Pace, run_stream
 
 UNSETTLED_ORDERS = "live.unsettled_orders"
@@ -42,20 +42,20 @@ def stream_unsettled_orders(
     def judge_again(new: DataFrame, earlier_ms: int, now_ms: int) -> None:
         known = log.read()
         fell_due = F.col("ts_ms").between(earlier_ms - allowed_ms, now_ms - allowed_ms)
-        orders = new.unionByName(known.where(is_create() & fell_due)).select("order_id").distinct()
-        with cached(orders):
-            stale = rows_with_keys(alerts.read(), orders, "order_id")
+        concerned = new.unionByName(known.where(is_create() & fell_due))
+        with materialized(concerned.select("order_id").distinct()) as orders:
             theirs = rows_with_keys(known, orders, "order_id")
             with cached(unsettled_orders(theirs, now_ms, allowed_ms)) as raised:
-                Changes("order_id", stale, raised).write_to(alerts, now_ms)
+                replace_keys(alerts, orders, raised, now_ms)
 
     def watch(events: DataFrame, _: int) -> None:
-        log.append(log.unseen(_milestones(events)))
+        new = _milestones(events)
+        log.append(log.unseen(new))
         earlier_ms, batch_ms = alerts.progress(), events.agg(F.max("ts_ms")).first()[0]
         if earlier_ms is None:
-            alerts.write(unsettled_orders(_milestones(events), batch_ms, allowed_ms), progress=batch_ms)
+            alerts.write(unsettled_orders(new, batch_ms, allowed_ms), progress=batch_ms)
         elif batch_ms is not None:
-            judge_again(_milestones(events), earlier_ms, max(earlier_ms, batch_ms))
+            judge_again(new, earlier_ms, max(earlier_ms, batch_ms))
         warehouse.publish_table(UNSETTLED_ORDERS)
 
     run_stream(warehouse, "unsettled_orders", sources, "raw_cdc_events", watch, pace)

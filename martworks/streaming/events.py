@@ -36,9 +36,11 @@ def stream_change_messages_landing(
     def land(messages: DataFrame, batch_id: int) -> None:
         with cached(decode_messages(messages)) as decoded:
             accepted = F.col("reason").isNull()
-            append_batch(warehouse, REJECTED_MESSAGES, decoded.where(~accepted).drop("event"), batch_id)
+            rejected = decoded.where(~accepted).drop("event")
+            append_batch(warehouse, REJECTED_MESSAGES, rejected, batch_id)
             events = decoded.where(accepted).select("event.*", "message_id")
-            upsert(landed, latest_per_key(events, "event_id", earlier_message), "event_id", earlier_message)
+            first_copies = latest_per_key(events, "event_id", earlier_message)
+            upsert(landed, first_copies, "event_id", earlier_message)
         warehouse.publish_table(LANDED_EVENTS)
 
     run_stream(warehouse, "landed_events", sources, "raw_cdc_messages", land, pace)
@@ -54,7 +56,8 @@ def stream_change_log_ingest(
         return events.withColumn("event_timestamp", parse_time("event_timestamp"))
 
     warehouse = Warehouse(spark, warehouse_dir)
-    log = ChangeLog(spark, warehouse.path(ORDER_EVENTS), typed(no_rows(spark, "raw_cdc_events")).schema)
+    schema = typed(no_rows(spark, "raw_cdc_events")).schema
+    log = ChangeLog(spark, warehouse.path(ORDER_EVENTS), schema)
 
     def ingest(events: DataFrame, _: int) -> None:
         log.append(log.unseen(typed(events)))

@@ -48,7 +48,8 @@ def stream_order_validation(
         customers = read_source(spark, sources, "raw_customers")
         with cached(judge_deliveries(deliveries, customers)) as judged:
             accepted = F.col("verdict") == "accepted"
-            append_batch(warehouse, ACCEPTED_DELIVERIES, ORDERS.stage(judged.where(accepted), "delivered_at"), batch_id)
+            staged = ORDERS.stage(judged.where(accepted), "delivered_at")
+            append_batch(warehouse, ACCEPTED_DELIVERIES, staged, batch_id)
             append_batch(warehouse, REJECTED_DELIVERIES, judged.where(~accepted), batch_id)
             counts = judged.groupBy(*keys).agg(
                 F.count("*").alias("row_count"), total(parse_money("total_amount")).alias("amount")

@@ -38,7 +38,8 @@ def _state_table(warehouse: Warehouse, name: str) -> Table:
 @contextmanager
 def _advancing(state: Table, events: DataFrame) -> Iterator[Changes]:
     """Show the block which latest events a batch replaces, and store them once it has finished."""
-    with upsert_changes(stored_rows(state), latest_events(events), "order_id", EVENT_ORDER) as changes:
+    latest = latest_events(events)
+    with upsert_changes(stored_rows(state), latest, "order_id", EVENT_ORDER) as changes:
         yield changes
         changes.write_to(state)
 
@@ -85,7 +86,7 @@ def stream_status_totals(
 
 
 def _as_changed(lines: DataFrame, latest: DataFrame) -> DataFrame:
-    """Extracted order lines with the status of their order's latest event, unless it is a delete."""
+    """Extracted order lines with the status of their order's latest event; none if deleted."""
     completed = (
         F.when(F.col("op").isNull(), F.col("completed_headers"))
         .when(marts.is_completed(), F.col("headers"))

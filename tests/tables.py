@@ -1,13 +1,17 @@
 """Raw tables that the tests build. All people, addresses and messages in them are made up."""
 
 import json
+import os
 import random
 from datetime import datetime, timedelta
+from math import inf, nan
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from martworks.functions.times import to_epoch_ms
 from martworks.sources import SCHEMAS
@@ -39,14 +43,21 @@ CLEAN: Tables = {
 }
 
 
+def sample_sources(scale: str) -> str:
+    """The folder of the sample tables of a scale, such as `sf0.01`."""
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
+def _arrow_table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def land_file(folder: Path, name: str, rows: list[tuple]) -> None:
     """Add one Parquet file to a source's folder."""
-    schema = to_arrow_schema(SCHEMAS[name])
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    number = len(list(target.iterdir()))
-    pq.write_table(pa.Table.from_pylist(records, schema), target / f"{number:03d}.parquet")
+    table = _arrow_table(rows, to_arrow_schema(SCHEMAS[name]))
+    pq.write_table(table, target / f"{len(list(target.iterdir())):03d}.parquet")
 
 
 def write_sources(folder: Path, tables: Tables) -> str:
@@ -62,6 +73,22 @@ def event(event_id: str, op: str, order_id: int, ts_ms: int, status=None, amount
     return (event_id, "orders", op, str(order_id), order_id, 1, status, amount, time, ts_ms)
 
 
+def delivered(run: int, order_id: int, time: str | None, status="completed", customer=1) -> tuple:
+    """A row of the order feed's delivery number `run`."""
+    return (order_id, customer, time, status, 10.0, "web", datetime(2026, 10, run))
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame that is evaluated without Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(_arrow_table(rows, columns), schema)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files under a folder. A rewritten one always has a new name."""
+    return set(folder.rglob("part-*.parquet"))
+
+
 # Month ends, a daylight-saving gap, the edges of the run time, and text that is no time.
 _TIMES = [
     "1969-12-31T23:59:59",
@@ -78,9 +105,10 @@ _TIMES = [
     "2026-11-01T01:00:00.000001",
     "2027-01-01T00:00:00",
 ]
-_NO_TIMES = [None, "", "unknown", "2026", "2026-02-30T00:00:00", "2026-01-01T24:00:00", "2026-1-1T1:2:3"]
+_NO_TIMES = [None, "", "unknown", "2026", "2026-1-1T1:2:3"]
+_NO_TIMES += ["2026-02-30T00:00:00", "2026-01-01T24:00:00"]
 _AMOUNTS = [10.0, 10.0, 19.99, 1.005, 2.675, 0.1 + 0.2, 250.5, 1234.56, 99_999_999.99]
-_ODD_AMOUNTS = [None, None, 0.0, 0.003, -3.0, -1.005, 99_999_999.995, 5e9, float("nan"), float("inf")]
+_ODD_AMOUNTS = [None, None, 0.0, 0.003, -3.0, -1.005, 99_999_999.995, 5e9, nan, inf]
 _STATUSES = ["completed", "completed", "completed", "returned", "cancelled"]
 _ODD_STATUSES = [None, "", "pending", "Completed", "completed ", "deleted"]
 _CATEGORIES = ["Toys", "Garden", "Café & Tea"]
@@ -136,13 +164,14 @@ def odd_tables(seed: int) -> Tables:
             accounts[customer] = tuple(mostly([old], [old, new]) for old, new in pairs)
             extracts.append((customer, *accounts[customer], taken_at))
 
-    deliveries, delivered = [], {}
+    deliveries, last_sent = [], {}
     schedule = [datetime(2026, 1, 1), datetime(2026, 3, 8, 2, 30, 0, 1500), datetime(2026, 10, 1)]
     for delivered_at, known_times in zip(schedule, (5, 8, 13), strict=True):
         for order_id in rng.sample(order_ids[:80], 45):
             changed = order(_TIMES[:known_times])
-            delivered[order_id] = mostly([changed], [delivered.get(order_id, changed)])
-            deliveries.append((order_id, *delivered[order_id], rng.choice(["web", None]), delivered_at))
+            last_sent[order_id] = mostly([changed], [last_sent.get(order_id, changed)])
+            channel = rng.choice(["web", None])
+            deliveries.append((order_id, *last_sent[order_id], channel, delivered_at))
 
     events, messages = [], []
     offsets = [-40 * 86_400_000, -3_600_001, -3_600_000, -1, 0, 1, 59_999, 3_600_000, 3_600_001]
@@ -155,12 +184,13 @@ def odd_tables(seed: int) -> Tables:
         events.append((*head, order_id, customer, status, amount, time, ts_ms))
     for row in rng.choices(events, k=300):
         fields = dict(zip(SCHEMAS["raw_cdc_events"].names, row, strict=True))
-        messages.append(_odd_payload(rng, fields | {"total_amount": rng.choice([*_AMOUNTS, 7, None])}))
+        fields["total_amount"] = rng.choice([*_AMOUNTS, 7, None])
+        messages.append(_odd_payload(rng, fields))
     message_ids = rng.sample(range(-100, 1000), len(messages))
 
     return {
         "raw_customers": with_repeats([(i, *account()) for i in customer_ids + customer_ids[:4]]),
-        "raw_orders": with_repeats([(i, *order()) for i in [*order_ids, *order_ids[:9], *[7] * 30]]),
+        "raw_orders": with_repeats([(i, *order()) for i in order_ids + order_ids[:9] + [7] * 30]),
         "raw_order_items": with_repeats([line(i) for i in [*range(500), *range(10)]]),
         "raw_order_deliveries": with_repeats(deliveries),
         "raw_customer_extracts": with_repeats(extracts),
