@@ -15,6 +15,8 @@ from martworks.sources.batches import made_after, pending_batches
 from martworks.sources.lake import undated
 from martworks.storage import Warehouse
 
+UNDATED_DELIVERIES = "quarantine.undated_deliveries"
+
 
 def lake_month_scan(
     spark: SparkSession,
@@ -66,7 +68,7 @@ def lake_order_upsert(
     feed = read_source(spark, sources, "raw_order_deliveries")
     done = lake.finish_upsert(journal)
 
-    aside = warehouse.table("quarantine.undated_deliveries")
+    aside = warehouse.table(UNDATED_DELIVERIES)
     new = undated(made_after(feed, "delivered_at", done))
     aside.write((new.unionByName(aside.read()) if aside.exists() else new).distinct())
     for time, delivery in pending_batches(feed, "delivered_at", done):

@@ -10,6 +10,9 @@ from martworks.storage import files
 from martworks.storage.scratch import scratch_folder
 from martworks.storage.table import MissingTableError, Table
 
+# A session setting that is put before every namespace, so several warehouses can share a catalog.
+PREFIX_SETTING = "spark.martworks.namespacePrefix"
+
 
 class Warehouse:
     """The relations kept under one root folder, each named `namespace.relation`.
@@ -21,10 +24,10 @@ class Warehouse:
     prefix, so trying out a job never replaces what a shared catalog holds.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, str(root) if root else scratch_folder(spark))
-        self.prefix = prefix if root else f"trial_{uuid4().hex[:8]}_"
+        self.prefix = spark.conf.get(PREFIX_SETTING, "") if root else f"trial_{uuid4().hex[:8]}_"
 
     def path(self, name: str) -> str:
         """The folder of `namespace.relation`."""
@@ -105,15 +108,15 @@ class Warehouse:
         self, name: str, location: str, columns: list[list[str]], folder_columns: list[str]
     ) -> DataFrame:
         spark, target, at = self.spark, self._catalog_name(name), {"location": location}
-        same_columns = spark.catalog.tableExists(target) and columns == [
-            list(column) for column in spark.table(target).dtypes
-        ]
+        registered = self._is_registered(target)
+        same_columns = registered and columns == list(map(list, spark.table(target).dtypes))
         if same_columns and not folder_columns:
             spark.sql(f"ALTER TABLE {target} SET LOCATION :location", args=at)
         else:
             declared = ", ".join(f"`{column}` {kind}" for column, kind in columns)
             folders = f"PARTITIONED BY ({', '.join(folder_columns)})" if folder_columns else ""
-            self._forget_table(target)
+            if registered:
+                spark.sql(f"DROP TABLE {target}")
             spark.sql(
                 f"CREATE TABLE {target} ({declared}) USING parquet {folders} LOCATION :location",
                 args=at,
@@ -122,13 +125,13 @@ class Warehouse:
                 spark.catalog.recoverPartitions(target)
         return self._alias(name)
 
-    def _forget_table(self, target: str) -> None:
-        """Drop a catalog entry, unless that would also drop somebody's files."""
+    def _is_registered(self, target: str) -> bool:
+        """Whether the catalog has the table. One that owns its files is never replaced."""
         if not self.spark.catalog.tableExists(target):
-            return
+            return False
         if self.spark.catalog.getTable(target).tableType != "EXTERNAL":
             raise ValueError(f"The catalog already has a {target} that is not this warehouse's")
-        self.spark.sql(f"DROP TABLE {target}")
+        return True
 
     def _register_view(self, name: str, source: str, query: str) -> DataFrame:
         self.spark.sql(

@@ -22,6 +22,11 @@ def run_sql(sql: str, sources: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan in full; once the rows have been fetched, as it was finally run."""
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def _comparable(value: object) -> object:
     """Doubles as text with 13 digits, which also makes NaN equal to itself."""
     if isinstance(value, list):

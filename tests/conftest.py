@@ -2,11 +2,13 @@
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 import pytest
 
 from martworks.session import get_session
 from martworks.sources.database import URL_VARIABLES
+from martworks.storage.warehouse import PREFIX_SETTING
 
 TESTS_AT_ONCE = 6
 
@@ -31,10 +33,17 @@ def application(tmp_path_factory):
         session.stop()
 
 
+def own_session(application):
+    """A session with its own settings, temporary views and namespaces in the catalog."""
+    session = application.newSession()
+    session.conf.set(PREFIX_SETTING, f"test_{uuid4().hex[:8]}_")
+    return session
+
+
 @pytest.fixture
 def spark(application):
-    """A session with its own settings and temporary views."""
-    return application.newSession()
+    """The session of one test."""
+    return own_session(application)
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +55,7 @@ def side_by_side(request, application, tmp_path_factory):
     pool, started = ThreadPoolExecutor(TESTS_AT_ONCE), {}
     for test in request.session.items:
         if test.module is request.module:
-            given = {"spark": application.newSession(), "tmp_path": tmp_path_factory.mktemp("test")}
+            given = {"spark": own_session(application), "tmp_path": tmp_path_factory.mktemp("test")}
             given |= test.callspec.params if hasattr(test, "callspec") else {}
             wanted = inspect.signature(test.function).parameters
             started[test] = pool.submit(test.function, **{name: given[name] for name in wanted})
