@@ -1,4 +1,9 @@
-"""The sets of products that are often bought in the same order."""
+"""The sets of products that are often bought in the same order.
+
+Each basket is given to MLlib's PrefixSpan as a sequence of one set. Unlike FP-growth it stops at a
+given size, so a few similar bulk orders cannot make it list all their subsets. It only extends sets
+that are frequent themselves, and the counts are exact.
+"""
 
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +14,10 @@ from martworks.session import cached
 from martworks.sources import Sources, read_source
 from martworks.storage import materialize
 
-# The most basket items that one task mines by itself; a commoner prefix is counted by all tasks.
-ITEMS_PER_TASK = 2_000_000
+# Bounds on the basket items that one task mines by itself. A set whose baskets hold more than a
+# task's share of all items is extended by all tasks together.
+MIN_ITEMS_PER_TASK = 250_000
+MAX_ITEMS_PER_TASK = 32_000_000
 
 
 def product_sets(
@@ -29,10 +36,12 @@ def product_sets(
         .select(F.array("products").alias("sequence"))
     )
     with cached(baskets):
+        mined, held = baskets.agg(F.count("*"), F.sum(F.size(F.col("sequence")[0]))).first()
+        share = (held or 0) // items.sparkSession.sparkContext.defaultParallelism
         miner = PrefixSpan(
-            minSupport=min((threshold - 0.5) / max(baskets.count(), 1), 1.0),
+            minSupport=min((threshold - 0.5) / max(mined, 1), 1.0),
             maxPatternLength=max_size,
-            maxLocalProjDBSize=ITEMS_PER_TASK,
+            maxLocalProjDBSize=min(max(share, MIN_ITEMS_PER_TASK), MAX_ITEMS_PER_TASK),
         )
         found = materialize(miner.findFrequentSequentialPatterns(baskets))
     products = F.array_sort(F.col("sequence")[0])

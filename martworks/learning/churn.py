@@ -9,7 +9,6 @@ from martworks.functions.times import time_literal
 from martworks.learning.classifier import learned_probability
 from martworks.models.customers import dated_purchases
 from martworks.models.staging import ORDERS
-from martworks.session import cached
 from martworks.sources import Sources
 
 # Features look no further back than this, so they mean the same when learning and when scoring.
@@ -49,8 +48,8 @@ def churn_risk(orders: DataFrame, cut_off: datetime, horizon_days: int = 90) ->
         F.log1p("known_days"),
         *(F.log1p(f"orders_{days}d") for days in RECENT_SPANS_DAYS),
     ]
-    with cached(_buyers_at(orders, cut_off - horizon, horizon)) as examples:
-        risk = learned_probability(examples, "churned", features)
+    examples = _buyers_at(orders, cut_off - horizon, horizon)
+    risk = learned_probability(examples, "churned", features)
     buyers = _buyers_at(orders, cut_off, horizon)
     return buyers.select("customer_id", "prior_orders", "churned", risk.alias("churn_risk"))
 

@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martworks.storage import materialized
+
 
 def learned_probability(examples: DataFrame, label: str, features: Sequence[Column]) -> Column:
     """Fit a logistic regression to a boolean label, and return it as a column expression.
@@ -14,17 +16,16 @@ def learned_probability(examples: DataFrame, label: str, features: Sequence[Colu
     Features must not be null. Scoring with the expression stays in generated code and needs no
     model on the executors. Unless both outcomes occur, the result is the smoothed base rate.
     """
-    count, positives = examples.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, count):
-        return F.lit((positives + 1) / (count + 2))
-
     values = [feature.cast("double") for feature in features]
-    training = examples.select(
-        F.col(label).cast("double").alias("label"),
-        array_to_vector(F.array(*values)).alias("features"),
-    )
-    # The penalty acts as a fixed prior, so it fades as the examples grow.
-    model = LogisticRegression(regParam=10 / count, tol=1e-5).fit(training)
+    with materialized(examples.select(label, F.array(*values).alias("values"))) as described:
+        count, positives = described.agg(F.count("*"), F.count_if(label)).first()
+        if positives in (0, count):
+            return F.lit((positives + 1) / (count + 2))
+        training = described.select(
+            F.col(label).cast("double").alias("label"), array_to_vector("values").alias("features")
+        )
+        # The penalty acts as a fixed prior, so it fades as the examples grow.
+        model = LogisticRegression(regParam=10 / count, tol=1e-5).fit(training)
     weights = model.coefficients.toArray().tolist()
     terms = [value * weight for value, weight in zip(values, weights, strict=True)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

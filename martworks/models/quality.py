@@ -91,9 +91,9 @@ def _without_copies(raw: DataFrame, key: str) -> DataFrame:
 
     def repeated_keys(rows: DataFrame) -> DataFrame:
         repeated = rows.groupBy(key).count().where(F.col("count") > 1)
-        return repeated.select(key, F.lit(True).alias("_shared_id"))
+        return materialize(repeated.select(key, F.lit(True).alias("_shared_id")))
 
-    suspects = materialize(repeated_keys(raw))
+    suspects = repeated_keys(raw)
     versions = lookup_join(raw, suspects, key, "left_semi").distinct()
     return lookup_join(versions, repeated_keys(versions), key).unionByName(
         lookup_join(raw, suspects, key, "left_anti"), allowMissingColumns=True

@@ -16,6 +16,15 @@ from martworks.operators.summaries import aggregate_to_rows
 QUANTILE_ACCURACY = 10_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# The levels of the rollup and their keys, in the order of Spark's grouping ids.
+LEVELS = {
+    "month_category": ["order_month", "category"],
+    "month": ["order_month"],
+    "category": ["category"],
+    "total": [],
+}
+_CELL = LEVELS["month_category"]
+
 
 def _order_month() -> Column:
     return month_start("order_date").alias("order_month")
@@ -26,18 +35,46 @@ def _zero_filled(sales: DataFrame) -> DataFrame:
     return sales.withColumns({"items_sold": F.coalesce("items_sold", F.lit(0)), **revenues})
 
 
+def _cells(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Sum up, per month and category, rows that are distinct in those two and `key`.
+
+    A value of `key` is counted only in the first cell that it has in a group of each level. These
+    counts add up over cells, which distinct counts do not.
+    """
+
+    def is_first(within: list[str]) -> Column:
+        others = [name for name in _CELL if name not in within]
+        if not others:
+            return F.lit(True)
+        return F.row_number().over(Window.partitionBy(key, *within).orderBy(*others)) == 1
+
+    firsts = {f"{key}_by_{level}": is_first(within) for level, within in LEVELS.items()}
+    counts = [F.count_if(name).alias(name) for name in firsts]
+    return rows.withColumns(firsts).groupBy(*_CELL).agg(*counts, *totals)
+
+
 def sales_rollup(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Sales by month and category with every subtotal; orders and buyers count once per `level`."""
-    levels = F.array(*map(F.lit, ["month_category", "month", "category", "total"]))
-    cube = (
-        order_lines(orders, items, [_order_month(), "customer_id"], ["category"])
-        .cube("order_month", "category")
-        .agg(
-            levels[F.grouping_id().cast("int")].alias("level"),
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("customer_id").alias("customers"),
-            *sales_totals(),
-        )
+    """Sales by month and category with every subtotal; orders and buyers count once per `level`.
+
+    Only the cells are cubed. A cube with two distinct counts would copy every line twelve times.
+    """
+    sales = order_lines(orders, items, [_order_month()], ["category"])
+    purchases = order_lines(orders, items, [_order_month(), "customer_id"], ["category"])
+    buyers = purchases.select("customer_id", *_CELL).dropna(subset="customer_id").distinct()
+    cells = _cells(sales, "order_id", *sales_totals()).unionByName(
+        _cells(buyers, "customer_id"), allowMissingColumns=True
+    )
+    own_level = F.grouping_id().cast("int")
+
+    def distinct(key: str) -> Column:
+        counts = F.array(*(F.sum(f"{key}_by_{level}") for level in LEVELS))
+        return F.coalesce(counts[own_level], F.lit(0))
+
+    cube = cells.cube(*_CELL).agg(
+        F.lit(list(LEVELS))[own_level].alias("level"),
+        distinct("order_id").alias("total_orders"),
+        distinct("customer_id").alias("customers"),
+        *(F.sum(name).alias(name) for name in ("items_sold", "gross_revenue", "net_revenue")),
     )
     return _zero_filled(cube).select("level", *cube.drop("level").columns)
 

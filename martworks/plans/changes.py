@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from martworks.models import changes
 from martworks.models.staging import ORDERS
-from martworks.operators.merge import replace_keys
+from martworks.operators.joins import rows_with_keys
+from martworks.operators.merge import Changes
 from martworks.plans.incremental import order_table
-from martworks.session import cached
 from martworks.sources import SCHEMAS, Sources, read_source
 from martworks.sources.batches import pending_batches
 from martworks.sources.change_log import ChangeLog
@@ -55,10 +55,10 @@ def cdc_merge_into_orders(
 
     with (
         materialized(changes.log_summary(_events(spark, sources))) as logged,
-        cached(changes.logged_orders(logged, table.read())) as orders,
+        materialized(rows_with_keys(table.read(), logged, "order_id")) as replaced,
     ):
-        remaining = orders.where(~F.col("deleted")).drop("deleted")
-        replace_keys(table, logged.select("order_id"), remaining)
+        remaining = changes.logged_orders(logged, replaced).where(~F.col("deleted")).drop("deleted")
+        Changes(logged.select("order_id"), replaced, remaining).write_to(table)
     return warehouse.publish_table(MERGED_ORDERS)
 
 

@@ -27,8 +27,8 @@ def publish_model(
     warehouse: Warehouse, sources: Sources, model: StagingModel, query: str | None = None
 ) -> DataFrame:
     """Publish a model's source in `raw`, with its declared schema, and its view in `staging`."""
-    source = f"raw.{model.source}"
-    warehouse.publish_files(source, source_path(sources, model.source), SCHEMAS[model.source])
+    source, path = f"raw.{model.source}", source_path(warehouse.spark, sources, model.source)
+    warehouse.publish_files(source, path, SCHEMAS[model.source])
     return warehouse.publish_view(f"staging.{model.name}", source, query or model.query())
 
 

@@ -41,7 +41,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` computed while the block runs. Blocks lost with an executor are recomputed."""
+    """Keep `rows` computed while the block runs. What is lost with an executor is recomputed.
+
+    Spark does not split a hot key in the last join of cached rows; use `materialized` for those.
+    """
     rows.persist()
     try:
         yield rows

@@ -13,6 +13,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from martworks.storage import MissingTableError, files
+
 # A folder that holds `<name>.parquet` for every source, or the location of each source by name.
 # A location is one Parquet file or a folder of them.
 Sources = str | Mapping[str, str]
@@ -62,18 +64,27 @@ SCHEMAS = {
 }
 
 
-def source_path(sources: Sources, name: str) -> str:
-    """Where the source of that name lies."""
+def source_path(spark: SparkSession, sources: Sources, name: str) -> str:
+    """Where the source of that name lies.
+
+    It must be there: a catalog table or a stream would take a mistyped path for an empty source.
+    """
     if name not in SCHEMAS:
         raise ValueError(f"Unknown source {name!r}; choose from {', '.join(SCHEMAS)}")
-    if isinstance(sources, Mapping):
-        return str(sources[name]).rstrip("/")
-    return f"{str(sources).rstrip('/')}/{name}.parquet"
+    if not isinstance(sources, Mapping):
+        path = f"{str(sources).rstrip('/')}/{name}.parquet"
+    elif name in sources:
+        path = str(sources[name]).rstrip("/")
+    else:
+        raise MissingTableError(f"No location is given for the source {name}")
+    if files.last_matching(spark, path) is None:
+        raise MissingTableError(f"The source {name} is not at {path}")
+    return path
 
 
 def read_source(spark: SparkSession, sources: Sources, name: str) -> DataFrame:
     """Read a source with its declared schema."""
-    path = source_path(sources, name)
+    path = source_path(spark, sources, name)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
@@ -84,7 +95,7 @@ def no_rows(spark: SparkSession, name: str) -> DataFrame:
 
 def stream_source(spark: SparkSession, sources: Sources, name: str, **options: str) -> DataFrame:
     """Read a source's files as they land. `options` are those of Spark's file stream source."""
-    parent, separator, last = source_path(sources, name).rpartition("/")
+    parent, separator, last = source_path(spark, sources, name).rpartition("/")
     # A stream refuses the path of a single file but takes a pattern, which fits a folder as well.
     pattern = f"{parent}{separator}{{{last}}}"
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

@@ -28,7 +28,7 @@ NULL_PARTITION = "none"
 
 
 class MissingTableError(LookupError):
-    """A job needs a table that has not been built."""
+    """A job needs a source that is not there, or a table that has not been built."""
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,8 @@ from martworks.models.staging import ORDERS
 from martworks.operators.latest import latest_per_key
 from martworks.operators.merge import upsert
 from martworks.plans.incremental import order_table
-from martworks.session import cached
 from martworks.sources import Sources, read_source
-from martworks.storage import Warehouse
+from martworks.storage import Warehouse, materialized
 from martworks.streaming.runner import CATCH_UP, Pace, add_to_totals, append_batch, run_stream
 
 LIVE_ORDERS = "live.fct_orders"
@@ -46,7 +45,7 @@ def stream_order_validation(
 
     def validate(deliveries: DataFrame, batch_id: int) -> None:
         customers = read_source(spark, sources, "raw_customers")
-        with cached(judge_deliveries(deliveries, customers)) as judged:
+        with materialized(judge_deliveries(deliveries, customers)) as judged:
             accepted = F.col("verdict") == "accepted"
             staged = ORDERS.stage(judged.where(accepted), "delivered_at")
             append_batch(warehouse, ACCEPTED_DELIVERIES, staged, batch_id)

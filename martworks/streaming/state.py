@@ -21,9 +21,8 @@ from martworks.operators.merge import (
     upsert,
     upsert_changes,
 )
-from martworks.session import cached
 from martworks.sources import Sources
-from martworks.storage import Table, Warehouse
+from martworks.storage import Table, Warehouse, materialized
 from martworks.streaming.runner import CATCH_UP, Pace, add_to_totals, run_stream
 
 STATUS_TOTALS = "live.status_totals"
@@ -116,7 +115,7 @@ def stream_live_daily_sales(
 
     def restate_days(changes: Changes) -> None:
         changed = rows_with_keys(lines.read(), changes.added, "order_id")
-        with cached(changed.select("order_day").distinct()) as days:
+        with materialized(changed.select("order_day").distinct()) as days:
             of_days = in_groups(lines.read(lines.partitions_of(days)), days)
             latest = changes.applied_to(rows_with_keys(state.read(), of_days, "order_id"))
             restate(sales, days, marts.daily_sales_of(_as_changed(of_days, latest)))
