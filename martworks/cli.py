@@ -91,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name and describe every job")
     sql = commands.add_parser("sql", parents=[results], help="query what a warehouse publishes")
     sql.add_argument("query")
-    unused = commands.add_parser("superseded", help="list the data folders that no table uses")
+    unused = commands.add_parser("superseded", help="list the paths that no table uses any more")
     for command in (sql, unused):
         command.add_argument("--warehouse-dir", required=True)
     for name, job in JOBS.items():
@@ -132,11 +132,12 @@ def _run(options: argparse.Namespace) -> int:
     if options.command == "list":
         _list_jobs()
     elif options.command == "superseded":
-        for folder in Warehouse(get_session(), options.warehouse_dir).superseded_folders():
-            print(folder)
+        for path in Warehouse(get_session(), options.warehouse_dir).superseded_paths():
+            print(path)
     elif options.command == "sql":
         warehouse = Warehouse(get_session(), options.warehouse_dir)
-        warehouse.attach()
+        if not warehouse.attach():
+            raise MissingTableError(f"Nothing is published in {warehouse.root}; build it first")
         _deliver(warehouse.spark.sql(options.query), options)
     else:
         return _run_job(get_session(), options)

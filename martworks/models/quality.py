@@ -83,11 +83,13 @@ def _named(faults: Mapping[str, Column]) -> list[Column]:
     return [F.when(fault, name) for name, fault in faults.items()]
 
 
-def _without_copies(raw: DataFrame, key: str) -> DataFrame:
-    """The distinct rows; `_shared_id` is true for those that have the key of another.
+def without_copies(raw: DataFrame) -> DataFrame:
+    """The distinct rows of an extract; `_shared_id` is true for those with the id of another.
 
-    Few keys repeat, and finding them shuffles the key alone. Only their rows are compared whole.
+    The id is the first column. Few ids repeat, and finding them shuffles that column alone. Only
+    their rows are compared whole.
     """
+    key = raw.columns[0]
 
     def repeated_keys(rows: DataFrame) -> DataFrame:
         repeated = rows.groupBy(key).count().where(F.col("count") > 1)
@@ -100,15 +102,11 @@ def _without_copies(raw: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _screen(
-    raw: DataFrame, key: str, faults: Mapping[str, Column], parents: DataFrame | None = None
-) -> DataFrame:
-    """The distinct raw rows, each with the comma-separated `reasons`, if any, not to keep it."""
-    rows = _without_copies(raw, key)
-    if parents is not None:
-        rows = _with_parent_flag(rows, parents, parents.columns[0])
-    faults = {"null_id": F.col(key).isNull(), "shared_id": F.col("_shared_id"), **faults}
-    return rows.select(*raw.columns, F.concat_ws(",", *_named(faults)).alias("reasons"))
+def _with_reasons(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """The raw columns, and the comma-separated `reasons`, if any, not to keep the row."""
+    of_id = {"null_id": F.col(rows.columns[0]).isNull(), "shared_id": F.col("_shared_id")}
+    reasons = F.concat_ws(",", *_named({**of_id, **faults}))
+    return rows.withColumn("reasons", reasons).drop("_shared_id", "_has_parent")
 
 
 def is_kept() -> Column:
@@ -116,23 +114,23 @@ def is_kept() -> Column:
     return F.col("reasons") == ""
 
 
-def screen_customers(raw: DataFrame) -> DataFrame:
-    """Distinct raw customers with the `reasons`, if any, to quarantine each."""
+def screen_customers(customers: DataFrame) -> DataFrame:
+    """Give raw customers `without_copies` the `reasons`, if any, to quarantine each."""
     faults = {
         "null_email": F.col("email").isNull(),
         "null_created_at": parse_time("created_at").isNull(),
     }
-    return _screen(raw, "customer_id", faults)
+    return _with_reasons(customers, faults)
 
 
-def screen_orders(raw: DataFrame, kept_customers: DataFrame, run_at: datetime) -> DataFrame:
-    """Distinct raw orders with the `reasons`, if any, to quarantine each."""
-    faults = _order_faults(time_literal(run_at))
-    return _screen(raw, "order_id", faults, kept_customers.select("customer_id"))
+def screen_orders(orders: DataFrame, kept_customers: DataFrame, run_at: datetime) -> DataFrame:
+    """Give raw orders `without_copies` the `reasons`, if any, to quarantine each."""
+    rows = _with_parent_flag(orders, kept_customers, "customer_id")
+    return _with_reasons(rows, _order_faults(time_literal(run_at)))
 
 
-def screen_order_items(raw: DataFrame, kept_orders: DataFrame) -> DataFrame:
-    """Distinct raw order lines with the `reasons`, if any, to quarantine each."""
+def screen_order_items(items: DataFrame, kept_orders: DataFrame) -> DataFrame:
+    """Give raw order lines `without_copies` the `reasons`, if any, to quarantine each."""
     amounts = {
         "unit_price": parse_money("unit_price"),
         "quantity": F.col("quantity"),
@@ -143,7 +141,7 @@ def screen_order_items(raw: DataFrame, kept_orders: DataFrame) -> DataFrame:
         "null_category": F.col("category").isNull(),
         **{f"bad_{name}": F.coalesce(value <= 0, F.lit(True)) for name, value in amounts.items()},
     }
-    return _screen(raw, "order_item_id", faults, kept_orders.select("order_id"))
+    return _with_reasons(_with_parent_flag(items, kept_orders, "order_id"), faults)
 
 
 def judge_deliveries(deliveries: DataFrame, customers: DataFrame) -> DataFrame:

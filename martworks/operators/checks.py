@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from string import Formatter
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martworks.operators.joins import lookup_join
@@ -176,13 +176,14 @@ def run_checks(relations: Relations, suite: Sequence[Check]) -> DataFrame:
     return stacked(results).withColumn("passed", F.col("failures") == 0)
 
 
+def describe(result: Row) -> str:
+    """A row of a report as a line of text."""
+    return f"{result.relation}.{result.column_name} {result.check_type}: {result.failures}"
+
+
 def failed_checks(report: DataFrame) -> list[str]:
     """A line of text for each failed check of a report; the suite passed if there is none."""
-    return sorted(
-        f"{row.relation}.{row.column_name} {row.check_type}: {row.failures}"
-        for row in report.collect()
-        if not row.passed
-    )
+    return sorted(describe(result) for result in report.collect() if not result.passed)
 
 
 def require_passing(relations: Relations, suite: Sequence[Check]) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martworks.operators.joins import lookup_join, rows_with_keys
 from martworks.session import cached
-from martworks.storage import Table, materialized
+from martworks.storage import Draft, Table, materialized
 
 
 @dataclass(frozen=True, eq=False)
@@ -18,8 +18,8 @@ class Changes:
     """What a merge does: the stored rows of some `keys` are `removed`, and new ones `added`.
 
     `keys` is the key column alone, each value once. Tables derived from the merged one use the
-    rows to revise only what they touch. They are written first and the merged table last, so a run
-    that stops in between finds the same changes when it is repeated.
+    rows to revise only what they touch. They are committed first and the merged table last, so a
+    run that stops in between finds the same changes when it is repeated.
     """
 
     keys: DataFrame
@@ -35,13 +35,12 @@ class Changes:
         (key,) = self.keys.columns
         return self.added.unionByName(lookup_join(stored, self.keys, key, "left_anti"))
 
-    def write_to(self, table: Table, progress: Any = None) -> None:
-        """Rewrite the partitions that gain or lose a row."""
+    def prepare(self, table: Table, progress: Any = None) -> Draft:
+        """Write anew the partitions that gain or lose a row."""
         if not table.exists():
-            table.write(self.added, progress=progress)
-            return
+            return table.prepare(self.added, progress=progress)
         partitions = table.partitions_of(self.touched())
-        table.write(self.applied_to(table.read(partitions)), partitions, progress)
+        return table.prepare(self.applied_to(table.read(partitions)), partitions, progress)
 
 
 @contextmanager
@@ -89,7 +88,7 @@ def upsert(
 ) -> None:
     """Replace or add the batch's rows, one per key. Doing it again changes nothing."""
     with upsert_changes(stored_rows(table), batch, key, newer_by) as changes:
-        changes.write_to(table, progress)
+        changes.prepare(table, progress).commit()
 
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, progress: Any = None) -> None:
@@ -98,7 +97,7 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, progress: Any =
     Nothing is compared, so the search for the old rows reads only their key and partition.
     """
     (key,) = keys.columns
-    Changes(keys, rows_with_keys(table.read(), keys, key), rows).write_to(table, progress)
+    Changes(keys, rows_with_keys(table.read(), keys, key), rows).prepare(table, progress).commit()
 
 
 def in_groups(rows: DataFrame, groups: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -109,5 +108,4 @@ def in_groups(rows: DataFrame, groups: DataFrame, how: str = "left_semi") -> Dat
 
 def restate(table: Table, groups: DataFrame, revised: DataFrame) -> None:
     """In an unpartitioned table of aggregates, put `revised` in place of the rows `in_groups`."""
-    restated = in_groups(table.read(), groups, "left_anti").unionByName(revised)
-    table.write(restated.hint("rebalance"))
+    table.write(in_groups(table.read(), groups, "left_anti").unionByName(revised))

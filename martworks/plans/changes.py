@@ -58,7 +58,7 @@ def cdc_merge_into_orders(
         materialized(rows_with_keys(table.read(), logged, "order_id")) as replaced,
     ):
         remaining = changes.logged_orders(logged, replaced).where(~F.col("deleted")).drop("deleted")
-        Changes(logged.select("order_id"), replaced, remaining).write_to(table)
+        Changes(logged.select("order_id"), replaced, remaining).prepare(table).commit()
     return warehouse.publish_table(MERGED_ORDERS)
 
 

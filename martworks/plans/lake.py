@@ -1,5 +1,6 @@
 """Reading, restating and merging into the order lake, month by month."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,10 @@ from martworks.plans.landing import file_orders, order_lake
 from martworks.plans.staging import publish_lake_orders
 from martworks.sources import Sources, read_source
 from martworks.sources.batches import made_after, pending_batches
-from martworks.sources.lake import undated
-from martworks.storage import Warehouse
+from martworks.sources.lake import touched_months, undated
+from martworks.storage import Warehouse, materialized
+
+log = logging.getLogger(__name__)
 
 UNDATED_DELIVERIES = "quarantine.undated_deliveries"
 
@@ -52,7 +55,10 @@ def lake_month_restatement(
     deliveries = read_source(spark, sources, "raw_order_deliveries").drop("channel")
     latest = latest_per_key(deliveries, "order_id", ["delivered_at"])
     time = parse_time("order_date")
-    lake.write(latest.where((time >= time_literal(start)) & (time < time_literal(end))))
+    in_span = (time >= time_literal(start)) & (time < time_literal(end))
+    with materialized(latest.where(in_span)) as restated:
+        log.info("Restating the lake months %s", touched_months(restated))
+        lake.write(restated)
     return publish_lake_orders(warehouse)
 
 

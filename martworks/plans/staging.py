@@ -111,9 +111,14 @@ def adhoc_sql(
     warehouse_dir: str | None = None,
     sql: str = CATEGORY_REVENUE_QUESTION,
 ) -> DataFrame:
-    """Publish staging and answer SQL on it, by default for the gross revenue per category.
+    """Publish the staging views that a SQL text names and answer it; by default, category revenue.
 
-    The SQL may also read a file directly, as in ``FROM parquet.`/path/raw_orders.parquet` ``.
+    The SQL may also read a file directly, as in ``FROM parquet.`/path/raw_orders.parquet` ``, and
+    whatever else the given warehouse has published.
     """
-    publish_extracts(Warehouse(spark, warehouse_dir), sources)
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.attach()
+    for model in EXTRACT_MODELS:
+        if model.name in sql.lower():
+            publish_model(warehouse, sources, model)
     return spark.sql(sql)

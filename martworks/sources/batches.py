@@ -1,5 +1,6 @@
 """Feeds that hold many deliveries, told apart by the time at which each was made."""
 
+import logging
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from martworks.functions.times import time_literal
 
+log = logging.getLogger(__name__)
+
 NO_DELIVERY = datetime.min
 
 
@@ -30,5 +33,6 @@ def pending_batches(
     times = sorted(row[0] for row in found)
     if done is None and not times:
         yield NO_DELIVERY, feed.limit(0)
-    for time in times:
+    for number, time in enumerate(times, start=1):
+        log.info("Batch %d of %d: %s %s", number, len(times), made_at, time)
         yield time, feed.where(F.col(made_at) == time_literal(time))

@@ -1,7 +1,7 @@
 """Where results are kept: stored tables, the warehouse that names them, and scratch space."""
 
 from martworks.storage.scratch import materialize, materialized
-from martworks.storage.table import MissingTableError, Table
+from martworks.storage.table import Draft, MissingTableError, Table
 from martworks.storage.warehouse import Warehouse
 
-__all__ = ["MissingTableError", "Table", "Warehouse", "materialize", "materialized"]
+__all__ = ["Draft", "MissingTableError", "Table", "Warehouse", "materialize", "materialized"]

@@ -73,6 +73,13 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(f"Another job wrote {path} first")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder unless it is there, and return its path."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return path
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder inside `parent`. That folder alone is removed when the application ends."""
     path = f"{parent.rstrip('/')}/martworks-{uuid4().hex}"

@@ -7,12 +7,12 @@ and a small pointer file that names the live folders is created last:
     data/<write>/[part=<value>/]*.parquet
     versions/0000000007.json
 
-A table has one writer at a time. Nothing is ever deleted; `superseded_folders` tells the
-platform's retention job what it may remove.
+A table has one writer at a time. Nothing is ever deleted; `superseded_paths` tells the platform's
+retention job what it may remove.
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 from uuid import uuid4
 
@@ -33,11 +33,49 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class _Version:
+    """The content of a pointer file; `folders` has the folder of each partition."""
+
     number: int
     schema: dict
     folders: dict[str, str]
     progress: Any
 
+    def folders_of(self, partitions: Collection[str] | None) -> list[str]:
+        wanted = self.folders.keys() if partitions is None else self.folders.keys() & partitions
+        return [self.folders[name] for name in sorted(wanted)]
+
+    def read(self, table: "Table", partitions: Collection[str] | None) -> DataFrame:
+        paths = [f"{table.path}/data/{folder}" for folder in self.folders_of(partitions)]
+        return table.spark.read.schema(StructType.fromJson(self.schema)).parquet(*paths)
+
+    def commit(self, table: "Table") -> None:
+        pointer = f"{table.path}/versions/{self.number:010d}.json"
+        files.create_json(table.spark, pointer, asdict(self))
+
+
+_UNWRITTEN = _Version(0, StructType().jsonValue(), {}, None)
+
+
+@dataclass(frozen=True, eq=False)
+class Draft:
+    """A write whose files are complete, but which the table's readers do not see yet.
+
+    It can be checked, and other tables can be derived from it, before it is committed. `replaced`
+    names the partitions that it replaces, or is None for all.
+    """
+
+    table: "Table"
+    replaced: Collection[str] | None
+    _version: _Version
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or only the named partitions, as it will be."""
+        return self._version.read(self.table, partitions)
+
+    def commit(self) -> None:
+        """Show the write to readers. Fails if another one has been committed in the meantime."""
+        self._version.commit(self.table)
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -54,11 +92,11 @@ class Table:
     sort_by: Sequence[str] = ()
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
+        """Whether any write has been committed."""
         return self._newest_pointer() is not None
 
     def schema(self) -> StructType:
-        """The columns of the last finished write."""
+        """The table's columns."""
         return StructType.fromJson(self._required_version().schema)
 
     def has_columns_of(self, rows: DataFrame) -> bool:
@@ -66,9 +104,8 @@ class Table:
         return self.schema().simpleString() == rows.schema.simpleString()
 
     def progress(self) -> Any:
-        """What the last finished write recorded about how far its job had come, or None."""
-        version = self._version()
-        return version.progress if version else None
+        """What the last write recorded about how far its job had come, or None."""
+        return self._version().progress
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows, sorted."""
@@ -82,16 +119,16 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or only the named partitions, as it is now. Later writes do not affect it."""
-        version = self._required_version()
-        paths = [f"{self.path}/data/{folder}" for folder in _chosen(version, partitions)]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        return self._required_version().read(self, partitions)
 
     def location(self, partitions: Collection[str] | None = None) -> str:
         """One path pattern that matches the live folders, for the catalog and other readers."""
-        folders = _chosen(self._required_version(), partitions)
-        if len(folders) > 1:
-            return f"{self.path}/data/{{{','.join(folders)}}}"
-        return f"{self.path}/data/{folders[0] if folders else 'empty'}"
+        folders = self._required_version().folders_of(partitions)
+        if not folders:
+            return files.make_folder(self.spark, f"{self.path}/empty")
+        if len(folders) == 1:
+            return f"{self.path}/data/{folders[0]}"
+        return f"{self.path}/data/{{{','.join(folders)}}}"
 
     def write(
         self, rows: DataFrame, partitions: Collection[str] | None = None, progress: Any = None
@@ -101,9 +138,14 @@ class Table:
         A named partition without rows is left empty. `progress` is any JSON value; it becomes
         visible together with the rows, so a repeated run can tell whether this write took place.
         """
-        earlier = self._version()
-        kept = {}
-        if earlier and partitions is not None:
+        self.prepare(rows, partitions, progress).commit()
+
+    def prepare(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, progress: Any = None
+    ) -> Draft:
+        """Do all of a `write` except the last step."""
+        earlier, kept = self._version(), {}
+        if partitions is not None:
             kept = {name: at for name, at in earlier.folders.items() if name not in partitions}
         if kept and not self.has_columns_of(rows):
             raise ValueError(f"Changing the columns of {self.path} needs a write of all its rows")
@@ -111,25 +153,24 @@ class Table:
         written = self._write_files(rows)
         if strays := sorted(written.keys() & kept.keys()):
             raise ValueError(f"Rows for {self.path} fall into partitions not replaced: {strays}")
-        number = earlier.number + 1 if earlier else 1
-        self._commit(_Version(number, rows.schema.jsonValue(), kept | written, progress))
+        version = _Version(earlier.number + 1, rows.schema.jsonValue(), kept | written, progress)
+        return Draft(self, partitions, version)
 
     def record(self, progress: Any) -> None:
         """Store new `progress` and leave the rows as they are."""
-        earlier = self._version() or _Version(0, StructType().jsonValue(), {}, None)
-        self._commit(_Version(earlier.number + 1, earlier.schema, earlier.folders, progress))
+        earlier = self._version()
+        replace(earlier, number=earlier.number + 1, progress=progress).commit(self)
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the table does not use, including those of unfinished writes."""
+    def superseded_paths(self) -> list[str]:
+        """The data folders that are not in use, also of unfinished writes, and the old pointers."""
         live = tuple(self._required_version().folders.values())
         partitions = files.matching(self.spark, f"{self.path}/data/*/{_PARTITION}=*")
         divided = {path.rpartition("/")[0] for path in partitions}
         undivided = set(files.matching(self.spark, f"{self.path}/data/*")) - divided
-        return sorted(path for path in (*partitions, *undivided) if not path.endswith(live))
+        unused = sorted(path for path in (*partitions, *undivided) if not path.endswith(live))
+        return unused + files.matching(self.spark, f"{self.path}/versions/*.json")[:-1]
 
     def _partition(self) -> Column:
-        if self.partition_by is None:
-            return F.lit(_WHOLE_TABLE)
         return F.coalesce(self.partition_by.cast("string"), F.lit(NULL_PARTITION))
 
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
@@ -148,24 +189,15 @@ class Table:
         values = [folder.rpartition("=")[2] for folder in folders]
         return {value: f"{name}/{_PARTITION}={value}" for value in values}
 
-    def _commit(self, version: _Version) -> None:
-        pointer = f"{self.path}/versions/{version.number:010d}.json"
-        files.create_json(self.spark, pointer, asdict(version))
-
     def _newest_pointer(self) -> str | None:
         return files.last_matching(self.spark, f"{self.path}/versions/*.json")
 
-    def _version(self) -> _Version | None:
+    def _version(self) -> _Version:
         pointer = self._newest_pointer()
-        return _Version(**files.read_json(self.spark, pointer)) if pointer else None
+        return _Version(**files.read_json(self.spark, pointer)) if pointer else _UNWRITTEN
 
     def _required_version(self) -> _Version:
         version = self._version()
-        if version is None:
+        if version is _UNWRITTEN:
             raise MissingTableError(f"No table is stored at {self.path}; build the warehouse first")
         return version
-
-
-def _chosen(version: _Version, partitions: Collection[str] | None) -> list[str]:
-    wanted = version.folders.keys() if partitions is None else version.folders.keys() & partitions
-    return [version.folders[name] for name in sorted(wanted)]

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from martworks.storage import files
 from martworks.storage.scratch import scratch_folder
-from martworks.storage.table import MissingTableError, Table
+from martworks.storage.table import Table
 
 # A session setting that is put before every namespace, so several warehouses can share a catalog.
 PREFIX_SETTING = "spark.martworks.namespacePrefix"
@@ -85,15 +85,13 @@ class Warehouse:
             for path in files.matching(self.spark, f"{self.root}/catalog/{kind}/*.json"):
                 name = path.rpartition("/")[2].removesuffix(".json")
                 relations[_bare(name)] = register(name, **files.read_json(self.spark, path))
-        if not relations:
-            raise MissingTableError(f"Nothing is published in {self.root}; build it first")
         return relations
 
-    def superseded_folders(self) -> list[str]:
-        """The data folders that no stored table uses any more."""
+    def superseded_paths(self) -> list[str]:
+        """The data folders and pointers that no stored table uses any more."""
         pointers = files.matching(self.spark, f"{self.root}/*/*/versions")
         tables = [Table(self.spark, path.removesuffix("/versions")) for path in pointers]
-        return [path for table in tables if table.exists() for path in table.superseded_folders()]
+        return [path for table in tables if table.exists() for path in table.superseded_paths()]
 
     def _catalog_name(self, name: str) -> str:
         """The relation's name in the catalog, once its namespace exists."""

@@ -35,12 +35,13 @@ def _state_table(warehouse: Warehouse, name: str) -> Table:
 
 
 @contextmanager
-def _advancing(state: Table, events: DataFrame) -> Iterator[Changes]:
-    """Show the block which latest events a batch replaces, and store them once it has finished."""
+def _advancing(state: Table, events: DataFrame) -> Iterator[tuple[Changes, DataFrame]]:
+    """Show the block what a batch changes and the state after it; commit once it has finished."""
     latest = latest_events(events)
     with upsert_changes(stored_rows(state), latest, "order_id", EVENT_ORDER) as changes:
-        yield changes
-        changes.write_to(state)
+        advanced = changes.prepare(state)
+        yield changes, advanced.read()
+        advanced.commit()
 
 
 def stream_cdc_current(
@@ -75,7 +76,7 @@ def stream_status_totals(
         )
 
     def revise(events: DataFrame, batch_id: int) -> None:
-        with _advancing(state, events) as changes:
+        with _advancing(state, events) as (changes, _):
             deltas = counted(changes.added, 1).unionByName(counted(changes.removed, -1))
             add_to_totals(totals, deltas, ["current_status"], batch_id)
         warehouse.publish_table(STATUS_TOTALS)
@@ -113,19 +114,19 @@ def stream_live_daily_sales(
         orders, items = ORDERS.read(spark, sources), ORDER_ITEMS.read(spark, sources)
         lines.write(marts.daily_order_lines(orders, items))
 
-    def restate_days(changes: Changes) -> None:
-        changed = rows_with_keys(lines.read(), changes.added, "order_id")
+    def restate_days(changed_orders: DataFrame, latest: DataFrame) -> None:
+        changed = rows_with_keys(lines.read(), changed_orders, "order_id")
         with materialized(changed.select("order_day").distinct()) as days:
             of_days = in_groups(lines.read(lines.partitions_of(days)), days)
-            latest = changes.applied_to(rows_with_keys(state.read(), of_days, "order_id"))
-            restate(sales, days, marts.daily_sales_of(_as_changed(of_days, latest)))
+            their_events = rows_with_keys(latest, of_days, "order_id")
+            restate(sales, days, marts.daily_sales_of(_as_changed(of_days, their_events)))
 
     def revise(events: DataFrame, _: int) -> None:
-        with _advancing(state, events) as changes:
+        with _advancing(state, events) as (changes, latest):
             if state.exists():
-                restate_days(changes)
+                restate_days(changes.keys, latest)
             else:
-                sales.write(marts.daily_sales_of(_as_changed(lines.read(), changes.added)))
+                sales.write(marts.daily_sales_of(_as_changed(lines.read(), latest)))
         warehouse.publish_table(LIVE_SALES)
 
     run_stream(warehouse, "live_daily_sales", sources, "raw_cdc_events", revise, pace)

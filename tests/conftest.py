@@ -20,6 +20,7 @@ def application(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
