@@ -1,6 +1,7 @@
 """The command line: one command per job, whose options are the job's parameters.
 
-The exit status is 0 if all went well, 1 if data checks failed, and 2 if the job could not run.
+The exit status is 0 if all went well, 1 if the job failed, 2 for a wrong command, and 3 if the
+job ran but data checks failed.
 """
 
 import argparse
@@ -23,7 +24,7 @@ from martworks.sources.database import SyncError
 from martworks.storage import MissingTableError, Warehouse
 from martworks.streaming import Pace
 
-CHECKS_FAILED, COULD_NOT_RUN = 1, 2
+JOB_FAILED, CHECKS_FAILED = 1, 3
 
 # For the jobs that check data: the result rows that mean a check has failed.
 FAILURE_ROWS = {
@@ -82,7 +83,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    results = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--spark-log-level", default="ERROR", choices=["ERROR", "WARN", "INFO"])
+    results = argparse.ArgumentParser(add_help=False, parents=[session])
     results.add_argument("--output", help="write the result to this new Parquet folder")
     results.add_argument("--show", type=int, default=60, metavar="N", help="else print N rows")
 
@@ -91,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name and describe every job")
     sql = commands.add_parser("sql", parents=[results], help="query what a warehouse publishes")
     sql.add_argument("query")
-    unused = commands.add_parser("superseded", help="list the paths that no table uses any more")
+    unused = commands.add_parser("superseded", parents=[session], help="list unused table paths")
     for command in (sql, unused):
         command.add_argument("--warehouse-dir", required=True)
     for name, job in JOBS.items():
@@ -128,32 +131,35 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
         return 0 if result.where(FAILURE_ROWS[options.command]).isEmpty() else CHECKS_FAILED
 
 
-def _run(options: argparse.Namespace) -> int:
-    if options.command == "list":
-        _list_jobs()
-    elif options.command == "superseded":
-        for path in Warehouse(get_session(), options.warehouse_dir).superseded_paths():
+def _run(spark: SparkSession, options: argparse.Namespace) -> int:
+    if options.command in JOBS:
+        return _run_job(spark, options)
+    warehouse = Warehouse(spark, options.warehouse_dir)
+    if options.command == "superseded":
+        for path in warehouse.superseded_paths():
             print(path)
-    elif options.command == "sql":
-        warehouse = Warehouse(get_session(), options.warehouse_dir)
-        if not warehouse.attach():
-            raise MissingTableError(f"Nothing is published in {warehouse.root}; build it first")
-        _deliver(warehouse.spark.sql(options.query), options)
+    elif warehouse.attach():
+        _deliver(spark.sql(options.query), options)
     else:
-        return _run_job(get_session(), options)
+        raise MissingTableError(f"Nothing is published in {warehouse.root}; build it first")
     return 0
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    if options.command == "list":
+        _list_jobs()
+        return 0
+
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("martworks").setLevel(logging.INFO)
+    spark = get_session(settings={"spark.log.level": options.spark_log_level})
     try:
-        return _run(options)
+        return _run(spark, options)
     except ChecksFailedError as error:
         print(f"martworks: checks failed: {error}", file=sys.stderr)
         return CHECKS_FAILED
     except (AnalysisException, MissingTableError, SyncError, ValueError) as error:
         print(f"martworks: {error}", file=sys.stderr)
-        return COULD_NOT_RUN
+        return JOB_FAILED

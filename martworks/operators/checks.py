@@ -163,7 +163,7 @@ def run_checks(relations: Relations, suite: Sequence[Check]) -> DataFrame:
     if not suite:
         raise ValueError("The suite has no checks")
     if unknown := set().union(*(check.needs() for check in suite)) - relations.keys():
-        raise ValueError(f"Checks name unknown relations: {', '.join(sorted(unknown))}")
+        raise ValueError(f"Checks need relations that are missing: {', '.join(sorted(unknown))}")
 
     results, per_scan = [], defaultdict(list)
     for check in suite:

@@ -3,15 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martworks.storage import materialize
+
+# The most rows for which a broadcast is asked: a few megabytes of keys.
 FEW_ROWS = 100_000
 
 
 def broadcast_if_few(lookup: DataFrame) -> DataFrame:
-    """Count a narrow lookup now, and mark it for broadcast if it has at most `FEW_ROWS` rows.
+    """Compute a narrow lookup now, and mark it for broadcast if it has at most `FEW_ROWS` rows.
 
     For summaries of a large table, which Spark would learn to be small only after it has shuffled
     the other side.
     """
+    lookup = materialize(lookup)
     return F.broadcast(lookup) if lookup.count() <= FEW_ROWS else lookup
 
 

@@ -18,13 +18,21 @@ DIM_CUSTOMERS = "marts.dim_customers"
 FCT_DAILY_SALES = "marts.fct_daily_sales"
 
 
-def customer_mart(spark: SparkSession, sources: Sources) -> DataFrame:
-    """The customer mart straight from the sources, without storing it."""
+def customer_mart(
+    spark: SparkSession, sources: Sources, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The customer mart that a warehouse has stored or, without one, straight from the sources."""
+    if warehouse_dir is not None:
+        return Warehouse(spark, warehouse_dir).read(DIM_CUSTOMERS)
     return marts.dim_customers(CUSTOMERS.read(spark, sources), ORDERS.read(spark, sources))
 
 
-def sales_mart(spark: SparkSession, sources: Sources) -> DataFrame:
-    """The daily sales mart straight from the sources, without storing it."""
+def sales_mart(
+    spark: SparkSession, sources: Sources, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The sales mart that a warehouse has stored or, without one, straight from the sources."""
+    if warehouse_dir is not None:
+        return Warehouse(spark, warehouse_dir).read(FCT_DAILY_SALES)
     return marts.fct_daily_sales(ORDERS.read(spark, sources), ORDER_ITEMS.read(spark, sources))
 
 

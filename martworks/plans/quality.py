@@ -14,6 +14,7 @@ from martworks.operators.summaries import stacked
 from martworks.plans.marts import marts_of, sales_mart
 from martworks.plans.staging import EXTRACT_MODELS
 from martworks.sources import Sources
+from martworks.storage import Warehouse
 
 
 def _staged(spark: SparkSession, sources: Sources) -> dict[str, DataFrame]:
@@ -28,15 +29,19 @@ def _staged_and_marts(spark: SparkSession, sources: Sources) -> dict[str, DataFr
 def contract_report(
     spark: SparkSession,
     sources: Sources,
+    warehouse_dir: str | None = None,
     run_at: datetime = RUN_AT,
     extra_checks: Sequence[Check] = (),
 ) -> DataFrame:
     """Run the standard checks and your own on staging and marts; one row per check.
 
+    Given a warehouse it checks what that has published, and else what the sources would give.
     `martworks.operators.checks.failed_checks` turns the report into a verdict on the whole suite.
     """
     suite = [*quality.standard_suite(run_at), *extra_checks]
-    return run_checks(_staged_and_marts(spark, sources), suite)
+    if warehouse_dir is None:
+        return run_checks(_staged_and_marts(spark, sources), suite)
+    return run_checks(Warehouse(spark, warehouse_dir).attach(), suite)
 
 
 def check_unique_keys(spark: SparkSession, sources: Sources) -> DataFrame:

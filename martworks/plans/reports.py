@@ -1,4 +1,8 @@
-"""The executive reports: each one straight from the sources, or all from the stored marts."""
+"""The executive reports.
+
+Given a warehouse they read its stored marts and nothing else. Without one they work from the
+sources, which costs as much as building the marts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,29 +18,41 @@ from martworks.plans.marts import (
 from martworks.sources import Sources
 
 
-def kpi_summary(spark: SparkSession, sources: Sources) -> DataFrame:
+def kpi_summary(
+    spark: SparkSession, sources: Sources, warehouse_dir: str | None = None
+) -> DataFrame:
     """Customers, net revenue, orders, average lifetime value and days with sales, in one row."""
-    return reports.kpi_summary(customer_mart(spark, sources), sales_mart(spark, sources))
+    return reports.kpi_summary(
+        customer_mart(spark, sources, warehouse_dir), sales_mart(spark, sources, warehouse_dir)
+    )
 
 
-def category_performance(spark: SparkSession, sources: Sources) -> DataFrame:
+def category_performance(
+    spark: SparkSession, sources: Sources, warehouse_dir: str | None = None
+) -> DataFrame:
     """Orders, units and revenue per category, with its share of net revenue."""
-    return reports.category_performance(sales_mart(spark, sources))
+    return reports.category_performance(sales_mart(spark, sources, warehouse_dir))
 
 
-def top_customers(spark: SparkSession, sources: Sources, limit: int = 5) -> DataFrame:
+def top_customers(
+    spark: SparkSession, sources: Sources, warehouse_dir: str | None = None, limit: int = 5
+) -> DataFrame:
     """The customers with the greatest lifetime spend."""
-    return reports.top_customers(customer_mart(spark, sources), limit)
+    return reports.top_customers(customer_mart(spark, sources, warehouse_dir), limit)
 
 
-def recent_category_sales(spark: SparkSession, sources: Sources, limit: int = 6) -> DataFrame:
+def recent_category_sales(
+    spark: SparkSession, sources: Sources, warehouse_dir: str | None = None, limit: int = 6
+) -> DataFrame:
     """The latest rows of the sales mart, a day's best-earning categories first."""
-    return reports.recent_category_sales(sales_mart(spark, sources), limit)
+    return reports.recent_category_sales(sales_mart(spark, sources, warehouse_dir), limit)
 
 
-def recent_daily_trend(spark: SparkSession, sources: Sources, days: int = 6) -> DataFrame:
+def recent_daily_trend(
+    spark: SparkSession, sources: Sources, warehouse_dir: str | None = None, days: int = 6
+) -> DataFrame:
     """Orders and net revenue of the latest days that have sales."""
-    return reports.recent_daily_trend(sales_mart(spark, sources), days)
+    return reports.recent_daily_trend(sales_mart(spark, sources, warehouse_dir), days)
 
 
 def executive_dashboard(
