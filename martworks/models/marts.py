@@ -4,7 +4,7 @@ Only completed orders are revenue. Nothing here removes repeated rows; that is f
 report or the quarantine to do.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martworks.functions.money import TOTAL, or_zero, total_if
 from martworks.functions.times import day_start
 from martworks.operators.joins import lookup_join
+from martworks.operators.summaries import stacked
 
 
 def is_completed() -> Column:
@@ -38,6 +39,43 @@ def customer_order_stats(orders: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_order_stats(stats: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Some buyers' `customer_order_stats` after losing and gaining orders, without their others.
+
+    Counts and spend are exact. So are the dates, unless the buyer has lost their first or latest
+    order and gained none that takes its place; then `dates_unknown` is true.
+    """
+    first, latest = "first_order_date", "most_recent_order_date"
+    sides = {
+        "stored": stats,
+        "gained": customer_order_stats(added),
+        "lost": customer_order_stats(removed),
+    }
+    is_lost, is_gained = F.col("side") == "lost", F.col("side") == "gained"
+
+    def balance(figure: str) -> Column:
+        return F.sum(F.when(is_lost, -F.col(figure)).otherwise(F.col(figure))).alias(figure)
+
+    def known(extreme: Callable, date: str) -> Column:
+        return extreme(F.when(~is_lost, F.col(date)))
+
+    def is_gone(extreme: Callable, date: str) -> Column:
+        lost, gained = (extreme(F.when(side, F.col(date))) for side in (is_lost, is_gained))
+        return known(extreme, date).eqNullSafe(lost) & ~known(extreme, date).eqNullSafe(gained)
+
+    return (
+        stacked(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
+        .groupBy("customer_id")
+        .agg(
+            balance("total_orders"),
+            balance("lifetime_spend"),
+            known(F.min, first).alias(first),
+            known(F.max, latest).alias(latest),
+            (is_gone(F.min, first) | is_gone(F.max, latest)).alias("dates_unknown"),
+        )
+    )
+
+
 def dim_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer row with its order figures; zeros and null times if it has no orders."""
     return lookup_join(customers, customer_order_stats(orders), "customer_id").select(
@@ -75,15 +113,19 @@ def order_lines(
     return headers.join(lines, "order_id")
 
 
-def sales_totals() -> list[Column]:
-    """Aggregates over `order_lines`: units, gross and net revenue. Null only if every term is."""
+def sales_terms() -> dict[str, Column]:
+    """What a row of `order_lines` adds to the units, gross revenue and net revenue."""
     headers, completed, subtotal = F.col("headers"), F.col("completed_headers"), F.col("subtotal")
-    net = F.coalesce(subtotal * completed, F.when(completed < headers, 0))
-    return [
-        F.sum(F.col("quantity") * headers).alias("items_sold"),
-        F.sum(subtotal * headers).cast(TOTAL).alias("gross_revenue"),
-        F.sum(net).cast(TOTAL).alias("net_revenue"),
-    ]
+    return {
+        "items_sold": F.col("quantity") * headers,
+        "gross_revenue": (subtotal * headers).cast(TOTAL),
+        "net_revenue": F.coalesce(subtotal * completed, F.when(completed < headers, 0)).cast(TOTAL),
+    }
+
+
+def sales_totals() -> list[Column]:
+    """The sums of the `sales_terms`. Each is null only if all its terms are."""
+    return [F.sum(term).alias(name) for name, term in sales_terms().items()]
 
 
 def daily_order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -91,16 +133,11 @@ def daily_order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     return order_lines(orders, items, [order_day()], ["category"])
 
 
-def daily_sales_of(lines: DataFrame) -> DataFrame:
-    """Sum up `daily_order_lines`. An order has one row per group, so rows count orders."""
-    return lines.groupBy("order_day", "category").agg(
-        F.count("*").alias("total_orders"), *sales_totals()
-    )
-
-
 def fct_daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct orders, units, gross and net revenue per day and category; nulls form groups."""
-    return daily_sales_of(daily_order_lines(orders, items))
+    # An order has one row per group, so counting rows counts distinct orders.
+    groups = daily_order_lines(orders, items).groupBy("order_day", "category")
+    return groups.agg(F.count("*").alias("total_orders"), *sales_totals())
 
 
 def newest_first(daily_sales: DataFrame) -> DataFrame:

@@ -106,6 +106,7 @@ def in_groups(rows: DataFrame, groups: DataFrame, how: str = "left_semi") -> Dat
     return rows.join(groups.toDF("_group"), F.equal_null(column, "_group"), how)
 
 
-def restate(table: Table, groups: DataFrame, revised: DataFrame) -> None:
+def restate(table: Table, groups: DataFrame, revised: DataFrame, progress: Any = None) -> None:
     """In an unpartitioned table of aggregates, put `revised` in place of the rows `in_groups`."""
-    table.write(in_groups(table.read(), groups, "left_anti").unionByName(revised))
+    others = in_groups(table.read(), groups, "left_anti")
+    table.write(others.unionByName(revised), progress=progress)

@@ -52,17 +52,18 @@ def run_stream(
         handle(no_rows(spark, source), NO_BATCH)
 
 
-def add_to_totals(table: Table, deltas: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Add a batch's signed figures to the stored totals per key, unless they are already in.
-
-    The first figure is a count, and a key whose count comes to 0 is dropped.
-    """
-    if table.progress() == batch_id:
-        return
+def totals_of(deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum signed figures per key. The first is a count, and a key whose count is 0 is dropped."""
     figures = [name for name in deltas.columns if name not in keys]
-    rows = deltas.unionByName(table.read()) if table.exists() else deltas
-    totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
-    table.write(totals.where(F.col(figures[0]) != 0), progress=batch_id)
+    totals = deltas.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
+    return totals.where(F.col(figures[0]) != 0)
+
+
+def add_to_totals(table: Table, deltas: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+    """Add a batch's signed figures to the stored `totals_of` each key, unless they are in."""
+    if table.progress() != batch_id:
+        rows = deltas.unionByName(table.read()) if table.exists() else deltas
+        table.write(totals_of(rows, keys), progress=batch_id)
 
 
 def append_batch(warehouse: Warehouse, name: str, rows: DataFrame, batch_id: int) -> None:

@@ -13,20 +13,23 @@ from martworks.models import marts
 from martworks.models.changes import EVENT_ORDER, is_delete, latest_events
 from martworks.models.staging import ORDER_ITEMS, ORDER_STATE, ORDERS
 from martworks.operators.joins import rows_with_keys
-from martworks.operators.merge import (
-    Changes,
-    in_groups,
-    restate,
-    stored_rows,
-    upsert,
-    upsert_changes,
-)
+from martworks.operators.merge import Changes, stored_rows, upsert, upsert_changes
 from martworks.sources import Sources
 from martworks.storage import Table, Warehouse, materialized
-from martworks.streaming.runner import CATCH_UP, Pace, add_to_totals, run_stream
+from martworks.streaming.runner import CATCH_UP, Pace, add_to_totals, run_stream, totals_of
 
 STATUS_TOTALS = "live.status_totals"
 LIVE_SALES = "live.live_daily_sales"
+LIVE_SALES_TOTALS = "state.live_sales_totals"
+
+# The sales mart from its running totals: a sum is null once it has no terms left.
+_LIVE_SALES_QUERY = """
+    SELECT order_day, category, total_orders,
+        if(items_sold_terms > 0, items_sold, NULL) AS items_sold,
+        if(gross_revenue_terms > 0, gross_revenue, NULL) AS gross_revenue,
+        if(net_revenue_terms > 0, net_revenue, NULL) AS net_revenue
+    FROM source
+"""
 
 
 def _state_table(warehouse: Warehouse, name: str) -> Table:
@@ -85,17 +88,24 @@ def stream_status_totals(
     return totals.read()
 
 
-def _as_changed(lines: DataFrame, latest: DataFrame) -> DataFrame:
-    """Extracted order lines with the status of their order's latest event; none if deleted."""
+def _sales_deltas(lines: DataFrame, latest: DataFrame, sign: int) -> DataFrame:
+    """What extracted order lines add to the sales totals under their order's latest event, if any.
+
+    With a `sign` of -1 that is taken back.
+    """
     completed = (
         F.when(F.col("op").isNull(), F.col("completed_headers"))
         .when(marts.is_completed(), F.col("headers"))
         .otherwise(0)
     )
+    figures = {"total_orders": F.lit(1).cast("bigint")}
+    for name, term in marts.sales_terms().items():
+        figures |= {name: term, f"{name}_terms": term.isNotNull().cast("bigint")}
     return (
         lines.join(latest.select("order_id", "op", "status"), "order_id", "left")
         .where(~is_delete().eqNullSafe(True))
         .withColumn("completed_headers", completed)
+        .select("order_day", "category", *((figures[name] * sign).alias(name) for name in figures))
     )
 
 
@@ -104,30 +114,31 @@ def stream_live_daily_sales(
 ) -> DataFrame:
     """Keep the sales mart of the extracted orders live, as events change or delete those orders.
 
-    Orders are joined to their lines once, at the first start. After the first batch, only the days
-    of the orders that a batch changes are summed up again.
+    Orders are joined to their lines once, at the first start. After the first batch, what a changed
+    order had added is taken back and added anew, so no other order is looked at.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    state, sales = _state_table(warehouse, "state.live_sales_events"), warehouse.table(LIVE_SALES)
+    state = _state_table(warehouse, "state.live_sales_events")
     lines = warehouse.table("state.live_sales_lines", month_start("order_day"), ["order_id"])
     if not lines.exists():
         orders, items = ORDERS.read(spark, sources), ORDER_ITEMS.read(spark, sources)
         lines.write(marts.daily_order_lines(orders, items))
 
-    def restate_days(changed_orders: DataFrame, latest: DataFrame) -> None:
-        changed = rows_with_keys(lines.read(), changed_orders, "order_id")
-        with materialized(changed.select("order_day").distinct()) as days:
-            of_days = in_groups(lines.read(lines.partitions_of(days)), days)
-            their_events = rows_with_keys(latest, of_days, "order_id")
-            restate(sales, days, marts.daily_sales_of(_as_changed(of_days, their_events)))
+    def publish() -> DataFrame:
+        warehouse.publish_table(LIVE_SALES_TOTALS)
+        return warehouse.publish_view(LIVE_SALES, LIVE_SALES_TOTALS, _LIVE_SALES_QUERY)
 
-    def revise(events: DataFrame, _: int) -> None:
+    def revise(events: DataFrame, batch_id: int) -> None:
+        totals, keys = warehouse.table(LIVE_SALES_TOTALS), ["order_day", "category"]
         with _advancing(state, events) as (changes, latest):
-            if state.exists():
-                restate_days(changes.keys, latest)
+            if not state.exists():
+                totals.write(totals_of(_sales_deltas(lines.read(), latest, 1), keys))
             else:
-                sales.write(marts.daily_sales_of(_as_changed(lines.read(), latest)))
-        warehouse.publish_table(LIVE_SALES)
+                with materialized(rows_with_keys(lines.read(), changes.keys, "order_id")) as theirs:
+                    old = _sales_deltas(theirs, changes.removed, -1)
+                    new = _sales_deltas(theirs, changes.added, 1)
+                    add_to_totals(totals, new.unionByName(old), keys, batch_id)
+        publish()
 
     run_stream(warehouse, "live_daily_sales", sources, "raw_cdc_events", revise, pace)
-    return sales.read()
+    return publish()
