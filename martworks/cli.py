@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martworks.defaults import RUN_AT
 from martworks.jobs import AREAS, JOBS, VIOLATION_LISTS, Job
 from martworks.operators.checks import Check, ChecksFailedError, check_from_declaration
+from martworks.plans.landing import order_lake
 from martworks.session import cached, get_session
 from martworks.sources.database import SyncError
 from martworks.storage import MissingTableError, Warehouse
@@ -136,7 +137,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         return _run_job(spark, options)
     warehouse = Warehouse(spark, options.warehouse_dir)
     if options.command == "superseded":
-        for path in warehouse.superseded_paths():
+        for path in warehouse.superseded_paths() + order_lake(warehouse).superseded_paths():
             print(path)
     elif warehouse.attach():
         _deliver(spark.sql(options.query), options)

@@ -2,7 +2,8 @@
 
 The jobs are shaped for scale: they pre-aggregate, split windows and work run by run. The file
 `sql/<job>.sql` beside a job says in the most direct way, in DuckDB's dialect, what must come out.
-The tests hold each job to it.
+The tests hold each job to it. A file may read another job's result, or one of the relations in
+`models/sql`, by the name of its file.
 """
 
 import re
@@ -21,14 +22,31 @@ _SHORTHANDS = {
 
 
 def _spelled_out(sql: str) -> str:
-    calls = rf"({'|'.join(_SHORTHANDS)})\((\w+)\)"
+    calls = rf"({'|'.join(_SHORTHANDS)})\(([^()]+)\)"
     return re.sub(calls, lambda call: _SHORTHANDS[call[1]].replace("<column>", call[2]), sql)
 
 
+def _definition(name: str) -> str | None:
+    for package in ("models", "plans", "streaming", "learning"):
+        file = files(f"martworks.{package}") / "sql" / f"{name}.sql"
+        if file.is_file():
+            return _spelled_out(file.read_text("utf-8"))
+    return None
+
+
+def _inputs(sql: str) -> dict[str, str]:
+    """The definitions that a statement reads, each after those that it reads itself."""
+    found = {}
+    for name in re.findall(r"(?:FROM|JOIN) (\w+)", sql):
+        if definition := _definition(name):
+            found |= _inputs(definition) | {name: definition}
+    return found
+
+
 def result_sql(job: Callable) -> str | None:
     """One statement for the result of a job with its default arguments; None if it has none."""
-    definition = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not definition.is_file():
-        return None
-    shared = (files("martworks.models") / "sql" / "staged_relations.sql").read_text("utf-8")
-    return _spelled_out(f"{shared}SELECT * FROM (\n{definition.read_text('utf-8')})")
+    sql = _definition(job.__name__)
+    if sql is None or not (inputs := _inputs(sql)):
+        return sql
+    named = ",\n".join(f"{name} AS (\n{definition})" for name, definition in inputs.items())
+    return f"WITH {named}\nSELECT * FROM (\n{sql})"

@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT DISTINCT order_id, product_id FROM items WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+    SELECT DISTINCT order_id, product_id FROM stg_order_items
+    WHERE order_id IS NOT NULL AND product_id IS NOT NULL
 ),
 bounds AS (SELECT count(DISTINCT order_id) AS n, greatest(3, n / 1000) AS needed FROM lines),
 twos AS (

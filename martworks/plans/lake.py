@@ -50,6 +50,7 @@ def lake_month_restatement(
         raise ValueError("Months are replaced whole, so start and end must be first days of months")
     warehouse = Warehouse(spark, warehouse_dir)
     lake = order_lake(warehouse)
+    lake.recover()
     if not lake.exists():
         file_orders(warehouse, read_source(spark, sources, "raw_orders"))
     deliveries = read_source(spark, sources, "raw_order_deliveries").drop("channel")
@@ -70,13 +71,14 @@ def lake_order_upsert(
     An order whose date moves leaves its old month. Undated rows are set aside.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    lake, journal = order_lake(warehouse), warehouse.table("state.lake_journal")
+    lake = order_lake(warehouse)
     feed = read_source(spark, sources, "raw_order_deliveries")
-    done = lake.finish_upsert(journal)
+    done = lake.recover()
 
     aside = warehouse.table(UNDATED_DELIVERIES)
     new = undated(made_after(feed, "delivered_at", done))
-    aside.write((new.unionByName(aside.read()) if aside.exists() else new).distinct())
+    so_far = new.unionByName(aside.read()) if aside.exists() else new
+    warehouse.rebuild(UNDATED_DELIVERIES, so_far.distinct())
     for time, delivery in pending_batches(feed, "delivered_at", done):
-        lake.upsert(delivery.drop("channel", "delivered_at").distinct(), journal, time.isoformat())
+        lake.upsert(delivery.drop("channel", "delivered_at").distinct(), time.isoformat())
     return publish_lake_orders(warehouse)

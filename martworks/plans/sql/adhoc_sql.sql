@@ -1 +1 @@
-SELECT category, sum(subtotal) AS gross_revenue FROM items GROUP BY ALL
+SELECT category, sum(subtotal) AS gross_revenue FROM stg_order_items GROUP BY ALL

@@ -7,7 +7,7 @@ WITH compared AS (
             AND o.status IS NOT DISTINCT FROM l.status
             AND o.total_amount IS NOT DISTINCT FROM l.amount
         ) AS agrees
-    FROM latest_events l LEFT JOIN orders o USING (order_id)
+    FROM latest_events l LEFT JOIN stg_orders o USING (order_id)
     GROUP BY ALL
 )
 SELECT

@@ -3,4 +3,5 @@ SELECT
     event_time AS last_modified_at, op AS last_operation
 FROM change_events
 WHERE ts_ms <= epoch_ms(TIMESTAMP '2026-10-15')
-QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts_ms DESC, event_id DESC) = 1 AND op <> 'd'
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts_ms DESC, event_id DESC) = 1
+    AND op <> 'd'

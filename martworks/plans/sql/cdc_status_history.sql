@@ -2,7 +2,8 @@ WITH steps AS (
     SELECT
         *,
         row_number() OVER by_time AS step,
-        op <> 'd' AND (step = 1 OR lag(op) OVER by_time = 'd' OR status IS DISTINCT FROM lag(status) OVER by_time) AS opens
+        op <> 'd' AND (step = 1 OR lag(op) OVER by_time = 'd'
+            OR status IS DISTINCT FROM lag(status) OVER by_time) AS opens
     FROM change_events
     WINDOW by_time AS (PARTITION BY order_id ORDER BY ts_ms, event_id)
 )

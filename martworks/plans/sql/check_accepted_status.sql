@@ -1 +1 @@
-SELECT order_id, status FROM orders WHERE status NOT IN ('completed', 'returned', 'cancelled')
+SELECT order_id, status FROM stg_orders WHERE status NOT IN ('completed', 'returned', 'cancelled')

@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    SELECT *, date_trunc('month',
+        min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
     FROM measured_orders
     WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ),

@@ -5,5 +5,5 @@ SELECT
     sum(quantity)::BIGINT AS items_sold,
     sum(subtotal) AS gross_revenue,
     sum(if(status = 'completed', subtotal, 0)) AS net_revenue
-FROM last_deliveries JOIN items USING (order_id)
+FROM last_deliveries JOIN stg_order_items USING (order_id)
 GROUP BY ALL

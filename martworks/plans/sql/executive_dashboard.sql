@@ -1,11 +1,12 @@
 WITH panels (panel, position, label, orders_text, revenue, detail, average, bar_length) AS (
     SELECT 'kpi', 1, format('{:,} customers, {} days', total_customers, active_days),
-        format('{:,}', total_orders), total_revenue, NULL, avg_customer_ltv::VARCHAR::DECIMAL(38, 2), NULL
-    FROM headline_figures
+        format('{:,}', total_orders), total_revenue, NULL,
+            avg_customer_ltv::VARCHAR::DECIMAL(38, 2), NULL
+    FROM kpi_summary
     UNION ALL
     SELECT 'category', position, category, format('{:,}', orders), net_revenue,
         revenue_share_pct::VARCHAR::DECIMAL(38, 1) || '%', NULL, bar_length
-    FROM category_figures
+    FROM category_performance
     UNION ALL
     SELECT 'customer', position, customer_name, total_orders::VARCHAR, lifetime_spend,
         concat_ws(
@@ -15,11 +16,11 @@ WITH panels (panel, position, label, orders_text, revenue, detail, average, bar_
             coalesce(most_recent_order_date::DATE::VARCHAR, '-')
         ),
         NULL, NULL
-    FROM best_customers
+    FROM top_customers
     UNION ALL
     SELECT 'trend', position, order_day::DATE::VARCHAR, format('{:,}', daily_orders), daily_revenue,
         NULL, NULL, bar_length
-    FROM latest_days
+    FROM recent_daily_trend
 )
 SELECT
     panel, position, label, orders_text,

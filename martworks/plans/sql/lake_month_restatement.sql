@@ -3,9 +3,10 @@ WITH batch AS (
     WHERE year(order_date) = 2026 AND month(order_date) IN (9, 10)
 ),
 untouched AS (
-    SELECT * FROM orders
+    SELECT * FROM stg_orders
     WHERE order_date IS NOT NULL
-        AND date_trunc('month', order_date) NOT IN (SELECT date_trunc('month', order_date) FROM batch)
+        AND date_trunc('month', order_date) NOT IN (SELECT date_trunc('month', order_date)
+            FROM batch)
 )
 SELECT
     order_id, customer_id, order_date, status, total_amount,

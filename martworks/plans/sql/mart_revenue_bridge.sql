@@ -1,9 +1,10 @@
 WITH completed AS (
     SELECT
         total_amount AS header,
-        (SELECT count(*) FROM customers c WHERE c.customer_id = o.customer_id) AS accounts,
-        (SELECT sum(coalesce(subtotal, 0)) FROM items i WHERE i.order_id = o.order_id) AS lines
-    FROM orders o
+        (SELECT count(*) FROM stg_customers c WHERE c.customer_id = o.customer_id) AS accounts,
+        (SELECT sum(coalesce(subtotal, 0)) FROM stg_order_items i
+            WHERE i.order_id = o.order_id) AS lines
+    FROM stg_orders o
     WHERE status = 'completed'
 ),
 terms (position, amount) AS (

@@ -1,6 +1,6 @@
-WITH headers AS (SELECT order_id, max(total_amount) AS header_total FROM orders GROUP BY ALL),
+WITH headers AS (SELECT order_id, max(total_amount) AS header_total FROM stg_orders GROUP BY ALL),
 lines AS (
-    SELECT order_id, count(*) AS n, sum(unit_price * quantity) AS priced FROM items
+    SELECT order_id, count(*) AS n, sum(unit_price * quantity) AS priced FROM stg_order_items
     WHERE order_id IS NOT NULL
     GROUP BY ALL
 )

@@ -3,5 +3,5 @@ SELECT
         ORDER BY order_day DESC NULLS LAST, net_revenue DESC NULLS LAST, category NULLS LAST
     )::INT AS position,
     * EXCLUDE (gross_revenue)
-FROM sales_mart
+FROM fct_daily_sales
 QUALIFY position <= 6

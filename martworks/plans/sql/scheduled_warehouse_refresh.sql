@@ -21,7 +21,7 @@ SELECT
         WHERE o.run_at = r.run_at AND status = 'completed'
     ) AS customer_spend,
     (
-        SELECT coalesce(sum(subtotal), 0) FROM seen_orders o JOIN items USING (order_id)
+        SELECT coalesce(sum(subtotal), 0) FROM seen_orders o JOIN stg_order_items USING (order_id)
         WHERE o.run_at = r.run_at AND status = 'completed'
     ) AS net_revenue
 FROM runs r

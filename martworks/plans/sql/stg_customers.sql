@@ -1 +1 @@
-SELECT * FROM customers
+SELECT * EXCLUDE (raw) FROM customers_with_raw

@@ -1 +1 @@
-SELECT * FROM items
+SELECT * EXCLUDE (raw) FROM items_with_raw

@@ -1 +1 @@
-SELECT * FROM orders
+SELECT * EXCLUDE (raw) FROM orders_with_raw

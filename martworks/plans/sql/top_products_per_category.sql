@@ -12,7 +12,8 @@ WITH products AS (
 )
 SELECT
     order_month, category,
-    row_number() OVER (PARTITION BY order_month, category ORDER BY net_revenue DESC, product_id)::INT AS position,
+    row_number() OVER (PARTITION BY order_month, category ORDER BY net_revenue DESC,
+        product_id)::INT AS position,
     product_id, total_orders, items_sold, net_revenue
 FROM products
 QUALIFY position <= 5

@@ -4,8 +4,10 @@ WITH needs (relation, needed) AS (
         ('fct_daily_sales', 'stg_orders'), ('fct_daily_sales', 'stg_order_items'),
         ('customers_snapshot', 'stg_customers')
 ),
-failed AS (SELECT relation, count(*) AS checks FROM check_failures WHERE failures > 0 GROUP BY ALL),
-skipped AS (SELECT DISTINCT relation, true AS is_skipped FROM needs WHERE needed IN (SELECT relation FROM failed))
+failed AS (SELECT relation, count(*) AS checks FROM contract_report WHERE failures > 0
+    GROUP BY ALL),
+skipped AS (SELECT DISTINCT relation, true AS is_skipped FROM needs
+    WHERE needed IN (SELECT relation FROM failed))
 SELECT
     relation,
     CASE WHEN is_skipped THEN 'skipped' WHEN checks > 0 THEN 'failed' ELSE 'ok' END AS status,

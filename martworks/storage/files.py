@@ -64,13 +64,21 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet, in one step."""
+    system, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination):
+        raise FileExistsError(f"Another job wrote {target} first")
+    if not system.rename(_locate(spark, path)[1], destination):
+        raise OSError(f"Could not move {path} to {target}")
+
+
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a new JSON file that appears whole or not at all."""
     draft = f"{path}.{uuid4().hex}.draft"
     write_json(spark, draft, content)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"Another job wrote {path} first")
+    move(spark, draft, path)
 
 
 def make_folder(spark: SparkSession, path: str) -> str:

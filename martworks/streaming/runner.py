@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +68,10 @@ def add_to_totals(table: Table, deltas: DataFrame, keys: Sequence[str], batch_id
 
 
 def append_batch(warehouse: Warehouse, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Append keyless rows as the batch's own folder, which a repeated batch writes over."""
-    rows.write.parquet(f"{warehouse.path(name)}/batch={batch_id}", mode="overwrite")
-    warehouse.publish_files(name, f"{warehouse.path(name)}/batch=*", rows.schema)
+    """Append keyless rows as the batch's own folder, which appears whole and only once."""
+    table = warehouse.path(name)
+    folder, draft = f"{table}/batch={batch_id}", f"{table}/_drafts/{uuid4().hex}"
+    if not files.exists(warehouse.spark, folder):
+        rows.write.parquet(draft)
+        files.move(warehouse.spark, draft, folder)
+    warehouse.publish_files(name, f"{table}/batch=*", rows.schema)

@@ -7,7 +7,7 @@ accepted AS (
         TRY_CAST(body ->> 'customer_id' AS BIGINT) AS customer_id,
         body ->> 'status' AS status,
         TRY_CAST(body ->> 'total_amount' AS DOUBLE) AS total_amount,
-        TRY_CAST(regexp_extract(body ->> 'event_timestamp', '^\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?$') AS TIMESTAMP) AS event_timestamp,
+        read_time(body ->> 'event_timestamp') AS event_timestamp,
         TRY_CAST(body ->> 'ts_ms' AS BIGINT) AS ts_ms,
         message_id
     FROM parsed

@@ -1,6 +1,6 @@
 WITH live_orders AS (
     SELECT order_id, order_date, if(op IS NULL, o.status, l.status) AS status
-    FROM orders o LEFT JOIN latest_events l USING (order_id)
+    FROM stg_orders o LEFT JOIN latest_events l USING (order_id)
     WHERE op IS DISTINCT FROM 'd'
 )
 SELECT
@@ -10,5 +10,5 @@ SELECT
     sum(quantity)::BIGINT AS items_sold,
     sum(subtotal) AS gross_revenue,
     sum(if(status = 'completed', subtotal, 0)) AS net_revenue
-FROM live_orders JOIN items USING (order_id)
+FROM live_orders JOIN stg_order_items USING (order_id)
 GROUP BY ALL

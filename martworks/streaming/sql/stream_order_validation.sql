@@ -11,5 +11,5 @@ SELECT
     count(*) AS row_count,
     coalesce(sum(total_amount), 0) AS amount
 FROM delivered_rows
-LEFT JOIN (SELECT DISTINCT customer_id, true AS is_known FROM customers) USING (customer_id)
+LEFT JOIN (SELECT DISTINCT customer_id, true AS is_known FROM stg_customers) USING (customer_id)
 GROUP BY ALL

@@ -1,4 +1,5 @@
-WITH created AS (SELECT order_id, min(ts_ms) AS created_ms FROM change_events WHERE op = 'c' GROUP BY ALL),
+WITH created AS (SELECT order_id, min(ts_ms) AS created_ms FROM change_events WHERE op = 'c'
+    GROUP BY ALL),
 settled AS (
     SELECT order_id, created_ms, min(ts_ms) FILTER (
         ts_ms >= created_ms AND (op = 'd' OR status IN ('completed', 'cancelled', 'returned'))
