@@ -1,8 +1,9 @@
 """The sets of products that are often bought in the same order.
 
 Each basket is given to MLlib's PrefixSpan as a sequence of one set. Unlike FP-growth it stops at a
-given size, so a few similar bulk orders cannot make it list all their subsets. It only extends sets
-that are frequent themselves, and the counts are exact.
+given size, so a few similar bulk orders cannot make it list all their subsets. Its work grows with
+the number of products, so those that provably are in no frequent set are taken out first. All
+counts are exact.
 """
 
 from pyspark.ml.fpm import PrefixSpan
@@ -14,37 +15,60 @@ from martworks.session import cached
 from martworks.sources import Sources, read_source
 from martworks.storage import materialize
 
-# Bounds on the basket items that one task mines by itself. A set whose baskets hold more than a
-# task's share of all items is extended by all tasks together.
-MIN_ITEMS_PER_TASK = 250_000
-MAX_ITEMS_PER_TASK = 32_000_000
+PARTNER_BUCKETS = 64
+
+# A set is extended by all tasks together while its baskets hold more items than this.
+ITEMS_PER_TASK = 250_000
+
+
+def _baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each order's set of the given products, if it has at least two of them."""
+    return (
+        lookup_join(lines, broadcast_if_few(products), "product_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.collect_set("product_id").alias("products"))
+        .where(F.size("products") > 1)
+    )
+
+
+def _may_have_a_partner(baskets: DataFrame, threshold: int) -> DataFrame:
+    """The products that are bought `threshold` times with others from one and the same bucket.
+
+    Both products of a frequent pair are among them, because a product's bucket is fixed.
+    """
+    others = F.array_remove("products", F.col("product_id"))
+    buckets = F.transform(others, lambda other: F.pmod(F.hash(other), F.lit(PARTNER_BUCKETS)))
+    return (
+        baskets.select("products", F.explode("products").alias("product_id"))
+        .select("product_id", F.explode(F.array_distinct(buckets)).alias("bucket"))
+        .groupBy("product_id", "bucket")
+        .count()
+        .where(F.col("count") >= threshold)
+        .select("product_id")
+        .distinct()
+    )
 
 
 def product_sets(
     items: DataFrame, max_size: int = 4, min_baskets: int = 3, one_in: int = 1000
 ) -> DataFrame:
-    """The sets of 2 to `max_size` products in at least `min_baskets` and one in `one_in` orders."""
+    """The sets of 2 to `max_size` products in at least `min_baskets` and one in `one_in` orders.
+
+    Baskets hold only products that are frequent themselves, which bounds even a huge order's.
+    """
     lines = items.select("order_id", "product_id").dropna()
     orders = max(lines.select("order_id").distinct().count(), 1)
     threshold = max(min_baskets, -(-orders // one_in))
     common = lines.groupBy("product_id").count().where(F.col("count") >= threshold)
-    baskets = (
-        lookup_join(lines, broadcast_if_few(common), "product_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_set("product_id").alias("products"))
-        .where(F.size("products") > 1)
-        .select(F.array("products").alias("sequence"))
-    )
-    with cached(baskets):
-        mined, held = baskets.agg(F.count("*"), F.sum(F.size(F.col("sequence")[0]))).first()
-        share = (held or 0) // items.sparkSession.sparkContext.defaultParallelism
+    baskets = _baskets(lines, _may_have_a_partner(_baskets(lines, common), threshold))
+    with cached(baskets.select(F.array("products").alias("sequence"))) as sequences:
         miner = PrefixSpan(
-            minSupport=min((threshold - 0.5) / max(mined, 1), 1.0),
+            minSupport=min((threshold - 0.5) / max(sequences.count(), 1), 1.0),
             maxPatternLength=max_size,
-            maxLocalProjDBSize=min(max(share, MIN_ITEMS_PER_TASK), MAX_ITEMS_PER_TASK),
+            maxLocalProjDBSize=ITEMS_PER_TASK,
         )
-        found = materialize(miner.findFrequentSequentialPatterns(baskets))
-    products = F.array_sort(F.col("sequence")[0])
+        found = materialize(miner.findFrequentSequentialPatterns(sequences))
+    products = F.sort_array(F.col("sequence")[0])
     return found.select(
         F.array_join(products, ",").alias("product_ids"),
         F.size(products).alias("set_size"),

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from martworks.storage import materialize
 
-# The most rows for which a broadcast is asked: a few megabytes of keys.
+# The most rows, and the longest key, for which a broadcast is asked: about 10 MB together.
 FEW_ROWS = 100_000
+SHORT_KEY_BYTES = 100
 
 
 def broadcast_if_few(lookup: DataFrame) -> DataFrame:
@@ -42,6 +43,8 @@ def rows_with_keys(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     table is then not shuffled at all.
     """
     keys = batch.select(key)
-    low, high, count = keys.agg(F.min(key), F.max(key), F.count("*")).first()
-    keys = F.broadcast(keys) if count <= FEW_ROWS else keys
+    key_bytes = F.coalesce(F.max(F.octet_length(F.col(key).cast("string"))), F.lit(0))
+    is_small = (F.count("*") <= FEW_ROWS) & (key_bytes <= SHORT_KEY_BYTES)
+    low, high, small = keys.agg(F.min(key), F.max(key), is_small).first()
+    keys = F.broadcast(keys) if small else keys
     return lookup_join(rows.where(F.col(key).between(low, high)), keys, key, "left_semi")

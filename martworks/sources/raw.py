@@ -98,4 +98,6 @@ def stream_source(spark: SparkSession, sources: Sources, name: str, **options: s
     parent, separator, last = source_path(spark, sources, name).rpartition("/")
     # A stream refuses the path of a single file but takes a pattern, which fits a folder as well.
     pattern = f"{parent}{separator}{{{last}}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    # By default Spark skips a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    return reader.options(**options).parquet(pattern)
