@@ -21,6 +21,7 @@ from martworks.sources.batches import NO_DELIVERY, made_after, pending_batches
 from martworks.storage import Warehouse
 
 RUN_LOG = "audit.refresh_runs"
+LAST_STARTED = "state.refresh_started"
 
 
 def _ingest_orders(warehouse: Warehouse, sources: Sources, run_at: datetime) -> DataFrame:
@@ -71,6 +72,7 @@ def refresh_warehouse(warehouse: Warehouse, sources: Sources, run_at: datetime)
     logged = warehouse.table(RUN_LOG).progress()
     if logged and logged >= run_at.isoformat():
         return
+    warehouse.table(LAST_STARTED).record(run_at.isoformat())
     spark = warehouse.spark
     orders, customers = run_together(
         spark,
@@ -104,9 +106,11 @@ def scheduled_warehouse_refresh(
     """Refresh the warehouse as of `run_at`, or catch up with one run per delivery; return the log.
 
     A run ingests, extends the incremental order table and the customer history, and rebuilds both
-    marts. No check blocks it.
+    marts. No check blocks it. An earlier run that was started but not logged is completed first.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    if started := warehouse.table(LAST_STARTED).progress():
+        refresh_warehouse(warehouse, sources, datetime.fromisoformat(started))
     if run_at is not None:
         refresh_warehouse(warehouse, sources, run_at)
     else:

@@ -1,8 +1,9 @@
-"""An append-only log of change events, in one `event_day=YYYY-MM-DD` folder per day."""
+"""An append-only log of change events, in folders `event_day=YYYY-MM-DD/<append>`."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,12 @@ class ChangeLog:
         """All stored events, or those of the given days without listing any other folder."""
         wanted = [self.path] if days is None else [self._folder(day) for day in days]
         present = [path for path in wanted if files.exists(self.spark, path)]
-        return self.spark.read.schema(self.schema).parquet(*present).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(*present, recursiveFileLookup=True)
 
     def location(self) -> str:
-        """One path pattern that matches every day's folder, for the catalog and other readers."""
-        days = f"{self.path}/{_DAY}=*"
-        return days if files.last_matching(self.spark, days) else self.path
+        """One path pattern that matches every folder of events, for the catalog."""
+        appends = f"{self.path}/{_DAY}=*/*"
+        return appends if files.last_matching(self.spark, appends) else self.path
 
     def unseen(self, events: DataFrame) -> DataFrame:
         """The events of a batch that the log lacks, each once.
@@ -52,14 +53,20 @@ class ChangeLog:
         """Add events in new files, in time order. Stored files are never changed.
 
         Appending what is `unseen` stores every event once, also after an append that was stopped.
+        The files are written apart and then moved in, because Spark's append mode would also
+        commit the task output that a killed application has left in the folder.
         """
-        (
+        in_order = (
             events.select(*self.schema.names, day_of_ms(F.col("ts_ms")).alias(_DAY))
             .hint("rebalance", _DAY)
             .sortWithinPartitions(_DAY, "ts_ms")
-            .write.partitionBy(_DAY)
-            .parquet(self.path, mode="append")
         )
+        name = uuid4().hex[:12]
+        with files.temporary_folder(self.spark, f"{self.path}/_drafts") as draft:
+            in_order.write.partitionBy(_DAY).parquet(f"{draft}/events")
+            for folder in files.matching(self.spark, f"{draft}/events/{_DAY}=*"):
+                day = folder.rpartition("/")[2]
+                files.move(self.spark, folder, f"{self.path}/{day}/{name}")
 
     def _exists(self) -> bool:
         return files.exists(self.spark, self.path)

@@ -54,16 +54,6 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON file."""
-    system, location = _locate(spark, path)
-    stream = system.create(location)
-    try:
-        stream.write(json.dumps(content, indent=1).encode())
-    finally:
-        stream.close()
-
-
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Give a file or folder a path that is not taken yet, in one step."""
     system, destination = _locate(spark, target)
@@ -77,7 +67,12 @@ def move(spark: SparkSession, path: str, target: str) -> None:
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a new JSON file that appears whole or not at all."""
     draft = f"{path}.{uuid4().hex}.draft"
-    write_json(spark, draft, content)
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
+    try:
+        stream.write(json.dumps(content, indent=1).encode())
+    finally:
+        stream.close()
     move(spark, draft, path)
 
 

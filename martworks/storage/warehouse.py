@@ -66,13 +66,13 @@ class Warehouse:
             "folder_columns": list(folder_columns),
         }
         self._register_table(name, **definition)
-        files.write_json(self.spark, f"{self.root}/catalog/tables/{name}.json", definition)
+        self._remember(name, definition)
 
     def publish_view(self, name: str, source: str, query: str) -> DataFrame:
         """Create or replace a view on a published table, which its SQL `query` calls `source`."""
         definition = {"source": source, "query": query}
         view = self._register_view(name, **definition)
-        files.write_json(self.spark, f"{self.root}/catalog/views/{name}.json", definition)
+        self._remember(name, definition)
         return view
 
     def attach(self) -> dict[str, DataFrame]:
@@ -80,18 +80,34 @@ class Warehouse:
 
         Spark's default catalog forgets its tables when the application ends.
         """
-        relations = {}
-        for kind, register in (("tables", self._register_table), ("views", self._register_view)):
-            for path in files.matching(self.spark, f"{self.root}/catalog/{kind}/*.json"):
-                name = path.rpartition("/")[2].removesuffix(".json")
-                relations[_bare(name)] = register(name, **files.read_json(self.spark, path))
+        relations, published = {}, self._published()
+        for field, register in (("location", self._register_table), ("query", self._register_view)):
+            for name, definition in published.items():
+                if field in definition:
+                    relations[_bare(name)] = register(name, **definition)
         return relations
 
     def superseded_paths(self) -> list[str]:
-        """The data folders and pointers that no stored table uses any more."""
+        """The data folders and pointers that no stored table or published name uses any more."""
         pointers = files.matching(self.spark, f"{self.root}/*/*/versions")
         tables = [Table(self.spark, path.removesuffix("/versions")) for path in pointers]
-        return [path for table in tables if table.exists() for path in table.superseded_paths()]
+        unused = [path for table in tables if table.exists() for path in table.superseded_paths()]
+        locations = filter(None, (entry.get("location") for entry in self._published().values()))
+        published = {path for pattern in locations for path in files.matching(self.spark, pattern)}
+        return [path for path in unused if path not in published]
+
+    def _remember(self, name: str, definition: dict) -> None:
+        entry = Table(self.spark, f"{self.root}/catalog/{name}")
+        if entry.progress() != definition:
+            entry.record(definition)
+
+    def _published(self) -> dict[str, dict]:
+        """The definitions of the published tables and views, by name."""
+        return {
+            path.rpartition("/")[2]: definition
+            for path in files.matching(self.spark, f"{self.root}/catalog/*")
+            if (definition := Table(self.spark, path).progress())
+        }
 
     def _catalog_name(self, name: str) -> str:
         """The relation's name in the catalog, once its namespace exists."""

@@ -49,7 +49,7 @@ def run_stream(
     stream = stream_source(spark, sources, source, **limit)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer.trigger(**trigger).start().awaitTermination()
-    if files.last_matching(spark, f"{checkpoint}/commits/[0-9]*") is None:
+    if files.last_matching(spark, f"{checkpoint}/offsets/[0-9]*") is None:
         handle(no_rows(spark, source), NO_BATCH)
 
 
