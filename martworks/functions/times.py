@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1)
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
-DAY_MS = 24 * HOUR_MS
 
 GRAINS = ("day", "week", "month", "quarter", "year")
 
