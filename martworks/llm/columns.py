@@ -51,10 +51,18 @@ def running_totals(values: Column) -> Column:
     return let(values, doubled)
 
 
-def word_windows(words: Column, size: Column | int) -> Column:
-    """Every run of `size` words, joined by spaces. `words` must be a column or bound by `let`."""
-    starts = one_to(F.size(words) - size + 1)
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, size)))
+def word_windows(words: Column, size: int, step: int = 1) -> Column:
+    """The runs of `size` words, joined by spaces; fewer words than that make a single run.
+
+    `words` must be a column or bound by `let`. They are fetched one by one, because inside a lambda
+    `slice` copies the whole array.
+    """
+
+    def window(start: Column) -> Column:
+        return F.concat_ws(" ", *(F.get(words, start + at) for at in range(-1, size - 1)))
+
+    last = F.greatest(F.size(words) - size + 1, F.least(F.size(words), F.lit(1)))
+    return F.transform(one_to(last, step), window)
 
 
 def per_row(function: Callable[..., Any], returns: str, *arguments: Column) -> Column:

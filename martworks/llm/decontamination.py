@@ -27,8 +27,8 @@ from martworks.storage import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# Odd, so that no bit's vote is tied, and each about 1.4 times the one before.
-WINDOW_SIZES = (1, 3, 5, 7, 9, 13, 19, 27, 39, 55)
+# Odd, so that no bit's vote is tied, and each about 1.5 times the one before.
+WINDOW_SIZES = (1, 3, 5, 7, 11, 17, 25, 37, 55)
 
 # Four bits short of a long, so that the vote counters packed into one never reach its sign.
 FINGERPRINT_BITS = 60
@@ -37,6 +37,8 @@ FINGERPRINT_BITS = 60
 # searched in several passes.
 WINDOWS_PER_PASS = 10_000
 
+_SHORT_WORD_BYTES = 3
+
 
 @dataclass(frozen=True)
 class Search:
@@ -127,20 +129,32 @@ def weighted_similarity(first: Column, second: Column) -> Column:
 
 
 def _stride(size: int) -> int:
-    return size // 6 + 1
+    return size // 3 + 1
 
 
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(WORD), 0)
 
 
+def _feature_hashes(words: Column) -> Column:
+    """A hash for every word but the last.
+
+    Short words are so common that they would pull all fingerprints together, so each of them is
+    hashed with the word after it.
+    """
+
+    def feature(at: Column) -> Column:
+        follower = F.when(F.octet_length(words[at - 1]) <= _SHORT_WORD_BYTES, words[at])
+        return F.shiftrightunsigned(F.xxhash64(words[at - 1], follower), 64 - FINGERPRINT_BITS)
+
+    return F.transform(one_to(F.size(words) - 1), feature)
+
+
 def _fingerprinted(texts: DataFrame, shapes: Column, most: int) -> DataFrame:
     """Add `size`, `start` and `fingerprint` for the windows of `words` in each (size, stride)."""
-    spare_bits = 64 - FINGERPRINT_BITS
-    hashes = F.transform("words", lambda word: F.shiftrightunsigned(F.xxhash64(word), spare_bits))
     starts = one_to(F.size("hashes") - F.col("size") + 1, F.col("stride"))
     return (
-        texts.withColumn("hashes", hashes)
+        texts.withColumn("hashes", _feature_hashes(F.col("words")))
         .select("*", F.inline(shapes))
         .withColumn("start", F.explode(starts))
         .withColumn("window", F.slice("hashes", F.col("start"), F.col("size")))
@@ -154,7 +168,7 @@ def _shape(size: Column, stride: int) -> Column:
 
 def _item_windows(items: DataFrame) -> DataFrame:
     length = F.size("words")
-    fitting = [F.when(length >= size + _stride(size) - 1, size) for size in WINDOW_SIZES]
+    fitting = [F.when(length >= size + _stride(size), size) for size in WINDOW_SIZES]
     windows = _fingerprinted(items, F.array(_shape(F.greatest(*fitting), 1)), WINDOW_SIZES[-1])
     return windows.select(
         "item", length.alias("length"), F.col("start").alias("offset"), "size", "fingerprint"
@@ -187,7 +201,7 @@ def find_leaks(
     Null and empty texts match nothing. Rows with the same key, null included, are one document.
     """
     items = benchmark.select("item_id", _words("text").alias("words"))
-    items = items.where(F.size("words") >= max(search.min_item_words, 1))
+    items = items.where(F.size("words") >= max(search.min_item_words, 2))
     items = materialize(items.distinct().withColumn("item", F.xxhash64("words")))
     indexed = materialize(_item_windows(items.drop("item_id").distinct()))
     windows = dict(indexed.groupBy("size").count().collect()) or {WINDOW_SIZES[0]: 1}
@@ -201,8 +215,8 @@ def find_leaks(
     )
     passages = lookup_join(reduce(DataFrame.union, found).distinct(), items, "item", "inner")
 
-    width = F.least(F.size("words"), F.lit(search.shingle_words))
-    similarity = weighted_similarity(*(word_windows(F.col(c), width) for c in ("passage", "words")))
+    shingles = (word_windows(F.col(side), search.shingle_words) for side in ("passage", "words"))
+    similarity = weighted_similarity(*shingles)
     place = F.struct(
         similarity.alias("similarity"),
         (-F.col("first_word")).alias("earliness"),

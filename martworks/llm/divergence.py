@@ -42,13 +42,19 @@ class Profile:
 
 @dataclass(frozen=True)
 class Rules:
-    """When a text is rejected. A histogram is not judged below its minimum count, as it is noise."""
+    """When a text is rejected.
+
+    A histogram of n items is noisy: it is not judged below its minimum count, and above that its
+    distance may exceed the maximum by its `noise` over the root of n.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_character_distance: float = 0.25
+    max_character_distance: float = 0.14
+    character_noise: float = 2.5
     min_counted_characters: int = 100
-    max_word_distance: float = 0.45
+    max_word_distance: float = 0.2
+    word_noise: float = 1.2
     min_counted_words: int = 50
 
 
@@ -233,11 +239,13 @@ def apply_rules(
         n_words = counts["n_words"]
         repetitive = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * n_words
         base_failed = (n_words < rules.min_words) | repetitive
-        odd_characters = (F.length(content) >= rules.min_counted_characters) & (
-            nearest["characters"] > rules.max_character_distance
+        n_characters, n_terms = F.length(content), F.size(terms)
+        odd_characters = (n_characters >= rules.min_counted_characters) & (
+            (nearest["characters"] - rules.max_character_distance) * F.sqrt(n_characters)
+            > rules.character_noise
         )
-        odd_words = (F.size(terms) >= rules.min_counted_words) & (
-            nearest["words"] > rules.max_word_distance
+        odd_words = (n_terms >= rules.min_counted_words) & (
+            (nearest["words"] - rules.max_word_distance) * F.sqrt(n_terms) > rules.word_noise
         )
         return (
             counts.withField("base_failed", base_failed)

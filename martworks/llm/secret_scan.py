@@ -118,14 +118,16 @@ def labelled_samples(
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(0).alias("all"))
     sample = sample_per_class(texts, "key", "all", {0: texts.count() or 1}, sample_documents)
 
-    def triples(words: Column) -> Column:
-        return F.transform(one_to(F.size(words), 3), lambda start: F.slice(words, start, 3))
-
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![a-z0-9])[a-z]++(?![0-9])"), 0)
-    named = sample.repartition("rank").select("rank", F.posexplode(let(words, triples)))
-    named = named.select("pos", "col", F.sha2(F.concat_ws(":", "rank", "pos"), 256).alias("digest"))
+    triples = let(words, lambda words: word_windows(words, 3, step=3))
+    named = sample.repartition("rank").select("rank", F.posexplode(triples))
+    named = named.select(
+        F.split("col", " ").alias("parts"),
+        F.col("pos").alias("number"),
+        F.sha2(F.concat_ws(":", "rank", "pos"), 256).alias("digest"),
+    )
 
-    parts, number, digest = F.col("col"), F.col("pos"), F.col("digest")
+    parts, number, digest = map(F.col, named.columns)
     capitalised = F.transform(parts, lambda word: F.initcap(word))
     identifiers = [
         F.concat_ws("_", parts),
