@@ -13,7 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.llm.columns import let, one_to, running_totals, text_or_empty, total, with_results
+from martworks.llm.columns import (
+    let,
+    one_to,
+    running_totals,
+    text_or_empty,
+    total,
+    with_results,
+    word_windows,
+)
 from martworks.llm.sampling import sample_per_class
 
 ASSIGNMENT = (
