@@ -33,21 +33,22 @@ WINDOW_SIZES = (1, 3, 5, 7, 11, 17, 25, 37, 55)
 # Four bits short of a long, so that the vote counters packed into one never reach its sign.
 FINGERPRINT_BITS = 60
 
-# The most item windows whose blocks are broadcast at once: about 40 MB. A larger benchmark is
-# searched in several passes.
-WINDOWS_PER_PASS = 10_000
-
 _SHORT_WORD_BYTES = 3
 
 
 @dataclass(frozen=True)
 class Search:
-    """How close a passage must be. Items under `min_item_words` occur by chance, and are skipped."""
+    """How close a passage must be. Items under `min_item_words` occur by chance and are skipped.
+
+    The blocks of about `windows_per_pass` item windows, some 40 MB, are broadcast at once. A larger
+    benchmark is searched in several passes, with the same result.
+    """
 
     radius: int = 9
     shingle_words: int = 3
     min_similarity: float = 0.5
     min_item_words: int = 5
+    windows_per_pass: int = 10_000
 
 
 def _lanes(value: int, width: int) -> int:
@@ -207,7 +208,7 @@ def find_leaks(
     windows = dict(indexed.groupBy("size").count().collect()) or {WINDOW_SIZES[0]: 1}
 
     texts = documents.select(F.col(key).alias("id"), _words(text).alias("words"))
-    passes = math.ceil(sum(windows.values()) / WINDOWS_PER_PASS)
+    passes = math.ceil(sum(windows.values()) / search.windows_per_pass)
     turn = F.pmod(F.xxhash64("item", "offset"), F.lit(passes))
     found = (
         materialize(_candidates(texts, indexed.where(turn == at), sorted(windows), search.radius))

@@ -29,11 +29,6 @@ from martworks.operators.components import connected_components
 from martworks.operators.joins import broadcast_if_few, lookup_join
 from martworks.storage import materialize
 
-# About how many documents lie along each side of a tile.
-TILE_SIDE = 1024
-# How many partners a document proposes at first, and by what factor that grows.
-PROPOSALS = 64
-
 _SHINGLES_AT_ONCE = 256
 
 
@@ -43,6 +38,9 @@ class Similarity:
 
     The defaults miss a pair at the threshold with a chance of 1 in 50,000, and one at 0.8 with a
     chance of 1 in 8 million.
+
+    The last two fields only cut the work: about how many documents lie along each side of a tile,
+    and how many partners a document proposes at first, and by what factor that number grows.
     """
 
     shingle_words: int = 5
@@ -50,6 +48,8 @@ class Similarity:
     bands: int = 40
     band_rows: int = 5
     seed: int = 1
+    tile_side: int = 1024
+    proposals: int = 64
 
     @property
     def hashes(self) -> int:
@@ -173,9 +173,9 @@ def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     return lookup_join(placed, buckets.where(F.col("strays") > 0), "bucket", "inner")
 
 
-def _tiles(members: DataFrame, involved: DataFrame, bands: int) -> DataFrame:
+def _tiles(members: DataFrame, involved: DataFrame, similarity: Similarity) -> DataFrame:
     """Cover each bucket's strays times its members with tiles: (`band`, `probes`, `targets`)."""
-    rows, columns = (F.ceil(F.col(count) / TILE_SIDE) for count in ("strays", "size"))
+    rows, columns = (F.ceil(F.col(count) / similarity.tile_side) for count in ("strays", "size"))
     row, column = (F.pmod(F.xxhash64("id"), count) for count in (rows, columns))
 
     def seats(first: Column, step: Column, count: Column, probes: bool) -> Column:
@@ -195,7 +195,7 @@ def _tiles(members: DataFrame, involved: DataFrame, bands: int) -> DataFrame:
             F.collect_list(F.when(~F.col("probe"), F.col("member"))).alias("targets"),
         )
         .where((F.size("probes") > 0) & (F.size("targets") > 0))
-        .select((F.col("bucket") % bands).alias("band"), "probes", "targets")
+        .select((F.col("bucket") % similarity.bands).alias("band"), "probes", "targets")
     )
 
 
@@ -255,9 +255,9 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFram
     spokes = _promising(spokes.distinct(), involved, similarity)
     stars = connected_components(_confirmed(spokes, involved, similarity))
 
-    most = PROPOSALS
+    most = similarity.proposals
     while not (members := materialize(_unsettled(members, stars))).isEmpty():
-        tiles = _tiles(members, involved, similarity.bands)
+        tiles = _tiles(members, involved, similarity)
         proposals = materialize(_proposals(tiles, similarity, most))
         ends = F.greatest("id", "partner").alias("id"), F.least("id", "partner").alias("partner")
         links = materialize(_confirmed(proposals.select(*ends).distinct(), involved, similarity))
@@ -265,7 +265,7 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFram
             stars = connected_components(stars.union(links))
         if proposals.where(F.col("rank") == most).isEmpty():
             break
-        most *= PROPOSALS
+        most *= similarity.proposals
     return stars
 
 
