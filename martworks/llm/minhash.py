@@ -7,12 +7,13 @@ of their signature. A bucket is never expanded into its pairs:
    any size in linear work.
 2. Buckets that still hold several components are searched in tiles of bounded size. Each document
    proposes its most promising partners from other components, and ever more of them, until none is
-   left untried.
+   left untried. Most pairs there just miss the threshold, and bitmaps prove that within the tile.
 
 A proposal must pass a comparison of signatures before the texts are fetched, and the exact
 similarity then decides. Links are closed by alternating large-star and small-star steps.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +31,7 @@ from martworks.operators.joins import broadcast_if_few, lookup_join
 from martworks.storage import materialize
 
 _SHINGLES_AT_ONCE = 256
+_MAX_BITMAP_BITS = 2**16
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,11 @@ class Similarity:
         spread = math.sqrt(self.hashes * self.threshold * (1 - self.threshold))
         return math.floor(self.hashes * self.threshold - 5 * spread)
 
+    def allows(self, difference: int, sizes: int) -> bool:
+        """Whether two sets whose sizes sum to `sizes` are linked if they differ in so many items."""
+        threshold = Fraction(str(self.threshold))
+        return (sizes - difference) * threshold.denominator >= (sizes + difference) * threshold.numerator
+
 
 def _shingles(text: bytes, size: int) -> set[tuple[bytes, ...]]:
     words = text.lower().split()
@@ -108,6 +115,28 @@ def _sketch(text: Column, similarity: Similarity) -> Column:
     return per_row(sketch, "n_shingles long, digest binary, signature binary", text)
 
 
+def _bitmap(text: bytes, size: int) -> bytes:
+    """Bits that each shingle flips one of: 16 to 32 for a shingle, and `_MAX_BITMAP_BITS` at most."""
+    shingles = _shingle_hashes(text, size)
+    bits = min(16 << len(shingles).bit_length(), _MAX_BITMAP_BITS)
+    flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(flips & 1).tobytes()
+
+
+def _least_difference(first: bytes, second: bytes) -> int:
+    """A lower bound on the shingles that just one of two sets has, since shared ones cancel out.
+
+    See Sandes et al., "Bitmap filter: Speeding up exact set similarity joins with bitwise
+    operations" (2020). The longer bitmap is folded onto the shorter.
+    """
+    differing = int.from_bytes(first) ^ int.from_bytes(second)
+    narrow, bits = sorted((8 * len(first), 8 * len(second)))
+    while bits > narrow:
+        bits //= 2
+        differing = (differing >> bits) ^ (differing & ((1 << bits) - 1))
+    return differing.bit_count()
+
+
 def _shared_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """(`id`, `bucket`, `pivot`) for the buckets of several sets. The pivot is their least id.
 
@@ -142,12 +171,10 @@ def _promising(pairs: DataFrame, involved: DataFrame, similarity: Similarity) ->
 
 def _confirmed(pairs: DataFrame, involved: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full sets reach the threshold, in exact arithmetic."""
-    threshold = Fraction(str(similarity.threshold))
 
     def linked(*texts: bytes) -> bool:
         own, other = (_shingles(text, similarity.shingle_words) for text in texts)
-        shared = len(own & other)
-        return shared >= threshold * (len(own) + len(other) - shared)
+        return similarity.allows(len(own ^ other), len(own) + len(other))
 
     verdict = per_row(linked, "boolean", F.col("own"), F.col("other"))
     return _with_both(pairs, involved, "text").where(verdict).select("id", "partner")
@@ -173,7 +200,7 @@ def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     return lookup_join(placed, buckets.where(F.col("strays") > 0), "bucket", "inner")
 
 
-def _tiles(members: DataFrame, involved: DataFrame, similarity: Similarity) -> DataFrame:
+def _tiles(members: DataFrame, crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """Cover each bucket's strays times its members with tiles: (`band`, `probes`, `targets`)."""
     rows, columns = (F.ceil(F.col(count) / similarity.tile_side) for count in ("strays", "size"))
     row, column = (F.pmod(F.xxhash64("id"), count) for count in (rows, columns))
@@ -185,9 +212,9 @@ def _tiles(members: DataFrame, involved: DataFrame, similarity: Similarity) -> D
     as_target = seats(column, columns, rows, False)
     as_both = F.concat(as_target, seats(row * columns, F.lit(1), columns, True))
     places = F.when(F.col("component") == F.col("main"), as_target).otherwise(as_both)
-    member = F.struct("id", "component", "signature").alias("member")
+    member = F.struct("id", "component", "n_shingles", "bitmap", "signature").alias("member")
     return (
-        lookup_join(members, involved.select("id", "signature"), "id", "inner")
+        lookup_join(members, crowd, "id", "inner")
         .select("bucket", member, F.inline(places))
         .groupBy("bucket", "tile")
         .agg(
@@ -204,19 +231,24 @@ def _search_tile(
 ) -> Iterator[tuple]:
     """Each probe's best targets from other components, if this is the first band they share."""
 
-    def unpacked(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, components, signatures = (f.to_numpy(zero_copy_only=False) for f in members.flatten())
-        return ids, components, np.frombuffer(b"".join(signatures), "<u2").reshape(len(ids), -1)
+    def unpacked(members: pa.StructArray) -> list[np.ndarray]:
+        *fields, packed = (field.to_numpy(zero_copy_only=False) for field in members.flatten())
+        return [*fields, np.frombuffer(b"".join(packed), "<u2").reshape(len(members), -1)]
 
-    ids, components, signatures = unpacked(targets)
-    for own, component, signature in zip(*unpacked(probes), strict=True):
+    ids, components, sizes, bitmaps, signatures = unpacked(targets)
+    for own, component, size, bitmap, signature in zip(*unpacked(probes), strict=True):
         equal = signatures == signature
         agreement = equal.sum(axis=1)
         near = np.flatnonzero((agreement >= similarity.min_agreement) & (components != component))
         shared_bands = equal[near].reshape(-1, similarity.bands, similarity.band_rows).all(axis=2)
         near = near[~shared_bands[:, :band].any(axis=1)]
-        if len(best := near[np.argsort(-agreement[near], kind="stable")[:most]]):
-            yield own, list(zip(agreement[best].tolist(), ids[best].tolist(), strict=True))
+        possible = (
+            (agreement[at], ids[at])
+            for at in near[np.argsort(-agreement[near], kind="stable")]
+            if similarity.allows(_least_difference(bitmap, bitmaps[at]), int(size + sizes[at]))
+        )
+        if offers := list(itertools.islice(possible, most)):
+            yield own, offers
 
 
 def _proposals(tiles: DataFrame, similarity: Similarity, most: int) -> DataFrame:
@@ -241,11 +273,28 @@ def _proposals(tiles: DataFrame, similarity: Similarity, most: int) -> DataFrame
     return offers.select("id", "partner", rank.alias("rank")).where(F.col("rank") <= most)
 
 
+def _settle(
+    members: DataFrame, stars: DataFrame, involved: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Add to `stars` the links between different components in the buckets of `members`."""
+    bitmap = per_row(lambda text: _bitmap(text, similarity.shingle_words), "binary", F.col("text"))
+    crowd = involved.join(members.select("id").distinct(), "id", "left_semi")
+    crowd, most = materialize(crowd.withColumn("bitmap", bitmap)), similarity.proposals
+    while True:
+        proposals = materialize(_proposals(_tiles(members, crowd, similarity), similarity, most))
+        ends = F.greatest("id", "partner").alias("id"), F.least("id", "partner").alias("partner")
+        links = _confirmed(proposals.select(*ends).distinct(), crowd, similarity)
+        stars = connected_components(stars.union(links))
+        if proposals.where(F.col("rank") == most).isEmpty():
+            return stars
+        members, most = _unsettled(members, stars), most * max(similarity.proposals, 2)
+
+
 def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `root` of every linked `node` among sets that all differ."""
     members = materialize(_shared_buckets(sets, similarity))
     wanted = broadcast_if_few(members.select("id").distinct())
-    signatures = sets.join(wanted, "id", "left_semi").select("id", "text_hash", "signature")
+    signatures = sets.join(wanted, "id", "left_semi").drop("digest")
     contents = texts.join(wanted, "id", "left_semi").distinct()
     involved = materialize(
         contents.withColumn("text_hash", F.xxhash64("text")).join(signatures, ["id", "text_hash"])
@@ -255,18 +304,8 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFram
     spokes = _promising(spokes.distinct(), involved, similarity)
     stars = connected_components(_confirmed(spokes, involved, similarity))
 
-    most = similarity.proposals
-    while not (members := materialize(_unsettled(members, stars))).isEmpty():
-        tiles = _tiles(members, involved, similarity)
-        proposals = materialize(_proposals(tiles, similarity, most))
-        ends = F.greatest("id", "partner").alias("id"), F.least("id", "partner").alias("partner")
-        links = materialize(_confirmed(proposals.select(*ends).distinct(), involved, similarity))
-        if not links.isEmpty():
-            stars = connected_components(stars.union(links))
-        if proposals.where(F.col("rank") == most).isEmpty():
-            break
-        most *= similarity.proposals
-    return stars
+    unsettled = materialize(_unsettled(members, stars))
+    return stars if unsettled.isEmpty() else _settle(unsettled, stars, involved, similarity)
 
 
 def near_duplicates(
