@@ -37,6 +37,7 @@ ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
 GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near good", "short"
 
+_PAGE_TAGS = ("html", "body")
 _PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
 
 
@@ -53,48 +54,67 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
-def _layout(blocks: list[Block], elements: list[Element]) -> tuple[set[Element], Element | None]:
-    """The elements that are furniture, and the one that holds the article if the markup tells.
+def _summed(amounts: Counter, elements: list[Element]) -> Counter:
+    """Add every element's amount to those of all elements around it."""
+    for element in reversed(elements[1:]):
+        amounts[element.parent] += amounts[element]
+    return amounts
 
-    An element with the headline and most of the page's text wraps the page, whatever it is named.
-    The article is the deepest element that is named so or has the headline, and has most of the
-    text outside the furniture.
+
+def _contents(blocks: list[Block], elements: list[Element]) -> tuple[Counter, Counter]:
+    """How much unlinked text each element holds, and how many headlines."""
+    text, headlines = Counter(), Counter()
+    for block in blocks:
+        if block.element.tag == "h1":
+            headlines[block.element] += 1
+        else:
+            text[block.element] += len(block.text) * (1 - block.link_density)
+    return _summed(text, elements), _summed(headlines, elements)
+
+
+def _within(tops: list[Element], elements: list[Element]) -> set[Element]:
+    inside = set(tops)
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    return inside
+
+
+def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
+    """The elements that are named as furniture, and all inside them.
+
+    The header of an article is none. Nor is an element that wraps the page: one that has the main
+    element, or the headline and most of the text.
     """
+    text, headlines = _contents(blocks, elements)
+    mains = _summed(Counter(element for element in elements if element.tag == "main"), elements)
 
-    def summed(amounts: Counter) -> Counter:
-        for element in reversed(elements[1:]):
-            amounts[element.parent] += amounts[element]
-        return amounts
-
-    def measured(chosen: list[Block]) -> tuple[Counter, Counter]:
-        text, headlines = Counter(), Counter()
-        for block in chosen:
-            if block.element.tag == "h1":
-                headlines[block.element] += 1
-            else:
-                text[block.element] += len(block.text) * (1 - block.link_density)
-        return summed(text), summed(headlines)
-
-    (text, headlines), root, furniture = measured(blocks), elements[0], set()
-    mains = summed(Counter(element for element in elements if element.tag == "main"))
-    for element in elements[1:]:
-        wraps = element.tag in ("html", "body") or mains[element]
-        wraps = wraps or (headlines[element] and 2 * text[element] > text[root])
-        is_title = headlines[element] and "article" in (element.tag, element.parent.tag)
-        if element.parent in furniture or (element.names & FURNITURE_NAMES and not (wraps or is_title)):
-            furniture.add(element)
-
-    text, headlines = measured([block for block in blocks if block.element not in furniture])
-    headed = [element for element in elements if element.tag == "article" and headlines[element]]
-    candidates = headed if len(headed) == 1 else [
-        element
-        for element in elements[1:]
-        if 2 * text[element] > text[root]
-        and element.tag not in _PROSE_TAGS | {"html", "body"}
-        and (element.names & ARTICLE_NAMES or headlines[element])
-    ]
-    articles = [element for element in candidates if element.tag == "article"]
-    return furniture, max(articles or candidates, key=lambda element: element.depth, default=None)
+    def is_exempt(element: Element) -> bool:
+        if element.tag in _PAGE_TAGS or mains[element]:
+            return True
+        is_large = 2 * text[element] > text[elements[0]]
+        return headlines[element] > 0 and (is_large or "article" in (element.tag, element.parent.tag))
+
+    return _within([e for e in elements if e.names & FURNITURE_NAMES and not is_exempt(e)], elements)
+
+
+def _article(blocks: list[Block], elements: list[Element], rules: BlockRules) -> Element | None:
+    """The element that holds the article, if the markup tells, given the blocks outside furniture.
+
+    That is the innermost one around the headlines that is an `article` or has a body of text.
+    Without headlines it is the innermost one that is named as an article and has most of the text.
+    """
+    (text, headlines), root = _contents(blocks, elements), elements[0]
+    holders = [element for element in elements[1:] if element.tag not in _PAGE_TAGS]
+    enough = min(text[root] / 2, 2 * rules.long_length)
+    headed = [e for e in holders if 0 < headlines[e] == headlines[root]]
+    named = [e for e in holders if e.names & ARTICLE_NAMES and 2 * text[e] > text[root]]
+    candidates = (
+        [element for element in headed + named if element.tag == "article"]
+        or [element for element in headed if text[element] > enough]
+        or [element for element in named if element.tag not in _PROSE_TAGS]
+    )
+    return max(candidates, key=lambda element: (headlines[element], element.depth), default=None)
 
 
 def classify(block: Block, in_article: bool, rules: BlockRules) -> str:
@@ -144,11 +164,9 @@ def _inherits(block: Block, label: str, before: tuple, after: tuple) -> bool:
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of a page that are judged to be its text, one to a line."""
     blocks, elements = segment(html)
-    furniture, article = _layout(blocks, elements)
-    inside = {article} if article else set()
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
+    furniture = _furniture(blocks, elements)
+    article = _article([block for block in blocks if block.element not in furniture], elements, rules)
+    inside = _within([article] if article else [], elements)
 
     def first_label(block: Block) -> str | None:
         outside = article and block.element not in inside and block.element.tag != "h1"

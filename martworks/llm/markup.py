@@ -117,7 +117,8 @@ def segment(html: str) -> tuple[list[Block], list[Element]]:
             parts.append(unescape(_OVERLONG_REFERENCE.sub("�", text)))
             linked += _visible_length(parts[-1]) if top.is_link else 0
             after_break = after_break and text.isspace()
-        if tag in _BLOCK or (tag == "br" and after_break):
+        is_stray = is_end and not opened[tag] and tag not in ("p", "html")
+        if (tag in _BLOCK and not is_stray) or (tag == "br" and after_break):
             if words := "".join(parts).split():
                 joined = " ".join(words)
                 density = linked / (len(joined) - len(words) + 1)
