@@ -136,6 +136,12 @@ def labelled_samples(
     )
 
     parts, number, digest = map(F.col, named.columns)
+
+    def run_from(characters: str) -> Column:
+        """One of the characters many times over, as in a ruler or a placeholder."""
+        drawn = F.pmod(F.hash(digest), F.lit(len(characters))) + 1
+        return F.repeat(F.substring(F.lit(characters), drawn, 1), 12)
+
     capitalised = F.transform(parts, lambda word: F.initcap(word))
     identifiers = [
         F.concat_ws("_", parts),
@@ -147,6 +153,8 @@ def labelled_samples(
         F.upper(F.concat_ws("_", parts)),
         F.concat_ws("_", parts, number + 1900),
         F.concat_ws("", capitalised, number % 100),
+        F.concat(parts[0], run_from(_CLASSES[-1])),
+        run_from(_STATES[1:]),
     ]
     base64 = F.substring(F.base64(F.unhex(digest)), 1, 40)
     base36 = F.concat(*(F.conv(F.substring(digest, start, 15), 16, 36) for start in (1, 16)))
