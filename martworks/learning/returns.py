@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.functions.times import time_literal
@@ -13,41 +13,49 @@ from martworks.operators.joins import lookup_join
 from martworks.sources import Sources
 from martworks.storage import materialize
 
-# A category gets a feature of its own from this share of lines on, so there are at most 200.
-MIN_CATEGORY_SHARE = 0.005
-
-# A customer's own return rate counts as much as everyone's once they have this many orders.
+# A customer's or a category's own return rate counts as much as everyone's from this many orders.
 PRIOR_ORDERS = 10
 
 
 def _basket_features(items: DataFrame) -> DataFrame:
-    """Size, value and categories of each order, without the refunds that give returns away."""
-    lines = items.where(F.coalesce(F.least("unit_price", "quantity", "subtotal"), F.lit(0)) >= 0)
-    share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    shares = lines.groupBy("category").count().withColumn("share", share).dropna()
-    common = shares.where(F.col("share") >= MIN_CATEGORY_SHARE)
-    categories = sorted(row.category for row in common.collect())
-    price = F.col("unit_price").cast("double")
-    return lines.groupBy("order_id").agg(
+    """Size and value of each order, from its lines."""
+    return items.groupBy("order_id").agg(
         F.lit(1).alias("has_lines"),
         F.log1p(F.count("*")).alias("lines"),
         F.log1p(F.sum(F.col("subtotal").cast("double"))).alias("value"),
-        F.log1p(F.max(price)).alias("top_price"),
-        *(
-            F.max((F.col("category") == category).cast("int")).alias(f"category_{number}")
-            for number, category in enumerate(categories)
-        ),
+        F.log1p(F.max(F.col("unit_price").cast("double"))).alias("top_price"),
     )
 
 
-def _customer_tendency(is_example: Column, base_rate: float) -> Column:
-    """The log odds of a return among the customer's other examples, drawn to the base rate."""
-    own = F.when(is_example, F.col("returned").cast("int"))
-    returns = F.coalesce("returns", F.lit(0)) - F.coalesce(own, F.lit(0))
-    others = F.coalesce("examples", F.lit(0)) - is_example.cast("int")
-    rate = (returns + PRIOR_ORDERS * base_rate) / (others + PRIOR_ORDERS)
-    rate = F.when(F.col("examples").isNotNull(), rate).otherwise(base_rate)
-    return F.log(rate / (1 - rate))
+def _is_example() -> Column:
+    return ~F.col("is_recent") & F.col("returned").isNotNull()
+
+
+def _with_tendency(orders: DataFrame, key: str, base_rate: float) -> DataFrame:
+    """Add how far the log odds of a return among the key's examples exceed everyone's.
+
+    The rate is drawn towards the base rate. An example's own outcome is left out of it, so that
+    examples look to the model as scored orders will.
+    """
+    counts = F.count("*").alias("examples"), F.count_if("returned").alias("returns")
+    history = orders.where(_is_example()).groupBy(key).agg(*counts)
+    returns = F.col("returns") - (_is_example() & F.col("returned")).cast("int")
+    others = F.col("examples") - _is_example().cast("int")
+    rate = F.coalesce((returns + PRIOR_ORDERS * base_rate) / (others + PRIOR_ORDERS), F.lit(base_rate))
+    tendency = F.log(rate / (1 - rate) * (1 - base_rate) / base_rate).alias("tendency")
+    return lookup_join(orders, history, key).select(*orders.columns, tendency)
+
+
+def _category_features(orders: DataFrame, items: DataFrame, base_rate: float) -> DataFrame:
+    """How much each order's categories tend to be returned. Any number of them makes three features."""
+    outcomes = orders.select("order_id", "is_recent", "returned")
+    bought = materialize(items.select("order_id", "category").distinct().join(outcomes, "order_id"))
+    summaries = {"sum": F.sum, "most": F.max, "least": F.min}
+    return (
+        _with_tendency(bought, "category", base_rate)
+        .groupBy("order_id")
+        .agg(*(summary("tendency").alias(f"category_{name}") for name, summary in summaries.items()))
+    )
 
 
 def return_risk(orders: DataFrame, items: DataFrame, cut_off: datetime) -> DataFrame:
@@ -62,19 +70,17 @@ def return_risk(orders: DataFrame, items: DataFrame, cut_off: datetime) -> DataF
         (F.min("order_date") >= time_literal(cut_off)).alias("is_recent"),
         F.max(outcome).alias("returned"),
     )
-    baskets = _basket_features(items)
-    described = materialize(headers.dropna(subset="is_recent").join(baskets, "order_id", "left"))
-
-    is_example = ~F.col("is_recent") & F.col("returned").isNotNull()
-    counts = [F.count("*").alias("examples"), F.count_if("returned").alias("returns")]
-    examples, returns = described.where(is_example).agg(*counts).first()
-    history = described.where(is_example).groupBy("customer_id").agg(*counts)
-    features = [
-        _customer_tendency(is_example, (returns + 1) / (examples + 2)),
-        *(F.coalesce(name, F.lit(0)) for name in baskets.drop("order_id").columns),
-    ]
-    rows = lookup_join(described, history, "customer_id")
-    risk = learned_probability(rows.where(is_example), "returned", features)
+    # Refunds would give returns away.
+    lines = items.where(F.coalesce(F.least("unit_price", "quantity", "subtotal"), F.lit(0)) >= 0)
+    dated = materialize(headers.dropna(subset="is_recent"))
+    examples, returns = dated.where(_is_example()).agg(F.count("*"), F.count_if("returned")).first()
+    base_rate = (returns + 1) / (examples + 2)
+
+    contents = _basket_features(lines).join(_category_features(dated, lines, base_rate), "order_id")
+    buyers = _with_tendency(dated, "customer_id", base_rate)
+    rows = materialize(buyers.join(contents, "order_id", "left"))
+    features = [F.coalesce(name, F.lit(0)) for name in ("tendency", *contents.columns[1:])]
+    risk = learned_probability(rows.where(_is_example()), "returned", features)
     return rows.where("is_recent").select("order_id", "returned", risk.alias("return_risk"))
 
 
