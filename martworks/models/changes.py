@@ -199,27 +199,28 @@ def log_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def logged_orders(logged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each order of a `log_summary` as the order table should have it, or marked as `deleted`.
+def extract_dates(orders: DataFrame) -> DataFrame:
+    """Every order of the staged extract with its least date, `extract_date`."""
+    return orders.groupBy("order_id").agg(F.min("order_date").alias("extract_date"))
 
-    Events do not carry the order's date. It stays the least stored one or, failing that, becomes
-    the time of the order's first event. `origin` tells `updated` orders from `inserted` ones.
+
+def logged_orders(logged: DataFrame, extracted: DataFrame) -> DataFrame:
+    """The orders of a `log_summary` that are not deleted, as the order table should have them.
+
+    Events do not carry the order's date. It is the one in `extract_dates` or, failing that, the
+    time of the order's first event. `origin` tells `updated` orders from `inserted` ones.
     """
-    known = stored.groupBy("order_id").agg(
-        F.min("order_date").alias("stored_date"),
-        F.bool_or(F.col("origin") != "inserted").alias("was_extracted"),
-    )
     return (
         logged.select("order_id", "first_logged", "latest.*")
-        .join(known, "order_id", "left")
+        .where(~is_delete())
+        .join(extracted.withColumn("origin", F.lit("updated")), "order_id", "left")
         .select(
             "order_id",
             "customer_id",
-            F.coalesce("stored_date", "first_logged").alias("order_date"),
+            F.coalesce("extract_date", "first_logged").alias("order_date"),
             "status",
             parse_money("total_amount"),
-            F.when(F.col("was_extracted"), "updated").otherwise("inserted").alias("origin"),
-            is_delete().alias("deleted"),
+            F.coalesce("origin", F.lit("inserted")).alias("origin"),
         )
     )
 

@@ -19,6 +19,9 @@ PAYLOAD_SCHEMA = {
 REQUIRED_FIELDS = ("event_id", "op", "order_id", "ts_ms")
 OPERATIONS = ("c", "u", "d")
 
+# What the session that runs `decode_messages` needs. JSON may repeat a key; the last one counts.
+DECODER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add to each message its typed `event`, and the `reason` to reject it if there is one.

@@ -145,7 +145,10 @@ def screen_order_items(items: DataFrame, kept_orders: DataFrame) -> DataFrame:
 
 
 def judge_deliveries(deliveries: DataFrame, customers: DataFrame) -> DataFrame:
-    """Raw delivered orders with a `verdict`: their gravest fault at delivery, or `accepted`."""
-    rows = _with_parent_flag(deliveries, customers.select("customer_id").distinct(), "customer_id")
+    """Raw delivered orders with a `verdict`: their gravest fault at delivery, or `accepted`.
+
+    `customers` has each known `customer_id` once.
+    """
+    rows = _with_parent_flag(deliveries, customers, "customer_id")
     verdict = F.coalesce(*_named(_order_faults(F.col("delivered_at"))), F.lit("accepted"))
     return rows.select(*deliveries.columns, verdict.alias("verdict"))

@@ -1,7 +1,7 @@
 """Staging: raw rows with their warehouse names and types. No row is dropped or merged."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +103,9 @@ LAKE_ORDERS = StagingModel(
     ORDERS.parsed,
 )
 
+# A lake of the same layout that another writer keeps.
+EXTERNAL_LAKE_ORDERS = replace(LAKE_ORDERS, name="stg_external_orders", source="external_lake")
+
 # Applies to the latest change event of each order.
 ORDER_STATE = StagingModel(
     "stg_orders_cdc_current",

@@ -9,6 +9,11 @@ from martworks.storage import materialize
 FEW_ROWS = 100_000
 SHORT_KEY_BYTES = 100
 
+# The most keys that are named one by one in a scan's filter. They go into short lists, because
+# Parquet skips pages by no more than the two ends of a longer one.
+NAMED_KEYS = 500
+_LIST_LENGTH = 10
+
 
 def broadcast_if_few(lookup: DataFrame) -> DataFrame:
     """Compute a narrow lookup now, and mark it for broadcast if it has at most `FEW_ROWS` rows.
@@ -38,13 +43,16 @@ def lookup_join(
 def rows_with_keys(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs in a batch that has few rows per key.
 
-    The batch is measured now, so it should be cheap to read. Its least and greatest key go into
-    the scan, which skips files and row groups outside them. A small batch is broadcast, and the
-    table is then not shuffled at all.
+    The batch is measured now, so it should be cheap to read. A few integer keys go into the scan
+    one by one, and of a sorted table only their pages are read. Otherwise the least and greatest
+    key do, and a small batch is broadcast, so that the table is still not shuffled.
     """
     keys = batch.select(key)
     key_bytes = F.coalesce(F.max(F.octet_length(F.col(key).cast("string"))), F.lit(0))
-    is_small = (F.count("*") <= FEW_ROWS) & (key_bytes <= SHORT_KEY_BYTES)
-    low, high, small = keys.agg(F.min(key), F.max(key), is_small).first()
-    keys = F.broadcast(keys) if small else keys
+    low, high, count, longest = keys.agg(F.min(key), F.max(key), F.count(key), key_bytes).first()
+    if count <= NAMED_KEYS and isinstance(low, int):
+        named = [str(row[0]) for row in keys.dropna().collect()]
+        lists = (", ".join(named[at : at + _LIST_LENGTH]) for at in range(0, count, _LIST_LENGTH))
+        return rows.where(" OR ".join(f"`{key}` IN ({listed})" for listed in lists))
+    keys = F.broadcast(keys) if count <= FEW_ROWS and longest <= SHORT_KEY_BYTES else keys
     return lookup_join(rows.where(F.col(key).between(low, high)), keys, key, "left_semi")

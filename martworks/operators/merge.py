@@ -1,11 +1,11 @@
 """Merging a batch into a stored table by key, rewriting only the partitions that change."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.joins import lookup_join, rows_with_keys
@@ -44,50 +44,58 @@ class Changes:
 
 
 @contextmanager
-def upsert_changes(
-    stored: DataFrame | None,
-    batch: DataFrame,
-    key: str,
-    newer_by: Sequence[str | Column] = (),
-) -> Iterator[Changes]:
+def upsert_changes(stored: DataFrame | None, batch: DataFrame, key: str) -> Iterator[Changes]:
     """Work out once what replacing or adding the batch's rows changes.
 
     Both sides have one row per key; `stored` is None before the first load. A row that equals the
-    stored one is no change. With `newer_by`, neither is one that isn't greater in those values, so
-    batches may arrive in any order.
+    stored one is no change.
     """
     if stored is None:
         yield Changes(batch.select(key), batch.limit(0), batch)
         return
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        rank = [F.struct(*newer_by).alias(f"{side}_rank")] if newer_by else []
-        return rows.select(key, F.struct(*batch.columns).alias(side), *rank)
+        return rows.select(key, F.struct(*batch.columns).alias(side))
 
     old, new = F.col("old"), F.col("new")
-    replaces = F.col("new_rank") > F.col("old_rank") if newer_by else new != old
     with materialized(batch) as delivered:
         matched = rows_with_keys(stored, delivered, key)
         pairs = packed(delivered, "new").join(packed(matched, "old"), key, "left")
-        with cached(pairs.where(old.isNull() | replaces).select(key, old, new)) as changed:
+        with cached(pairs.where(~old.eqNullSafe(new)).select(key, old, new)) as changed:
             removed = changed.where(old.isNotNull()).select("old.*")
             yield Changes(changed.select(key), removed, changed.select("new.*"))
 
 
+@contextmanager
+def replacing_changes(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> Iterator[Changes]:
+    """Work out what leaving each of `keys` with just its one row in `rows`, or none, changes.
+
+    A key may be stored any number of times. One that already has just its row is no change. `keys`
+    and `rows` are read several times, so they should be cheap to read.
+    """
+    (key,) = keys.columns
+    sides = rows_with_keys(stored, keys, key).withColumn("_wanted", F.lit(False))
+    versions = (
+        sides.unionByName(rows.withColumn("_wanted", F.lit(True)))
+        .groupBy(*rows.columns)
+        .agg(F.count_if(~F.col("_wanted")).alias("_stored"), F.count_if("_wanted").alias("_wanted"))
+    )
+    with (
+        materialized(versions.where(F.col("_stored") != F.col("_wanted"))) as wrong,
+        materialized(wrong.select(key).distinct()) as changed,
+    ):
+        removed = wrong.where(F.col("_stored") > 0).select(*rows.columns)
+        yield Changes(changed, removed, lookup_join(rows, changed, key, "left_semi"))
+
+
 def stored_rows(table: Table) -> DataFrame | None:
     """The table's rows, or None before its first load."""
     return table.read() if table.exists() else None
 
 
-def upsert(
-    table: Table,
-    batch: DataFrame,
-    key: str,
-    newer_by: Sequence[str | Column] = (),
-    progress: Any = None,
-) -> None:
+def upsert(table: Table, batch: DataFrame, key: str, progress: Any = None) -> None:
     """Replace or add the batch's rows, one per key. Doing it again changes nothing."""
-    with upsert_changes(stored_rows(table), batch, key, newer_by) as changes:
+    with upsert_changes(stored_rows(table), batch, key) as changes:
         changes.prepare(table, progress).commit()
 
 

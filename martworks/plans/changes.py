@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from martworks.models import changes
 from martworks.models.staging import ORDERS
 from martworks.operators.joins import rows_with_keys
-from martworks.operators.merge import Changes
-from martworks.plans.incremental import order_table
+from martworks.operators.merge import replacing_changes
+from martworks.plans.incremental import order_table, publish_orders
 from martworks.sources import SCHEMAS, Sources, read_source
-from martworks.sources.batches import pending_batches
+from martworks.sources.batches import land_feed
 from martworks.sources.change_log import ChangeLog
 from martworks.storage import Warehouse, materialized
 
@@ -29,15 +29,14 @@ def change_log_publish(
 ) -> DataFrame:
     """Turn each new order export into create and update events, and append them to a change log."""
     warehouse = Warehouse(spark, warehouse_dir)
-    log = ChangeLog(spark, warehouse.path(PUBLISHED_EVENTS), SCHEMAS["raw_cdc_events"])
+    log = ChangeLog(warehouse, PUBLISHED_EVENTS, SCHEMAS["raw_cdc_events"])
     published = warehouse.table("state.published_deliveries")
-    feed = read_source(spark, sources, "raw_order_deliveries")
-    for time, delivery in pending_batches(feed, "delivered_at", published.progress()):
+    feed = land_feed(warehouse, sources, "raw_order_deliveries")
+    for time, delivery in feed.pending(published.progress()):
         with materialized(changes.delivered_values(delivery)) as orders:
             log.append(changes.delivery_events(orders, log.read()))
         published.record(time.isoformat())
-    warehouse.publish_files(PUBLISHED_EVENTS, log.location(), log.schema)
-    return log.read()
+    return log.publish()
 
 
 def cdc_merge_into_orders(
@@ -46,20 +45,26 @@ def cdc_merge_into_orders(
     """Apply the log's creates, updates and deletes to the stored order table.
 
     The table starts as the order extract. Only an order's latest event counts, and it replaces all
-    the order's rows. Only the months that change are rewritten.
+    the order's rows. Only the months that change are rewritten. The extract's dates are kept apart,
+    so that merging a log in pieces gives the same table as merging it at once.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     table = order_table(warehouse, MERGED_ORDERS)
+    extracted = warehouse.table("state.extracted_orders", sort_by=["order_id"])
     if not table.exists():
-        table.write(ORDERS.read(spark, sources).withColumn("origin", F.lit("extract")))
-
-    with (
-        materialized(changes.log_summary(_events(spark, sources))) as logged,
-        materialized(rows_with_keys(table.read(), logged, "order_id")) as replaced,
-    ):
-        remaining = changes.logged_orders(logged, replaced).where(~F.col("deleted")).drop("deleted")
-        Changes(logged.select("order_id"), replaced, remaining).prepare(table).commit()
-    return warehouse.publish_table(MERGED_ORDERS)
+        first = table.prepare(ORDERS.read(spark, sources).withColumn("origin", F.lit("extract")))
+        extracted.write(changes.extract_dates(first.read()))
+        first.commit()
+
+    with materialized(changes.log_summary(_events(spark, sources))) as logged:
+        known = rows_with_keys(extracted.read(), logged, "order_id")
+        with (
+            materialized(changes.logged_orders(logged, known)) as remaining,
+            replacing_changes(table.read(), logged.select("order_id"), remaining) as merge,
+        ):
+            if not merge.keys.isEmpty():
+                merge.prepare(table).commit()
+    return publish_orders(warehouse, MERGED_ORDERS)
 
 
 def cdc_state_as_of(

@@ -1,26 +1,61 @@
 """Reading, restating and merging into the order lake, month by month."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.functions.parsing import parse_time
 from martworks.functions.times import time_literal
-from martworks.models.staging import LAKE_ORDERS
+from martworks.models.lake import folder_audit
+from martworks.models.staging import EXTERNAL_LAKE_ORDERS, LAKE_ORDERS
 from martworks.operators.latest import latest_per_key
 from martworks.plans.landing import file_orders, order_lake
 from martworks.plans.staging import publish_lake_orders
 from martworks.sources import Sources, read_source
-from martworks.sources.batches import made_after, pending_batches
-from martworks.sources.lake import touched_months, undated
-from martworks.storage import Warehouse, materialized
+from martworks.sources.batches import land_feed
+from martworks.sources.lake import OrderLake, touched_months, undated
+from martworks.storage import MissingTableError, Warehouse, files, materialized
 
 log = logging.getLogger(__name__)
 
 UNDATED_DELIVERIES = "quarantine.undated_deliveries"
 
 
+def _own_lake(warehouse: Warehouse, sources: Sources) -> OrderLake:
+    """The warehouse's lake. If it has none, the order extract is filed first."""
+    lake = order_lake(warehouse)
+    lake.recover()
+    if not lake.exists():
+        file_orders(warehouse, read_source(warehouse.spark, sources, "raw_orders"))
+    return lake
+
+
+def attach_external_lake(warehouse: Warehouse, sources: Sources) -> DataFrame:
+    """Publish, as `staging.stg_external_orders`, a lake that is only ever read.
+
+    `sources` is the lake's folder, or a mapping that has it as `external_lake`.
+    """
+    name = EXTERNAL_LAKE_ORDERS.source
+    path = sources.get(name) if isinstance(sources, Mapping) else sources
+    if path is None or not files.exists(warehouse.spark, str(path)):
+        raise MissingTableError(f"The source {name} is not at {path}")
+    lake = OrderLake(warehouse.spark, str(path))
+    return publish_lake_orders(warehouse, lake, EXTERNAL_LAKE_ORDERS)
+
+
+def external_lake_audit(
+    spark: SparkSession, sources: Sources, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Attach another writer's lake, read-only, and report on each of its month folders.
+
+    `sources` is the lake's folder. A row counts a folder's rows and orders, the rows that are
+    undated or dated in another month, and the orders that another folder holds too.
+    """
+    return folder_audit(attach_external_lake(Warehouse(spark, warehouse_dir), sources))
+
+
 def lake_month_scan(
     spark: SparkSession,
     sources: Sources,
@@ -28,10 +63,12 @@ def lake_month_scan(
     year: int = 2026,
     month: int = 10,
 ) -> DataFrame:
-    """File the orders into the lake, then read one month of them without opening any other."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    file_orders(warehouse, read_source(spark, sources, "raw_orders"))
-    return LAKE_ORDERS.stage(order_lake(warehouse).read([(year, month)]))
+    """Read one month of the lake without opening any other.
+
+    An existing lake is only read. A warehouse without one first gets it from the order extract.
+    """
+    lake = _own_lake(Warehouse(spark, warehouse_dir), sources)
+    return LAKE_ORDERS.stage(lake.read([(year, month)]))
 
 
 def lake_month_restatement(
@@ -49,10 +86,7 @@ def lake_month_restatement(
     if start.day != 1 or end.day != 1:
         raise ValueError("Months are replaced whole, so start and end must be first days of months")
     warehouse = Warehouse(spark, warehouse_dir)
-    lake = order_lake(warehouse)
-    lake.recover()
-    if not lake.exists():
-        file_orders(warehouse, read_source(spark, sources, "raw_orders"))
+    lake = _own_lake(warehouse, sources)
     deliveries = read_source(spark, sources, "raw_order_deliveries").drop("channel")
     latest = latest_per_key(deliveries, "order_id", ["delivered_at"])
     time = parse_time("order_date")
@@ -72,13 +106,13 @@ def lake_order_upsert(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     lake = order_lake(warehouse)
-    feed = read_source(spark, sources, "raw_order_deliveries")
+    feed = land_feed(warehouse, sources, "raw_order_deliveries")
     done = lake.recover()
 
     aside = warehouse.table(UNDATED_DELIVERIES)
-    new = undated(made_after(feed, "delivered_at", done))
+    new = undated(feed.read(*feed.times(done)))
     so_far = new.unionByName(aside.read()) if aside.exists() else new
     warehouse.rebuild(UNDATED_DELIVERIES, so_far.distinct())
-    for time, delivery in pending_batches(feed, "delivered_at", done):
+    for time, delivery in feed.pending(done):
         lake.upsert(delivery.drop("channel", "delivered_at").distinct(), time.isoformat())
     return publish_lake_orders(warehouse)

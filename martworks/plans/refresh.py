@@ -8,40 +8,37 @@ from pyspark.sql import functions as F
 
 from martworks.functions.money import total
 from martworks.functions.times import time_literal
-from martworks.models.staging import ORDER_ITEMS
+from martworks.models.staging import CUSTOMERS, ORDER_ITEMS, ORDERS
 from martworks.operators.incremental import load_increment
 from martworks.operators.latest import latest_per_key
 from martworks.operators.merge import upsert
-from martworks.plans.history import CUSTOMERS_SNAPSHOT, snapshot_customers, staged_extracts
-from martworks.plans.incremental import ORDERS_INCREMENTAL, order_table, staged_deliveries
+from martworks.plans.history import CUSTOMERS_SNAPSHOT, snapshot_customers
+from martworks.plans.incremental import ORDERS_INCREMENTAL, order_table, publish_orders
 from martworks.plans.marts import DIM_CUSTOMERS, FCT_DAILY_SALES, marts_of, store_marts
 from martworks.session import run_together
 from martworks.sources import Sources
-from martworks.sources.batches import NO_DELIVERY, made_after, pending_batches
+from martworks.sources.batches import NO_DELIVERY, Feed, land_feed
 from martworks.storage import Warehouse
 
 RUN_LOG = "audit.refresh_runs"
 LAST_STARTED = "state.refresh_started"
 
 
-def _ingest_orders(warehouse: Warehouse, sources: Sources, run_at: datetime) -> DataFrame:
+def _ingest_orders(warehouse: Warehouse, feed: Feed, run_at: datetime) -> DataFrame:
     """Bring each order to its last delivery by `run_at`, reading only the new deliveries."""
     table = order_table(warehouse, "ingested.orders")
-    new = made_after(staged_deliveries(warehouse.spark, sources), "delivered_at", table.progress())
-    arrived = new.where(F.col("delivered_at") <= time_literal(run_at))
+    arrived = ORDERS.stage(feed.read(*feed.times(table.progress(), run_at)), "delivered_at")
     batch = latest_per_key(arrived, "order_id", ["delivered_at"]).drop("delivered_at")
     upsert(table, batch, "order_id", progress=run_at.isoformat())
     return table.read()
 
 
-def _ingest_customers(warehouse: Warehouse, sources: Sources, run_at: datetime) -> DataFrame:
+def _ingest_customers(warehouse: Warehouse, feed: Feed, run_at: datetime) -> DataFrame:
     """Store the customers of the last extract taken by `run_at`, unless they are stored already."""
-    table, taken_at = warehouse.table("ingested.customers"), F.col("extracted_at")
-    extracts = staged_extracts(warehouse.spark, sources).where(taken_at <= time_literal(run_at))
-    newest = extracts.agg(F.max(taken_at)).first()[0] or NO_DELIVERY
+    table = warehouse.table("ingested.customers")
+    newest = max(feed.times(until=run_at), default=NO_DELIVERY)
     if table.progress() != newest.isoformat():
-        customers = extracts.where(taken_at == time_literal(newest)).drop("extracted_at").distinct()
-        table.write(customers, progress=newest.isoformat())
+        table.write(CUSTOMERS.stage(feed.read(newest)).distinct(), progress=newest.isoformat())
     return table.read()
 
 
@@ -64,7 +61,9 @@ def _log_run(
     log.write(log.read().unionByName(entry) if log.exists() else entry, progress=run_at.isoformat())
 
 
-def refresh_warehouse(warehouse: Warehouse, sources: Sources, run_at: datetime) -> None:
+def refresh_warehouse(
+    warehouse: Warehouse, deliveries: Feed, extracts: Feed, items: DataFrame, run_at: datetime
+) -> None:
     """Do the run of `run_at`, unless the log already reaches that far.
 
     Every step can be repeated and the log is written last, so a stopped run is simply done again.
@@ -76,20 +75,19 @@ def refresh_warehouse(warehouse: Warehouse, sources: Sources, run_at: datetime)
     spark = warehouse.spark
     orders, customers = run_together(
         spark,
-        partial(_ingest_orders, warehouse, sources, run_at),
-        partial(_ingest_customers, warehouse, sources, run_at),
+        partial(_ingest_orders, warehouse, deliveries, run_at),
+        partial(_ingest_customers, warehouse, extracts, run_at),
     )
 
     def extend_orders() -> None:
         load_increment(order_table(warehouse, ORDERS_INCREMENTAL), orders, "order_id", "order_date")
-        warehouse.publish_table(ORDERS_INCREMENTAL)
+        publish_orders(warehouse, ORDERS_INCREMENTAL)
 
     def extend_history() -> None:
         snapshot_customers(warehouse, customers, run_at)
         warehouse.publish_table(CUSTOMERS_SNAPSHOT)
 
     def rebuild_marts() -> None:
-        items = ORDER_ITEMS.read(spark, sources)
         staged = {"stg_customers": customers, "stg_orders": orders, "stg_order_items": items}
         store_marts(warehouse, marts_of(staged))
 
@@ -109,12 +107,15 @@ def scheduled_warehouse_refresh(
     marts. No check blocks it. An earlier run that was started but not logged is completed first.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    deliveries = land_feed(warehouse, sources, "raw_order_deliveries")
+    extracts = land_feed(warehouse, sources, "raw_customer_extracts")
+    items = ORDER_ITEMS.read(spark, sources)
+    refresh = partial(refresh_warehouse, warehouse, deliveries, extracts, items)
     if started := warehouse.table(LAST_STARTED).progress():
-        refresh_warehouse(warehouse, sources, datetime.fromisoformat(started))
+        refresh(datetime.fromisoformat(started))
     if run_at is not None:
-        refresh_warehouse(warehouse, sources, run_at)
+        refresh(run_at)
     else:
-        logged = warehouse.table(RUN_LOG).progress()
-        for time, _ in pending_batches(staged_deliveries(spark, sources), "delivered_at", logged):
-            refresh_warehouse(warehouse, sources, time)
+        for time, _ in deliveries.pending(warehouse.table(RUN_LOG).progress()):
+            refresh(time)
     return warehouse.publish_table(RUN_LOG)

@@ -9,7 +9,7 @@ from martworks.models.staging import StagingModel
 from martworks.operators.summaries import stacked
 from martworks.plans.landing import file_orders, order_lake
 from martworks.sources import SCHEMAS, Sources, read_source, source_path
-from martworks.sources.lake import FOLDER_COLUMNS, LAKE_SCHEMA
+from martworks.sources.lake import FOLDER_COLUMNS, LAKE_SCHEMA, OrderLake
 from martworks.storage import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,11 +37,15 @@ def publish_extracts(warehouse: Warehouse, sources: Sources) -> dict[str, DataFr
     return {model.name: publish_model(warehouse, sources, model) for model in EXTRACT_MODELS}
 
 
-def publish_lake_orders(warehouse: Warehouse) -> DataFrame:
-    """Publish the staged lake. A filter on `order_year` and `order_month` prunes its folders."""
-    model = staging.LAKE_ORDERS
-    source = f"raw.{model.source}"
-    warehouse.publish_files(source, order_lake(warehouse).path, LAKE_SCHEMA, FOLDER_COLUMNS)
+def publish_lake_orders(
+    warehouse: Warehouse, lake: OrderLake | None = None, model: StagingModel = staging.LAKE_ORDERS
+) -> DataFrame:
+    """Publish a staged lake, by default the warehouse's own, without writing to it.
+
+    A filter on `order_year` and `order_month` prunes its folders.
+    """
+    source, lake = f"raw.{model.source}", lake or order_lake(warehouse)
+    warehouse.publish_files(source, lake.path, LAKE_SCHEMA, FOLDER_COLUMNS)
     return warehouse.publish_view(f"staging.{model.name}", source, model.query())
 
 

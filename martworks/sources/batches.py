@@ -1,38 +1,97 @@
-"""Feeds that hold many deliveries, told apart by the time at which each was made."""
+"""Feeds that hold many deliveries, told apart by the time at which each was made.
+
+Parquet readers cannot skip rows by a zoneless time. So each source file is read once, when it is
+first seen, and its rows are landed in a folder per delivery. All jobs of a warehouse share those.
+"""
 
 import logging
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.times import time_literal
+from martworks.sources.raw import SCHEMAS, Sources, source_path
+from martworks.storage import Ledger, Table, Warehouse, files
 
 log = logging.getLogger(__name__)
 
 NO_DELIVERY = datetime.min
 
+# The column that tells each feed's deliveries apart.
+MADE_AT = {"raw_order_deliveries": "delivered_at", "raw_customer_extracts": "extracted_at"}
+
+
+def _made_at(partition: str) -> datetime:
+    return datetime.fromisoformat(partition.partition("_")[0])
+
+
+@dataclass(frozen=True)
+class Feed:
+    """The landed deliveries, in a table with a partition `<time>_<landing>` for each."""
+
+    table: Table
+
+    def times(self, done: str | None = None, until: datetime = datetime.max) -> list[datetime]:
+        """When the deliveries after the ISO time `done` and up to `until` were made, in order."""
+        after = datetime.fromisoformat(done) if done else NO_DELIVERY
+        return sorted(t for t in set(map(_made_at, self.table.partitions())) if after < t <= until)
+
+    def read(self, *times: datetime) -> DataFrame:
+        """The raw rows of the deliveries made at the given times. No other folder is opened."""
+        return self.table.read([name for name in self.table.partitions() if _made_at(name) in times])
 
-def made_after(feed: DataFrame, made_at: str, done: str | None) -> DataFrame:
-    """The rows of the deliveries after the ISO time `done`; all of them if it is None."""
-    if done is None:
-        return feed
-    return feed.where(F.col(made_at) > time_literal(datetime.fromisoformat(done)))
+    def pending(self, done: str | None) -> Iterator[tuple[datetime, DataFrame]]:
+        """The time and rows of each delivery after `done`, oldest first.
 
+        A feed that has had no delivery yet gives one empty batch at `NO_DELIVERY`, so that a job's
+        tables exist from its first start.
+        """
+        times = self.times(done)
+        if done is None and not times:
+            yield NO_DELIVERY, self.read()
+        for number, time in enumerate(times, start=1):
+            log.info("Batch %d of %d, made at %s", number, len(times), time)
+            yield time, self.read(time)
 
-def pending_batches(
-    feed: DataFrame, made_at: str, done: str | None
-) -> Iterator[tuple[datetime, DataFrame]]:
-    """The time and rows of each delivery after `done`, oldest first. Only the times are fetched.
 
-    A feed that has had no delivery yet gives one empty batch at `NO_DELIVERY`, so that a job's
-    tables exist from its first start.
+def _source_files(warehouse: Warehouse, path: str) -> DataFrame:
+    """The source's files, without opening them.
+
+    A file in a folder is known by its `path`. A source that is a single file can only grow by being
+    replaced, so its `edition` changes with its size and time.
     """
-    found = made_after(feed, made_at, done).select(made_at).distinct().collect()
-    times = sorted(row[0] for row in found)
-    if done is None and not times:
-        yield NO_DELIVERY, feed.limit(0)
-    for number, time in enumerate(times, start=1):
-        log.info("Batch %d of %d: %s %s", number, len(times), made_at, time)
-        yield time, feed.where(F.col(made_at) == time_literal(time))
+    listing = warehouse.spark.read.format("binaryFile").load(path)
+    is_whole_source = F.col("path") == files.absolute(warehouse.spark, path)
+    edition = F.concat_ws("@", "length", F.unix_micros("modificationTime"))
+    return listing.select("path", F.when(is_whole_source, edition).otherwise("").alias("edition"))
+
+
+def land_feed(warehouse: Warehouse, sources: Sources, name: str) -> Feed:
+    """Land the files of a feed that the warehouse has not seen, in one scan, and return the feed.
+
+    A landing that stopped before it noted its files is done again, in place of the first attempt.
+    """
+    unseen = _source_files(warehouse, source_path(warehouse.spark, sources, name))
+    table, seen = warehouse.table(f"landed.{name}"), Ledger(warehouse, f"landed.{name}_files")
+    landing = (seen.table.progress() or 0) + 1
+    if landing > 1:
+        unseen = unseen.join(seen.read(), unseen.columns, "left_anti")
+    paths = [row.path for row in unseen.collect()]
+    if paths or landing == 1:
+        made_at = F.col(MADE_AT[name])
+        partition = F.concat(F.translate(made_at.cast("string"), " :-", "T"), F.lit(f"_{landing}"))
+        stored = table.partitions() if table.exists() else []
+        attempted = [name for name in stored if name.endswith(f"_{landing}")]
+        rows = warehouse.spark.read.schema(SCHEMAS[name]).parquet(*paths).where(made_at.isNotNull())
+        replace(table, partition_by=partition).write(rows, attempted)
+        seen.append(unseen, landing)
+        _warn_of_late_rows(name, set(stored).difference(attempted), set(table.partitions()))
+    return Feed(table)
+
+
+def _warn_of_late_rows(name: str, before: set[str], after: set[str]) -> None:
+    newest = max(map(_made_at, before), default=NO_DELIVERY)
+    for time in sorted(time for time in map(_made_at, after - before) if time <= newest):
+        log.warning("%s has late rows for %s; jobs that are past it will not take them", name, time)

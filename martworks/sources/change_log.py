@@ -1,75 +1,55 @@
-"""An append-only log of change events, in folders `event_day=YYYY-MM-DD/<append>`."""
+"""An append-only log of change events, which takes each event once."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martworks.functions.times import day_of_ms
-from martworks.storage import files
+from martworks.storage import Ledger, Warehouse
 
-_DAY = "event_day"
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+# A batch that touches more days than this is searched for as one span of time.
+_MAX_SPANS = 100
 
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """The log under `path`. Its events have an `event_id` and a `ts_ms`; equal ids are copies."""
+    """The log `name`. Its events have an `event_id` and a `ts_ms`; equal ids are copies."""
 
-    spark: SparkSession
-    path: str
+    warehouse: Warehouse
+    name: str
     schema: StructType
 
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
-        """All stored events, or those of the given days without listing any other folder."""
-        wanted = [self.path] if days is None else [self._folder(day) for day in days]
-        present = [path for path in wanted if files.exists(self.spark, path)]
-        return self.spark.read.schema(self.schema).parquet(*present, recursiveFileLookup=True)
-
-    def location(self) -> str:
-        """One path pattern that matches every folder of events, for the catalog."""
-        appends = f"{self.path}/{_DAY}=*/*"
-        return appends if files.last_matching(self.spark, appends) else self.path
+    def read(self) -> DataFrame:
+        """All stored events. They are sorted by `ts_ms`, so a filter on it skips the others."""
+        if self._ledger.table.exists():
+            return self._ledger.read()
+        return self.warehouse.spark.read.schema(self.schema).parquet()
 
     def unseen(self, events: DataFrame) -> DataFrame:
         """The events of a batch that the log lacks, each once.
 
-        A copy has the time of its original, so only the batch's own span of time is searched for
-        it, however late it comes and however long the log is.
+        A copy has the time of its original, so only the batch's own span of each day is searched
+        for it, however late it comes and however long the log is.
         """
-        by_day = events.groupBy(day_of_ms(F.col("ts_ms")))
-        spans = by_day.agg(F.min("ts_ms"), F.max("ts_ms")).collect() if self._exists() else []
+        by_day = events.groupBy(day_of_ms(F.col("ts_ms"))).agg(F.min("ts_ms"), F.max("ts_ms"))
+        spans = sorted(row[1:] for row in by_day.collect()) if self._ledger.table.exists() else []
         if not spans:
             return events.distinct()
-        days, starts, ends = zip(*spans, strict=True)
-        stored = self.read(days).where(F.col("ts_ms").between(min(starts), max(ends)))
-        return events.distinct().join(stored, "event_id", "left_anti")
+        if len(spans) > _MAX_SPANS:
+            spans = [(spans[0][0], max(end for _, end in spans))]
+        in_spans = " OR ".join(f"(ts_ms >= {start} AND ts_ms <= {end})" for start, end in spans)
+        return events.distinct().join(self.read().where(in_spans), "event_id", "left_anti")
 
     def append(self, events: DataFrame) -> None:
-        """Add events in new files, in time order. Stored files are never changed.
-
-        Appending what is `unseen` stores every event once, also after an append that was stopped.
-        The files are written apart and then moved in, because Spark's append mode would also
-        commit the task output that a killed application has left in the folder.
-        """
-        in_order = (
-            events.select(*self.schema.names, day_of_ms(F.col("ts_ms")).alias(_DAY))
-            .hint("rebalance", _DAY)
-            .sortWithinPartitions(_DAY, "ts_ms")
-        )
-        name = uuid4().hex[:12]
-        with files.temporary_folder(self.spark, f"{self.path}/_drafts") as draft:
-            in_order.write.partitionBy(_DAY).parquet(f"{draft}/events")
-            for folder in files.matching(self.spark, f"{draft}/events/{_DAY}=*"):
-                day = folder.rpartition("/")[2]
-                files.move(self.spark, folder, f"{self.path}/{day}/{name}")
+        """Add events in time order, all or none. Appending what is `unseen` stores each once."""
+        self._ledger.append(events.select(*self.schema.names))
 
-    def _exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+    def publish(self) -> DataFrame:
+        """Show the stored events under the log's name, and return them."""
+        return self._ledger.publish()
 
-    def _folder(self, day: date | None) -> str:
-        return f"{self.path}/{_DAY}={day or _NO_DAY}"
+    @property
+    def _ledger(self) -> Ledger:
+        return Ledger(self.warehouse, self.name, ["ts_ms"])

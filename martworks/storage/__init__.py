@@ -1,7 +1,17 @@
 """Where results are kept: stored tables, the warehouse that names them, and scratch space."""
 
+from martworks.storage.ledger import KeyedLedger, Ledger
 from martworks.storage.scratch import materialize, materialized
 from martworks.storage.table import Draft, MissingTableError, Table
 from martworks.storage.warehouse import Warehouse
 
-__all__ = ["Draft", "MissingTableError", "Table", "Warehouse", "materialize", "materialized"]
+__all__ = [
+    "Draft",
+    "KeyedLedger",
+    "Ledger",
+    "MissingTableError",
+    "Table",
+    "Warehouse",
+    "materialize",
+    "materialized",
+]

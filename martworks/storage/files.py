@@ -64,15 +64,20 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"Could not move {path} to {target}")
 
 
-def create_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a new JSON file that appears whole or not at all."""
-    draft = f"{path}.{uuid4().hex}.draft"
-    system, location = _locate(spark, draft)
-    stream = system.create(location, False)
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file in place. A reader may find it incomplete."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
     try:
         stream.write(json.dumps(content, indent=1).encode())
     finally:
         stream.close()
+
+
+def create_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a new JSON file that appears whole or not at all."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    write_json(spark, draft, content)
     move(spark, draft, path)
 
 

@@ -3,12 +3,18 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.storage import files
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="martworks-")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -16,8 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martworks-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -25,9 +30,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, _shared_folder(spark))
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return reader.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,12 +41,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts their lineage and tells Spark their true size, on which it decides whether they are
     small enough to broadcast.
     """
-    return _written(rows, scratch_folder(rows.sparkSession))
+    return _written(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, so that an endless stream leaves nothing behind."""
-    spark = rows.sparkSession
+def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that an endless stream leaves nothing behind.
+
+    The rows are read back in the session `reader`, by default their own.
+    """
+    spark = reader or rows.sparkSession
     with files.temporary_folder(spark, _shared_folder(spark)) as folder:
-        yield _written(rows, folder)
+        yield _written(rows, folder, spark)

@@ -6,6 +6,7 @@ and a small pointer file that names the live folders is created last:
 
     data/<write>/[part=<value>/]*.parquet
     versions/0000000007.json
+    last_version.json           a hint that spares readers a listing of all versions
 
 A table has one writer at a time. Nothing is ever deleted; `superseded_paths` tells the platform's
 retention job what it may remove.
@@ -16,6 +17,7 @@ from dataclasses import asdict, dataclass, replace
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +25,7 @@ from pyspark.sql.types import StructType
 from martworks.storage import files
 
 _PARTITION = "part"
-_WHOLE_TABLE = "all"
+_SORTED_PAGE_ROWS = 2000
 NULL_PARTITION = "none"
 
 
@@ -33,12 +35,12 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class _Version:
-    """The content of a pointer file; `folders` has the folder of each partition."""
+    """The content of a pointer file; `folders` is by partition, and `progress` by job."""
 
     number: int
     schema: dict
     folders: dict[str, str]
-    progress: Any
+    progress: dict[str, Any]
 
     def folders_of(self, partitions: Collection[str] | None) -> list[str]:
         wanted = self.folders.keys() if partitions is None else self.folders.keys() & partitions
@@ -49,11 +51,23 @@ class _Version:
         return table.spark.read.schema(StructType.fromJson(self.schema)).parquet(*paths)
 
     def commit(self, table: "Table") -> None:
-        pointer = f"{table.path}/versions/{self.number:010d}.json"
-        files.create_json(table.spark, pointer, asdict(self))
+        files.create_json(table.spark, _pointer(table, self.number), asdict(self))
+        files.write_json(table.spark, _hint(table), self.number)
 
+    def followed_by(self, job: str, progress: Any, **changes: Any) -> "_Version":
+        noted = self.progress if progress is None else self.progress | {job: progress}
+        return replace(self, number=self.number + 1, progress=noted, **changes)
 
-_UNWRITTEN = _Version(0, StructType().jsonValue(), {}, None)
+
+def _pointer(table: "Table", number: int) -> str:
+    return f"{table.path}/versions/{number:010d}.json"
+
+
+def _hint(table: "Table") -> str:
+    return f"{table.path}/last_version.json"
+
+
+_UNWRITTEN = _Version(0, StructType().jsonValue(), {}, {})
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,17 +97,37 @@ class Table:
 
     `partition_by` is an expression over the table's columns whose values are safe in a folder
     name, such as a month. With `sort_by`, each write is rebalanced into evenly sized files, also
-    within a huge partition, and sorted so that readers can skip row groups by those columns.
+    within a huge partition, and sorted into small pages, so that a reader of few values of those
+    columns reads few rows. `ranged` also gives each file its own stretch of the order, at the price
+    of computing the rows twice. Without `partition_by`, a write makes the one partition `segment`.
+
+    Each `job` that writes the table has a progress of its own.
     """
 
     spark: SparkSession
     path: str
     partition_by: Column | None = None
     sort_by: Sequence[str] = ()
+    job: str = ""
+    ranged: bool = False
+    segment: str = "all"
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return self._newest_pointer() is not None
+        return self.version() > 0
+
+    def version(self) -> int:
+        """How many writes have been committed. Their pointers are listed only if the hint fails."""
+        try:
+            number = files.read_json(self.spark, _hint(self))
+        except (Py4JJavaError, ValueError):
+            number = None
+        if number is None or not files.exists(self.spark, _pointer(self, number)):
+            last = files.last_matching(self.spark, f"{self.path}/versions/*.json")
+            return int(last.rpartition("/")[2].removesuffix(".json")) if last else 0
+        while files.exists(self.spark, _pointer(self, number + 1)):
+            number += 1
+        return number
 
     def schema(self) -> StructType:
         """The table's columns."""
@@ -104,7 +138,11 @@ class Table:
         return self.schema().simpleString() == rows.schema.simpleString()
 
     def progress(self) -> Any:
-        """What the last write recorded about how far its job had come, or None."""
+        """What this table's `job` last recorded about how far it had come, or None."""
+        return self.progress_by_job().get(self.job)
+
+    def progress_by_job(self) -> dict[str, Any]:
+        """What every job that writes the table last recorded."""
         return self._version().progress
 
     def partitions(self) -> list[str]:
@@ -114,7 +152,7 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the given rows belong in, sorted."""
         if self.partition_by is None:
-            return [_WHOLE_TABLE]
+            return [self.segment]
         return sorted(row[0] for row in rows.select(self._partition()).distinct().collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -130,6 +168,11 @@ class Table:
             return f"{self.path}/data/{folders[0]}"
         return f"{self.path}/data/{{{','.join(folders)}}}"
 
+    def locations(self) -> dict[str, str]:
+        """The live folder of each partition."""
+        folders = self._required_version().folders
+        return {name: f"{self.path}/data/{folder}" for name, folder in folders.items()}
+
     def write(
         self, rows: DataFrame, partitions: Collection[str] | None = None, progress: Any = None
     ) -> None:
@@ -137,6 +180,7 @@ class Table:
 
         A named partition without rows is left empty. `progress` is any JSON value; it becomes
         visible together with the rows, so a repeated run can tell whether this write took place.
+        Without it, the job's earlier progress stands.
         """
         self.prepare(rows, partitions, progress).commit()
 
@@ -153,13 +197,12 @@ class Table:
         written = self._write_files(rows)
         if strays := sorted(written.keys() & kept.keys()):
             raise ValueError(f"Rows for {self.path} fall into partitions not replaced: {strays}")
-        version = _Version(earlier.number + 1, rows.schema.jsonValue(), kept | written, progress)
-        return Draft(self, partitions, version)
+        content = {"schema": rows.schema.jsonValue(), "folders": kept | written}
+        return Draft(self, partitions, earlier.followed_by(self.job, progress, **content))
 
     def record(self, progress: Any) -> None:
         """Store new `progress` and leave the rows as they are."""
-        earlier = self._version()
-        replace(earlier, number=earlier.number + 1, progress=progress).commit(self)
+        self._version().followed_by(self.job, progress).commit(self)
 
     def superseded_paths(self) -> list[str]:
         """The data folders that are not in use, also of unfinished writes, and the old pointers."""
@@ -180,21 +223,22 @@ class Table:
         layout = [] if self.partition_by is None else [_PARTITION]
         if layout:
             rows = rows.select("*", self._partition().alias(_PARTITION))
+        order, options = [*layout, *self.sort_by], {}
         if self.sort_by:
-            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, *self.sort_by)
-        rows.write.partitionBy(*layout).parquet(target)
+            rows = rows.repartitionByRange(*order) if self.ranged else rows.hint("rebalance", *layout)
+            rows = rows.sortWithinPartitions(*order)
+            options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
+        rows.write.options(**options).partitionBy(*layout).parquet(target)
         if not layout:
-            return {_WHOLE_TABLE: name}
+            return {self.segment: name}
         folders = files.matching(self.spark, f"{target}/{_PARTITION}=*")
         values = [folder.rpartition("=")[2] for folder in folders]
         return {value: f"{name}/{_PARTITION}={value}" for value in values}
 
-    def _newest_pointer(self) -> str | None:
-        return files.last_matching(self.spark, f"{self.path}/versions/*.json")
-
     def _version(self) -> _Version:
-        pointer = self._newest_pointer()
-        return _Version(**files.read_json(self.spark, pointer)) if pointer else _UNWRITTEN
+        if number := self.version():
+            return _Version(**files.read_json(self.spark, _pointer(self, number)))
+        return _UNWRITTEN
 
     def _required_version(self) -> _Version:
         version = self._version()

@@ -1,6 +1,6 @@
 """A folder of stored tables, and their names in Spark's catalog."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from martworks.storage import files
 from martworks.storage.scratch import scratch_folder
-from martworks.storage.table import Table
+from martworks.storage.table import NULL_PARTITION, Table
 
 # A session setting that is put before every namespace, so several warehouses can share a catalog.
 PREFIX_SETTING = "spark.martworks.namespacePrefix"
@@ -34,10 +34,15 @@ class Warehouse:
         return f"{self.root}/{name.replace('.', '/')}"
 
     def table(
-        self, name: str, partition_by: Column | None = None, sort_by: Sequence[str] = ()
+        self,
+        name: str,
+        partition_by: Column | None = None,
+        sort_by: Sequence[str] = (),
+        job: str = "",
+        ranged: bool = False,
     ) -> Table:
         """The stored table of that name, which need not exist yet."""
-        return Table(self.spark, self.path(name), partition_by, sort_by)
+        return Table(self.spark, self.path(name), partition_by, sort_by, job, ranged)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a stored table."""
@@ -56,14 +61,34 @@ class Warehouse:
         self.publish_files(name, table.location(partitions), table.schema())
         return table.read(partitions)
 
+    def publish_periods(self, name: str, column: str) -> DataFrame:
+        """Publish a table that is partitioned by dates, with that date as one more `column`.
+
+        A filter on the column opens only those partitions. The stored columns are returned.
+        """
+        table = self.table(name)
+        schema = table.schema().add(column, "date")
+        self.publish_files(name, table.path, schema, [column], table.locations())
+        return table.read()
+
     def publish_files(
-        self, name: str, location: str, schema: StructType, folder_columns: Sequence[str] = ()
+        self,
+        name: str,
+        location: str,
+        schema: StructType,
+        folder_columns: Sequence[str] = (),
+        folders: Mapping[str, str] | None = None,
     ) -> None:
-        """Point the name at Parquet files; `folder_columns` come from `column=value` folders."""
+        """Point the name at Parquet files.
+
+        `folder_columns` come from `column=value` folders, unless there is just one and `folders`
+        has the location of each of its values.
+        """
         definition = {
             "location": files.absolute(self.spark, location),
             "columns": [[field.name, field.dataType.simpleString()] for field in schema],
             "folder_columns": list(folder_columns),
+            "folders": folders,
         }
         self._register_table(name, **definition)
         self._remember(name, definition)
@@ -92,8 +117,11 @@ class Warehouse:
         pointers = files.matching(self.spark, f"{self.root}/*/*/versions")
         tables = [Table(self.spark, path.removesuffix("/versions")) for path in pointers]
         unused = [path for table in tables if table.exists() for path in table.superseded_paths()]
-        locations = filter(None, (entry.get("location") for entry in self._published().values()))
-        published = {path for pattern in locations for path in files.matching(self.spark, pattern)}
+        published = set()
+        for entry in self._published().values():
+            if "location" in entry:
+                published.update(files.matching(self.spark, entry["location"]))
+                published.update((entry["folders"] or {}).values())
         return [path for path in unused if path not in published]
 
     def _remember(self, name: str, definition: dict) -> None:
@@ -119,7 +147,12 @@ class Warehouse:
         return self.prefix + name
 
     def _register_table(
-        self, name: str, location: str, columns: list[list[str]], folder_columns: list[str]
+        self,
+        name: str,
+        location: str,
+        columns: list[list[str]],
+        folder_columns: list[str],
+        folders: Mapping[str, str] | None,
     ) -> DataFrame:
         spark, target, at = self.spark, self._catalog_name(name), {"location": location}
         registered = self._is_registered(target)
@@ -128,17 +161,24 @@ class Warehouse:
             spark.sql(f"ALTER TABLE {target} SET LOCATION :location", args=at)
         else:
             declared = ", ".join(f"`{column}` {kind}" for column, kind in columns)
-            folders = f"PARTITIONED BY ({', '.join(folder_columns)})" if folder_columns else ""
+            divided = f"PARTITIONED BY ({', '.join(folder_columns)})" if folder_columns else ""
             if registered:
                 spark.sql(f"DROP TABLE {target}")
             spark.sql(
-                f"CREATE TABLE {target} ({declared}) USING parquet {folders} LOCATION :location",
+                f"CREATE TABLE {target} ({declared}) USING parquet {divided} LOCATION :location",
                 args=at,
             )
-            if folder_columns:
+            if folders:
+                self._add_partitions(target, *folder_columns, folders)
+            elif folder_columns and folders is None:
                 spark.catalog.recoverPartitions(target)
         return self._alias(name)
 
+    def _add_partitions(self, target: str, column: str, folders: Mapping[str, str]) -> None:
+        values = ["NULL" if value == NULL_PARTITION else f"'{value}'" for value in folders]
+        clauses = " ".join(f"PARTITION ({column} = {value}) LOCATION ?" for value in values)
+        self.spark.sql(f"ALTER TABLE {target} ADD {clauses}", args=list(folders.values()))
+
     def _is_registered(self, target: str) -> bool:
         """Whether the catalog has the table. One that owns its files is never replaced."""
         if not self.spark.catalog.tableExists(target):

@@ -3,24 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.functions.times import MINUTE_MS, day_of_ms, month_start
+from martworks.functions.times import MINUTE_MS
 from martworks.models.changes import is_create, settles_order, unsettled_orders
 from martworks.operators.joins import rows_with_keys
-from martworks.operators.merge import replace_keys
-from martworks.session import cached
-from martworks.sources import Sources, no_rows
-from martworks.sources.change_log import ChangeLog
-from martworks.storage import Warehouse, materialized
+from martworks.sources import Sources
+from martworks.storage import KeyedLedger, Ledger, Warehouse, materialized
 from martworks.streaming.runner import CATCH_UP, Pace, run_stream
 
 UNSETTLED_ORDERS = "live.unsettled_orders"
 
 
-def _milestones(events: DataFrame) -> DataFrame:
-    relevant = events.where(is_create() | settles_order())
-    return relevant.select("event_id", "ts_ms", "order_id", "op", "status")
-
-
 def stream_unsettled_orders(
     spark: SparkSession,
     sources: Sources,
@@ -31,32 +23,36 @@ def stream_unsettled_orders(
     """Raise, revise and withdraw alerts on orders not closed within `minutes` of their creation.
 
     The clock is the greatest event time so far and is stored with the alerts. A batch judges again
-    only its own orders and those whose deadline the clock has just passed.
+    only its own orders and those whose deadline the clock has just passed. A late create can make
+    any earlier closing count, so an order's milestones have no bound; they are therefore looked up
+    in a sorted table rather than kept as one value in the state store.
     """
     warehouse, allowed_ms = Warehouse(spark, warehouse_dir), minutes * MINUTE_MS
-    by_month = month_start(day_of_ms(F.col("created_ms")))
-    alerts = warehouse.table(UNSETTLED_ORDERS, by_month, ["order_id"])
-    schema = _milestones(no_rows(spark, "raw_cdc_events")).schema
-    log = ChangeLog(spark, warehouse.path("state.order_milestones"), schema)
-
-    def judge_again(new: DataFrame, earlier_ms: int, now_ms: int) -> None:
-        known = log.read()
-        fell_due = F.col("ts_ms").between(earlier_ms - allowed_ms, now_ms - allowed_ms)
-        concerned = new.unionByName(known.where(is_create() & fell_due))
-        with materialized(concerned.select("order_id").distinct()) as orders:
-            theirs = rows_with_keys(known, orders, "order_id")
-            with cached(unsettled_orders(theirs, now_ms, allowed_ms)) as raised:
-                replace_keys(alerts, orders, raised, now_ms)
-
-    def watch(events: DataFrame, _: int) -> None:
-        new = _milestones(events)
-        log.append(log.unseen(new))
-        earlier_ms, batch_ms = alerts.progress(), events.agg(F.max("ts_ms")).first()[0]
+    alerts = KeyedLedger(warehouse, UNSETTLED_ORDERS, "order_id")
+    milestones = Ledger(warehouse, "state.order_milestones", ["order_id"])
+    creates = Ledger(warehouse, "state.order_creates", ["ts_ms"])
+
+    def judge_again(new: DataFrame, earlier_ms: int, run: dict) -> None:
+        fell_due = F.col("ts_ms").between(earlier_ms - allowed_ms, run["clock_ms"] - allowed_ms - 1)
+        concerned = new.select("order_id").union(creates.read().where(fell_due).select("order_id"))
+        with materialized(concerned.distinct()) as orders:
+            theirs = rows_with_keys(milestones.read(), orders, "order_id")
+            before = alerts.outcome(rows_with_keys(alerts.changes.read(), orders, "order_id"))
+            with materialized(unsettled_orders(theirs, run["clock_ms"], allowed_ms)) as raised:
+                alerts.change(raised, run, removed=before.join(raised, "order_id", "left_anti"))
+
+    def watch(events: DataFrame, batch_id: int) -> None:
+        new = events.where(is_create() | settles_order()).select("order_id", "ts_ms", "op", "status")
+        milestones.append(new, batch_id)
+        creates.append(new.where(is_create()).select("ts_ms", "order_id"), batch_id)
+        earlier_ms = (alerts.changes.table.progress() or {}).get("clock_ms")
+        batch_ms = events.agg(F.max("ts_ms")).first()[0]
         if earlier_ms is None:
-            alerts.write(unsettled_orders(new, batch_ms, allowed_ms), progress=batch_ms)
+            run = {"batch": batch_id, "clock_ms": batch_ms}
+            alerts.change(unsettled_orders(new, batch_ms, allowed_ms), run)
         elif batch_ms is not None:
-            judge_again(new, earlier_ms, max(earlier_ms, batch_ms))
-        warehouse.publish_table(UNSETTLED_ORDERS)
+            judge_again(new, earlier_ms, {"batch": batch_id, "clock_ms": max(earlier_ms, batch_ms)})
+        alerts.publish()
 
     run_stream(warehouse, "unsettled_orders", sources, "raw_cdc_events", watch, pace)
     return alerts.read()

@@ -5,22 +5,40 @@ from pyspark.sql import functions as F
 
 from martworks.functions.money import total_if
 from martworks.functions.parsing import parse_money, parse_time
-from martworks.functions.times import day_of_ms, hour_of_ms
+from martworks.functions.times import hour_of_ms
 from martworks.models.changes import is_create, is_delete
-from martworks.models.messages import decode_messages
-from martworks.operators.latest import latest_per_key
-from martworks.operators.merge import upsert
+from martworks.models.messages import DECODER_SETTINGS, decode_messages
 from martworks.session import cached
 from martworks.sources import Sources, no_rows
 from martworks.sources.change_log import ChangeLog
-from martworks.storage import Warehouse
-from martworks.streaming.runner import CATCH_UP, Pace, add_to_totals, append_batch, run_stream
+from martworks.storage import KeyedLedger, Ledger, Warehouse
+from martworks.streaming.runner import CATCH_UP, Pace, append_batch, run_stream
 
 LANDED_EVENTS = "events.landed_events"
 REJECTED_MESSAGES = "quarantine.rejected_messages"
 ORDER_EVENTS = "events.order_events"
 HOURLY_ACTIVITY = "live.hourly_order_activity"
 
+_SUMMED_HOURS = """
+    SELECT hour_start, sum(events) AS events, sum(creates) AS creates, sum(updates) AS updates,
+        sum(deletes) AS deletes, sum(created_amount) AS created_amount
+    FROM source
+    GROUP BY hour_start
+"""
+
+
+def _first_messages(messages: DataFrame) -> DataFrame:
+    """The earliest message of each `event`, and each `rejected` message."""
+    accepted = F.col("reason").isNull()
+    kept = F.struct(
+        "message_id",
+        F.when(accepted, F.col("event")).alias("event"),
+        F.when(~accepted, F.struct(*messages.columns, "reason")).alias("rejected"),
+    )
+    subject = F.when(accepted, F.col("event.event_id")), F.when(~accepted, F.col("message_id"))
+    firsts = decode_messages(messages).groupBy(*subject).agg(F.min(kept).alias("first"))
+    return firsts.select("first.*")
+
 
 def stream_change_messages_landing(
     spark: SparkSession, sources: Sources, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
@@ -30,20 +48,17 @@ def stream_change_messages_landing(
     Rejected messages are quarantined unchanged, with a `reason`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    landed = warehouse.table(LANDED_EVENTS, day_of_ms(F.col("ts_ms")), ["ts_ms"])
-    earlier_message = [F.bitwise_not("message_id")]
-
-    def land(messages: DataFrame, batch_id: int) -> None:
-        with cached(decode_messages(messages)) as decoded:
-            accepted = F.col("reason").isNull()
-            rejected = decoded.where(~accepted).drop("event")
-            append_batch(warehouse, REJECTED_MESSAGES, rejected, batch_id)
-            events = decoded.where(accepted).select("event.*", "message_id")
-            first_copies = latest_per_key(events, "event_id", earlier_message)
-            upsert(landed, first_copies, "event_id", earlier_message)
-        warehouse.publish_table(LANDED_EVENTS)
-
-    run_stream(warehouse, "landed_events", sources, "raw_cdc_messages", land, pace)
+    landed = KeyedLedger(warehouse, LANDED_EVENTS, "event_id")
+
+    def land(firsts: DataFrame, batch_id: int) -> None:
+        accepted = F.col("rejected").isNull()
+        rejected = firsts.where(~accepted).select("rejected.*")
+        append_batch(warehouse, REJECTED_MESSAGES, rejected, batch_id)
+        landed.change(firsts.where(accepted).select("event.*", "message_id"), batch_id)
+        landed.publish()
+
+    job, source = "landed_events", "raw_cdc_messages"
+    run_stream(warehouse, job, sources, source, land, pace, _first_messages, DECODER_SETTINGS)
     return landed.read()
 
 
@@ -57,11 +72,11 @@ def stream_change_log_ingest(
 
     warehouse = Warehouse(spark, warehouse_dir)
     schema = typed(no_rows(spark, "raw_cdc_events")).schema
-    log = ChangeLog(spark, warehouse.path(ORDER_EVENTS), schema)
+    log = ChangeLog(warehouse, ORDER_EVENTS, schema)
 
     def ingest(events: DataFrame, _: int) -> None:
         log.append(log.unseen(typed(events)))
-        warehouse.publish_files(ORDER_EVENTS, log.location(), log.schema)
+        log.publish()
 
     run_stream(warehouse, "order_events", sources, "raw_cdc_events", ingest, pace)
     return log.read()
@@ -72,9 +87,13 @@ def stream_hourly_order_activity(
 ) -> DataFrame:
     """Count creates, updates and deletes per hour of event time; late events revise their hour."""
     warehouse = Warehouse(spark, warehouse_dir)
-    hours = warehouse.table(HOURLY_ACTIVITY)
+    hours = Ledger(warehouse, "state.hourly_activity_deltas", merge=_SUMMED_HOURS)
     identity = no_rows(spark, "raw_cdc_events").select("event_id", "ts_ms").schema
-    counted = ChangeLog(spark, warehouse.path("state.counted_events"), identity)
+    counted = ChangeLog(warehouse, "state.counted_events", identity)
+
+    def publish() -> DataFrame:
+        hours.publish()
+        return warehouse.publish_view(HOURLY_ACTIVITY, hours.name, _SUMMED_HOURS)
 
     def count(events: DataFrame, batch_id: int) -> None:
         events = events.select("event_id", "ts_ms", "op", parse_money("total_amount"))
@@ -86,9 +105,9 @@ def stream_hourly_order_activity(
                 F.count_if(is_delete()).alias("deletes"),
                 total_if(is_create(), "total_amount").alias("created_amount"),
             )
-            add_to_totals(hours, activity, ["hour_start"], batch_id)
+            hours.append(activity, batch_id)
             counted.append(new)
-        warehouse.publish_table(HOURLY_ACTIVITY)
+        publish()
 
     run_stream(warehouse, "hourly_order_activity", sources, "raw_cdc_events", count, pace)
-    return hours.read()
+    return publish()

@@ -7,11 +7,10 @@ from martworks.functions.money import total
 from martworks.functions.parsing import parse_money
 from martworks.models.quality import judge_deliveries
 from martworks.models.staging import ORDERS
+from martworks.operators.joins import rows_with_keys
 from martworks.operators.latest import latest_per_key
-from martworks.operators.merge import upsert
-from martworks.plans.incremental import order_table
 from martworks.sources import Sources, read_source
-from martworks.storage import Warehouse, materialized
+from martworks.storage import KeyedLedger, Warehouse, materialized
 from martworks.streaming.runner import CATCH_UP, Pace, add_to_totals, append_batch, run_stream
 
 LIVE_ORDERS = "live.fct_orders"
@@ -25,26 +24,35 @@ def stream_orders_upsert(
 ) -> DataFrame:
     """Keep every order as last delivered, with the late rows that a high watermark would miss."""
     warehouse = Warehouse(spark, warehouse_dir)
-    orders = order_table(warehouse, LIVE_ORDERS)
+    orders = KeyedLedger(warehouse, LIVE_ORDERS, "order_id")
 
-    def merge(deliveries: DataFrame, _: int) -> None:
-        staged, newer_by = ORDERS.stage(deliveries, "delivered_at"), ["delivered_at"]
-        upsert(orders, latest_per_key(staged, "order_id", newer_by), "order_id", newer_by)
-        warehouse.publish_table(LIVE_ORDERS)
+    def last_delivered(deliveries: DataFrame) -> DataFrame:
+        return latest_per_key(ORDERS.stage(deliveries, "delivered_at"), "order_id", ["delivered_at"])
 
-    run_stream(warehouse, "fct_orders", sources, "raw_order_deliveries", merge, pace)
+    def store(updated: DataFrame, batch_id: int) -> None:
+        orders.change(updated, batch_id)
+        orders.publish()
+
+    source = "raw_order_deliveries"
+    run_stream(warehouse, "fct_orders", sources, source, store, pace, last_delivered)
     return orders.read()
 
 
 def stream_order_validation(
     spark: SparkSession, sources: Sources, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Stage the sound delivered orders, quarantine the others, and count both per delivery."""
+    """Stage the sound delivered orders, quarantine the others, and count both per delivery.
+
+    The customers are read once, at the start. A batch then looks up only its own.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     verdicts, keys = warehouse.table(DELIVERY_VERDICTS), ["delivered_at", "verdict"]
+    known = warehouse.table("state.known_customers", sort_by=["customer_id"], ranged=True)
+    known.write(read_source(spark, sources, "raw_customers").select("customer_id").distinct())
 
     def validate(deliveries: DataFrame, batch_id: int) -> None:
-        customers = read_source(spark, sources, "raw_customers")
+        buyers = deliveries.select("customer_id").distinct()
+        customers = rows_with_keys(known.read(), buyers, "customer_id")
         with materialized(judge_deliveries(deliveries, customers)) as judged:
             accepted = F.col("verdict") == "accepted"
             staged = ORDERS.stage(judged.where(accepted), "delivered_at")

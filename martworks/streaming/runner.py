@@ -1,18 +1,26 @@
 """Running a file stream batch by batch, and the writes that make a repeated batch harmless."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.sources import Sources, no_rows, stream_source
-from martworks.storage import Table, Warehouse, files
+from martworks.session import with_settings
+from martworks.sources import Sources, stream_source
+from martworks.storage import Ledger, Table, Warehouse, files, materialized
 
 # The id of the empty batch that creates a job's tables when nothing has landed yet.
 NO_BATCH = -1
 
+# State lives on the executors' disks, and a batch saves only its changes to the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -38,19 +46,34 @@ def run_stream(
     source: str,
     handle: Callable[[DataFrame, int], None],
     pace: Pace,
+    stateful: Callable[[DataFrame], DataFrame] | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Pass each new batch of a source and its id to `handle`, going on where `job` left off."""
+    """Pass each new batch of a source and its id to `handle`, going on where `job` left off.
+
+    With a `stateful` step, such as an aggregation, `handle` gets the rows that the batch updates.
+    They are stored first: Spark saves a batch's state only if all its rows are read, and it turns
+    adaptive execution off in the stream's own session. `settings` hold for the stream alone.
+    """
     if pace.files_per_batch:
         limit = {"maxFilesPerTrigger": str(pace.files_per_batch)}
     else:
         limit = {"maxBytesPerTrigger": str(pace.bytes_per_batch)}
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     spark, checkpoint = warehouse.spark, warehouse.path(f"checkpoints.{job}")
-    stream = stream_source(spark, sources, source, **limit)
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer.trigger(**trigger).start().awaitTermination()
+
+    def handle_updates(updates: DataFrame, batch_id: int) -> None:
+        with materialized(updates, spark) as stored:
+            handle(stored, batch_id)
+
+    with with_settings(spark, STATE_SETTINGS | dict(settings or {})):
+        stream = stream_source(spark, sources, source, **limit)
+        stream = stateful(stream) if stateful else stream
+        writer = stream.writeStream.foreachBatch(handle_updates if stateful else handle)
+        query = writer.outputMode("update").trigger(**trigger).start(checkpointLocation=checkpoint)
+    query.awaitTermination()
     if files.last_matching(spark, f"{checkpoint}/offsets/[0-9]*") is None:
-        handle(no_rows(spark, source), NO_BATCH)
+        handle(spark.read.schema(stream.schema).parquet(), NO_BATCH)
 
 
 def totals_of(deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,10 +91,7 @@ def add_to_totals(table: Table, deltas: DataFrame, keys: Sequence[str], batch_id
 
 
 def append_batch(warehouse: Warehouse, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Append keyless rows as the batch's own folder, which appears whole and only once."""
-    table = warehouse.path(name)
-    folder, draft = f"{table}/batch={batch_id}", f"{table}/_drafts/{uuid4().hex}"
-    if not files.exists(warehouse.spark, folder):
-        rows.write.parquet(draft)
-        files.move(warehouse.spark, draft, folder)
-    warehouse.publish_files(name, f"{table}/batch=*", rows.schema)
+    """Append a batch's keyless rows, whole and only once, and publish the table."""
+    ledger = Ledger(warehouse, name)
+    ledger.append(rows, batch_id)
+    ledger.publish()

@@ -1,66 +1,64 @@
 """Streams that follow each order's latest change event, and the figures that depend on it."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.functions.money import or_zero
 from martworks.functions.parsing import parse_money
-from martworks.functions.times import day_of_ms, month_start, period_start
 from martworks.models import marts
-from martworks.models.changes import EVENT_ORDER, is_delete, latest_events
-from martworks.models.staging import ORDER_ITEMS, ORDER_STATE, ORDERS
+from martworks.models.changes import current_state, is_delete
+from martworks.models.staging import ORDER_ITEMS, ORDERS
 from martworks.operators.joins import rows_with_keys
-from martworks.operators.merge import Changes, stored_rows, upsert, upsert_changes
-from martworks.sources import Sources
-from martworks.storage import Table, Warehouse, materialized
-from martworks.streaming.runner import CATCH_UP, Pace, add_to_totals, run_stream, totals_of
+from martworks.sources import Sources, no_rows
+from martworks.storage import KeyedLedger, Ledger, Warehouse, materialized
+from martworks.streaming.runner import CATCH_UP, Pace, add_to_totals, run_stream
+from martworks.streaming.transitions import order_transitions
 
+ORDERS_CURRENT = "live.orders_current"
 STATUS_TOTALS = "live.status_totals"
 LIVE_SALES = "live.live_daily_sales"
-LIVE_SALES_TOTALS = "state.live_sales_totals"
 
-# The sales mart from its running totals: a sum is null once it has no terms left.
-_LIVE_SALES_QUERY = """
+_SALES_KEYS = ("order_day", "category")
+
+# Signed changes to the sales mart add up, and so do the numbers of terms in its sums.
+_SUMMED_DELTAS = """
+    SELECT order_day, category, sum(total_orders) AS total_orders,
+        sum(items_sold) AS items_sold, sum(items_sold_terms) AS items_sold_terms,
+        sum(gross_revenue) AS gross_revenue, sum(gross_revenue_terms) AS gross_revenue_terms,
+        sum(net_revenue) AS net_revenue, sum(net_revenue_terms) AS net_revenue_terms
+    FROM source
+    GROUP BY order_day, category
+"""
+
+# The sales mart from its changes: a sum is null once it has no terms left.
+_LIVE_SALES_QUERY = f"""
     SELECT order_day, category, total_orders,
         if(items_sold_terms > 0, items_sold, NULL) AS items_sold,
         if(gross_revenue_terms > 0, gross_revenue, NULL) AS gross_revenue,
         if(net_revenue_terms > 0, net_revenue, NULL) AS net_revenue
-    FROM source
+    FROM ({_SUMMED_DELTAS})
+    WHERE total_orders > 0
 """
 
 
-def _state_table(warehouse: Warehouse, name: str) -> Table:
-    """Latest events by the week they happened, so the weeks of settled orders are left alone."""
-    return warehouse.table(name, period_start(day_of_ms(F.col("ts_ms")), "week"), ["order_id"])
-
-
-@contextmanager
-def _advancing(state: Table, events: DataFrame) -> Iterator[tuple[Changes, DataFrame]]:
-    """Show the block what a batch changes and the state after it; commit once it has finished."""
-    latest = latest_events(events)
-    with upsert_changes(stored_rows(state), latest, "order_id", EVENT_ORDER) as changes:
-        advanced = changes.prepare(state)
-        yield changes, advanced.read()
-        advanced.commit()
-
-
 def stream_cdc_current(
     spark: SparkSession, sources: Sources, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep every order's current state as events arrive. A late, older event never wins."""
-    warehouse, name = Warehouse(spark, warehouse_dir), "state.latest_order_events"
-    state = _state_table(warehouse, name)
+    warehouse = Warehouse(spark, warehouse_dir)
+    orders = KeyedLedger(warehouse, ORDERS_CURRENT, "order_id")
 
-    def merge(events: DataFrame, _: int) -> None:
-        upsert(state, latest_events(events), "order_id", EVENT_ORDER)
-        warehouse.publish_table(name)
-        warehouse.publish_view("live.orders_current", name, ORDER_STATE.query())
+    def store(updated: DataFrame, batch_id: int) -> None:
+        orders.change(updated, batch_id)
+        orders.publish()
 
-    run_stream(warehouse, "orders_current", sources, "raw_cdc_events", merge, pace)
-    return ORDER_STATE.stage(state.read())
+    run_stream(warehouse, "orders_current", sources, "raw_cdc_events", store, pace, current_state)
+    return orders.read()
+
+
+def _side(transitions: DataFrame, side: str) -> DataFrame:
+    """The `old` or the `new` events of `order_transitions`."""
+    return transitions.where(F.col(side).isNotNull()).select("order_id", f"{side}.*")
 
 
 def stream_status_totals(
@@ -68,23 +66,25 @@ def stream_status_totals(
 ) -> DataFrame:
     """Keep the count and amount of orders per status, moving each order as its status changes."""
     warehouse = Warehouse(spark, warehouse_dir)
-    state = _state_table(warehouse, "state.status_totals_events")
     totals = warehouse.table(STATUS_TOTALS)
 
+    def follow(events: DataFrame) -> DataFrame:
+        priced = events.withColumn("amount", or_zero(parse_money("total_amount")))
+        return order_transitions(priced, "op", "status", "amount")
+
     def counted(latest: DataFrame, sign: int) -> DataFrame:
         return latest.where(~is_delete()).select(
             F.col("status").alias("current_status"),
             F.lit(sign).cast("bigint").alias("orders"),
-            or_zero(parse_money("total_amount") * sign).alias("amount"),
+            or_zero(F.col("amount") * sign).alias("amount"),
         )
 
-    def revise(events: DataFrame, batch_id: int) -> None:
-        with _advancing(state, events) as (changes, _):
-            deltas = counted(changes.added, 1).unionByName(counted(changes.removed, -1))
-            add_to_totals(totals, deltas, ["current_status"], batch_id)
+    def revise(moves: DataFrame, batch_id: int) -> None:
+        deltas = counted(_side(moves, "new"), 1).unionByName(counted(_side(moves, "old"), -1))
+        add_to_totals(totals, deltas, ["current_status"], batch_id)
         warehouse.publish_table(STATUS_TOTALS)
 
-    run_stream(warehouse, "status_totals", sources, "raw_cdc_events", revise, pace)
+    run_stream(warehouse, "status_totals", sources, "raw_cdc_events", revise, pace, follow)
     return totals.read()
 
 
@@ -105,7 +105,7 @@ def _sales_deltas(lines: DataFrame, latest: DataFrame, sign: int) -> DataFrame:
         lines.join(latest.select("order_id", "op", "status"), "order_id", "left")
         .where(~is_delete().eqNullSafe(True))
         .withColumn("completed_headers", completed)
-        .select("order_day", "category", *((figures[name] * sign).alias(name) for name in figures))
+        .select(*_SALES_KEYS, *((figures[name] * sign).alias(name) for name in figures))
     )
 
 
@@ -114,31 +114,33 @@ def stream_live_daily_sales(
 ) -> DataFrame:
     """Keep the sales mart of the extracted orders live, as events change or delete those orders.
 
-    Orders are joined to their lines once, at the first start. After the first batch, what a changed
-    order had added is taken back and added anew, so no other order is looked at.
+    Orders are joined to their lines and summed up once, at the first start. From then on, what a
+    changed order had added is taken back and added anew, so no other order is looked at.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    state = _state_table(warehouse, "state.live_sales_events")
-    lines = warehouse.table("state.live_sales_lines", month_start("order_day"), ["order_id"])
-    if not lines.exists():
-        orders, items = ORDERS.read(spark, sources), ORDER_ITEMS.read(spark, sources)
-        lines.write(marts.daily_order_lines(orders, items))
+    lines = warehouse.table("state.live_sales_lines", sort_by=["order_id"], ranged=True)
+    sales = Ledger(warehouse, "state.live_sales_deltas", merge=_SUMMED_DELTAS)
+
+    def add(deltas: DataFrame, run: int | str) -> None:
+        sums = (F.sum(name).alias(name) for name in deltas.drop(*_SALES_KEYS).columns)
+        sales.append(deltas.groupBy(*_SALES_KEYS).agg(*sums), run)
 
     def publish() -> DataFrame:
-        warehouse.publish_table(LIVE_SALES_TOTALS)
-        return warehouse.publish_view(LIVE_SALES, LIVE_SALES_TOTALS, _LIVE_SALES_QUERY)
-
-    def revise(events: DataFrame, batch_id: int) -> None:
-        totals, keys = warehouse.table(LIVE_SALES_TOTALS), ["order_day", "category"]
-        with _advancing(state, events) as (changes, latest):
-            if not state.exists():
-                totals.write(totals_of(_sales_deltas(lines.read(), latest, 1), keys))
-            else:
-                with materialized(rows_with_keys(lines.read(), changes.keys, "order_id")) as theirs:
-                    old = _sales_deltas(theirs, changes.removed, -1)
-                    new = _sales_deltas(theirs, changes.added, 1)
-                    add_to_totals(totals, new.unionByName(old), keys, batch_id)
+        sales.publish()
+        return warehouse.publish_view(LIVE_SALES, sales.name, _LIVE_SALES_QUERY)
+
+    def follow(events: DataFrame) -> DataFrame:
+        return order_transitions(events, "op", "status")
+
+    def revise(moves: DataFrame, batch_id: int) -> None:
+        with materialized(rows_with_keys(lines.read(), moves, "order_id")) as theirs:
+            old = _sales_deltas(theirs, _side(moves, "old"), -1)
+            add(_sales_deltas(theirs, _side(moves, "new"), 1).unionByName(old), batch_id)
         publish()
 
-    run_stream(warehouse, "live_daily_sales", sources, "raw_cdc_events", revise, pace)
+    if not sales.table.exists():
+        orders, items = ORDERS.read(spark, sources), ORDER_ITEMS.read(spark, sources)
+        lines.write(marts.daily_order_lines(orders, items))
+        add(_sales_deltas(lines.read(), no_rows(spark, "raw_cdc_events"), 1), "extract")
+    run_stream(warehouse, "live_daily_sales", sources, "raw_cdc_events", revise, pace, follow)
     return publish()
