@@ -30,6 +30,7 @@ JOB_FAILED, CHECKS_FAILED = 1, 3
 # For the jobs that check data: the result rows that mean a check has failed.
 FAILURE_ROWS = {
     "contract_report": "NOT passed",
+    "build_and_sync": "status <> 'ok'",
     "warehouse_build": "failed_checks > 0",
     "warehouse_run_ungated": "failed_checks > 0",
     **{job.__name__: "true" for job in VIOLATION_LISTS},
@@ -63,6 +64,7 @@ _OPTION_TYPES = {
     datetime: {"type": _time, "metavar": "TIME"},
     datetime | None: {"type": _time_or_latest, "metavar": "TIME|latest"},
     Sequence[str]: {"nargs": "*", "metavar": "NAME"},
+    Sequence[str] | None: {"nargs": "*", "metavar": "NAME"},
     Sequence[Check]: {"type": _checks_file, "metavar": "JSON_FILE"},
 }
 

@@ -43,10 +43,16 @@ def _inputs(sql: str) -> dict[str, str]:
     return found
 
 
-def result_sql(job: Callable) -> str | None:
-    """One statement for the result of a job with its default arguments; None if it has none."""
-    sql = _definition(job.__name__)
-    if sql is None or not (inputs := _inputs(sql)):
+def standalone_sql(sql: str) -> str:
+    """A statement over the raw tables alone, from one that may use shorthands and definitions."""
+    sql = _spelled_out(sql)
+    if not (inputs := _inputs(sql)):
         return sql
     named = ",\n".join(f"{name} AS (\n{definition})" for name, definition in inputs.items())
     return f"WITH {named}\nSELECT * FROM (\n{sql})"
+
+
+def result_sql(job: Callable) -> str | None:
+    """One statement for the result of a job with its default arguments; None if it has none."""
+    sql = _definition(job.__name__)
+    return sql and standalone_sql(sql)

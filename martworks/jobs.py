@@ -22,6 +22,7 @@ from martworks.plans import (
     quality,
     quarantine,
     refresh,
+    release,
     reports,
     staging,
     sync,
@@ -49,6 +50,7 @@ AREAS: dict[str, list[Job]] = {
         build.warehouse_run_ungated,
         quarantine.warehouse_build_quarantined,
         refresh.scheduled_warehouse_refresh,
+        release.build_and_sync,
     ],
     "Staging and marts": [
         staging.stg_customers,
@@ -56,6 +58,7 @@ AREAS: dict[str, list[Job]] = {
         staging.stg_order_items,
         staging.stg_lake_orders,
         marts.dim_customers,
+        marts.dim_products,
         marts.fct_daily_sales,
         staging.adhoc_sql,
     ],
@@ -68,7 +71,12 @@ AREAS: dict[str, list[Job]] = {
         analyses.mart_revenue_bridge,
         analyses.approx_source_profile,
     ],
-    "Order lake": [lake.lake_month_scan, lake.lake_month_restatement, lake.lake_order_upsert],
+    "Order lake": [
+        lake.lake_month_scan,
+        lake.lake_month_restatement,
+        lake.lake_order_upsert,
+        lake.external_lake_audit,
+    ],
     "Incremental loads": [
         incremental.orders_incremental_load,
         incremental.incremental_schema_sync,
@@ -111,6 +119,7 @@ AREAS: dict[str, list[Job]] = {
         metrics.metrics_by_time_grain,
         metrics.metrics_daily_gap_filled,
         metrics.metrics_by_historical_country,
+        metrics.metrics_from_user_file,
     ],
     "Reports": [
         reports.executive_dashboard,

@@ -56,11 +56,13 @@ def product_sets(
 
     Baskets hold only products that are frequent themselves, which bounds even a huge order's.
     """
-    lines = items.select("order_id", "product_id").dropna()
+    lines = materialize(items.select("order_id", "product_id").dropna().distinct())
     orders = max(lines.select("order_id").distinct().count(), 1)
     threshold = max(min_baskets, -(-orders // one_in))
     common = lines.groupBy("product_id").count().where(F.col("count") >= threshold)
-    baskets = _baskets(lines, _may_have_a_partner(_baskets(lines, common), threshold))
+    baskets = materialize(_baskets(lines, common))
+    partnered = _may_have_a_partner(baskets, threshold)
+    baskets = _baskets(baskets.select("order_id", F.explode("products").alias("product_id")), partnered)
     with cached(baskets.select(F.array("products").alias("sequence"))) as sequences:
         miner = PrefixSpan(
             minSupport=min((threshold - 0.5) / max(sequences.count(), 1), 1.0),

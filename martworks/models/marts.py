@@ -96,16 +96,20 @@ def order_lines(
     items: DataFrame,
     order_keys: Sequence[str | Column],
     line_keys: Sequence[str],
+    *order_figures: Column,
 ) -> DataFrame:
     """Orders joined to their lines: one row per `order_id` and value of the given keys.
 
     Each side is summed up before the join, so an id repeated n times with m lines costs n + m
     rather than n * m, and no order is hot in the shuffle. A row has its lines' `quantity` and
     `subtotal`, and stands for `headers` order rows, of which `completed_headers` are completed.
-    `sales_totals` turns that into what the row-by-row join would add up to.
+    `sales_totals` turns that into what the row-by-row join would add up to. `order_figures` are
+    further aggregates over those order rows.
     """
     headers = orders.groupBy("order_id", *order_keys).agg(
-        F.count("*").alias("headers"), F.count_if(is_completed()).alias("completed_headers")
+        F.count("*").alias("headers"),
+        F.count_if(is_completed()).alias("completed_headers"),
+        *order_figures,
     )
     lines = items.groupBy("order_id", *line_keys).agg(
         F.sum("quantity").alias("quantity"), F.sum("subtotal").alias("subtotal")
@@ -140,6 +144,36 @@ def fct_daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("total_orders"), *sales_totals())
 
 
+def dim_products(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Every product of the lines with its sales; zeros and null times if no line has an order.
+
+    Its name and its category are each the most frequent one, and the least of equally frequent
+    ones. Orders and lines are summed up before they are joined, as in `order_lines`.
+    """
+    items = items.where(F.col("product_id").isNotNull())
+    spellings = items.unpivot("product_id", ["product_name", "category"], "column", "value")
+    spellings = spellings.groupBy("product_id", "column", "value").count()
+
+    def usual(column: str) -> Column:
+        is_given = (F.col("column") == column) & F.col("value").isNotNull()
+        return F.min(F.when(is_given, F.struct(-F.col("count"), "value")))["value"].alias(column)
+
+    times = F.min("order_date").alias("first"), F.max("order_date").alias("latest")
+    sales = (
+        order_lines(orders, items, [], ["product_id"], *times)
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("total_orders"),
+            *sales_totals(),
+            F.min("first").alias("first_order_date"),
+            F.max("latest").alias("most_recent_order_date"),
+        )
+    )
+    products = spellings.groupBy("product_id").agg(usual("product_name"), usual("category"))
+    filled = products.join(sales, "product_id", "left").fillna(0, ["total_orders", "items_sold"])
+    return filled.withColumns({name: or_zero(name) for name in ("gross_revenue", "net_revenue")})
+
+
 def newest_first(daily_sales: DataFrame) -> DataFrame:
     """The sales mart in reading order: by day descending, then category, nulls last."""
     return daily_sales.orderBy(F.desc_nulls_last("order_day"), F.asc_nulls_last("category"))

@@ -11,6 +11,7 @@ from martworks.models.marts import is_completed, order_lines, sales_totals
 from martworks.operators.calendar import each_day
 from martworks.operators.joins import lookup_join
 from martworks.operators.summaries import aggregate_to_rows
+from martworks.storage import materialize
 
 # Quantile estimates are off by at most one ten-thousandth of a group's rows in rank.
 QUANTILE_ACCURACY = 10_000
@@ -56,10 +57,13 @@ def _cells(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
 def sales_rollup(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Sales by month and category with every subtotal; orders and buyers count once per `level`.
 
-    Only the cells are cubed. A cube with two distinct counts would copy every line twelve times.
+    Orders are joined to lines once, and only the cells are cubed. A cube with two distinct counts
+    would copy every line twelve times.
     """
-    sales = order_lines(orders, items, [_order_month()], ["category"])
-    purchases = order_lines(orders, items, [_order_month(), "customer_id"], ["category"])
+    purchases = materialize(order_lines(orders, items, [_order_month(), "customer_id"], ["category"]))
+    sales = purchases.groupBy("order_id", *_CELL, "quantity", "subtotal").agg(
+        *(F.sum(name).alias(name) for name in ("headers", "completed_headers"))
+    )
     buyers = purchases.select("customer_id", *_CELL).dropna(subset="customer_id").distinct()
     cells = _cells(sales, "order_id", *sales_totals()).unionByName(
         _cells(buyers, "customer_id"), allowMissingColumns=True

@@ -87,6 +87,12 @@ class Rule(RowCheck):
         return F.expr(self.broken_if)
 
 
+def _value_counts(rows: DataFrame, column: str) -> DataFrame:
+    """The `occurrences` of each value. All checks ask in this one way, so Spark shuffles only once."""
+    values = rows.where(F.col(column).isNotNull())
+    return values.groupBy(column).agg(F.count("*").alias("occurrences"))
+
+
 @dataclass(frozen=True)
 class Unique(Check):
     """No value comes twice. A violation is a value with its number of `occurrences`."""
@@ -94,8 +100,7 @@ class Unique(Check):
     kind = "unique"
 
     def violations(self, relations: Relations) -> DataFrame:
-        values = relations[self.relation].where(F.col(self.column).isNotNull())
-        counted = values.groupBy(self.column).agg(F.count("*").alias("occurrences"))
+        counted = _value_counts(relations[self.relation], self.column)
         return counted.where(F.col("occurrences") > 1)
 
 
@@ -116,15 +121,17 @@ class Relationship(Check):
 
     def failures(self, relations: Relations) -> DataFrame:
         """Children are counted per value first, so the join sees each value once."""
-        counted = self._children(relations).groupBy(self.column).count()
+        counted = _value_counts(relations[self.relation], self.column)
         orphans = counted.join(self._known(relations), self.column, "left_anti")
-        return orphans.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("failures"))
+        return orphans.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures"))
 
     def _children(self, relations: Relations) -> DataFrame:
         return relations[self.relation].where(F.col(self.column).isNotNull())
 
     def _known(self, relations: Relations) -> DataFrame:
-        return relations[self.parent].select(self.parent_column).toDF(self.column).distinct()
+        """The parent's values. Testing their counts keeps the plan equal to that of `Unique`."""
+        counted = _value_counts(relations[self.parent], self.parent_column)
+        return counted.where(F.col("occurrences") > 0).select(self.parent_column).toDF(self.column)
 
 
 @dataclass(frozen=True)

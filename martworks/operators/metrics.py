@@ -1,8 +1,10 @@
 """Business metrics that are declared once and mean the same however they are sliced."""
 
+import tomllib
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +27,13 @@ class Count:
 
 @dataclass(frozen=True)
 class Sum:
-    """A measure: the sum of a SQL expression, null only if every term is."""
+    """A measure: the sum of a SQL expression, null only if every term is.
+
+    With a `result_type` of None it has the type that Spark gives the sum.
+    """
 
     expression: str
-    result_type: str = TOTAL
+    result_type: str | None = TOTAL
 
     def aggregate(self) -> Column:
         """The measure over a group of rows."""
@@ -66,9 +71,9 @@ class SemanticModel:
         declared = []
         for name, metric in self.metrics.items():
             if isinstance(metric, Simple):
-                _require_known("measure", [metric.measure], self.measures)
+                require_known("measure", [metric.measure], self.measures)
             else:
-                _require_known("earlier metric", [metric.numerator, metric.denominator], declared)
+                require_known("earlier metric", [metric.numerator, metric.denominator], declared)
             declared.append(name)
 
     def with_dimensions(self, *names: str) -> "SemanticModel":
@@ -91,7 +96,7 @@ class SemanticModel:
         are scanned once however many grains there are, since measures add up from days. `where`
         filters the rows, as do `start` and `end` (not included) on the time dimension.
         """
-        _require_known("entity or dimension", group_by, [*self.entities, *self.dimensions])
+        require_known("entity or dimension", group_by, [*self.entities, *self.dimensions])
         rows = self._filtered(rows, where, start, end)
         if not grains:
             return self._measured(rows, group_by).select(*group_by, *self._columns(metrics))
@@ -144,17 +149,57 @@ class SemanticModel:
         return rows.groupBy(*keys).agg(*measures)
 
     def _columns(self, names: Sequence[str]) -> list[Column]:
-        _require_known("metric", names, self.metrics)
+        require_known("metric", names, self.metrics)
         return [self._column(name).alias(name) for name in names or self.metrics]
 
     def _column(self, name: str) -> Column:
         metric = self.metrics[name]
         if isinstance(metric, Ratio):
             return ratio(self._column(metric.numerator), self._column(metric.denominator))
-        return F.col(metric.measure).cast(self.measures[metric.measure].result_type)
+        measure, kind = F.col(metric.measure), self.measures[metric.measure].result_type
+        return measure.cast(kind) if kind else measure
+
+
+def _fields(what: str, declared: Mapping[str, Any], required: list[str], *optional: str) -> None:
+    require_known(f"field of {what}", declared, [*required, *optional])
+    if missing := [name for name in required if name not in declared]:
+        raise ValueError(f"The {what} lacks {', '.join(missing)}")
+
+
+def _declared_measure(name: str, declared: Mapping[str, str]) -> Count | Sum:
+    if "count" in declared:
+        _fields(f"measure {name}", declared, ["count"])
+        return Count(declared["count"])
+    _fields(f"measure {name}", declared, ["sum"], "count", "type")
+    return Sum(declared["sum"], declared.get("type"))
+
+
+def _declared_metric(name: str, declared: Mapping[str, str]) -> Simple | Ratio:
+    if "measure" in declared:
+        _fields(f"metric {name}", declared, ["measure"], "label")
+        return Simple(**declared)
+    _fields(f"metric {name}", declared, ["numerator", "denominator"], "measure", "label")
+    return Ratio(**declared)
+
+
+def declared_models(toml: str) -> dict[str, tuple[str, SemanticModel]]:
+    """The models of a TOML text by name, each with the name of the relation that it describes."""
+    models = {}
+    for name, declared in tomllib.loads(toml).items():
+        required = ["relation", "time_dimension", "measures", "metrics"]
+        _fields(f"model {name}", declared, required, "entities", "dimensions")
+        models[name] = declared["relation"], SemanticModel(
+            declared.get("entities", []),
+            declared.get("dimensions", []),
+            declared["time_dimension"],
+            {key: _declared_measure(key, value) for key, value in declared["measures"].items()},
+            {key: _declared_metric(key, value) for key, value in declared["metrics"].items()},
+        )
+    return models
 
 
-def _require_known(what: str, names: Collection[str], known: Collection[str]) -> None:
+def require_known(what: str, names: Collection[str], known: Collection[str]) -> None:
+    """Refuse the first of `names` that is not `known`, and say what would have been."""
     for name in names:
         if name not in known:
             raise ValueError(f"Unknown {what} {name!r}; choose from {', '.join(known)}")

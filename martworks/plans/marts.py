@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from martworks.functions.money import total
 from martworks.models import marts, reports
 from martworks.models.staging import CUSTOMERS, ORDER_ITEMS, ORDERS
+from martworks.operators.metrics import require_known
 from martworks.operators.summaries import stacked, summary_row
-from martworks.plans.staging import publish_extracts
+from martworks.plans.staging import EXTRACT_MODELS, publish_extracts
 from martworks.session import run_together
 from martworks.sources import Sources
 from martworks.storage import Warehouse
 
 DIM_CUSTOMERS = "marts.dim_customers"
+DIM_PRODUCTS = "marts.dim_products"
 FCT_DAILY_SALES = "marts.fct_daily_sales"
 
 
@@ -36,6 +38,34 @@ def sales_mart(
     return marts.fct_daily_sales(ORDERS.read(spark, sources), ORDER_ITEMS.read(spark, sources))
 
 
+def product_mart(spark: SparkSession, sources: Sources) -> DataFrame:
+    """The product dimension, straight from the sources."""
+    return marts.dim_products(ORDERS.read(spark, sources), ORDER_ITEMS.read(spark, sources))
+
+
+def relation(
+    spark: SparkSession, sources: Sources, warehouse_dir: str | None, name: str
+) -> DataFrame:
+    """The relation that a warehouse has published or, without one, that the sources would give."""
+    if warehouse_dir is not None:
+        published = Warehouse(spark, warehouse_dir).attach()
+        require_known("relation", [name], published)
+        return published[name]
+    readers = {model.name: model.read for model in EXTRACT_MODELS} | {
+        "dim_customers": customer_mart,
+        "dim_products": product_mart,
+        "fct_daily_sales": sales_mart,
+    }
+    require_known("relation", [name], readers)
+    return readers[name](spark, sources)
+
+
+def source_relations(spark: SparkSession, sources: Sources) -> dict[str, DataFrame]:
+    """The staged extracts and the customer and sales marts by name, straight from the sources."""
+    staged = {model.name: model.read(spark, sources) for model in EXTRACT_MODELS}
+    return staged | marts_of(staged)
+
+
 def marts_of(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Both marts by name, from the staging relations by name."""
     orders = staged["stg_orders"]
@@ -70,6 +100,13 @@ def dim_customers(
     return Warehouse(spark, warehouse_dir).rebuild(DIM_CUSTOMERS, customer_mart(spark, sources))
 
 
+def dim_products(
+    spark: SparkSession, sources: Sources, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the product mart: usual name and category, sales, and first and latest order time."""
+    return Warehouse(spark, warehouse_dir).rebuild(DIM_PRODUCTS, product_mart(spark, sources))
+
+
 def fct_daily_sales(
     spark: SparkSession, sources: Sources, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -11,21 +11,16 @@ from martworks.models import quality
 from martworks.models.staging import ORDER_ITEMS, ORDERS
 from martworks.operators.checks import Check, NotNull, run_checks
 from martworks.operators.summaries import stacked
-from martworks.plans.marts import marts_of, sales_mart
+from martworks.plans.marts import sales_mart, source_relations
 from martworks.plans.staging import EXTRACT_MODELS
 from martworks.sources import Sources
-from martworks.storage import Warehouse
+from martworks.storage import Warehouse, materialize
 
 
 def _staged(spark: SparkSession, sources: Sources) -> dict[str, DataFrame]:
     return {model.name: model.read(spark, sources) for model in EXTRACT_MODELS}
 
 
-def _staged_and_marts(spark: SparkSession, sources: Sources) -> dict[str, DataFrame]:
-    staged = _staged(spark, sources)
-    return staged | marts_of(staged)
-
-
 def contract_report(
     spark: SparkSession,
     sources: Sources,
@@ -40,13 +35,16 @@ def contract_report(
     """
     suite = [*quality.standard_suite(run_at), *extra_checks]
     if warehouse_dir is None:
-        return run_checks(_staged_and_marts(spark, sources), suite)
+        relations = source_relations(spark, sources)
+        # Its key and its other columns are checked in separate scans, which would each build it.
+        relations["dim_customers"] = materialize(relations["dim_customers"])
+        return run_checks(relations, suite)
     return run_checks(Warehouse(spark, warehouse_dir).attach(), suite)
 
 
 def check_unique_keys(spark: SparkSession, sources: Sources) -> DataFrame:
     """The primary key values that occur more than once, per relation."""
-    relations = _staged_and_marts(spark, sources)
+    relations = source_relations(spark, sources)
     return stacked(
         check.violations(relations).select(
             F.lit(check.relation).alias("relation"),
