@@ -27,6 +27,12 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows the one scan of a plan without a shuffle read when `rows` were collected."""
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _comparable(value: object) -> object:
     """Doubles as text with 13 digits, which also makes NaN equal to itself."""
     if isinstance(value, list):

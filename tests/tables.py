@@ -14,11 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martworks.functions.times import to_epoch_ms
+from martworks.models.quality import FINAL_STATUSES
 from martworks.sources import SCHEMAS
 
 Tables = dict[str, list[tuple]]
 
-# A small shop that passes every check.
+# A small tea shop that passes every check.
 CLEAN: Tables = {
     "raw_customers": [
         (1, "Ada", "ADA@Example.com", "US", "2026-01-05T08:00:00"),
@@ -26,26 +27,29 @@ CLEAN: Tables = {
         (3, "Cy", "cy@example.com", None, "2026-03-08T02:30:00"),
     ],
     "raw_orders": [
-        (10, 1, "2026-07-31T23:59:59.999999", "completed", 204.97),
-        (11, 1, "2026-08-01T00:00:00", "returned", 129.49),
-        (12, 2, "2026-08-01T12:00:00", "completed", 239.49),
-        (13, 2, "2026-08-03T10:00:00", "cancelled", 147.00),
+        (10, 1, "2026-07-31T23:59:59.999999", "completed", 19.20),
+        (11, 1, "2026-08-01T00:00:00", "returned", 86.50),
+        (12, 2, "2026-08-01T12:00:00", "completed", 39.00),
+        (13, 2, "2026-08-03T10:00:00", "cancelled", 17.50),
     ],
     "raw_order_items": [
-        (1, 10, 101, "Lamp", "Lighting", 89.99, 2, 179.98),
-        (2, 10, 103, "Trowel", "Garden", 24.99, 1, 24.99),
-        (3, 11, 101, "Lamp", "Lighting", 89.99, 1, 89.99),
-        (4, 11, 102, "Shade", "Lighting", 39.50, 1, 39.50),
-        (5, 12, 102, "Shade", "Lighting", 39.50, 1, 39.50),
-        (6, 12, 105, "Tent", "Camping", 199.99, 1, 199.99),
-        (7, 13, 104, "Kite", "Toys", 49.00, 3, 147.00),
+        (1, 10, 7, "Sencha", "Tea", 6.40, 3, 19.20),
+        (2, 11, 21, "Teapot", "Pottery", 31.00, 1, 31.00),
+        (3, 11, 22, "Mug", "Pottery", 11.75, 4, 47.00),
+        (4, 11, 8, "Rooibos", "Tea", 4.25, 2, 8.50),
+        (5, 12, 22, "Mug", "Pottery", 11.75, 2, 23.50),
+        (6, 12, 40, "Shortbread", "Bakery", 3.10, 5, 15.50),
+        (7, 13, 41, "Scone", "Bakery", 1.85, 6, 11.10),
+        (8, 13, 7, "Sencha", "Tea", 6.40, 1, 6.40),
     ],
 }
 
 
 def sample_sources(scale: str) -> str:
     """The folder of the sample tables of a scale, such as `sf0.01`."""
-    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(folder, scale))
 
 
 def _arrow_table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
@@ -109,7 +113,6 @@ _NO_TIMES = [None, "", "unknown", "2026", "2026-1-1T1:2:3"]
 _NO_TIMES += ["2026-02-30T00:00:00", "2026-01-01T24:00:00"]
 _AMOUNTS = [10.0, 10.0, 19.99, 1.005, 2.675, 0.1 + 0.2, 250.5, 1234.56, 99_999_999.99]
 _ODD_AMOUNTS = [None, None, 0.0, 0.003, -3.0, -1.005, 99_999_999.995, 5e9, nan, inf]
-_STATUSES = ["completed", "completed", "completed", "returned", "cancelled"]
 _ODD_STATUSES = [None, "", "pending", "Completed", "completed ", "deleted"]
 _CATEGORIES = ["Toys", "Garden", "Café & Tea"]
 _ODD_CATEGORIES = [None, "", " ", "Toys ", "toys", "😀", "ｚ"]
@@ -141,7 +144,7 @@ def odd_tables(seed: int) -> Tables:
         return (
             mostly(customer_ids[:30], [None, 0, 0, 999, _HUGE_ID]),
             mostly(times, _NO_TIMES),
-            mostly(_STATUSES, _ODD_STATUSES),
+            mostly(FINAL_STATUSES, _ODD_STATUSES),
             mostly(_AMOUNTS, _ODD_AMOUNTS),
         )
 
