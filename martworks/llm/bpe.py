@@ -61,6 +61,7 @@ class ByteTokenizer:
         self._merges = tiktoken.Encoding(
             "byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added
         )
+        self.id_type = np.min_scalar_type(self._merges.max_token_value)
         # A space before an ASCII letter or digit starts a new split, whatever stands around it.
         self._starts_word = np.zeros(self._merges.n_vocab, bool)
         self._starts_word[[n for t, n in ranks.items() if t[:1] == b" " and t[1:2].isalnum()]] = True
@@ -168,8 +169,11 @@ def _encoded_once(texts: DataFrame, uses: DataFrame, tokenizer: ByteTokenizer) -
         chunk = F.substring("text", place["start"] + 1, place["length"])
         return F.struct(place["digest"].alias("digest"), chunk.alias("chunk"))
 
-    ids = per_row(lambda chunk: tokenizer.encode(chunk).tobytes(), "binary", F.col("chunk"))
-    return chunks.select(F.inline(F.transform("places", cut_out))).select("digest", ids.alias("ids"))
+    def packed_ids(chunk: bytes) -> bytes:
+        return tokenizer.encode(chunk).astype(tokenizer.id_type).tobytes()
+
+    chunks = chunks.select(F.inline(F.transform("places", cut_out)))
+    return chunks.select("digest", per_row(packed_ids, "binary", F.col("chunk")).alias("ids"))
 
 
 def _assemble(text: bytes, shared: list[dict] | None, tokenizer: ByteTokenizer) -> tuple:
@@ -179,7 +183,7 @@ def _assemble(text: bytes, shared: list[dict] | None, tokenizer: ByteTokenizer)
     """
     parts, done, reused = [], 0, 0
     for chunk in shared or ():
-        start, ids = chunk["start"], np.frombuffer(chunk["ids"], np.int32)
+        start, ids = chunk["start"], np.frombuffer(chunk["ids"], tokenizer.id_type)
         spelled = tokenizer.decode(ids)
         if start >= done and text.startswith(spelled, start):
             parts += [tokenizer.encode(text[done:start]), ids] if start > done else [ids]
@@ -221,7 +225,7 @@ def encode_documents(
         F.sort_array(F.collect_set(F.struct("start", "ids"))).alias("shared")
     )
     rows = _marked(rows, uses)
-    supplied = lookup_join(rows.where("marked"), known, "document")
+    supplied = rows.where("marked").join(known, "document", "left")
     supplied = supplied.unionByName(rows.where(~F.col("marked")), allowMissingColumns=True)
 
     def encode(data: bytes, shared: list[dict] | None) -> tuple:
