@@ -134,7 +134,8 @@ class Pass:
         """The gradient of the mean cross-entropy by each weight."""
         weights, error = self.weights, (self.scores - labels) / len(labels)
         by_pooled = np.outer(error, weights["score"])[self.bag]
-        by_energy = self.attention * ((self.encoded - self.pooled[self.bag]) * by_pooled).sum(axis=1)
+        deviation = self.encoded - self.pooled[self.bag]
+        by_energy = self.attention * (deviation * by_pooled).sum(axis=1)
         by_product = np.outer(by_energy, weights["attend"])
         by_content = by_product * self.gate * (1 - self.content**2)
         by_gate = by_product * self.content * self.gate * (1 - self.gate)
@@ -209,12 +210,14 @@ def fit_quality_model(
     sizes = class_sizes(known, "label")
     chosen = sample_per_class(known, "key", "label", sizes, training.documents_per_class)
 
-    texts = documents.select(F.col(key).alias("key"), text_or_empty(text).cast("binary").alias("text"))
+    content = text_or_empty(text).cast("binary")
+    texts = documents.select(F.col(key).alias("key"), content.alias("text"))
     texts = texts.where(F.length("text") <= PASSAGE_BYTES * training.passages_per_class // 10)
     packed = per_row(lambda t: passage_features(t).astype("<f2").tobytes(), "binary", F.col("text"))
     bags = texts.join(F.broadcast(chosen), "key").select("label", "rank", packed.alias("bag"))
-    so_far = F.sum(F.length("bag") / (2 * FEATURES)).over(Window.partitionBy("label").orderBy("rank"))
-    bags = bags.withColumn("passages", so_far).where(F.col("passages") <= training.passages_per_class)
+    in_turn = Window.partitionBy("label").orderBy("rank")
+    bags = bags.withColumn("passages", F.sum(F.length("bag") / (2 * FEATURES)).over(in_turn))
+    bags = bags.where(F.col("passages") <= training.passages_per_class)
 
     sample = sorted(bags.collect())
     return _train(

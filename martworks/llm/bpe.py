@@ -64,14 +64,16 @@ class ByteTokenizer:
         self.id_type = np.min_scalar_type(self._merges.max_token_value)
         # A space before an ASCII letter or digit starts a new split, whatever stands around it.
         self._starts_word = np.zeros(self._merges.n_vocab, bool)
-        self._starts_word[[n for t, n in ranks.items() if t[:1] == b" " and t[1:2].isalnum()]] = True
+        for token, rank in ranks.items():
+            self._starts_word[rank] = token[:1] == b" " and token[1:2].isalnum()
 
     @staticmethod
     def _is_supported(spec: dict) -> bool:
         model, splitter = spec["model"], spec["pre_tokenizer"] or {}
         if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or spec["normalizer"]:
             return False
-        merged = [model["vocab"].get("".join(pair).replace(" ", ""), -1) for pair in model["merges"]]
+        tokens = ("".join(pair).replace(" ", "") for pair in model["merges"])
+        merged = [model["vocab"].get(token, -1) for token in tokens]
         return (
             splitter.get("use_regex", True)
             and not (splitter["add_prefix_space"] or model.get("dropout"))
@@ -120,7 +122,7 @@ class ByteTokenizer:
 
 
 def chunk_edges(text: bytes, chunk_bytes: int) -> list[int]:
-    """Where chunks start and end: between characters, where a hash of the last 16 bytes is small."""
+    """Where chunks start and end: between characters, where the last 16 bytes hash low."""
     data = np.frombuffer(text, np.uint8)
     hashes = _GEAR.take(data[:-1])
     for span in (1, 2, 4, 8):
@@ -155,7 +157,8 @@ def _marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     bitmap = wanted.groupBy(word).agg(F.bit_or(flag).alias("bits"))
     joined = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
-    return joined.select(*rows.columns, (F.getbit(F.nvl("bits", F.lit(0)), bit) == 1).alias("marked"))
+    is_set = F.getbit(F.nvl("bits", F.lit(0)), bit) == 1
+    return joined.select(*rows.columns, is_set.alias("marked"))
 
 
 def _encoded_once(texts: DataFrame, uses: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
@@ -204,7 +207,7 @@ def encode_documents(
     `chunk_bytes` is about the mean length of a chunk. `round_trip` also adds `decoded`, as
     `decode_tokens` would, without handing the ids to Python a second time.
 
-    A null or empty text has no ids. Repeated rows stay repeated. `key` only tells documents with the
+    A null or empty text has no ids. Repeated rows stay repeated. `key` only tells rows with the
     same text apart, so a null or repeated key changes no ids.
     """
 
@@ -215,7 +218,8 @@ def encode_documents(
     texts = rows.select("document", content(F.col("row")[text]).alias("text"))
 
     chunks, place = materialize(_chunks(texts, chunk_bytes)), F.struct("document", "start")
-    spread = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max("document").alias("last"))
+    ends = F.min(place).alias("first"), F.max("document").alias("last")
+    spread = chunks.groupBy("digest").agg(*ends)
     shared = spread.where(F.col("first.document") < F.col("last"))
     uses = lookup_join(chunks, shared, "digest", "inner")
     uses = materialize(uses.select(*chunks.columns, (place == F.col("first")).alias("is_first")))

@@ -159,7 +159,8 @@ def _fingerprinted(texts: DataFrame, shapes: Column, most: int) -> DataFrame:
         .select("*", F.inline(shapes))
         .withColumn("start", F.explode(starts))
         .withColumn("window", F.slice("hashes", F.col("start"), F.col("size")))
-        .select(*texts.columns, "size", "start", simhash(F.col("window"), most).alias("fingerprint"))
+        .withColumn("fingerprint", simhash(F.col("window"), most))
+        .drop("hashes", "stride", "window")
     )
 
 

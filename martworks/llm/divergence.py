@@ -120,7 +120,7 @@ def fit_profiles(
 
 
 def jensen_shannon_distance(observed: Column, expected: Column) -> Column:
-    """The distance of two arrays of shares: 0 if they are equal, 1 if they have no bin in common."""
+    """The distance of two arrays of shares: 0 if they are equal, 1 if they share no bin."""
 
     def overlap(p: Column, q: Column) -> Column:
         shared = p * F.log2(p / (p + q)) + q * F.log2(q / (p + q))

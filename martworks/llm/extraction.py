@@ -8,6 +8,7 @@ markup itself declares to be furniture, or to lie outside the article, is set as
 
 from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,14 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
+class Neighbour(NamedTuple):
+    """A decided block, as seen from another: the depth they share, and its `levels` below that."""
+
+    is_good: bool
+    common_depth: int
+    levels: int
+
+
 def _summed(amounts: Counter, elements: list[Element]) -> Counter:
     """Add every element's amount to those of all elements around it."""
     for element in reversed(elements[1:]):
@@ -93,9 +102,11 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
         if element.tag in _PAGE_TAGS or mains[element]:
             return True
         is_large = 2 * text[element] > text[elements[0]]
-        return headlines[element] > 0 and (is_large or "article" in (element.tag, element.parent.tag))
+        heads_article = "article" in (element.tag, element.parent.tag)
+        return headlines[element] > 0 and (is_large or heads_article)
 
-    return _within([e for e in elements if e.names & FURNITURE_NAMES and not is_exempt(e)], elements)
+    named = [element for element in elements if element.names & FURNITURE_NAMES]
+    return _within([element for element in named if not is_exempt(element)], elements)
 
 
 def _article(blocks: list[Block], elements: list[Element], rules: BlockRules) -> Element | None:
@@ -133,39 +144,42 @@ def classify(block: Block, in_article: bool, rules: BlockRules) -> str:
     return GOOD if is_sure else NEAR_GOOD
 
 
-def _nearest_decided(blocks: list[Block], labels: list[str | None], shared: list[int]) -> list[tuple]:
-    """For each block the last decided one: its label, their common depth, and its levels below that.
+def _nearest_decided(
+    blocks: list[Block], labels: list[str | None], shared: list[int]
+) -> list[Neighbour]:
+    """For each block the last decided one before it. The page's edge counts as bad.
 
-    `shared` has the depth that each block has in common with the one before. The page's edge is bad.
+    `shared` has the depth that each block has in common with the one before.
     """
     found, label, depth, common = [], BAD, 0, 0
     for block, own, step in zip(blocks, labels, shared, strict=True):
         common = min(common, step)
-        found.append((label, common, depth - common))
+        found.append(Neighbour(label == GOOD, common, depth - common))
         if own in (GOOD, BAD):
             label, depth, common = own, block.element.depth, block.element.depth
     return found
 
 
-def _inherits(block: Block, label: str, before: tuple, after: tuple) -> bool:
+def _inherits(block: Block, label: str, before: Neighbour, after: Neighbour) -> bool:
     """The second pass: whether an undecided block is text.
 
     Where its neighbours disagree, the good one must be at least as near in the element tree, and a
     sibling. A cousin will do for a nearly good block, and for a heading before the good one.
     """
-    if before[0] == after[0]:
-        return before[0] == GOOD
-    (_, common, levels), (_, common_with_bad, _) = sorted((before, after), reverse=True)
-    introduces = block.element.tag in HEADINGS and after[0] == GOOD
+    if before.is_good == after.is_good:
+        return before.is_good
+    bad, good = sorted((before, after))
+    introduces = block.element.tag in HEADINGS and after.is_good
     reach = 2 if label == NEAR_GOOD or introduces else 1
-    return common >= common_with_bad and levels <= reach
+    return good.common_depth >= bad.common_depth and good.levels <= reach
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of a page that are judged to be its text, one to a line."""
     blocks, elements = segment(html)
     furniture = _furniture(blocks, elements)
-    article = _article([block for block in blocks if block.element not in furniture], elements, rules)
+    remaining = [block for block in blocks if block.element not in furniture]
+    article = _article(remaining, elements, rules)
     inside = _within([article] if article else [], elements)
 
     def first_label(block: Block) -> str | None:
@@ -177,7 +191,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     labels = list(map(first_label, blocks))
     undecided = [at for at, label in enumerate(labels) if label in (NEAR_GOOD, SHORT)]
     if undecided and GOOD not in labels:
-        longest = max(undecided, key=lambda at: (blocks[at].element in inside, len(blocks[at].text)))
+        longest = max(undecided, key=lambda at: len(blocks[at].text))
         if article or labels[longest] == NEAR_GOOD or blocks[longest].element.tag in _PROSE_TAGS:
             labels[longest] = GOOD
 
@@ -191,7 +205,8 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
         sides = [before[at], after[at]]
         if blocks[at].element in inside:
             # The article's own edge is nearer than anything beyond it, and counts as good.
-            sides = [side if side[1] >= article.depth else (GOOD, article.depth, 1) for side in sides]
+            edge = Neighbour(True, article.depth, 1)
+            sides = [side if side.common_depth >= article.depth else edge for side in sides]
         return _inherits(blocks[at], labels[at], *sides)
 
     return "\n".join(block.text for at, block in enumerate(blocks) if is_text(at))
@@ -205,7 +220,7 @@ def extract_main_text(
     Character references are decoded and white space within a block becomes one space. On a page
     without a surely good block, the longest undecided one counts as good, the first if several tie.
 
-    A null or empty page, or one with nothing but furniture, gives the empty text. Repeated rows stay
+    A null or empty page, or one that is all furniture, gives the empty text. Repeated rows stay
     repeated.
     """
 

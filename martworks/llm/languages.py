@@ -243,7 +243,8 @@ def _predict(texts: pa.Array, model: LanguageModel, steps: pd.Index) -> pa.Struc
         joint = np.stack(by_text, axis=1) + model.log_priors
         names[lettered] = np.array(model.languages, object)[joint.argmax(axis=1)]
         scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+    fields = [pa.array(names, pa.string()), scores]
+    return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

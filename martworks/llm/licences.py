@@ -186,9 +186,10 @@ def scan_licences(
 
     A null or empty text has no words and no findings. Repeated rows stay repeated.
     """
+    notices = standard_notices() if notices is None else notices
     entries = [
         (label, words, is_phrase)
-        for is_phrase, group in enumerate((standard_notices() if notices is None else notices, phrases))
+        for is_phrase, group in ((False, notices), (True, phrases))
         for label, wordings in group.items()
         for wording in wordings
         if (words := _words(wording.encode()))

@@ -15,7 +15,9 @@ _BLOCK = HEADINGS | frozenset(
     summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_SHOWN = frozenset("audio button canvas datalist label object select svg template video".split())
+_NOT_SHOWN = frozenset(
+    "audio button canvas datalist label object select svg template video".split()
+)
 _RAW_TEXT_END = {
     tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
     for tag in "iframe noembed noframes noscript script style textarea title".split()
@@ -58,7 +60,7 @@ class Element:
 
 @dataclass(eq=False)
 class Block:
-    """A run of text in a block `element`, which has `shared_depth` in common with the run before."""
+    """A run of text in a block `element`, with `shared_depth` in common with the run before."""
 
     text: str
     link_density: float
@@ -67,7 +69,7 @@ class Block:
 
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
-    """(text before, is an end tag, tag, attributes), without the content of scripts and the like."""
+    """(text before, is an end tag, tag, attributes), without what is in scripts and the like."""
     at = 0
     while found := _MARKUP.search(html, at):
         slash, tag, attributes = found.groups("")
@@ -85,7 +87,8 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     names = frozenset([tag, *map(str.lower, _NAME_PART.findall(naming))])
     is_link = parent.is_link or (tag == "a" and "href" in given)
     is_hidden = tag in _NOT_SHOWN or "hidden" in given or _INVISIBLE.search(given.get("style", ""))
-    made = Element(tag, names, parent, parent.depth + 1, is_link, parent.is_hidden or bool(is_hidden))
+    is_hidden = parent.is_hidden or bool(is_hidden)
+    made = Element(tag, names, parent, parent.depth + 1, is_link, is_hidden)
     made.block = made if tag in _BLOCK else parent.block
     return made
 

@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -64,10 +65,14 @@ class Similarity:
         spread = math.sqrt(self.hashes * self.threshold * (1 - self.threshold))
         return math.floor(self.hashes * self.threshold - 5 * spread)
 
+    @cached_property
+    def _exact_threshold(self) -> tuple[int, int]:
+        return Fraction(str(self.threshold)).as_integer_ratio()
+
     def allows(self, difference: int, sizes: int) -> bool:
-        """Whether two sets whose sizes sum to `sizes` are linked if they differ in so many items."""
-        threshold = Fraction(str(self.threshold))
-        return (sizes - difference) * threshold.denominator >= (sizes + difference) * threshold.numerator
+        """Whether two sets of `sizes` items in all are linked if they differ in so many."""
+        numerator, denominator = self._exact_threshold
+        return (sizes - difference) * denominator >= (sizes + difference) * numerator
 
 
 def _shingles(text: bytes, size: int) -> set[tuple[bytes, ...]]:
@@ -116,7 +121,7 @@ def _sketch(text: Column, similarity: Similarity) -> Column:
 
 
 def _bitmap(text: bytes, size: int) -> bytes:
-    """Bits that each shingle flips one of: 16 to 32 for a shingle, and `_MAX_BITMAP_BITS` at most."""
+    """Bits of which each shingle flips one: 16 to 32 a shingle, and `_MAX_BITMAP_BITS` at most."""
     shingles = _shingle_hashes(text, size)
     bits = min(16 << len(shingles).bit_length(), _MAX_BITMAP_BITS)
     flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
@@ -262,7 +267,9 @@ def _proposals(tiles: DataFrame, similarity: Similarity, most: int) -> DataFrame
             found = [
                 row
                 for band, probes, targets in zip(*batch.columns, strict=True)
-                for row in _search_tile(band.as_py(), probes.values, targets.values, similarity, most)
+                for row in _search_tile(
+                    band.as_py(), probes.values, targets.values, similarity, most
+                )
             ]
             kind = pa.struct([("id", key), ("offers", pa.list_(offer))])
             yield pa.RecordBatch.from_struct_array(pa.array(found, kind))
@@ -300,7 +307,7 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFram
         contents.withColumn("text_hash", F.xxhash64("text")).join(signatures, ["id", "text_hash"])
     )
 
-    spokes = members.where(F.col("id") != F.col("pivot")).select("id", F.col("pivot").alias("partner"))
+    spokes = members.select("id", F.col("pivot").alias("partner")).where("id <> partner")
     spokes = _promising(spokes.distinct(), involved, similarity)
     stars = connected_components(_confirmed(spokes, involved, similarity))
 

@@ -33,7 +33,7 @@ def _held_out() -> Column:
 
 
 def reply_ordered_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages of `conversations` without their quotes, each placed after the one it answers."""
+    """The messages of `conversations` without their quotes, each after the one it answers."""
     return quotations.link_quotations(read_table(spark, folder, "conversations"))
 
 
@@ -44,7 +44,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return divergence.apply_rules(documents.select("doc_id", "text"), profiles).drop("text")
 
 
-def document_languages(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+def document_languages(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
     """The predicted language of every document, learned from those that are not held out."""
     documents = read_table(spark, folder, "documents")
     vocabulary = languages.Vocabulary.load(tokenizer_file(PIECE_VOCABULARY, tokenizers))

@@ -56,7 +56,7 @@ def _parse(text: str) -> tuple:
 
 
 def _at(number: Column | str) -> Column:
-    """The key of the message, or of the step of a tour, with this number in the row's conversation."""
+    """The key of the message, or step of a tour, with this number in the row's conversation."""
     number = F.col(number) if isinstance(number, str) else number
     return F.when(number.isNotNull(), F.struct("conversation", number.alias("number")))
 
@@ -159,7 +159,7 @@ def link_quotations(
 
     Besides the four named columns there are `position` (from 0; a message is followed by all that
     answer it, the earliest first), `depth`, `parent_position`, `parent_turn`, `quote_depth` and
-    `link`. That is `quote` if the message quotes its parent, `nested quote` if a later message shows
+    `link`. That is `quote` if the message quotes its parent, `nested quote` if a later one shows
     the parent, and `sequence` if nothing does and the message before is taken; the first has none.
 
     A null text is empty. A null conversation is one like any other, and null turns come last. Equal
@@ -201,8 +201,10 @@ def link_quotations(
         F.col("position").alias("parent_position"),
         F.col("turn").alias("parent_turn"),
     )
+    # A first message answers number 0 of its conversation: null would be one hot key.
+    answers = placed.withColumn("answered", _at(F.nvl("parent", F.lit(0))))
     return (
-        lookup_join(placed.withColumn("answered", _at(F.nvl("parent", F.lit(0)))), parents, "answered")
+        lookup_join(answers, parents, "answered")
         .join(parsed.select("message", "role", "text", "quote_depth"), "message")
         .select(
             F.col("conversation.id").alias(conversation),

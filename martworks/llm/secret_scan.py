@@ -50,6 +50,7 @@ class SecretModel:
 
     def evidence(self, token: Column) -> Column:
         """The log-likelihood ratio of a token in bits; above 0 it looks random."""
+        # One string is far quicker to hand to Spark than thousands of literals.
         table = F.split(F.lit(",".join(map(repr, self.log_ratios))), ",").cast("array<double>")
         return total(F.transform(_steps(token), lambda step: F.get(table, step)), "double")
 
@@ -123,7 +124,7 @@ def labelled_samples(
     Every three words of up to `sample_documents` texts give an identifier, in one of the usual
     naming styles, and a random string, in one of the usual encodings of a key.
     """
-    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(0).alias("all"))
+    texts = documents.select(key, text, F.lit(0)).toDF("key", "text", "all")
     sample = sample_per_class(texts, "key", "all", {0: texts.count() or 1}, sample_documents)
 
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![a-z0-9])[a-z]++(?![0-9])"), 0)
@@ -196,7 +197,8 @@ def secret_spans(text: Column, model: SecretModel, min_bits: float) -> Column:
     def ranked(matches: Column, rank: int) -> Column:
         def span(match: Column) -> Column:
             start = match["end"] - F.length(match["value"])
-            return F.struct(start.alias("start"), F.lit(rank).alias("rank"), match["end"].alias("end"))
+            end = match["end"].alias("end")
+            return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end)
 
         return F.transform(matches, span)
 

@@ -50,7 +50,8 @@ ODD_TEXTS = [
 
 # The odd texts, then a repeated row, a row without a language and one without an id.
 ODD_ROWS = [(at, text, "en") for at, text in enumerate(ODD_TEXTS)]
-ODD_ROWS += [(50, prose(50, 80), "en")] * 2 + [(51, prose(51, 80), None), (None, prose(52, 80), "en")]
+ODD_ROWS += [(50, prose(50, 80), "en")] * 2
+ODD_ROWS += [(51, prose(51, 80), None), (None, prose(52, 80), "en")]
 
 
 def odd_documents(spark: SparkSession, *clashing: str) -> DataFrame:

@@ -33,7 +33,8 @@ def test_gradients_match_finite_differences():
 def test_one_bad_passage_draws_the_attention_and_sinks_a_long_document(spark):
     def text(seed, n_words, is_good):
         # The shouting is deliberately corrupted text, made up for the test.
-        return prose(seed, n_words) + ("" if is_good else "!!! ".join(prose(-seed, 40).upper().split()))
+        shouting = "!!! ".join(prose(-seed, 40).upper().split())
+        return prose(seed, n_words) + ("" if is_good else shouting)
 
     known = documents(spark, [text(at, 200 + 10 * at, at % 2) for at in range(80)])
     labels = frame(spark, [(at, at % 2) for at in range(80)], LABELS)
@@ -46,7 +47,8 @@ def test_one_bad_passage_draws_the_attention_and_sinks_a_long_document(spark):
 
 def test_odd_rows_and_labels(spark):
     rows = odd_documents(spark, "score", "label", "quality", "bag")
-    labels = [(0, 0), (1, 0), (8, 0), (9, 1), (50, 1), (50, 1), (51, None), (None, 1), (4, 7), (777, 0)]
+    labels = [(0, 0), (1, 0), (8, 0), (9, 1), (50, 1), (50, 1)]
+    labels += [(51, None), (None, 1), (4, 7), (777, 0)]
     weights = fit_quality_model(rows, frame(spark, labels, LABELS), Training(steps=40, batch=8))
     scored = score_quality(rows, weights).collect()
     assert [row.doc_id for row in scored] == [doc_id for doc_id, _, _ in ODD_ROWS]
@@ -58,7 +60,8 @@ def test_odd_rows_and_labels(spark):
 def test_without_both_labels_every_text_gets_their_share(spark, labels, score):
     rows = documents(spark, ["one", "two"])
     weights = fit_quality_model(rows, frame(spark, labels, LABELS))
-    assert [row.score for row in score_quality(rows, weights).collect()] == pytest.approx([score] * 2)
+    scores = [row.score for row in score_quality(rows, weights).collect()]
+    assert scores == pytest.approx([score] * 2)
     assert score_quality(documents(spark, []), weights).collect() == []
 
 

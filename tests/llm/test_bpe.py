@@ -49,7 +49,8 @@ def test_passage_is_cut_alike_wherever_it_stands():
 
 def test_shared_passages_are_reused_and_the_ids_stay_exact(spark):
     passage = prose("passage", 300, "de") + "".join(random.Random(2).choices(AWKWARD, k=900))
-    texts = [prose(at, 40 * at) + passage + prose(-at, 50) for at in range(8)] + [prose("own", 300) * 3]
+    texts = [prose(at, 40 * at) + passage + prose(-at, 50) for at in range(8)]
+    texts.append(prose("own", 300) * 3)
     encoded = by_id(encode_documents(documents(spark, texts), TOKENIZER, chunk_bytes=64))
     assert [encoded[at].token_ids for at in range(9)] == list(map(library_ids, texts))
     assert all(encoded[at].reused_bytes > 0.8 * len(passage.encode()) for at in range(8))
@@ -67,7 +68,8 @@ def test_odd_rows_make_the_round_trip(spark):
 
 def test_broken_ids_decode_as_in_the_library(spark):
     halves = library_ids("a😀")[:-1]
-    rows = frame(spark, [(halves,), ([64, None, -1, 60_000, 50_256],), (None,)], "token_ids array<int>")
+    ids = [halves, [64, None, -1, 60_000, 50_256], None]
+    rows = frame(spark, list(zip(ids)), "token_ids array<int>")
     decoded = [row.decoded for row in decode_tokens(rows, TOKENIZER).collect()]
     assert decoded == [LIBRARY.decode(halves), "a<|endoftext|>", ""]
 

@@ -12,7 +12,7 @@ from tests.tables import frame, sample_sources
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
-BLOCKS = ["The headline", "Short start.", prose(1, 70), "Yes.", prose(2, 70), prose(3, 15), "The end."]
+BLOCKS = ["The headline", "A start.", prose(1, 70), "Yes.", prose(2, 70), prose(3, 15), "The end."]
 TITLE, BODY = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 6)}</a>" for n in range(4)) + "</ul>"
 OTHER = f"<p>{prose('other', 300)}</p>"
@@ -21,17 +21,21 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header>{TITLE}
         </header>{BODY}<footer>{OTHER}</footer></article><section><h2>Readers</h2><article>{OTHER}
         </article></section></main><aside>{OTHER}</aside><form>{OTHER}<button>Go</button></form>""",
-    "named": f"""<body class="has-sidebar"><div id="cookieNotice">{OTHER}</div><div class=menu>{LINKS}
-        </div><div>{TITLE}<div class="entry-content">{BODY}</div></div><div id=comments>{OTHER}</div>
+    "named": f"""<body class="has-sidebar"><div id="cookieNotice">{OTHER}</div>
+        <div class=menu>{LINKS}</div><div>{TITLE}<div class="entry-content">{BODY}</div></div>
+        <div id=comments>{OTHER}</div>
         <div class="site-footer">{OTHER}</div>""",
-    "unnamed": f"""<div>{LINKS}</div><div>{prose(4, 20)}</div><div><div>{TITLE}{BODY}</div><div><h3>More
+    "unnamed": f"""<div>{LINKS}</div><div>{prose(4, 20)}</div>
+        <div><div>{TITLE}{BODY}</div><div><h3>More
         </h3>{LINKS}</div></div><div>© Example, {prose(5, 20)}</div>""",
-    "unnamed with replies": f"""<div>{LINKS}</div><div><div>{TITLE}{BODY}</div><div><h3>2 replies</h3>
+    "unnamed with replies": f"""<div>{LINKS}</div>
+        <div><div>{TITLE}{BODY}</div><div><h3>2 replies</h3>
         <div><b>Ada</b>{OTHER}</div><div><b>Bo</b>{OTHER}</div></div></div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h2>{BLOCKS[0]}</h2>{"<br> <br>".join(BLOCKS[1:])}
         <tr><td>Imprint</table>""",
     "flat": f"{LINKS}{TITLE}{BODY}<div>{LINKS}<p>All about us</p></div>",
-    "wrapped in a form": f"<form><nav>{LINKS}</nav><div class='with-sidebar'>{TITLE}{BODY}</div></form>",
+    "wrapped in a form": f"""<form><nav>{LINKS}</nav>
+        <div class='with-sidebar'>{TITLE}{BODY}</div></form>""",
     "interrupted": f"""<article>{TITLE}{BODY.replace("</p>", "</p><div class='ad-slot'>Buy</div>")}
         <div><h3>See also</h3>{LINKS}</div><p hidden>Unseen</p></article>""",
 }
@@ -65,7 +69,9 @@ def test_keyword_list_between_paragraphs_lacks_stop_words():
     assert main_text(page) == f"{BLOCKS[2]}\n{BLOCKS[4]}"
 
 
-@pytest.mark.parametrize("piece", ["<a", "<!--", "<a b='", "<div>x", "</p>", "<b><p>x", "<script>", "&"])
+@pytest.mark.parametrize(
+    "piece", ["<a", "<!--", "<a b='", "<div>x", "</p>", "<b><p>x", "<script>", "&"]
+)
 def test_deliberately_corrupted_pages_take_linear_time(piece):
     start = time.thread_time()
     main_text(piece * 50_000)
@@ -74,7 +80,8 @@ def test_deliberately_corrupted_pages_take_linear_time(piece):
 
 def test_odd_rows_and_empty_table(spark):
     long = prose("long", 100_000)
-    rows = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (None, f"<p>{long}")] + [(5, "<p>é😀")] * 2
+    rows = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (None, f"<p>{long}")]
+    rows += [(5, "<p>é😀")] * 2
     pages = frame(spark, rows, "page_id bigint, html string").selectExpr("*", "1 text", "2 n_chars")
     expected = [(1, "", 0), (2, "", 0), (3, "", 0), (None, long, len(long))] + [(5, "é😀", 2)] * 2
     assert_same_rows(extract_main_text(pages).drop("html"), expected)

@@ -45,7 +45,7 @@ def test_lattice_sums_over_all_segmentations():
 
 
 def test_whole_text_decides_and_the_label_is_no_input(spark):
-    rows = [(at, prose(at, 60, language), language) for at in range(20) for language in ("en", "de")]
+    rows = [(at, prose(at, 60, name), name) for at in range(20) for name in ("en", "de")]
     vocabulary = Vocabulary.load(tokenizer_file(PIECE_VOCABULARY))
     model = fit_language_model(frame(spark, rows, COLUMNS), vocabulary, documents_per_language=10)
     texts = [prose("new", 5), prose("new", 5, "de").upper(), prose(1, 900) + prose(1, 2000, "de")]

@@ -44,9 +44,10 @@ def test_statistics_and_long_matches_of_random_texts():
             for end in range(1, len(text) + 1)
             for at in range(1, len(words) + 1)
         ]
-        longest = {end: length for _, end, _, length in sorted(matches, key=lambda m: m[3]) if length}
+        longest = dict(sorted((end, length) for _, end, _, length in matches if length))
         assert {end: length for end, _, length in automaton.statistics(text)} == longest
-        assert {(n, *match) for n, found in automaton.long_matches(text).items() for match in found} == {
+        found = automaton.long_matches(text)
+        assert {(number, *match) for number in found for match in found[number]} == {
             (number, end, at, length)
             for number, end, at, length in matches
             if length >= min(3, len(templates[number]))
@@ -73,7 +74,8 @@ def test_chain_bridges_rewording_but_not_long_gaps_or_disorder(spark):
 
 
 def test_odd_rows(spark, tmp_path):
-    texts = ["MIT-License; general\npublic_LICENSE", "mit license MİT license", "mit license " * 9000]
+    texts = ["MIT-License; general\npublic_LICENSE", "mit license MİT license"]
+    texts.append("mit license " * 9000)
     rows = odd_documents(spark, "n_words", "mentions", "score", "labels")
     rows = rows.unionByName(documents(spark, texts), allowMissingColumns=True)
     rows.write.parquet(str(tmp_path / "documents.parquet"))
