@@ -62,7 +62,8 @@ def product_sets(
     common = lines.groupBy("product_id").count().where(F.col("count") >= threshold)
     baskets = materialize(_baskets(lines, common))
     partnered = _may_have_a_partner(baskets, threshold)
-    baskets = _baskets(baskets.select("order_id", F.explode("products").alias("product_id")), partnered)
+    contents = baskets.select("order_id", F.explode("products").alias("product_id"))
+    baskets = _baskets(contents, partnered)
     with cached(baskets.select(F.array("products").alias("sequence"))) as sequences:
         miner = PrefixSpan(
             minSupport=min((threshold - 0.5) / max(sequences.count(), 1), 1.0),

@@ -41,20 +41,21 @@ def _with_tendency(orders: DataFrame, key: str, base_rate: float) -> DataFrame:
     history = orders.where(_is_example()).groupBy(key).agg(*counts)
     returns = F.col("returns") - (_is_example() & F.col("returned")).cast("int")
     others = F.col("examples") - _is_example().cast("int")
-    rate = F.coalesce((returns + PRIOR_ORDERS * base_rate) / (others + PRIOR_ORDERS), F.lit(base_rate))
+    smoothed = (returns + PRIOR_ORDERS * base_rate) / (others + PRIOR_ORDERS)
+    rate = F.coalesce(smoothed, F.lit(base_rate))
     tendency = F.log(rate / (1 - rate) * (1 - base_rate) / base_rate).alias("tendency")
     return lookup_join(orders, history, key).select(*orders.columns, tendency)
 
 
 def _category_features(orders: DataFrame, items: DataFrame, base_rate: float) -> DataFrame:
-    """How much each order's categories tend to be returned. Any number of them makes three features."""
+    """How much each order's categories tend to be returned, in three features for any number."""
     outcomes = orders.select("order_id", "is_recent", "returned")
     bought = materialize(items.select("order_id", "category").distinct().join(outcomes, "order_id"))
     summaries = {"sum": F.sum, "most": F.max, "least": F.min}
     return (
         _with_tendency(bought, "category", base_rate)
         .groupBy("order_id")
-        .agg(*(summary("tendency").alias(f"category_{name}") for name, summary in summaries.items()))
+        .agg(*(of("tendency").alias(f"category_{name}") for name, of in summaries.items()))
     )
 
 

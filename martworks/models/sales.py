@@ -60,7 +60,8 @@ def sales_rollup(orders: DataFrame, items: DataFrame) -> DataFrame:
     Orders are joined to lines once, and only the cells are cubed. A cube with two distinct counts
     would copy every line twelve times.
     """
-    purchases = materialize(order_lines(orders, items, [_order_month(), "customer_id"], ["category"]))
+    buyer_months = [_order_month(), "customer_id"]
+    purchases = materialize(order_lines(orders, items, buyer_months, ["category"]))
     sales = purchases.groupBy("order_id", *_CELL, "quantity", "subtotal").agg(
         *(F.sum(name).alias(name) for name in ("headers", "completed_headers"))
     )

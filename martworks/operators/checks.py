@@ -88,7 +88,7 @@ class Rule(RowCheck):
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    """The `occurrences` of each value. All checks ask in this one way, so Spark shuffles only once."""
+    """The `occurrences` of each value. All checks ask in this one way, so they share a shuffle."""
     values = rows.where(F.col(column).isNotNull())
     return values.groupBy(column).agg(F.count("*").alias("occurrences"))
 

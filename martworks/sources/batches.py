@@ -40,7 +40,8 @@ class Feed:
 
     def read(self, *times: datetime) -> DataFrame:
         """The raw rows of the deliveries made at the given times. No other folder is opened."""
-        return self.table.read([name for name in self.table.partitions() if _made_at(name) in times])
+        wanted = [name for name in self.table.partitions() if _made_at(name) in times]
+        return self.table.read(wanted)
 
     def pending(self, done: str | None) -> Iterator[tuple[datetime, DataFrame]]:
         """The time and rows of each delivery after `done`, oldest first.

@@ -225,7 +225,10 @@ class Table:
             rows = rows.select("*", self._partition().alias(_PARTITION))
         order, options = [*layout, *self.sort_by], {}
         if self.sort_by:
-            rows = rows.repartitionByRange(*order) if self.ranged else rows.hint("rebalance", *layout)
+            if self.ranged:
+                rows = rows.repartitionByRange(*order)
+            else:
+                rows = rows.hint("rebalance", *layout)
             rows = rows.sortWithinPartitions(*order)
             options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
         rows.write.options(**options).partitionBy(*layout).parquet(target)

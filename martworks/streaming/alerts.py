@@ -42,7 +42,8 @@ def stream_unsettled_orders(
                 alerts.change(raised, run, removed=before.join(raised, "order_id", "left_anti"))
 
     def watch(events: DataFrame, batch_id: int) -> None:
-        new = events.where(is_create() | settles_order()).select("order_id", "ts_ms", "op", "status")
+        new = events.select("order_id", "ts_ms", "op", "status")
+        new = new.where(is_create() | settles_order())
         milestones.append(new, batch_id)
         creates.append(new.where(is_create()).select("ts_ms", "order_id"), batch_id)
         earlier_ms = (alerts.changes.table.progress() or {}).get("clock_ms")

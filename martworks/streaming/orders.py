@@ -27,7 +27,8 @@ def stream_orders_upsert(
     orders = KeyedLedger(warehouse, LIVE_ORDERS, "order_id")
 
     def last_delivered(deliveries: DataFrame) -> DataFrame:
-        return latest_per_key(ORDERS.stage(deliveries, "delivered_at"), "order_id", ["delivered_at"])
+        staged = ORDERS.stage(deliveries, "delivered_at")
+        return latest_per_key(staged, "order_id", ["delivered_at"])
 
     def store(updated: DataFrame, batch_id: int) -> None:
         orders.change(updated, batch_id)
