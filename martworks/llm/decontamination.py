@@ -169,12 +169,12 @@ def _shape(size: Column, stride: int) -> Column:
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
+    """Each distinct window of an item at its first `offset`, so a repetitive item has but few."""
     length = F.size("words")
     fitting = [F.when(length >= size + _stride(size), size) for size in WINDOW_SIZES]
     windows = _fingerprinted(items, F.array(_shape(F.greatest(*fitting), 1)), WINDOW_SIZES[-1])
-    return windows.select(
-        "item", length.alias("length"), F.col("start").alias("offset"), "size", "fingerprint"
-    )
+    distinct = windows.groupBy("item", length.alias("length"), "size", "fingerprint")
+    return distinct.agg(F.min("start").alias("offset"))
 
 
 def _candidates(texts: DataFrame, indexed: DataFrame, sizes: list[int], radius: int) -> DataFrame:
@@ -184,7 +184,7 @@ def _candidates(texts: DataFrame, indexed: DataFrame, sizes: list[int], radius:
     aligned = F.col("start") - F.col("offset")
     first = F.greatest(aligned, F.lit(0))
     passage = F.slice("words", first + 1, aligned + F.col("length") - first)
-    return hits.select("id", "item", first.alias("first_word"), passage.alias("passage"))
+    return hits.select("id", "item", first.alias("first_word"), passage.alias("passage")).distinct()
 
 
 def find_leaks(
@@ -215,7 +215,7 @@ def find_leaks(
         materialize(_candidates(texts, indexed.where(turn == at), sorted(windows), search.radius))
         for at in range(passes)
     )
-    passages = lookup_join(reduce(DataFrame.union, found).distinct(), items, "item", "inner")
+    passages = lookup_join(reduce(DataFrame.union, found), items, "item", "inner")
 
     shingles = (word_windows(F.col(side), search.shingle_words) for side in ("passage", "words"))
     similarity = weighted_similarity(*shingles)

@@ -24,6 +24,7 @@ from martworks.llm.sampling import class_sizes, sample_per_class
 from martworks.storage import materialize
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 
 _TEXT_BYTES_AT_ONCE = 8_000_000
 _WORD_BYTES_AT_ONCE = 100_000
@@ -230,7 +231,7 @@ def fit_language_model(
 
 def _predict(texts: pa.Array, model: LanguageModel, steps: pd.Index) -> pa.StructArray:
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-    lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+    lettered = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
     if model.languages and lettered.any():
         words, owners = _words(texts.filter(lettered))
         distinct, codes = words.dictionary, words.indices.to_numpy()

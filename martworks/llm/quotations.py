@@ -8,6 +8,7 @@ fit into one task.
 
 import itertools
 import re
+from collections.abc import Iterator
 from functools import reduce
 
 import xxhash
@@ -36,9 +37,17 @@ def _passages(lines: list[str]) -> set[str]:
     return {" ".join(_WORD.findall(part.casefold())) for part in parts} - {""}
 
 
+def _marked_lines(text: str) -> Iterator[tuple[str, str]]:
+    """Each line with its quote marks. In fenced code, `>` is a prompt or an operator instead."""
+    in_code = False
+    for line in text.split("\n"):
+        in_code ^= line.startswith("```") and line.count("```") == 1
+        yield "" if in_code else _MARKS.match(line)[0], line
+
+
 def _parse(text: str) -> tuple:
     """A message's own text, its deepest quote, and its passages; its own are at level 0."""
-    marked = ((_MARKS.match(line)[0], line) for line in text.split("\n"))
+    marked = _marked_lines(text)
     blocks = [
         (level, [line[len(marks) :] for marks, line in lines])
         for level, lines in itertools.groupby(marked, lambda entry: entry[0].count(">"))
