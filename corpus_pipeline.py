@@ -32,10 +32,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts that have no letter, null ones too, or no language likelier than all others.
 
     Languages are learned from the rows that have a `lang`; the others are judged like them. If no
-    row has one, no language is known and nothing is kept. Repeated rows stay repeated.
+    row has one, every text with a letter stays. Repeated rows stay repeated.
     """
     vocabulary = languages.Vocabulary.load(tokenizer_file(PIECE_VOCABULARY))
     model = languages.fit_language_model(docs, vocabulary)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(languages.LETTER))
     judged = languages.identify_languages(_packed(docs), model)
     return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
@@ -90,7 +92,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, with their results in `spark.checkpoint.dir`."""
+    """Apply all stages to the folder's `documents`. Their results lie in `spark.checkpoint.dir`."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
