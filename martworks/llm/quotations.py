@@ -78,7 +78,7 @@ def _quoted_parents(messages: DataFrame) -> DataFrame:
     and each deeper one the parent of the level before, which counts if that message quotes nothing.
     """
     passages = messages.select("conversation", "number", F.inline("passages"))
-    passages = passages.withColumn("passage", F.struct("conversation", "hash"))
+    passages = passages.withColumn("passage", F.xxhash64("conversation", "hash"))
     authors = passages.where(F.col("level") == 0).groupBy("passage")
     authors = authors.agg(F.min("number").alias("source"), (F.count("*") == 1).alias("is_sure"))
     earlier = F.col("source") < F.col("number")
