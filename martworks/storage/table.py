@@ -13,6 +13,7 @@ retention job what it may remove.
 """
 
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 from uuid import uuid4
@@ -118,10 +119,10 @@ class Table:
 
     def version(self) -> int:
         """How many writes have been committed. Their pointers are listed only if the hint fails."""
-        try:
-            number = files.read_json(self.spark, _hint(self))
-        except (Py4JJavaError, ValueError):
-            number = None
+        number = None
+        if files.exists(self.spark, _hint(self)):
+            with suppress(Py4JJavaError, ValueError):
+                number = files.read_json(self.spark, _hint(self))
         if number is None or not files.exists(self.spark, _pointer(self, number)):
             last = files.last_matching(self.spark, f"{self.path}/versions/*.json")
             return int(last.rpartition("/")[2].removesuffix(".json")) if last else 0
