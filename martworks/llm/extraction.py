@@ -6,6 +6,7 @@ were too short to judge inherit from the nearest decided blocks before and after
 markup itself declares to be furniture, or to lie outside the article, is set aside beforehand.
 """
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -34,10 +35,18 @@ FURNITURE_NAMES = frozenset(
     related replies reply respond share sharing sidebar social sponsor sponsored subscribe
     widget""".split()
 )
-ARTICLE_NAMES = frozenset("article content entry main post story".split())
+ARTICLE_NAMES = frozenset("article entry post story".split())
+CONTENT_NAMES = ARTICLE_NAMES | {"content", "main"}
 
 GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near good", "short"
 
+# Headings above reader comments, in the same four languages.
+_COMMENTS = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies|kommentare|commentaires|comentarios)[ (\d):]*",
+    re.IGNORECASE,
+)
+
+_MENU_ENTRIES = 3
 _PAGE_TAGS = ("html", "body")
 _PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
 
@@ -70,15 +79,41 @@ def _summed(amounts: Counter, elements: list[Element]) -> Counter:
     return amounts
 
 
-def _contents(blocks: list[Block], elements: list[Element]) -> tuple[Counter, Counter]:
-    """How much unlinked text each element holds, and how many headlines."""
-    text, headlines = Counter(), Counter()
+def _unlinked_text(blocks: list[Block], elements: list[Element]) -> Counter:
+    """How much text each element holds outside links and top-level headings."""
+    text = Counter()
     for block in blocks:
-        if block.element.tag == "h1":
-            headlines[block.element] += 1
-        else:
+        if block.element.tag != "h1":
             text[block.element] += len(block.text) * (1 - block.link_density)
-    return _summed(text, elements), _summed(headlines, elements)
+    return _summed(text, elements)
+
+
+def _headlines(blocks: list[Block], rules: BlockRules) -> list[Element]:
+    """Each `h1` that leads to prose, and not to a menu as a site's name does."""
+    found, waiting, links = [], [], 0
+    for block in blocks:
+        links = links + 1 if block.link_density > rules.max_links else 0
+        if links >= _MENU_ENTRIES:
+            waiting = []
+        elif block.element.tag == "h1":
+            waiting.append(block.element)
+        elif not links and len(block.text) >= rules.short_length:
+            found += waiting
+            waiting = []
+    return found
+
+
+def _comments(blocks: list[Block]) -> set[Block]:
+    """The blocks from a heading that announces reader comments to the end of its parent."""
+    found, depth = set(), None
+    for block in blocks:
+        if depth is not None and block.shared_depth < depth:
+            depth = None
+        if depth is None and block.element.tag in HEADINGS and _COMMENTS.fullmatch(block.text):
+            depth = block.element.depth - 1
+        if depth is not None:
+            found.add(block)
+    return found
 
 
 def _within(tops: list[Element], elements: list[Element]) -> set[Element]:
@@ -95,8 +130,11 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
     The header of an article is none. Nor is an element that wraps the page: one that has the main
     element, or the headline and most of the text.
     """
-    text, headlines = _contents(blocks, elements)
-    mains = _summed(Counter(element for element in elements if element.tag == "main"), elements)
+    text = _unlinked_text(blocks, elements)
+    headlines, mains = (
+        _summed(Counter(element for element in elements if element.tag == tag), elements)
+        for tag in ("h1", "main")
+    )
 
     def is_exempt(element: Element) -> bool:
         if element.tag in _PAGE_TAGS or mains[element]:
@@ -112,16 +150,19 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
 def _article(blocks: list[Block], elements: list[Element], rules: BlockRules) -> Element | None:
     """The element that holds the article, if the markup tells, given the blocks outside furniture.
 
-    That is the innermost one around the headlines that is an `article` or has a body of text.
-    Without headlines it is the innermost one that is named as an article and has most of the text.
+    That is the innermost one around the headlines that is an `article`, or else has a body of text,
+    if possible under an article's name. Without headlines it is the innermost one that is named as
+    content and has most of the text.
     """
-    (text, headlines), root = _contents(blocks, elements), elements[0]
+    text, root = _unlinked_text(blocks, elements), elements[0]
+    headlines = _summed(Counter(_headlines(blocks, rules)), elements)
     holders = [element for element in elements[1:] if element.tag not in _PAGE_TAGS]
     enough = min(text[root] / 2, 2 * rules.long_length)
-    headed = [e for e in holders if 0 < headlines[e] == headlines[root]]
-    named = [e for e in holders if e.names & ARTICLE_NAMES and 2 * text[e] > text[root]]
+    headed = [e for e in holders if 0 < headlines[e] == headlines[root] and e.tag != "section"]
+    named = [e for e in holders if e.names & CONTENT_NAMES and 2 * text[e] > text[root]]
     candidates = (
         [element for element in headed + named if element.tag == "article"]
+        or [e for e in headed if text[e] > enough and e.names & ARTICLE_NAMES]
         or [element for element in headed if text[element] > enough]
         or [element for element in named if element.tag not in _PROSE_TAGS]
     )
@@ -178,13 +219,14 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of a page that are judged to be its text, one to a line."""
     blocks, elements = segment(html)
     furniture = _furniture(blocks, elements)
-    remaining = [block for block in blocks if block.element not in furniture]
+    set_aside = _comments(blocks).union(block for block in blocks if block.element in furniture)
+    remaining = [block for block in blocks if block not in set_aside]
     article = _article(remaining, elements, rules)
     inside = _within([article] if article else [], elements)
+    wanted = inside.union(_headlines(remaining, rules))
 
     def first_label(block: Block) -> str | None:
-        outside = article and block.element not in inside and block.element.tag != "h1"
-        if outside or block.element in furniture:
+        if block in set_aside or (article and block.element not in wanted):
             return None
         return classify(block, block.element in inside, rules)
 

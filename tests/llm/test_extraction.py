@@ -31,6 +31,11 @@ LAYOUTS = {
     "unnamed with replies": f"""<div>{LINKS}</div>
         <div><div>{TITLE}{BODY}</div><div><h3>2 replies</h3>
         <div><b>Ada</b>{OTHER}</div><div><b>Bo</b>{OTHER}</div></div></div>""",
+    "site name as h1": f"""<div><div><h1>Site</h1>{LINKS}</div><div><h2>{BLOCKS[0]}</h2>{BODY}</div>
+        <div><h2>About us</h2>{LINKS}</div><div>Imprint</div></div>""",
+    "comments in the article": f"<article>{TITLE}{BODY}<h2>Comments (2)</h2>{OTHER * 2}</article>",
+    "sections": f"""<main><section>{TITLE}{BODY.replace("<p>Yes", "</section><section><p>Yes")}
+        </section></main>""",
     "table": f"""<table><tr><td>{LINKS}<td><h2>{BLOCKS[0]}</h2>{"<br> <br>".join(BLOCKS[1:])}
         <tr><td>Imprint</table>""",
     "flat": f"{LINKS}{TITLE}{BODY}<div>{LINKS}<p>All about us</p></div>",
