@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.llm import bpe, decontamination, languages, minhash, secret_scan
-from martworks.llm.corpus import BYTE_VOCABULARY, PIECE_VOCABULARY, read_table, tokenizer_file
+from martworks.llm.corpus import (
+    BYTE_VOCABULARY,
+    PIECE_VOCABULARY,
+    read_table,
+    tokenizer_file,
+    use_small_batches,
+)
 from martworks.operators.joins import broadcast_if_few
 from martworks.storage import materialize
 
@@ -34,6 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Languages are learned from the rows that have a `lang`; the others are judged like them. If no
     row has one, every text with a letter stays. Repeated rows stay repeated.
     """
+    use_small_batches(spark)
     vocabulary = languages.Vocabulary.load(tokenizer_file(PIECE_VOCABULARY))
     model = languages.fit_language_model(docs, vocabulary)
     if not model.languages:
@@ -48,6 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words are copies of nothing. Rows without an id go. Of rows that share an id, the
     one with the longest text stays, and the greatest text among equally long ones.
     """
+    use_small_batches(spark)
     identified = docs.where(F.col("doc_id").isNotNull())
     repeats = identified.groupBy("doc_id").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     if not (repeats := broadcast_if_few(repeats.select("doc_id"))).isEmpty():
@@ -77,6 +85,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put `token_ids` and `n_tokens` in place of the text; a null text has none. All rows stay."""
+    use_small_batches(spark)
     encoded = bpe.encode_documents(docs, bpe.ByteTokenizer(tokenizer_file(BYTE_VOCABULARY)))
     counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
     return counted.drop("text", "reused_bytes")

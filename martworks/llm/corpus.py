@@ -1,4 +1,4 @@
-"""Where the text tables and the public tokenizer files are found."""
+"""What jobs on a corpus need: its tables, public tokenizer files, and batches of a fit size."""
 
 import os
 
@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python 4 MB at a time, unless it has a limit of its own.
+
+    By default a batch may have 64 MB, and each task holds several copies of it outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder `<name>.parquet`."""

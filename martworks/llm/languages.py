@@ -26,7 +26,7 @@ from martworks.storage import materialize
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
-_TEXT_BYTES_AT_ONCE = 8_000_000
+_TEXT_BYTES_AT_ONCE = 5_000_000
 _WORD_BYTES_AT_ONCE = 100_000
 _SMOOTHING = 0.05
 
@@ -171,6 +171,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owners, codes = np.divmod(np.unique(owners << 32 | words.indices.to_numpy()), 1 << 32)
             columns = [batch["language"][block].take(owners), words.dictionary.take(codes)]
             yield pa.record_batch(columns, ["language", "word"])
+            pa.default_memory_pool().release_unused()
 
 
 def _reestimate(words: DataFrame, model: LanguageModel) -> np.ndarray:
@@ -261,5 +262,6 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
         for texts in batches:
             for block in _blocks(texts, _TEXT_BYTES_AT_ONCE):
                 yield _predict(texts[block], model, steps)
+                pa.default_memory_pool().release_unused()
 
     return with_results(documents, predict(F.make_valid_utf8(text_or_empty(text))))

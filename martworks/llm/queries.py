@@ -17,7 +17,13 @@ from martworks.llm import (
     quotations,
     secret_scan,
 )
-from martworks.llm.corpus import BYTE_VOCABULARY, PIECE_VOCABULARY, read_table, tokenizer_file
+from martworks.llm.corpus import (
+    BYTE_VOCABULARY,
+    PIECE_VOCABULARY,
+    read_table,
+    tokenizer_file,
+    use_small_batches,
+)
 
 # What `near_duplicate_classes` returns, from all pairs, in DuckDB's dialect.
 NEAR_DUPLICATE_CLASSES_SQL = (
@@ -34,6 +40,7 @@ def _held_out() -> Column:
 
 def reply_ordered_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """The messages of `conversations` without their quotes, each after the one it answers."""
+    use_small_batches(spark)
     return quotations.link_quotations(read_table(spark, folder, "conversations"))
 
 
@@ -48,6 +55,7 @@ def document_languages(
     spark: SparkSession, folder: str, tokenizers: str | None = None
 ) -> DataFrame:
     """The predicted language of every document, learned from those that are not held out."""
+    use_small_batches(spark)
     documents = read_table(spark, folder, "documents")
     vocabulary = languages.Vocabulary.load(tokenizer_file(PIECE_VOCABULARY, tokenizers))
     model = languages.fit_language_model(documents.where(~_held_out()), vocabulary)
@@ -67,6 +75,7 @@ def licence_findings(spark: SparkSession, folder: str) -> DataFrame:
 
     The score is the best coverage of a notice, and 0.5 for a licence that is only named.
     """
+    use_small_batches(spark)
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
@@ -87,17 +96,20 @@ def licence_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every row of `pages`, as plain text."""
+    use_small_batches(spark)
     pages = extraction.extract_main_text(read_table(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", "n_chars")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the least document among its exact and near copies."""
+    use_small_batches(spark)
     return minhash.near_duplicates(read_table(spark, folder, "documents"))
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """For every document, its token count and digests of its ids and of the text they decode to."""
+    use_small_batches(spark)
     tokenizer = bpe.ByteTokenizer(tokenizer_file(BYTE_VOCABULARY, tokenizers))
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
@@ -112,6 +124,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = Non
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from the `labels` of those that are not held out."""
+    use_small_batches(spark)
     documents = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(~_held_out())
     scored = attention.score_quality(documents, attention.fit_quality_model(documents, labels))
