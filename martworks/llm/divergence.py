@@ -5,23 +5,25 @@ for all others. Shouting, symbol noise and number dumps move the first; keyword
 move the second. Only built-in functions are used, and scoring needs no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martworks.llm.columns import let, one_to, text_or_empty, total, with_results, word_windows
+from martworks.llm.columns import let, one_to, text_or_empty, total, with_results
 from martworks.llm.sampling import class_sizes
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
+
+# The words in a window that counts as repeated; a power of two.
 REPEAT_WINDOW = 8
 
 # A character counts for the first class that holds it, or else for one more bin.
 CHARACTER_CLASSES = (
-    r"[\p{Ll}\p{Lo}\p{M}]",
     r"[\x20\x09-\x0D]",
+    r"[\p{Ll}\p{Lo}\p{M}]",
     r"\p{L}",
     r"\p{N}",
     SYMBOL,
@@ -59,14 +61,17 @@ class Rules:
 
 
 def _class_counts(text: Column, classes: Sequence[str] = CHARACTER_CLASSES) -> Column:
-    """Strip the classes one by one, so that later ones search only what is left."""
+    """Strip the classes one by one, so that later ones search only what is left.
+
+    Spaces go first and without a pattern, which leaves few long runs of letters to match.
+    """
     if not classes:
         return F.array(F.length(text))
 
     def counted(rest: Column) -> Column:
         return F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:]))
 
-    return let(F.regexp_replace(text, f"{classes[0]}+", ""), counted)
+    return let(F.regexp_replace(F.replace(text, F.lit(" ")), f"{classes[0]}+", ""), counted)
 
 
 def _shares(counts: Column) -> Column:
@@ -182,15 +187,42 @@ def _duplicate_lines(text: Column) -> Column:
     return let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """The words that lie in a window which occurs twice. Only texts that have one are sorted."""
+def _window_hashes(hashes: Column, width: int = 1) -> Column:
+    """From a cheap hash of every run of `width` words, one of every window, by doubling."""
+    if width == REPEAT_WINDOW:
+        return hashes
+
+    def doubled(runs: Column) -> Column:
+        count = F.greatest(F.size(runs) - width, F.lit(0))
+        halves = F.slice(runs, 1, count), F.slice(runs, width + 1, count)
+        return F.zip_with(*halves, lambda left, right: F.shiftleft(left, width).bitwiseXOR(right))
+
+    return _window_hashes(let(hashes, doubled), 2 * width)
+
 
-    def repeated_starts(ordered: Column) -> Column:
+def _twinned(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key occurs twice or more. They must sort by that key."""
+
+    def beside_a_twin(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
             before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+            return (key(entry) == key(before)) | (key(entry) == key(after))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), beside_a_twin)
+
+
+def _repeated_words(words: Column) -> Column:
+    """The words that lie in a window which occurs twice.
+
+    Only the windows whose hash occurs twice are spelled out and compared.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**31 - 1).cast("int")
+        window = F.concat_ws(" ", *(F.get(words, start + at) for at in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def added(start: Column, at: Column) -> Column:
@@ -198,13 +230,14 @@ def _repeated_words(words: Column) -> Column:
 
         return total(F.transform(starts, added))
 
-    def counted(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        starts = let(F.sort_array(placed), repeated_starts)
-        return F.when(repeats, let(starts, covered)).otherwise(0)
+    def counted(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda value, at: F.shiftleft(value, 32).bitwiseOR(at))
+        suspects = _twinned(placed, lambda entry: F.shiftright(entry, 32))
+        repeated = _twinned(F.transform(suspects, spelled), lambda entry: entry["window"])
+        any_twins = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(any_twins, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
 
-    return let(word_windows(words, REPEAT_WINDOW), counted)
+    return let(_window_hashes(F.transform(words, lambda word: F.crc32(word))), counted)
 
 
 def _counts(text: Column) -> Column:
