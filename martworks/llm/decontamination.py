@@ -152,7 +152,7 @@ def _feature_hashes(words: Column) -> Column:
 
 
 def _fingerprinted(texts: DataFrame, shapes: Column, most: int) -> DataFrame:
-    """Add `size`, `start` and `fingerprint` for the windows of `words` in each (size, stride)."""
+    """A row per `window` of `words` in each (size, stride), with its `start` and `fingerprint`."""
     starts = one_to(F.size("hashes") - F.col("size") + 1, F.col("stride"))
     return (
         texts.withColumn("hashes", _feature_hashes(F.col("words")))
@@ -160,7 +160,7 @@ def _fingerprinted(texts: DataFrame, shapes: Column, most: int) -> DataFrame:
         .withColumn("start", F.explode(starts))
         .withColumn("window", F.slice("hashes", F.col("start"), F.col("size")))
         .withColumn("fingerprint", simhash(F.col("window"), most))
-        .drop("hashes", "stride", "window")
+        .drop("hashes", "stride")
     )
 
 
@@ -173,8 +173,8 @@ def _item_windows(items: DataFrame) -> DataFrame:
     length = F.size("words")
     fitting = [F.when(length >= size + _stride(size), size) for size in WINDOW_SIZES]
     windows = _fingerprinted(items, F.array(_shape(F.greatest(*fitting), 1)), WINDOW_SIZES[-1])
-    distinct = windows.groupBy("item", length.alias("length"), "size", "fingerprint")
-    return distinct.agg(F.min("start").alias("offset"))
+    distinct = windows.groupBy("item", length.alias("length"), "size", "window", "fingerprint")
+    return distinct.agg(F.min("start").alias("offset")).drop("window")
 
 
 def _candidates(texts: DataFrame, indexed: DataFrame, sizes: list[int], radius: int) -> DataFrame:
