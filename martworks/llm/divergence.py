@@ -15,6 +15,7 @@ from martworks.llm.columns import let, one_to, text_or_empty, total, with_result
 from martworks.llm.sampling import class_sizes
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 
 # The words in a window that counts as repeated; a power of two.
@@ -22,7 +23,7 @@ REPEAT_WINDOW = 8
 
 # A character counts for the first class that holds it, or else for one more bin.
 CHARACTER_CLASSES = (
-    r"[\x20\x09-\x0D]",
+    SPACE,
     r"[\p{Ll}\p{Lo}\p{M}]",
     r"\p{L}",
     r"\p{N}",
@@ -147,7 +148,7 @@ def _tally(ordered: Column) -> Column:
     return F.map_from_arrays(F.array_distinct(ordered), let(ends, lengths))
 
 
-def _nearest(text: Column, terms: Column, profiles: Sequence[Profile]) -> Column:
+def _nearest(classes: Column, terms: Column, profiles: Sequence[Profile]) -> Column:
     """The language whose two distances have the least sum, with those distances."""
     if not profiles:
         return F.lit(None).cast("struct<language:string,characters:double,words:double>")
@@ -162,9 +163,7 @@ def _nearest(text: Column, terms: Column, profiles: Sequence[Profile]) -> Column
     ]
     vocabulary = sorted({term for profile in profiles for term in profile.words})
     common = F.sort_array(F.filter(terms, lambda term: term.isin(vocabulary)))
-    histograms = F.struct(
-        _shares(_class_counts(text)).alias("characters"), let(common, _tally).alias("tally")
-    )
+    histograms = F.struct(_shares(classes).alias("characters"), let(common, _tally).alias("tally"))
 
     def distances(seen: Column, profile: Column) -> Column:
         counts = F.transform(
@@ -240,18 +239,19 @@ def _repeated_words(words: Column) -> Column:
     return let(_window_hashes(F.transform(words, lambda word: F.crc32(word))), counted)
 
 
-def _counts(text: Column) -> Column:
+def _counts(text: Column, classes: Column) -> Column:
     def of_words(words: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+            "word_chars": total(classes) - classes[CHARACTER_CLASSES.index(SPACE)],
+            "n_symbols": classes[CHARACTER_CLASSES.index(SYMBOL)],
             "n_dup_lines": _duplicate_lines(text),
             "n_repeat_words": _repeated_words(words),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), of_words)
+    spaced = F.regexp_replace(text, r"[\x09-\x0D]", " ")
+    return let(F.array_remove(F.split(spaced, " "), ""), of_words)
 
 
 def apply_rules(
@@ -288,10 +288,13 @@ def apply_rules(
             .withField("word_distance", nearest["words"])
         )
 
-    def measured(terms: Column) -> Column:
+    def measured(seen: Column) -> Column:
+        classes, terms = seen["classes"], seen["terms"]
         both = F.struct(
-            _counts(content).alias("counts"), _nearest(content, terms, profiles).alias("nearest")
+            _counts(content, classes).alias("counts"),
+            _nearest(classes, terms, profiles).alias("nearest"),
         )
         return let(both, lambda found: judged(found["counts"], terms, found["nearest"]))
 
-    return with_results(documents, let(_terms(content), measured))
+    seen = F.struct(_class_counts(content).alias("classes"), _terms(content).alias("terms"))
+    return with_results(documents, let(seen, measured))
