@@ -2,13 +2,17 @@
 
 Lines are grouped by their depth of `>` marks. The lines and sentences of each group are normalised
 and hashed, and quoted hashes are joined to the message that first wrote them. The resulting reply
-tree is put in depth-first order by ranking its Euler tour, so no conversation, however long, has to
-fit into one task.
+tree is put in depth-first order.
+
+A conversation of bounded size is shuffled once, and joined and ordered within its task. A larger
+one is spread over the cluster: its hashes meet in shuffled joins and its tree is ordered by ranking
+its Euler tour. Both ways give the same rows.
 """
 
 import itertools
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import xxhash
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.llm.columns import per_row, text_or_empty, with_results
-from martworks.operators.joins import lookup_join
+from martworks.operators.joins import broadcast_if_few, lookup_join
 from martworks.operators.windows import in_sequence
 from martworks.storage import materialize
 
@@ -29,6 +33,13 @@ _WORD = re.compile(r"\w+")
 _PARSED = """
     text string, quote_depth int, passages array<struct<level: int, hash: long, length: int>>
 """
+_THREAD = """array<struct<
+    number: int, text: string, depth: long, parent: int, parent_position: long, link: string,
+    quote_depth: int
+>>"""
+
+# What a message adds to the size of its conversation besides its role and text.
+_MESSAGE_BYTES = 100
 
 
 def _passages(lines: list[str]) -> set[str]:
@@ -64,6 +75,72 @@ def _parse(text: str) -> tuple:
     return "\n".join(own), max(level for level, _ in blocks), sorted(hashed)
 
 
+def _thread_parents(passages: Sequence[list[tuple]]) -> list[tuple]:
+    """The parent and link of each message of a conversation, by the rules of `_quoted_parents`."""
+    authors, claims = defaultdict(list), defaultdict(list)
+    for number, found in enumerate(passages):
+        for level, digest, _ in found:
+            if level == 0:
+                authors[digest].append(number)
+
+    for number, found in enumerate(passages):
+        votes = defaultdict(dict)
+        for level, digest, length in found:
+            if level > 0 and digest in authors and (source := authors[digest][0]) < number:
+                sure, quoted, _ = votes[level].get(source, (0, 0, source))
+                sure += length if len(authors[digest]) == 1 else 0
+                votes[level][source] = sure, quoted + length, source
+        sources = (max(votes[level].values())[-1] for level in sorted(votes))
+        for hearsay, (child, parent) in enumerate(itertools.pairwise([number, *sources])):
+            if parent < child:
+                claims[child].append((hearsay, parent))
+
+    parents = [(None, None), *((before, "sequence") for before in range(len(passages) - 1))]
+    for child, claimed in claims.items():
+        hearsay, parent = min(claimed, key=lambda claim: (claim[0], -claim[1]))
+        parents[child] = parent, "nested quote" if hearsay else "quote"
+    return parents
+
+
+def _thread(texts: list[str]) -> list[tuple]:
+    """The messages of one conversation, given in the order of their turns, in reply order."""
+    own_texts, quote_depths, passages = zip(*map(_parse, texts), strict=True)
+    parents, replies = _thread_parents(passages), defaultdict(list)
+    for number, (parent, _) in enumerate(parents):
+        replies[parent].append(number)
+
+    ordered, waiting = [], [(0, 0, None)]
+    while waiting:
+        at, depth, above = waiting.pop()
+        waiting += [(reply, depth + 1, len(ordered)) for reply in reversed(replies[at])]
+        parent, link = parents[at]
+        ordered.append((at, own_texts[at], depth, parent, above, link, quote_depths[at]))
+    return ordered
+
+
+def _link_within_tasks(rows: DataFrame) -> DataFrame:
+    """Link and order conversations that are each small enough to be gathered into one row."""
+    message = F.struct("unplaced", "turn", "role", "tie", "text")
+    threads = rows.groupBy("conversation").agg(F.sort_array(F.collect_set(message)).alias("given"))
+    threads = threads.select(
+        "conversation",
+        F.col("given.turn").alias("turns"),
+        F.col("given.role").alias("roles"),
+        per_row(_thread, _THREAD, F.col("given.text")).alias("thread"),
+    )
+
+    def described(found: Column, position: Column) -> Column:
+        return (
+            found.withField("position", position.cast("long"))
+            .withField("turn", F.get("turns", found["number"]))
+            .withField("role", F.get("roles", found["number"]))
+            .withField("parent_turn", F.get("turns", found["parent"]))
+            .dropFields("number", "parent")
+        )
+
+    return threads.select("conversation", F.inline(F.transform("thread", described)))
+
+
 def _at(number: Column | str) -> Column:
     """The key of the message, or step of a tour, with this number in the row's conversation."""
     number = F.col(number) if isinstance(number, str) else number
@@ -157,31 +234,8 @@ def _depth_first(tree: DataFrame) -> DataFrame:
     return entered.select(F.col("step").alias("message"), *counts)
 
 
-def link_quotations(
-    messages: DataFrame,
-    conversation: str = "conv_id",
-    turn: str = "turn",
-    role: str = "role",
-    text: str = "text",
-) -> DataFrame:
-    """One row per message, without its quotes and with its place in the reply order.
-
-    Besides the four named columns there are `position` (from 0; a message is followed by all that
-    answer it, the earliest first), `depth`, `parent_position`, `parent_turn`, `quote_depth` and
-    `link`. That is `quote` if the message quotes its parent, `nested quote` if a later one shows
-    the parent, and `sequence` if nothing does and the message before is taken; the first has none.
-
-    A null text is empty. A null conversation is one like any other, and null turns come last. Equal
-    turns are ordered by role and then by a hash of the text. Repeated rows count once. A quote that
-    no earlier message of the conversation wrote is removed and links nothing.
-    """
-    rows = messages.select(
-        F.struct(F.col(conversation).alias("id")).alias("conversation"),
-        F.col(turn).isNull().alias("unplaced"),
-        F.col(turn).alias("turn"),
-        F.col(role).alias("role"),
-        F.make_valid_utf8(text_or_empty(text)).alias("text"),
-    ).withColumn("tie", F.xxhash64("text"))
+def _link_across_tasks(rows: DataFrame) -> DataFrame:
+    """Link and order conversations of any size."""
     numbered = in_sequence(
         rows,
         "conversation",
@@ -215,16 +269,56 @@ def link_quotations(
     return (
         lookup_join(answers, parents, "answered")
         .join(parsed.select("message", "role", "text", "quote_depth"), "message")
-        .select(
-            F.col("conversation.id").alias(conversation),
-            "position",
-            F.col("turn").alias(turn),
-            F.col("role").alias(role),
-            F.col("text").alias(text),
-            "depth",
-            "parent_position",
-            "parent_turn",
-            "link",
-            "quote_depth",
-        )
+        .drop("message", "number", "parent", "answered")
+    )
+
+
+def link_quotations(
+    messages: DataFrame,
+    conversation: str = "conv_id",
+    turn: str = "turn",
+    role: str = "role",
+    text: str = "text",
+    bytes_per_task: int = 2**20,
+) -> DataFrame:
+    """One row per message, without its quotes and with its place in the reply order.
+
+    Besides the four named columns there are `position` (from 0; a message is followed by all that
+    answer it, the earliest first), `depth`, `parent_position`, `parent_turn`, `quote_depth` and
+    `link`. That is `quote` if the message quotes its parent, `nested quote` if a later one shows
+    the parent, and `sequence` if nothing does and the message before is taken; the first has none.
+
+    A null text is empty. A null conversation is one like any other, and null turns come last. Equal
+    turns are ordered by role and then by a hash of the text. Repeated rows count once. A quote that
+    no earlier message of the conversation wrote is removed and links nothing.
+
+    Conversations are measured now, and one of more than `bytes_per_task` is never gathered into one
+    task. That bound does not change the result.
+    """
+    rows = messages.select(
+        F.struct(F.col(conversation).alias("id")).alias("conversation"),
+        F.col(turn).isNull().alias("unplaced"),
+        F.col(turn).alias("turn"),
+        F.col(role).alias("role"),
+        F.make_valid_utf8(text_or_empty(text)).alias("text"),
+    ).withColumn("tie", F.xxhash64("text"))
+
+    size = F.sum(F.octet_length(F.concat_ws("", "role", "text")).cast("long") + _MESSAGE_BYTES)
+    sizes = rows.groupBy("conversation").agg(size.alias("size"))
+    large = broadcast_if_few(sizes.where(F.col("size") > bytes_per_task).drop("size"))
+    linked = _link_within_tasks(lookup_join(rows, large, "conversation", "left_anti"))
+    if not large.isEmpty():
+        spread = materialize(lookup_join(rows, large, "conversation", "left_semi"))
+        linked = linked.unionByName(_link_across_tasks(spread))
+    return linked.select(
+        F.col("conversation.id").alias(conversation),
+        "position",
+        F.col("turn").alias(turn),
+        F.col("role").alias(role),
+        F.col("text").alias(text),
+        "depth",
+        "parent_position",
+        "parent_turn",
+        "link",
+        "quote_depth",
     )
