@@ -8,6 +8,7 @@ markup itself declares to be furniture, or to lie outside the article, is set as
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -37,6 +38,7 @@ FURNITURE_NAMES = frozenset(
 )
 ARTICLE_NAMES = frozenset("article entry post story".split())
 CONTENT_NAMES = ARTICLE_NAMES | {"content", "main"}
+MENU_NAMES = frozenset("menu nav navbar navigation".split())
 
 GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near good", "short"
 
@@ -128,23 +130,37 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
     """The elements that are named as furniture, and all inside them.
 
     The header of an article is none. Nor is an element that wraps the page: one that has the main
-    element, or the headline and most of the text.
+    element, or the headline and most of the text, or a form with a menu and most of the text.
     """
+
+    def holding(is_wanted: Callable[[Element], bool]) -> Counter:
+        return _summed(Counter(filter(is_wanted, elements)), elements)
+
     text = _unlinked_text(blocks, elements)
-    headlines, mains = (
-        _summed(Counter(element for element in elements if element.tag == tag), elements)
-        for tag in ("h1", "main")
-    )
+    headlines = holding(lambda element: element.tag == "h1")
+    headings = holding(lambda element: element.tag in HEADINGS)
+    mains = holding(lambda element: element.tag == "main")
+    menus = holding(lambda element: not element.names.isdisjoint(MENU_NAMES))
+
+    def heads_article(element: Element) -> bool:
+        parent = element.parent
+        if headlines[element] and "article" in (element.tag, parent.tag):
+            return True
+        if element.names & FURNITURE_NAMES != {"header"} or "site" in element.names:
+            return False
+        names = element.names if parent.tag in _PAGE_TAGS else element.names | parent.names
+        belongs = element.tag in HEADINGS or parent.tag == "main" or bool(names & ARTICLE_NAMES)
+        return belongs and headings[element] > 0 and not menus[element]
 
-    def is_exempt(element: Element) -> bool:
+    def wraps_page(element: Element) -> bool:
         if element.tag in _PAGE_TAGS or mains[element]:
             return True
         is_large = 2 * text[element] > text[elements[0]]
-        heads_article = "article" in (element.tag, element.parent.tag)
-        return headlines[element] > 0 and (is_large or heads_article)
+        is_page_form = element.tag == "form" and menus[element] > 0
+        return is_large and (headlines[element] > 0 or is_page_form)
 
     named = [element for element in elements if element.names & FURNITURE_NAMES]
-    return _within([element for element in named if not is_exempt(element)], elements)
+    return _within([e for e in named if not (wraps_page(e) or heads_article(e))], elements)
 
 
 def _article(blocks: list[Block], elements: list[Element], rules: BlockRules) -> Element | None:

@@ -42,6 +42,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes that tell a state or topic, as `has-sidebar` does, and not what the element is.
+_QUALIFIER = re.compile(
+    r"(?<!\S)(?:(?:has|with|without|no|category|tag)[-_]\S+|\S+[-_](?:open|closed|enabled))(?!\S)"
+)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -84,7 +88,7 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(given[name] for name in ("class", "id", "role") if name in given)
-    names = frozenset([tag, *map(str.lower, _NAME_PART.findall(naming))])
+    names = frozenset([tag, *map(str.lower, _NAME_PART.findall(_QUALIFIER.sub("", naming)))])
     is_link = parent.is_link or (tag == "a" and "href" in given)
     is_hidden = tag in _NOT_SHOWN or "hidden" in given or _INVISIBLE.search(given.get("style", ""))
     is_hidden = parent.is_hidden or bool(is_hidden)

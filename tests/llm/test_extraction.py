@@ -14,6 +14,7 @@ pytestmark = pytest.mark.usefixtures("side_by_side")
 
 BLOCKS = ["The headline", "A start.", prose(1, 70), "Yes.", prose(2, 70), prose(3, 15), "The end."]
 TITLE, BODY = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+LESSER_TITLE = f"<h2>{BLOCKS[0]}</h2>"
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 6)}</a>" for n in range(4)) + "</ul>"
 OTHER = f"<p>{prose('other', 300)}</p>"
 
@@ -41,6 +42,20 @@ LAYOUTS = {
     "flat": f"{LINKS}{TITLE}{BODY}<div>{LINKS}<p>All about us</p></div>",
     "wrapped in a form": f"""<form><nav>{LINKS}</nav>
         <div class='with-sidebar'>{TITLE}{BODY}</div></form>""",
+    "form without h1": f"<form><div class=menu>{LINKS}</div><div>{LESSER_TITLE}{BODY}</div></form>",
+    "layout class": f"""<div class='layout has-sidebar'><div class=content>{LESSER_TITLE}{BODY}
+        </div><div class=sidebar>{OTHER}</div></div>""",
+    "layout class and long comments": f"""<div class=with-sidebar><article>{TITLE}{BODY}</article>
+        </div><div id=comments>{OTHER * 3}</div>""",
+    "topic classes": f"<article class='category-social comments-open'>{LESSER_TITLE}{BODY}",
+    "h2 in the article's header": f"""<header><h1>Site</h1></header>
+        <article><header>{LESSER_TITLE}</header>{BODY}</article>""",
+    "named header": f"""<body class=single-post><header><h1>Site</h1></header><div class=post>
+        <div class=entry-header>{TITLE}</div><div class=entry-content>{BODY}</div></div>""",
+    "header in main": f"<main><header>{TITLE}</header>{BODY}</main>",
+    "site header in main": f"""<main><header><h1>Site</h1><nav>{LINKS}</nav></header>
+        <div>{TITLE}{BODY}</div></main>""",
+    "headline named header": f"<div><h1 class=page-header>{BLOCKS[0]}</h1>{BODY}</div>",
     "interrupted": f"""<article>{TITLE}{BODY.replace("</p>", "</p><div class='ad-slot'>Buy</div>")}
         <div><h3>See also</h3>{LINKS}</div><p hidden>Unseen</p></article>""",
 }
