@@ -1,8 +1,9 @@
 """Streaming jobs: read a source's files as they land, and keep stored tables current.
 
-A batch costs about what it holds. Each key's latest row is kept in Spark's state store, without a
-watermark because no row is ever too late, and only what changes is appended to the tables. Spark
-repeats a batch that was stopped, and every batch here has the same effect when repeated.
+A batch costs about what it holds. Each key's latest row is kept in Spark's state store or in a
+sorted table, without a watermark because no row is ever too late, and only what changes is appended
+to the tables. Spark repeats a batch that was stopped, and every batch here has the same effect when
+repeated.
 """
 
 from martworks.streaming.runner import Pace

@@ -67,10 +67,7 @@ def stream_status_totals(
     """Keep the count and amount of orders per status, moving each order as its status changes."""
     warehouse = Warehouse(spark, warehouse_dir)
     totals = warehouse.table(STATUS_TOTALS)
-
-    def follow(events: DataFrame) -> DataFrame:
-        priced = events.withColumn("amount", or_zero(parse_money("total_amount")))
-        return order_transitions(priced, "op", "status", "amount")
+    followed = KeyedLedger(warehouse, "state.status_totals_events", "order_id")
 
     def counted(latest: DataFrame, sign: int) -> DataFrame:
         return latest.where(~is_delete()).select(
@@ -79,12 +76,14 @@ def stream_status_totals(
             or_zero(F.col("amount") * sign).alias("amount"),
         )
 
-    def revise(moves: DataFrame, batch_id: int) -> None:
-        deltas = counted(_side(moves, "new"), 1).unionByName(counted(_side(moves, "old"), -1))
-        add_to_totals(totals, deltas, ["current_status"], batch_id)
+    def revise(events: DataFrame, batch_id: int) -> None:
+        priced = events.withColumn("amount", or_zero(parse_money("total_amount")))
+        with order_transitions(followed, priced, batch_id, "op", "status", "amount") as moves:
+            deltas = counted(_side(moves, "new"), 1).unionByName(counted(_side(moves, "old"), -1))
+            add_to_totals(totals, deltas, ["current_status"], batch_id)
         warehouse.publish_table(STATUS_TOTALS)
 
-    run_stream(warehouse, "status_totals", sources, "raw_cdc_events", revise, pace, follow)
+    run_stream(warehouse, "status_totals", sources, "raw_cdc_events", revise, pace)
     return totals.read()
 
 
@@ -120,6 +119,7 @@ def stream_live_daily_sales(
     warehouse = Warehouse(spark, warehouse_dir)
     lines = warehouse.table("state.live_sales_lines", sort_by=["order_id"], ranged=True)
     sales = Ledger(warehouse, "state.live_sales_deltas", merge=_SUMMED_DELTAS)
+    followed = KeyedLedger(warehouse, "state.live_sales_events", "order_id")
 
     def add(deltas: DataFrame, run: int | str) -> None:
         sums = (F.sum(name).alias(name) for name in deltas.drop(*_SALES_KEYS).columns)
@@ -129,11 +129,11 @@ def stream_live_daily_sales(
         sales.publish()
         return warehouse.publish_view(LIVE_SALES, sales.name, _LIVE_SALES_QUERY)
 
-    def follow(events: DataFrame) -> DataFrame:
-        return order_transitions(events, "op", "status")
-
-    def revise(moves: DataFrame, batch_id: int) -> None:
-        with materialized(rows_with_keys(lines.read(), moves, "order_id")) as theirs:
+    def revise(events: DataFrame, batch_id: int) -> None:
+        with (
+            order_transitions(followed, events, batch_id, "op", "status") as moves,
+            materialized(rows_with_keys(lines.read(), moves, "order_id")) as theirs,
+        ):
             old = _sales_deltas(theirs, _side(moves, "old"), -1)
             add(_sales_deltas(theirs, _side(moves, "new"), 1).unionByName(old), batch_id)
         publish()
@@ -142,5 +142,5 @@ def stream_live_daily_sales(
         orders, items = ORDERS.read(spark, sources), ORDER_ITEMS.read(spark, sources)
         lines.write(marts.daily_order_lines(orders, items))
         add(_sales_deltas(lines.read(), no_rows(spark, "raw_cdc_events"), 1), "extract")
-    run_stream(warehouse, "live_daily_sales", sources, "raw_cdc_events", revise, pace, follow)
+    run_stream(warehouse, "live_daily_sales", sources, "raw_cdc_events", revise, pace)
     return publish()

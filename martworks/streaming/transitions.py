@@ -1,53 +1,53 @@
 """Following each order's latest event in a stream, together with the one that it displaces.
 
 A streaming aggregate shows only a key's new value. Running totals must also take the old one back,
-so this keeps the state itself.
+so the latest events are kept in a table sorted by order, and each batch is joined to its own rows.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martworks.models.changes import EVENT_ORDER
+from martworks.operators.joins import rows_with_keys
+from martworks.operators.latest import latest_per_key
+from martworks.storage import KeyedLedger, materialized
 
 
-def order_transitions(events: DataFrame, *columns: str) -> DataFrame:
-    """(`order_id`, `old`, `new`) for each order whose `columns` a batch changes.
+def _known_events(latest: KeyedLedger, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The stored events of the orders that `arrived`. Only a first batch may find no table."""
+    if batch_id <= 0 and not latest.changes.table.exists():
+        return arrived.limit(0)
+    stored = latest.changes.read()
+    keyless = stored.where(F.col("order_id").isNull())
+    return latest.outcome(rows_with_keys(stored, arrived, "order_id").unionByName(keyless))
+
+
+@contextmanager
+def order_transitions(
+    latest: KeyedLedger, events: DataFrame, batch_id: int, *columns: str
+) -> Iterator[DataFrame]:
+    """(`order_id`, `old`, `new`) for each order whose `columns` a batch of events changes.
 
     Both are structs of those columns; `old` is null for an order's first event. Tasks keep only
     each order's latest event before the shuffle, so a very busy order is no burden on one of them.
+
+    `latest` takes the new events when the block ends. A batch that is stopped within the block
+    therefore finds the same transitions when it is repeated.
     """
-    order = list(EVENT_ORDER)
-
-    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.sort_values(order).drop_duplicates("order_id", keep="last")
-
-    def advance(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        latest = max(tuple(row[1:]) for batch in batches for row in batch.to_numpy().tolist())
-        if state.exists and latest <= state.get:
-            return
-        old = state.get[-1] if state.exists else None
-        state.update(latest)
-        if latest[-1] != old:
-            yield pd.DataFrame({"order_id": key, "old": [old], "new": [latest[-1]]})
-
-    values = events.select(*columns).schema
-    return (
-        events.select("order_id", *order, F.to_json(F.struct(*columns)).alias("values"))
-        .mapInPandas(thin, "order_id long, ts_ms long, event_id string, values string")
-        .groupBy("order_id")
-        .applyInPandasWithState(
-            advance,
-            outputStructType="order_id long, old string, new string",
-            stateStructType="ts_ms long, event_id string, values string",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+    event, old, new = F.struct(*EVENT_ORDER, *columns), F.col("old"), F.col("new")
+    batch = events.select("order_id", *EVENT_ORDER, *columns)
+    newest = latest_per_key(batch, "order_id", EVENT_ORDER)
+    with materialized(newest, latest.warehouse.spark) as arrived:
+        known = _known_events(latest, arrived, batch_id)
+        pairs = arrived.select("order_id", event.alias("new")).join(
+            known.select(F.col("order_id").alias("_known_id"), event.alias("old")),
+            F.equal_null("order_id", "_known_id"),
+            "left",
         )
-        .select("order_id", *(F.from_json(side, values).alias(side) for side in ("old", "new")))
-    )
+        with materialized(pairs.where(old.isNull() | (new > old)).drop("_known_id")) as advanced:
+            sides = (F.col(side).dropFields(*EVENT_ORDER).alias(side) for side in ("old", "new"))
+            yield advanced.select("order_id", *sides).where(~old.eqNullSafe(new))
+            latest.change(advanced.select("order_id", "new.*"), batch_id)
