@@ -5,6 +5,7 @@ report or the quarantine to do.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,9 +92,23 @@ def dim_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True, eq=False)
+class SummedLines:
+    """`line_sums` that were taken beforehand, to be joined to orders more than once."""
+
+    rows: DataFrame
+
+
+def line_sums(items: DataFrame, line_keys: Sequence[str]) -> DataFrame:
+    """The lines' `quantity` and `subtotal` per `order_id` and value of the given keys."""
+    return items.groupBy("order_id", *line_keys).agg(
+        F.sum("quantity").alias("quantity"), F.sum("subtotal").alias("subtotal")
+    )
+
+
 def order_lines(
     orders: DataFrame,
-    items: DataFrame,
+    items: DataFrame | SummedLines,
     order_keys: Sequence[str | Column],
     line_keys: Sequence[str],
     *order_figures: Column,
@@ -104,16 +119,14 @@ def order_lines(
     rather than n * m, and no order is hot in the shuffle. A row has its lines' `quantity` and
     `subtotal`, and stands for `headers` order rows, of which `completed_headers` are completed.
     `sales_totals` turns that into what the row-by-row join would add up to. `order_figures` are
-    further aggregates over those order rows.
+    further aggregates over those order rows. `SummedLines` must be by the same `line_keys`.
     """
     headers = orders.groupBy("order_id", *order_keys).agg(
         F.count("*").alias("headers"),
         F.count_if(is_completed()).alias("completed_headers"),
         *order_figures,
     )
-    lines = items.groupBy("order_id", *line_keys).agg(
-        F.sum("quantity").alias("quantity"), F.sum("subtotal").alias("subtotal")
-    )
+    lines = items.rows if isinstance(items, SummedLines) else line_sums(items, line_keys)
     return headers.join(lines, "order_id")
 
 
@@ -132,12 +145,12 @@ def sales_totals() -> list[Column]:
     return [F.sum(term).alias(name) for name, term in sales_terms().items()]
 
 
-def daily_order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+def daily_order_lines(orders: DataFrame, items: DataFrame | SummedLines) -> DataFrame:
     """`order_lines` by day and category."""
     return order_lines(orders, items, [order_day()], ["category"])
 
 
-def fct_daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
+def fct_daily_sales(orders: DataFrame, items: DataFrame | SummedLines) -> DataFrame:
     """Distinct orders, units, gross and net revenue per day and category; nulls form groups."""
     # An order has one row per group, so counting rows counts distinct orders.
     groups = daily_order_lines(orders, items).groupBy("order_day", "category")

@@ -1,5 +1,6 @@
 """Rebuilding the marts, each by itself or both in one run without checks."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,7 @@ def source_relations(spark: SparkSession, sources: Sources) -> dict[str, DataFra
     return staged | marts_of(staged)
 
 
-def marts_of(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def marts_of(staged: Mapping[str, DataFrame | marts.SummedLines]) -> dict[str, DataFrame]:
     """Both marts by name, from the staging relations by name."""
     orders = staged["stg_orders"]
     return {

@@ -1,5 +1,7 @@
 """The recurring job that any scheduler can start: ingest what has arrived, transform it, log it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martworks.functions.money import total
 from martworks.functions.times import time_literal
+from martworks.models.marts import SummedLines, line_sums
 from martworks.models.staging import CUSTOMERS, ORDER_ITEMS, ORDERS
 from martworks.operators.incremental import load_increment
 from martworks.operators.latest import latest_per_key
@@ -63,10 +66,26 @@ def _log_run(
     log.write(log.read().unionByName(entry) if log.exists() else entry, progress=run_at.isoformat())
 
 
-def refresh_warehouse(warehouse: Warehouse, sources: Sources, run_at: datetime) -> None:
+@contextmanager
+def _shared_lines(
+    warehouse: Warehouse, sources: Sources, runs: int
+) -> Iterator[SummedLines | None]:
+    """Sum up and shuffle the order lines once for several runs. A single run has none to share."""
+    if runs < 2:
+        yield None
+        return
+    sums = line_sums(ORDER_ITEMS.read(warehouse.spark, sources), ["category"])
+    with warehouse.bucketed(sums, "order_id") as by_order:
+        yield SummedLines(by_order)
+
+
+def refresh_warehouse(
+    warehouse: Warehouse, sources: Sources, run_at: datetime, lines: SummedLines | None = None
+) -> None:
     """Do the run of `run_at`, unless the log already reaches that far.
 
     Every step can be repeated and the log is written last, so a stopped run is simply done again.
+    Without `lines`, the run reads the order lines from the sources.
     """
     logged = warehouse.table(RUN_LOG).progress()
     if logged and logged >= run_at.isoformat():
@@ -88,7 +107,7 @@ def refresh_warehouse(warehouse: Warehouse, sources: Sources, run_at: datetime)
         warehouse.publish_table(CUSTOMERS_SNAPSHOT)
 
     def rebuild_marts() -> None:
-        items = ORDER_ITEMS.read(spark, sources)
+        items = lines or ORDER_ITEMS.read(spark, sources)
         staged = {"stg_customers": customers, "stg_orders": orders, "stg_order_items": items}
         store_marts(warehouse, marts_of(staged))
 
@@ -106,6 +125,7 @@ def scheduled_warehouse_refresh(
 
     A run ingests, extends the incremental order table and the customer history, and rebuilds both
     marts. No check blocks it. An earlier run that was started but not logged is completed first.
+    The runs of one catch-up all see the order lines as they were at its start.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if started := warehouse.table(LAST_STARTED).progress():
@@ -114,6 +134,8 @@ def scheduled_warehouse_refresh(
         refresh_warehouse(warehouse, sources, run_at)
     else:
         logged = warehouse.table(RUN_LOG).progress()
-        for time, _ in land_feed(warehouse, sources, "raw_order_deliveries").pending(logged):
-            refresh_warehouse(warehouse, sources, time)
+        feed = land_feed(warehouse, sources, "raw_order_deliveries")
+        with _shared_lines(warehouse, sources, len(feed.times(logged))) as lines:
+            for time, _ in feed.pending(logged):
+                refresh_warehouse(warehouse, sources, time, lines)
     return warehouse.publish_table(RUN_LOG)

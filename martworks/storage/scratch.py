@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, _shared_folder(spark))
 
 
+def temporary_scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder under `spark.checkpoint.dir` that lasts as long as a block."""
+    return files.temporary_folder(spark, _shared_folder(spark))
+
+
 def _written(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return reader.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -51,5 +56,5 @@ def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
     The rows are read back in the session `reader`, by default their own.
     """
     spark = reader or rows.sparkSession
-    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+    with temporary_scratch_folder(spark) as folder:
         yield _written(rows, folder, spark)

@@ -1,13 +1,14 @@
 """A folder of stored tables, and their names in Spark's catalog."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martworks.storage import files
-from martworks.storage.scratch import scratch_folder
+from martworks.storage.scratch import scratch_folder, temporary_scratch_folder
 from martworks.storage.table import NULL_PARTITION, Table
 
 # A session setting that is put before every namespace, so several warehouses can share a catalog.
@@ -53,6 +54,22 @@ class Warehouse:
         self.table(name).write(rows)
         return self.publish_table(name)
 
+    @contextmanager
+    def bucketed(self, rows: DataFrame, key: str) -> Iterator[DataFrame]:
+        """Store `rows`, which are few per key, so that no join on `key` shuffles them again.
+
+        Only the catalog can tell Spark of buckets, so they have a name there while the block runs.
+        """
+        spark, name = self.spark, self._catalog_name(f"scratch.by_{key}_{uuid4().hex}")
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+        with temporary_scratch_folder(spark) as folder:
+            writer.saveAsTable(name, "parquet", path=files.absolute(spark, f"{folder}/rows"))
+            try:
+                yield spark.table(name)
+            finally:
+                spark.sql(f"DROP TABLE {name}")
+
     def publish_table(
         self, name: str, table: Table | None = None, partitions: Collection[str] | None = None
     ) -> DataFrame:
