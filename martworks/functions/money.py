@@ -1,5 +1,7 @@
 """Exact money arithmetic. Amounts stay decimal until a ratio is taken."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def total_if(condition: Column, amount: str) -> Column:
     return total(F.when(condition, F.col(amount)))
 
 
+def sum_of_cents(cents: str) -> Column:
+    """The sum of whole cents as a decimal amount, which may exceed a bigint; null if all are."""
+    return F.sum(F.col(cents).cast("decimal(20,0)")) * F.lit(Decimal("0.01"))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient as a double; null if the denominator is 0.
 

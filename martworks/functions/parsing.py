@@ -23,6 +23,17 @@ def money_sql(column: str, precision: int = 10) -> str:
     return f"try_cast({column} AS DECIMAL({precision}, 2))"
 
 
+def cents_sql(column: str) -> str:
+    """SQL for the amount that `money_sql` gives, as a bigint number of cents.
+
+    The cast to decimal goes through text, which is slow. It is needed only near a half cent and
+    for what may not fit; any other double is simply taken to its nearest cent.
+    """
+    nearest = f"rint({column} * 100)"
+    is_plain = f"abs({nearest}) < 1e10 AND abs({column} * 100 - {nearest}) < 0.49"
+    return f"if({is_plain}, bigint({nearest}), bigint({money_sql(column)} * 100))"
+
+
 def parse_time(column: str) -> Column:
     """`time_sql` as a column of the same name."""
     return F.expr(time_sql(column)).alias(column)

@@ -33,9 +33,9 @@ def is_create() -> Column:
     return F.col("op") == "c"
 
 
-def is_delete() -> Column:
+def is_delete(op: str = "op") -> Column:
     """Whether an event deletes its order."""
-    return F.col("op") == "d"
+    return F.col(op) == "d"
 
 
 def settles_order() -> Column:

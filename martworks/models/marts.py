@@ -7,18 +7,19 @@ report or the quarantine to do.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from martworks.functions.money import TOTAL, or_zero, total_if
 from martworks.functions.times import day_start
 from martworks.operators.joins import lookup_join
+from martworks.operators.ranges import KeyRanges
 from martworks.operators.summaries import stacked
 
 
-def is_completed() -> Column:
+def is_completed(status: str = "status") -> Column:
     """Whether an order counts as revenue."""
-    return F.col("status") == "completed"
+    return F.col(status) == "completed"
 
 
 def order_day() -> Column:
@@ -99,9 +100,17 @@ class SummedLines:
     rows: DataFrame
 
 
-def line_sums(items: DataFrame, line_keys: Sequence[str]) -> DataFrame:
+def _by_order(
+    rows: DataFrame, keys: Sequence[str | Column], ranges: KeyRanges | None
+) -> GroupedData:
+    return ranges.group(rows, *keys) if ranges else rows.groupBy("order_id", *keys)
+
+
+def line_sums(
+    items: DataFrame, line_keys: Sequence[str], ranges: KeyRanges | None = None
+) -> DataFrame:
     """The lines' `quantity` and `subtotal` per `order_id` and value of the given keys."""
-    return items.groupBy("order_id", *line_keys).agg(
+    return _by_order(items, line_keys, ranges).agg(
         F.sum("quantity").alias("quantity"), F.sum("subtotal").alias("subtotal")
     )
 
@@ -112,6 +121,7 @@ def order_lines(
     order_keys: Sequence[str | Column],
     line_keys: Sequence[str],
     *order_figures: Column,
+    ranges: KeyRanges | None = None,
 ) -> DataFrame:
     """Orders joined to their lines: one row per `order_id` and value of the given keys.
 
@@ -120,14 +130,15 @@ def order_lines(
     `subtotal`, and stands for `headers` order rows, of which `completed_headers` are completed.
     `sales_totals` turns that into what the row-by-row join would add up to. `order_figures` are
     further aggregates over those order rows. `SummedLines` must be by the same `line_keys`.
+    With `ranges` of `order_id`, each partition of the result holds one of them.
     """
-    headers = orders.groupBy("order_id", *order_keys).agg(
+    headers = _by_order(orders, order_keys, ranges).agg(
         F.count("*").alias("headers"),
         F.count_if(is_completed()).alias("completed_headers"),
         *order_figures,
     )
-    lines = items.rows if isinstance(items, SummedLines) else line_sums(items, line_keys)
-    return headers.join(lines, "order_id")
+    lines = items.rows if isinstance(items, SummedLines) else line_sums(items, line_keys, ranges)
+    return ranges.join(headers, lines) if ranges else headers.join(lines, "order_id")
 
 
 def sales_terms() -> dict[str, Column]:
@@ -145,9 +156,11 @@ def sales_totals() -> list[Column]:
     return [F.sum(term).alias(name) for name, term in sales_terms().items()]
 
 
-def daily_order_lines(orders: DataFrame, items: DataFrame | SummedLines) -> DataFrame:
+def daily_order_lines(
+    orders: DataFrame, items: DataFrame | SummedLines, ranges: KeyRanges | None = None
+) -> DataFrame:
     """`order_lines` by day and category."""
-    return order_lines(orders, items, [order_day()], ["category"])
+    return order_lines(orders, items, [order_day()], ["category"], ranges=ranges)
 
 
 def fct_daily_sales(orders: DataFrame, items: DataFrame | SummedLines) -> DataFrame:

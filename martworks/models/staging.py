@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.functions.parsing import money_sql, time_sql
+from martworks.functions.parsing import cents_sql, money_sql, time_sql
 from martworks.operators.summaries import aggregate_to_rows
 from martworks.sources import Sources, read_source
 
@@ -96,6 +96,11 @@ ORDER_ITEMS = StagingModel(
     parsed=["unit_price", "subtotal"],
 )
 
+# The same lines with `subtotal` in cents, which are cheaper to sum and store than wide decimals.
+ORDER_ITEMS_IN_CENTS = replace(
+    ORDER_ITEMS, columns={**ORDER_ITEMS.columns, "subtotal": cents_sql("subtotal")}
+)
+
 LAKE_ORDERS = StagingModel(
     "stg_lake_orders",
     "order_lake",

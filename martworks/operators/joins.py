@@ -40,12 +40,14 @@ def lookup_join(
     return rows.join(lookup, on if where is None else on & where, how).drop("_lookup_key")
 
 
-def rows_with_keys(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def rows_with_keys(rows: DataFrame, batch: DataFrame, key: str, *carried: str) -> DataFrame:
     """The rows of a large table whose key occurs in a batch that has few rows per key.
 
     The batch is measured now, so it should be cheap to read. A few integer keys go into the scan
     one by one, and of a sorted table only their pages are read. Otherwise the least and greatest
     key do, and a small batch is broadcast, so that the table is still not shuffled.
+
+    The rows also get the batch's `carried` columns. Those must be narrow, and its keys unique.
     """
     keys = batch.select(key)
     key_bytes = F.coalesce(F.max(F.octet_length(F.col(key).cast("string"))), F.lit(0))
@@ -53,6 +55,11 @@ def rows_with_keys(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     if count <= NAMED_KEYS and isinstance(low, int):
         named = [str(row[0]) for row in keys.dropna().collect()]
         lists = (", ".join(named[at : at + _LIST_LENGTH]) for at in range(0, count, _LIST_LENGTH))
-        return rows.where(" OR ".join(f"`{key}` IN ({listed})" for listed in lists))
-    keys = F.broadcast(keys) if count <= FEW_ROWS and longest <= SHORT_KEY_BYTES else keys
-    return lookup_join(rows.where(F.col(key).between(low, high)), keys, key, "left_semi")
+        rows = rows.where(" OR ".join(f"`{key}` IN ({listed})" for listed in lists))
+        if not carried:
+            return rows
+    else:
+        rows = rows.where(F.col(key).between(low, high))
+    lookup = batch.select(key, *carried)
+    lookup = F.broadcast(lookup) if count <= FEW_ROWS and longest <= SHORT_KEY_BYTES else lookup
+    return lookup_join(rows, lookup, key, "inner" if carried else "left_semi")

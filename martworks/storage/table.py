@@ -100,7 +100,8 @@ class Table:
     name, such as a month. With `sort_by`, each write is rebalanced into evenly sized files, also
     within a huge partition, and sorted into small pages, so that a reader of few values of those
     columns reads few rows. `ranged` also gives each file its own stretch of the order, at the price
-    of computing the rows twice. Without `partition_by`, a write makes the one partition `segment`.
+    of computing the rows twice. Rows that come `arranged` in such stretches are sorted without a
+    shuffle. Without `partition_by`, a write makes the one partition `segment`.
 
     Each `job` that writes the table has a progress of its own.
     """
@@ -111,6 +112,7 @@ class Table:
     sort_by: Sequence[str] = ()
     job: str = ""
     ranged: bool = False
+    arranged: bool = False
     segment: str = "all"
 
     def exists(self) -> bool:
@@ -228,7 +230,7 @@ class Table:
         if self.sort_by:
             if self.ranged:
                 rows = rows.repartitionByRange(*order)
-            else:
+            elif not self.arranged:
                 rows = rows.hint("rebalance", *layout)
             rows = rows.sortWithinPartitions(*order)
             options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS

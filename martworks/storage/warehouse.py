@@ -41,9 +41,10 @@ class Warehouse:
         sort_by: Sequence[str] = (),
         job: str = "",
         ranged: bool = False,
+        arranged: bool = False,
     ) -> Table:
         """The stored table of that name, which need not exist yet."""
-        return Table(self.spark, self.path(name), partition_by, sort_by, job, ranged)
+        return Table(self.spark, self.path(name), partition_by, sort_by, job, ranged, arranged)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a stored table."""

@@ -1,16 +1,17 @@
 """Streams that follow each order's latest change event, and the figures that depend on it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.functions.money import or_zero
+from martworks.functions.money import or_zero, sum_of_cents
 from martworks.functions.parsing import parse_money
 from martworks.models import marts
 from martworks.models.changes import current_state, is_delete
-from martworks.models.staging import ORDER_ITEMS, ORDERS
+from martworks.models.staging import ORDER_ITEMS_IN_CENTS, ORDERS
 from martworks.operators.joins import rows_with_keys
-from martworks.sources import Sources, no_rows
-from martworks.storage import KeyedLedger, Ledger, Warehouse, materialized
+from martworks.operators.ranges import KeyRanges
+from martworks.sources import Sources
+from martworks.storage import KeyedLedger, Ledger, Table, Warehouse
 from martworks.streaming.runner import CATCH_UP, Pace, add_to_totals, run_stream
 from martworks.streaming.transitions import order_transitions
 
@@ -20,6 +21,9 @@ LIVE_SALES = "live.live_daily_sales"
 
 _SALES_KEYS = ("order_day", "category")
 
+# The effects that an order's latest event can have on its extracted rows.
+_AS_EXTRACTED, _COMPLETED, _NOT_COMPLETED, _DELETED = range(4)
+
 # Signed changes to the sales mart add up, and so do the numbers of terms in its sums.
 _SUMMED_DELTAS = """
     SELECT order_day, category, sum(total_orders) AS total_orders,
@@ -87,25 +91,53 @@ def stream_status_totals(
     return totals.read()
 
 
-def _sales_deltas(lines: DataFrame, latest: DataFrame, sign: int) -> DataFrame:
-    """What extracted order lines add to the sales totals under their order's latest event, if any.
+def _effects(transitions: DataFrame) -> DataFrame:
+    """The `order_transitions` that matter to sales, with each event reduced to its effect."""
+
+    def effect(side: str) -> Column:
+        return (
+            F.when(F.col(f"{side}.op").isNull(), _AS_EXTRACTED)
+            .when(is_delete(f"{side}.op"), _DELETED)
+            .when(marts.is_completed(f"{side}.status"), _COMPLETED)
+            .otherwise(_NOT_COMPLETED)
+            .alias(side)
+        )
+
+    return transitions.select("order_id", effect("old"), effect("new")).where("old != new")
+
+
+def _sales_deltas(lines: DataFrame) -> DataFrame:
+    """What extracted lines add to the sales under their `effect`; a `sign` of -1 takes that back.
 
-    With a `sign` of -1 that is taken back.
+    Lines with the same header counts and the same nulls are summed first, so that the decimal
+    products of `sales_terms` are taken once for all of them.
     """
+    effect, sign, orders = F.col("effect"), F.col("sign"), F.col("orders")
     completed = (
-        F.when(F.col("op").isNull(), F.col("completed_headers"))
-        .when(marts.is_completed(), F.col("headers"))
+        F.when(effect == _AS_EXTRACTED, F.col("completed_headers"))
+        .when(effect == _COMPLETED, F.col("headers"))
         .otherwise(0)
     )
-    figures = {"total_orders": F.lit(1).cast("bigint")}
-    for name, term in marts.sales_terms().items():
-        figures |= {name: term, f"{name}_terms": term.isNotNull().cast("bigint")}
-    return (
-        lines.join(latest.select("order_id", "op", "status"), "order_id", "left")
-        .where(~is_delete().eqNullSafe(True))
-        .withColumn("completed_headers", completed)
-        .select(*_SALES_KEYS, *((figures[name] * sign).alias(name) for name in figures))
+    nulls = F.isnull("quantity"), F.isnull("cents")
+    alike = (
+        lines.where(effect != _DELETED)
+        .groupBy(*_SALES_KEYS, sign, "headers", completed.alias("completed_headers"), *nulls)
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("quantity").alias("quantity"),
+            sum_of_cents("cents").alias("subtotal"),
+        )
     )
+    figures = {"total_orders": orders}
+    for name, term in marts.sales_terms().items():
+        figures |= {name: term, f"{name}_terms": term.isNotNull().cast("bigint") * orders}
+    return alike.select(*_SALES_KEYS, *((figures[name] * sign).alias(name) for name in figures))
+
+
+def _stored_lines(table: Table) -> DataFrame:
+    """The extracted lines with their `cents`; older warehouses hold a decimal `subtotal`."""
+    lines = table.read()
+    return lines if "cents" in lines.columns else lines.withColumn("cents", F.col("subtotal") * 100)
 
 
 def stream_live_daily_sales(
@@ -117,7 +149,7 @@ def stream_live_daily_sales(
     changed order had added is taken back and added anew, so no other order is looked at.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    lines = warehouse.table("state.live_sales_lines", sort_by=["order_id"], ranged=True)
+    lines = warehouse.table("state.live_sales_lines", sort_by=["order_id"], arranged=True)
     sales = Ledger(warehouse, "state.live_sales_deltas", merge=_SUMMED_DELTAS)
     followed = KeyedLedger(warehouse, "state.live_sales_events", "order_id")
 
@@ -130,17 +162,17 @@ def stream_live_daily_sales(
         return warehouse.publish_view(LIVE_SALES, sales.name, _LIVE_SALES_QUERY)
 
     def revise(events: DataFrame, batch_id: int) -> None:
-        with (
-            order_transitions(followed, events, batch_id, "op", "status") as moves,
-            materialized(rows_with_keys(lines.read(), moves, "order_id")) as theirs,
-        ):
-            old = _sales_deltas(theirs, _side(moves, "old"), -1)
-            add(_sales_deltas(theirs, _side(moves, "new"), 1).unionByName(old), batch_id)
+        with order_transitions(followed, events, batch_id, "op", "status") as moves:
+            theirs = rows_with_keys(_stored_lines(lines), _effects(moves), "order_id", "old", "new")
+            sides = theirs.selectExpr("*", "stack(2, old, -1, new, 1) AS (effect, sign)")
+            add(_sales_deltas(sides), batch_id)
         publish()
 
     if not sales.table.exists():
-        orders, items = ORDERS.read(spark, sources), ORDER_ITEMS.read(spark, sources)
-        lines.write(marts.daily_order_lines(orders, items))
-        add(_sales_deltas(lines.read(), no_rows(spark, "raw_cdc_events"), 1), "extract")
+        orders, items = ORDERS.read(spark, sources), ORDER_ITEMS_IN_CENTS.read(spark, sources)
+        joined = marts.daily_order_lines(orders, items, KeyRanges.even("order_id", orders, items))
+        lines.write(joined.withColumnRenamed("subtotal", "cents"))
+        extracted = lines.read().withColumns({"effect": F.lit(_AS_EXTRACTED), "sign": F.lit(1)})
+        add(_sales_deltas(extracted), "extract")
     run_stream(warehouse, "live_daily_sales", sources, "raw_cdc_events", revise, pace)
     return publish()

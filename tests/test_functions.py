@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martworks.functions import labels, money, times
-from martworks.functions.parsing import parse_money, parse_time
+from martworks.functions.parsing import cents_sql, parse_money, parse_time
 from tests.tables import frame
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -45,6 +45,22 @@ def test_money_rounds_halves_away_from_zero(spark):
     assert_maps(spark, "double", parse_money("x"), cases | dict.fromkeys(unreadable))
 
 
+def test_cents_are_the_same_amounts_as_money(spark):
+    cases = {1.005: 101, -1.005: -101, 1.0049999: 100, 0.1 + 0.2: 30, 99_999_999.994: 10**10 - 1}
+    unreadable = [None, nan, inf, -inf, 1e308, 99_999_999.995, -1e8]
+    assert_maps(spark, "double", F.expr(cents_sql("x")), cases | dict.fromkeys(unreadable))
+
+    thousandths = "explode(array(id / 1000, (id + 99999990000) / 1000)) AS x"
+    amounts = spark.range(-20_000, 20_000).selectExpr(thousandths)
+    both = amounts.select(F.expr(cents_sql("x")).alias("cents"), parse_money("x"))
+    assert both.where("NOT cents <=> x * 100").collect() == []
+
+
+def test_sum_of_cents_may_exceed_a_bigint(spark):
+    amounts = frame(spark, [(2**63 - 1,), (2**63 - 1,), (None,)], "cents bigint")
+    assert amounts.agg(money.sum_of_cents("cents")).collect() == [(Decimal(2**64 - 2) / 100,)]
+
+
 def test_bars_are_cut_toward_zero(spark):
     bar = money.scaled_to(F.col("x"), F.lit(Decimal("0.75")), 25)
     cases = {Decimal("0.75"): 25, Decimal("0.74"): 24, Decimal("0.57"): 19, Decimal("-0.05"): -1}
