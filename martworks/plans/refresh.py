@@ -1,6 +1,6 @@
 """The recurring job that any scheduler can start: ingest what has arrived, transform it, log it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
@@ -20,16 +20,19 @@ from martworks.plans.incremental import ORDERS_INCREMENTAL, order_table, publish
 from martworks.plans.marts import DIM_CUSTOMERS, FCT_DAILY_SALES, marts_of, store_marts
 from martworks.session import run_together
 from martworks.sources import Sources
-from martworks.sources.batches import NO_DELIVERY, land_feed
-from martworks.storage import Warehouse
+from martworks.sources.batches import NO_DELIVERY, Feed, land_feed
+from martworks.storage import Table, Warehouse, materialized
+from martworks.storage.table import NULL_PARTITION
 
 RUN_LOG = "audit.refresh_runs"
 LAST_STARTED = "state.refresh_started"
+INGESTED_ORDERS = "ingested.orders"
+INGESTED_CUSTOMERS = "ingested.customers"
 
 
 def _ingest_orders(warehouse: Warehouse, sources: Sources, run_at: datetime) -> DataFrame:
     """Bring each order to its last delivery by `run_at`, reading only the new deliveries."""
-    table = order_table(warehouse, "ingested.orders")
+    table = order_table(warehouse, INGESTED_ORDERS)
     feed = land_feed(warehouse, sources, "raw_order_deliveries")
     arrived = ORDERS.stage(feed.read(*feed.times(table.progress(), run_at)), "delivered_at")
     batch = latest_per_key(arrived, "order_id", ["delivered_at"]).drop("delivered_at")
@@ -39,7 +42,7 @@ def _ingest_orders(warehouse: Warehouse, sources: Sources, run_at: datetime) ->
 
 def _ingest_customers(warehouse: Warehouse, sources: Sources, run_at: datetime) -> DataFrame:
     """Store the customers of the last extract taken by `run_at`, unless they are stored already."""
-    table = warehouse.table("ingested.customers")
+    table = warehouse.table(INGESTED_CUSTOMERS)
     feed = land_feed(warehouse, sources, "raw_customer_extracts")
     newest = max(feed.times(until=run_at), default=NO_DELIVERY)
     if table.progress() != newest.isoformat():
@@ -47,14 +50,23 @@ def _ingest_customers(warehouse: Warehouse, sources: Sources, run_at: datetime)
     return table.read()
 
 
-def _log_run(
-    warehouse: Warehouse, run_at: datetime, orders: DataFrame, customers: DataFrame
-) -> None:
+def _loadable_orders(ingested: Table, loaded: Table) -> DataFrame:
+    """The ingested orders from the month of the watermark of `loaded` on; all for a first load."""
+    if not loaded.exists():
+        return ingested.read()
+    newest = max(set(loaded.partitions()) - {NULL_PARTITION}, default="")
+    months = set(ingested.partitions()) - {NULL_PARTITION}
+    return ingested.read([month for month in months if month >= newest])
+
+
+def _log_run(warehouse: Warehouse, run_at: datetime, orders: DataFrame) -> None:
+    # The mart has a row for each customer row, so one scan gives their number and their spend.
+    customers = warehouse.read(DIM_CUSTOMERS)
     figures = {
         "source_orders": orders.agg(F.count("*")),
         "customers": customers.agg(F.count("*")),
         "incremental_orders": warehouse.read(ORDERS_INCREMENTAL).agg(F.count("*")),
-        "customer_spend": warehouse.read(DIM_CUSTOMERS).agg(total("lifetime_spend")),
+        "customer_spend": customers.agg(total("lifetime_spend")),
         "net_revenue": warehouse.read(FCT_DAILY_SALES).agg(total("net_revenue")),
     }
     entries = 0 if run_at == NO_DELIVERY else 1
@@ -68,30 +80,47 @@ def _log_run(
 
 @contextmanager
 def _shared_lines(
-    warehouse: Warehouse, sources: Sources, runs: int
-) -> Iterator[SummedLines | None]:
-    """Sum up and shuffle the order lines once for several runs. A single run has none to share."""
+    warehouse: Warehouse, sources: Sources, feed: Feed, runs: int
+) -> Iterator[Callable[[], SummedLines] | None]:
+    """Sum up and shuffle the order lines once for several runs. A single run has none to share.
+
+    Only the sums of ingested and landed orders are kept. A run asks for them after it has ingested:
+    if a delivery has landed in the meantime, it gets the sums of all orders instead.
+    """
     if runs < 2:
         yield None
         return
+    ingested, landed = warehouse.table(INGESTED_ORDERS), feed.table.version()
+    orders = feed.read(*feed.times(ingested.progress())).select("order_id")
+    if ingested.exists():
+        orders = orders.unionByName(ingested.read().select("order_id"))
     sums = line_sums(ORDER_ITEMS.read(warehouse.spark, sources), ["category"])
-    with warehouse.bucketed(sums, "order_id") as by_order:
-        yield SummedLines(by_order)
+    with materialized(orders.distinct()) as known:
+        # The join shares the shuffle into buckets. A task holds its bucket's ids, each only once.
+        theirs = sums.join(known.hint("shuffle_hash"), "order_id", "left_semi")
+        with warehouse.bucketed(theirs, "order_id") as by_order:
+            yield lambda: SummedLines(by_order if feed.table.version() == landed else sums)
 
 
 def refresh_warehouse(
-    warehouse: Warehouse, sources: Sources, run_at: datetime, lines: SummedLines | None = None
+    warehouse: Warehouse,
+    sources: Sources,
+    run_at: datetime,
+    lines: Callable[[], SummedLines] | None = None,
+    back_to_back: bool = False,
 ) -> None:
     """Do the run of `run_at`, unless the log already reaches that far.
 
     Every step can be repeated and the log is written last, so a stopped run is simply done again.
-    Without `lines`, the run reads the order lines from the sources.
+    Without `lines`, the run reads the order lines from the sources. `back_to_back` says that no
+    other job has written since the last run, so only a new extract can change the history.
     """
     logged = warehouse.table(RUN_LOG).progress()
     if logged and logged >= run_at.isoformat():
         return
     warehouse.table(LAST_STARTED).record(run_at.isoformat())
-    spark = warehouse.spark
+    spark, extract = warehouse.spark, warehouse.table(INGESTED_CUSTOMERS)
+    last_extract = extract.progress()
     orders, customers = run_together(
         spark,
         partial(_ingest_orders, warehouse, sources, run_at),
@@ -99,20 +128,25 @@ def refresh_warehouse(
     )
 
     def extend_orders() -> None:
-        load_increment(order_table(warehouse, ORDERS_INCREMENTAL), orders, "order_id", "order_date")
+        table = order_table(warehouse, ORDERS_INCREMENTAL)
+        loadable = _loadable_orders(warehouse.table(INGESTED_ORDERS), table)
+        load_increment(table, loadable, "order_id", "order_date")
         publish_orders(warehouse, ORDERS_INCREMENTAL)
 
     def extend_history() -> None:
-        snapshot_customers(warehouse, customers, run_at)
+        if back_to_back and extract.progress() == last_extract:
+            warehouse.table(CUSTOMERS_SNAPSHOT).record(run_at.isoformat())
+        else:
+            snapshot_customers(warehouse, customers, run_at)
         warehouse.publish_table(CUSTOMERS_SNAPSHOT)
 
     def rebuild_marts() -> None:
-        items = lines or ORDER_ITEMS.read(spark, sources)
+        items = lines() if lines else ORDER_ITEMS.read(spark, sources)
         staged = {"stg_customers": customers, "stg_orders": orders, "stg_order_items": items}
         store_marts(warehouse, marts_of(staged))
 
     run_together(spark, extend_orders, extend_history, rebuild_marts)
-    _log_run(warehouse, run_at, orders, customers)
+    _log_run(warehouse, run_at, orders)
 
 
 def scheduled_warehouse_refresh(
@@ -135,7 +169,7 @@ def scheduled_warehouse_refresh(
     else:
         logged = warehouse.table(RUN_LOG).progress()
         feed = land_feed(warehouse, sources, "raw_order_deliveries")
-        with _shared_lines(warehouse, sources, len(feed.times(logged))) as lines:
-            for time, _ in feed.pending(logged):
-                refresh_warehouse(warehouse, sources, time, lines)
+        with _shared_lines(warehouse, sources, feed, len(feed.times(logged))) as lines:
+            for number, (time, _) in enumerate(feed.pending(logged)):
+                refresh_warehouse(warehouse, sources, time, lines, back_to_back=number > 0)
     return warehouse.publish_table(RUN_LOG)
