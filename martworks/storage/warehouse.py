daily_sales_incremental_refresh: read the lines once per catch-up

Symptom: Every pending delivery scanned, shuffled and summed the order lines again to restate its days.
Evidence: Five runs at 10 times sf0.1 read 24,533,526 rows. 15.3 million of them were the same 3.05 million lines, of which each run shuffled about 45 MB.
Fix: With several deliveries pending, sum once the lines of the orders that they can touch and keep the sums in sorted buckets by order. Each run joins its range of them without shuffling them and still restates only the changed days. A single run works as before.
Effect: at 1 GB of input CPU 993 -> 863 s, shuffle 3.79 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.65 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 352 -> 134 MB; at 6 GB of input CPU 4020 -> 2912 s, shuffle 35.35 -> 17.85 GB, spill 0.00 -> 0.00 GB, read 22.22 -> 21.57 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 587 -> 403 MB; with hot keys, at 1 GB of input CPU 942 -> 848 s, shuffle 3.56 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.61 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 506 -> 134 MB.

@@ -56,14 +56,17 @@ class Warehouse:
         return self.publish_table(name)
 
     @contextmanager
-    def bucketed(self, rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    def bucketed(self, rows: DataFrame, key: str, ordered: bool = False) -> Iterator[DataFrame]:
         """Store `rows`, which are few per key, so that no join on `key` shuffles them again.
 
         Only the catalog can tell Spark of buckets, so they have a name there while the block runs.
+        If they are `ordered`, a filter on a range of `key` reads only the pages of that range.
         """
         spark, name = self.spark, self._catalog_name(f"scratch.by_{key}_{uuid4().hex}")
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+        if ordered:
+            writer = writer.sortBy(key)
         with temporary_scratch_folder(spark) as folder:
             writer.saveAsTable(name, "parquet", path=files.absolute(spark, f"{folder}/rows"))
             try:
